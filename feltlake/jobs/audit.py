@@ -1,0 +1,165 @@
+"""Integrity reports, the validation log and the health panel."""
+
+from __future__ import annotations
+
+import uuid
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feltlake import defaults
+from feltlake.functions.times import as_utc
+from feltlake.operators import backlog, checks
+from feltlake.operators.keys import next_id
+from feltlake.plans.parallel import stack
+from feltlake.schemas import (
+    ACTIONS,
+    GLOBAL_PLAYERS,
+    HANDS,
+    LAKE,
+    PLAYERS,
+    RESULTS,
+    SESSIONS,
+    VALIDATION_LOG,
+)
+from feltlake.sources.lake import read_core, read_lake
+from feltlake.sources.warehouse import Warehouse, append, read_tables
+
+# Where the columns of each check's offenders go in the combined report.
+_REPORT_COLUMNS = {
+    "SessionsWithNoHands": ("row_id", "label"),
+    "HandsWithNoActions": ("row_id", "detail"),
+    "HandsWithNoResults": ("row_id", "detail"),
+    "MultipleWinners": ("row_id", "detail"),
+    "ActionsMissingPlayer": ("row_id", "detail"),
+    "ResultsMissingPlayer": ("row_id", "detail"),
+    "PlayersWithoutGlobal": ("row_id", "label"),
+    "DuplicateSessionCodes": ("label", "detail"),
+    "DuplicateFileHashes": ("lake", "label", "detail"),
+}
+
+
+def log_validation(
+    warehouse: Warehouse,
+    run_id: str | None = None,
+    now: datetime | None = None,
+    label: str = "validate",
+) -> DataFrame:
+    """Run the seven core checks, append one log row for each under one run id, and return them."""
+    first_id = next_id(warehouse.read(VALIDATION_LOG), "log_id")
+    entries = checks.anomaly_summary(read_core(warehouse)).select(
+        (F.col("position").cast("bigint") + (first_id - 1)).alias("log_id"),
+        F.lit(run_id or str(uuid.uuid4())).alias("run_id"),
+        F.col("metric").alias("check_name"),
+        F.col("value").alias("anomaly_count"),
+        F.lit(as_utc(now)).alias("log_time"),
+    )
+    parts = warehouse.load(label, [append(VALIDATION_LOG, entries.hint("rebalance"))])
+    return warehouse.read_parts(VALIDATION_LOG, parts)
+
+
+def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every offender of the nine integrity checks in one table."""
+    warehouse = Warehouse(spark, data_dir)
+    offenders = checks.find_offenders(read_core(warehouse), warehouse.read(LAKE))
+    return stack(
+        rows.toDF(*_REPORT_COLUMNS[name]).withColumn("check_name", F.lit(name))
+        for name, rows in offenders.items()
+    ).select("check_name", "row_id", "lake", "label", "detail")
+
+
+def validation_log_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = defaults.RUN_ID,
+    now: datetime | None = defaults.RUN_TIME,
+    n: int = 20,
+) -> DataFrame:
+    """Log the counts of the integrity checks, then show the ``n`` newest entries of the log."""
+    warehouse = Warehouse.branch(spark, data_dir, output_dir)
+    log_validation(warehouse, run_id, now)
+    return checks.recent_validation_log(warehouse.read(VALIDATION_LOG), n).drop("log_id")
+
+
+def health_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show table sizes, the staging backlog, anomaly counts and the last ten log entries."""
+    warehouse = Warehouse(spark, data_dir)
+    core = read_core(warehouse)
+    recent = checks.recent_validation_log(warehouse.read(VALIDATION_LOG))
+    sections = {
+        "counts": checks.table_counts(core),
+        "backlog": backlog.staging_backlog(read_lake(warehouse)).withColumn("position", F.lit(1)),
+        "checks": checks.anomaly_summary(core),
+        "log": recent.withColumnsRenamed({"check_name": "metric", "anomaly_count": "value"}),
+    }
+    return stack(
+        rows.withColumn("section", F.lit(name)) for name, rows in sections.items()
+    ).selectExpr("section", "position", "metric AS name", "value", "run_id", "log_time")
+
+
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of the six core tables."""
+    return checks.table_counts(read_core(Warehouse(spark, data_dir))).drop("position")
+
+
+def staging_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the documents of all lakes that wait to be shredded."""
+    return backlog.staging_backlog(read_lake(Warehouse(spark, data_dir)))
+
+
+def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the offenders of the seven core checks without logging them."""
+    summary = checks.anomaly_summary(read_core(Warehouse(spark, data_dir)))
+    return summary.selectExpr("metric AS check_name", "value AS anomaly_count")
+
+
+def recent_validation_log(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Show the ``n`` newest entries of the validation log."""
+    return checks.recent_validation_log(*read_tables(spark, data_dir, VALIDATION_LOG), n)
+
+
+def sessions_without_hands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sessions that have no hand."""
+    return checks.sessions_without_hands(*read_tables(spark, data_dir, SESSIONS, HANDS))
+
+
+def hands_without_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the hands that have no action."""
+    return checks.hands_without_actions(*read_tables(spark, data_dir, HANDS, ACTIONS))
+
+
+def hands_without_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the hands that have no result."""
+    return checks.hands_without_results(*read_tables(spark, data_dir, HANDS, RESULTS))
+
+
+def multiple_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored hands that have more than one winning result."""
+    return checks.multiple_winners(*read_tables(spark, data_dir, HANDS, RESULTS))
+
+
+def actions_missing_player(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the actions whose player id is unknown."""
+    return checks.actions_missing_player(*read_tables(spark, data_dir, ACTIONS, PLAYERS))
+
+
+def results_missing_player(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the results whose player id is unknown."""
+    return checks.results_missing_player(*read_tables(spark, data_dir, RESULTS, PLAYERS))
+
+
+def players_without_global(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the seats whose link to a global player is null or dangling."""
+    return checks.players_without_global(*read_tables(spark, data_dir, PLAYERS, GLOBAL_PLAYERS))
+
+
+def duplicate_session_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the codes that several sessions share."""
+    return checks.duplicate_session_codes(*read_tables(spark, data_dir, SESSIONS))
+
+
+def duplicate_file_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the hashes that one lake holds more than once."""
+    return checks.duplicate_file_hashes(*read_tables(spark, data_dir, LAKE))
