@@ -1,6 +1,12 @@
-"""feltlake: a Spark data lake, warehouse and analysis library for poker hand histories."""
+"""feltlake: a Spark data lake, warehouse and analysis library for poker hand histories.
+
+Every job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that write also take an
+``output_dir``; :meth:`Warehouse.branch` says what it means. Where a ``.sql`` file of a job's name
+lies beside it, that file states the same result in plain DuckDB SQL, and the tests compare the two.
+"""
 
 from feltlake.session import build_session
+from feltlake.sources.lake import register_views
 from feltlake.sources.warehouse import Warehouse
 
-__all__ = ["Warehouse", "build_session"]
+__all__ = ["Warehouse", "build_session", "register_views"]

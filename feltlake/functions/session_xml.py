@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feltlake.functions.text import strip
 from feltlake.schemas import MONEY, SESSION_DETAILS
 
 # The children of <general> and the attributes of the other elements, with their types.
@@ -37,7 +38,10 @@ _ENVELOPE_START = "<feltlake_envelope>"
 _ENVELOPE_END = "<feltlake_seal>1</feltlake_seal></feltlake_envelope>"
 
 _COMMENT_OR_INSTRUCTION = r"<!--.*?-->|<\?.*?\?>"
-_ROOT_COMES_FIRST = rf"(?s)\A(?>[ \t\r\n]+|{_COMMENT_OR_INSTRUCTION})*+<session"
+# The envelope would also let CDATA and character entities stand beside the root.
+_BESIDE_ROOT = rf"(?>[ \t\r\n]+|{_COMMENT_OR_INSTRUCTION})*+"
+_ROOT_COMES_FIRST = rf"(?s)\A{_BESIDE_ROOT}<session"
+_ROOT_COMES_LAST = rf"(?s)(?:</session\s*>|<session(?:\s[^<]*)?/>){_BESIDE_ROOT}\z"
 # A declaration that spans lines is still in the text, and may not stand inside the envelope.
 _DECLARATION = r"\A<\?xml\s+version\s*=[^<>?]*\?>"
 
@@ -78,7 +82,9 @@ def parse_envelope(text: Column, parts: Parts) -> Column:
         text.rlike(_MAY_HAVE_CAPITALISED_NAME),
         F.regexp_replace(wrapped, _NAME_IN_A_TAG, _CAPITAL_DOUBLED_IN_FRONT),
     ).otherwise(wrapped)
-    return F.from_xml(F.when(text.rlike(_ROOT_COMES_FIRST), case_safe), _schema(parts), _OPTIONS)
+    ends_well = strip(text).endswith("</session>") | text.rlike(_ROOT_COMES_LAST)
+    candidate = F.when(text.rlike(_ROOT_COMES_FIRST) & ends_well, case_safe)
+    return F.from_xml(candidate, _schema(parts), _OPTIONS)
 
 
 def is_session(envelope: Column) -> Column:

@@ -1,5 +1 @@
-"""Runnable jobs that load, audit and repair the lake and the warehouse.
-
-Every job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that write also take an
-``output_dir``; see :meth:`feltlake.sources.warehouse.Warehouse.branch` for what it means.
-"""
+"""Jobs that take files into the lake, and documents and feeds into the warehouse."""

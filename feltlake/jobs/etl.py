@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feltlake import defaults
 from feltlake.functions.times import as_utc
-from feltlake.jobs.audit import log_validation
+from feltlake.audit.integrity import log_validation
 from feltlake.jobs.ingest import ingest_lake
 from feltlake.jobs.shred import shred_pending
 from feltlake.operators.backlog import staging_backlog

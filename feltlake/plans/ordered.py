@@ -67,20 +67,35 @@ def running(rows: DataFrame, keys: Sequence[str], order: Order, **measures: Meas
 
 
 def scan_groups(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Scan], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[DataFrame, Scan], DataFrame],
+    probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Run a computation of several scans while checking the group sizes only once.
+    """Run a computation of several scans with one shuffle and one check of the group sizes.
 
     ``compute(part, scan)`` gets whole groups and a function that is called like :func:`running`,
-    with ``keys`` or finer ones. ``rows`` is read more than once, so checkpoint it if it is costly.
+    with ``keys`` or finer ones. The check reads the keys of ``rows`` an extra time. If that is
+    costly, checkpoint them, or give a cheaper ``probe`` with at least as many rows per key.
     """
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, _DEFAULT_MAX_GROUP_ROWS))
-    large = large_groups(rows, keys, limit)
+    large = large_groups(rows if probe is None else probe, keys, limit)
     if large is None:
-        return compute(rows, _scan_whole)
-    small_part = compute(lookup(rows, large, keys, "anti", match_nulls=True), _scan_whole)
+        return compute(rows.repartition(*keys), _scan_whole)
+    small_groups = lookup(rows, large, keys, "anti", match_nulls=True).repartition(*keys)
     large_part = compute(lookup(rows, large, keys, "semi", match_nulls=True), _scan_sliced)
-    return small_part.unionByName(large_part)
+    return compute(small_groups, _scan_whole).unionByName(large_part)
+
+
+def rank_descending(
+    rows: DataFrame, scan: Scan, keys: Sequence[str], value: str, tiebreak: str, name: str
+) -> DataFrame:
+    """Add ``name``: one more than the number of larger values in the group; null for a null."""
+    lowered = -F.col(value)
+    order = [lowered, tiebreak]
+    placed = scan(rows, keys, order, _place=count(lowered.isNotNull()), _above=highest(lowered, BEFORE))
+    first_of_tie = F.when(~lowered.eqNullSafe(F.col("_above")), F.col("_place"))
+    return scan(placed, keys, order, **{name: highest(first_of_tie)}).drop("_place", "_above")
 
 
 def offsets(rows: DataFrame, order: Order, **widths: Column) -> DataFrame:

@@ -1,0 +1,47 @@
+"""Writing one file per row, which none of Spark's own sinks can do."""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from feltlake.plans.scratch import checkpoint
+from feltlake.sources.folders import Location
+
+
+def write_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write each row's binary ``content`` to its ``rel_path`` under ``folder``, on the executors.
+
+    Returns the rows without their content once all are written. A file is renamed into place only
+    when it is complete, so retried tasks and reruns are harmless.
+    """
+    location = Location(files.sparkSession, folder)
+    location.make_folder()
+    # Arrow knows Hadoop's s3a scheme as s3.
+    uri = quote(re.sub("^s3a:", "s3:", location.uri), safe=":/@")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = fs.FileSystem.from_uri(uri)
+        made = set()
+        for batch in batches:
+            for rel_path, content in zip(batch["rel_path"].to_pylist(), batch["content"]):
+                if {"", ".", ".."} & set(rel_path.split("/")):
+                    raise ValueError(f"{rel_path!r} is no path inside the folder")
+                target = f"{top}/{rel_path}"
+                parent = target.rpartition("/")[0]
+                if parent not in made:
+                    store.create_dir(parent)
+                    made.add(parent)
+                draft = f"{parent}/.{uuid.uuid4().hex}"
+                with store.open_output_stream(draft, compression=None) as stream:
+                    stream.write(content.as_buffer())
+                store.move(draft, target)
+            yield batch.drop_columns(["content"])
+
+    return checkpoint(files.mapInArrow(write, files.drop("content").schema))

@@ -71,8 +71,7 @@ def stream_landing(
     A stream reads each path once, so a file that grows in place needs a batch scan.
     """
     if is_packed(root):
-        listing = _from_pack(stream_parquet(spark, root, HISTORY_FILES, batch_size))
-        return select_history_files(listing, since=since)
+        return stream_pack(spark, root, batch_size, since)
 
     top = Location(spark, root)
     reader = spark.readStream.format("binaryFile").schema(_TREE_SCHEMA)
@@ -82,6 +81,14 @@ def stream_landing(
     return select_history_files(_from_tree(reader.load(literal_path(top.uri)), top), since=since)
 
 
+def stream_pack(
+    spark: SparkSession, path: str, batch_size: int | None = None, since: datetime | None = None
+) -> DataFrame:
+    """The history files that are packed in the Parquet files at ``path``, as a stream."""
+    pack = stream_parquet(spark, path, HISTORY_FILES, batch_size)
+    return select_history_files(_from_pack(pack), since=since)
+
+
 def select_history_files(
     listing: DataFrame,
     lakes: Sequence[str] | None = None,

@@ -105,8 +105,19 @@ class Warehouse:
         """Open or create a warehouse; without a folder, a new one under ``spark.checkpoint.dir``."""
         return cls(spark, folder or new_folder(spark, "warehouse"), create=True)
 
+    def parts(self, table: Table) -> list[Part]:
+        """The parts that make up a table now, oldest first."""
+        snapshot = self._snapshot(table.name)
+        parts = [snapshot] if Location(self.spark, snapshot.path).exists() else []
+        for part in self._parts:
+            if part.table == table.name:
+                if part.mode == "replace":
+                    parts.clear()
+                parts.append(part)
+        return parts
+
     def has(self, table: Table) -> bool:
-        return bool(self._current_parts(table))
+        return bool(self.parts(table))
 
     def has_load(self, label: str) -> bool:
         """Whether a load of this label has finished, which is how a replayed batch is told."""
@@ -114,7 +125,7 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of a table; none if it was never written."""
-        parts = self._current_parts(table)
+        parts = self.parts(table)
         plain = [part for part in parts if part.mode != "upsert"]
         upserts = [part for part in parts if part.mode == "upsert"]
         if not upserts or len(parts) == 1:
@@ -157,16 +168,6 @@ class Warehouse:
     def _snapshot(self, table_name: str) -> Part:
         return Part(table_name, "append", f"{self.location.uri}/{table_name}{_SNAPSHOT_SUFFIX}")
 
-    def _current_parts(self, table: Table) -> list[Part]:
-        snapshot = self._snapshot(table.name)
-        parts = [snapshot] if Location(self.spark, snapshot.path).exists() else []
-        for part in self._parts:
-            if part.table == table.name:
-                if part.mode == "replace":
-                    parts.clear()
-                parts.append(part)
-        return parts
-
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         """One scan per table folder, with the declared columns and the id of the load."""
         schema = f"{table.ddl}, load string"
