@@ -25,16 +25,20 @@ def find_sittings(players: DataFrame, sessions: DataFrame, break_minutes: int =
         .select("name_key", "session_id", "start_time", "end_time")
         .distinct()
         .selectExpr(
-            "name_key", "stack(2, start_time, 1, end_time, end_time, -1, NULL) AS (moment, change, ends)"
+            "name_key",
+            "stack(2, start_time, 1, end_time, end_time, -1, NULL) AS (moment, change, ends)",
         )
         .groupBy("name_key", "moment")
-        .agg(F.sum("change").alias("change"), F.count("ends").alias("opened"), F.max("ends").alias("ends"))
+        .agg(
+            F.sum("change").alias("change"),
+            F.count("ends").alias("opened"),
+            F.max("ends").alias("ends"),
+        )
     )
 
     def sweep(rows: DataFrame, scan: Scan) -> DataFrame:
-        swept = scan(
-            rows, ["name_key"], ["moment"], tables=total("change"), busy_until=highest("ends", BEFORE)
-        )
+        tables, busy_until = total("change"), highest("ends", BEFORE)
+        swept = scan(rows, ["name_key"], ["moment"], tables=tables, busy_until=busy_until)
         after_break = f"(moment - busy_until <= INTERVAL {break_minutes:d} MINUTES) IS NOT TRUE"
         sitting_start = highest(F.expr(f"IF({after_break}, moment, NULL)"))
         return scan(swept, ["name_key"], ["moment"], sitting_start=sitting_start)
@@ -51,22 +55,32 @@ def find_sittings(players: DataFrame, sessions: DataFrame, break_minutes: int =
 
 
 def player_sittings(spark: SparkSession, data_dir: str, break_minutes: int = 30) -> DataFrame:
-    """List each nickname's sittings, with the most tables that were open at once."""
+    """List each nickname's sittings, with the most tables that were open at once.
+
+    A sitting ends when the player has been at no table for more than ``break_minutes``.
+    """
     return find_sittings(*read_tables(spark, data_dir, PLAYERS, SESSIONS), break_minutes)
 
 
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count sessions, hands, seats and distinct players by lake, game and month, with subtotals."""
+    """Count sessions, hands, seats and distinct players by lake, game and month, with subtotals.
+
+    ``depth`` says how many of the three columns a row is grouped by; 0 is the grand total.
+    """
     sessions, hands, players = read_tables(spark, data_dir, SESSIONS, HANDS, PLAYERS)
     cell = ["lake", "game_key", "start_month"]
     counts = ["n_sessions", "n_hands", "n_seats"]
     cells = sessions.select(
-        "session_id", "lake", key("game_format").alias("game_key"), month_of("start_time").alias("start_month")
+        "session_id",
+        "lake",
+        key("game_format").alias("game_key"),
+        month_of("start_time").alias("start_month"),
     )
+    seats = players.select("session_id", key("player_name").alias("name_key"))
     children = stack(
         [
             hands.groupBy("session_id").agg(F.count("*").alias("n_hands")),
-            players.select("session_id", key("player_name").alias("name_key"), F.lit(1).alias("n_seats")),
+            seats.withColumn("n_seats", F.lit(1)),
         ]
     )
     tallies = stack([children.join(cells, "session_id"), cells.withColumn("n_sessions", F.lit(1))])
@@ -85,7 +99,10 @@ def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group nicknames by the month they first played, and count who returns in each later one."""
+    """Group nicknames by the month they first played, and count who returns in each later one.
+
+    Months are those of play, not of upload. A month in which nobody returned has no row.
+    """
     seats = dated_seats(*read_tables(spark, data_dir, PLAYERS, SESSIONS))
     # Both the set of a player's months and the window over a cohort are bounded by the calendar.
     return (

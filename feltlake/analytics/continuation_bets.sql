@@ -3,7 +3,9 @@ WITH steps AS (
            nullif(lower(rtrim(player_name, ' ')), '') AS name_key,
            nullif(lower(rtrim(street, ' ')), '') AS street,
            nullif(lower(rtrim(action_type, ' ')), '') AS kind,
-           row_number() OVER (PARTITION BY hand_id ORDER BY action_order NULLS FIRST, action_id) AS step
+           row_number() OVER (
+               PARTITION BY hand_id ORDER BY action_order NULLS FIRST, action_id
+           ) AS step
     FROM hand_actions
 ), aggressors AS (
     SELECT hand_id, name_key FROM steps

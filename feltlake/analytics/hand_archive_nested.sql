@@ -6,7 +6,8 @@ WITH played AS (
     GROUP BY hand_id
 ), settled AS (
     SELECT hand_id,
-           list(struct_pack(player_name, hand_rank, is_winner, winnings) ORDER BY result_id) AS entries
+           list(struct_pack(player_name, hand_rank, is_winner, winnings) ORDER BY result_id)
+               AS entries
     FROM hand_results LEFT JOIN session_players USING (player_id)
     GROUP BY hand_id
 )

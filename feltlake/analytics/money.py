@@ -10,15 +10,7 @@ from feltlake.functions.values import money_sum
 from feltlake.operators.play import TIME_ORDER, by_name, cash_sessions, hand_nets, hands_of
 from feltlake.plans.ordered import Scan, count, highest, rank_descending, scan_groups, total
 from feltlake.plans.scratch import checkpoint, spill
-from feltlake.schemas import (
-    ACTIONS,
-    HANDS,
-    MONEY,
-    MONEY_TOTAL,
-    PLAYERS,
-    RESULTS,
-    SESSIONS,
-)
+from feltlake.schemas import ACTIONS, HANDS, MONEY, MONEY_TOTAL, PLAYERS, RESULTS, SESSIONS
 from feltlake.sources.warehouse import Warehouse, read_tables
 
 # Small and big blind, as in 0.05/0.10.
@@ -43,7 +35,8 @@ def cash_nets(warehouse: Warehouse, where: str, *columns: str) -> DataFrame:
 
 def cash_profit_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all nicknames by their cash-game profit in each currency; ties share a rank."""
-    nets = cash_nets(Warehouse(spark, data_dir), "currency_key IS NOT NULL", "currency_key", "session_id")
+    warehouse = Warehouse(spark, data_dir)
+    nets = cash_nets(warehouse, "currency_key IS NOT NULL", "currency_key", "session_id")
     profits = checkpoint(
         nets.groupBy("currency_key", "name_key").agg(
             F.count_distinct("session_id").alias("n_sessions"),
@@ -60,7 +53,10 @@ def cash_profit_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def win_rate_by_stakes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each nickname's win rate and its deviation per stake, in big blinds per 100 hands."""
+    """Give each nickname's win rate and its deviation per stake, in big blinds per 100 hands.
+
+    Big blinds make currencies comparable. Sessions whose stakes cannot be read are left out.
+    """
     return (
         cash_nets(Warehouse(spark, data_dir), "big_blind > 0", "big_blind")
         .groupBy("name_key", "big_blind")
@@ -73,7 +69,11 @@ def win_rate_by_stakes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bankroll_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each nickname's cash balance hand by hand, and give its peak and worst downswing."""
+    """Follow each nickname's cash balance hand by hand, and give its peak and worst downswing.
+
+    The balance starts at 0 in each currency. ``max_drawdown`` is its largest fall from an earlier
+    peak, which is the bankroll that the player needed, and ``trough_hand_id`` is where it ended.
+    """
     account = ["name_key", "currency_key"]
     nets = cash_nets(
         Warehouse(spark, data_dir),
@@ -107,7 +107,9 @@ def bankroll_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def biggest_pots(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """List the ``n`` largest cash pots of each currency and month, with their winners."""
-    sessions, hands, results, players = read_tables(spark, data_dir, SESSIONS, HANDS, RESULTS, PLAYERS)
+    sessions, hands, results, players = read_tables(
+        spark, data_dir, SESSIONS, HANDS, RESULTS, PLAYERS
+    )
     period = ["currency_key", "start_month"]
     months = cash_sessions(sessions).withColumn("start_month", month_of("start_time"))
     pots = hands.where("pot_size IS NOT NULL").join(months.dropna(subset=period), "session_id")

@@ -23,7 +23,10 @@ _MOST_DIRECT_WINNERS = 10
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the record of every two nicknames that have played a hand against each other."""
+    """Give the record of every two nicknames that have played a hand against each other.
+
+    It counts the hands they both acted in, and those that only the one, only the other or both won.
+    """
     actions, results, players = read_tables(spark, data_dir, ACTIONS, RESULTS, PLAYERS)
     evidence = stack(
         [
@@ -47,7 +50,9 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         shared_groups(contestants, "hand_id", probe=actions)
         .groupBy(F.col("a.name_key").alias("name_a"), F.col("b.name_key").alias("name_b"))
-        .agg(*(F.expr(f"sum(IF({test}, n_groups, 0)) AS {name}") for name, test in outcomes.items()))
+        .agg(
+            *(F.expr(f"sum(IF({test}, n_groups, 0)) AS {name}") for name, test in outcomes.items())
+        )
     )
 
 
@@ -84,7 +89,11 @@ def repeat_companions(players: DataFrame) -> DataFrame:
 
 
 def player_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group nicknames into pools connected by repeatedly sitting at the same tables."""
+    """Group nicknames into pools connected by repeatedly sitting at the same tables.
+
+    Two names are linked if they share two or more sessions, and a pool is whatever chains of links
+    connect. It is named after its first nickname. A name without links is a pool by itself.
+    """
     (players,) = read_tables(spark, data_dir, PLAYERS)
     links = checkpoint(repeat_companions(players).select("name_a", "name_b"))
     facts = stack(
@@ -98,7 +107,8 @@ def player_pools(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.min("root"), "name_key").alias("pool_key"), F.count("link").alias("n_links")
     )
     sizes = members.groupBy("pool_key").agg(F.count("*").alias("pool_size"))
-    return lookup(members, sizes, ["pool_key"]).select("name_key", "pool_key", "pool_size", "n_links")
+    sized = lookup(members, sizes, ["pool_key"])
+    return sized.select("name_key", "pool_key", "pool_size", "n_links")
 
 
 def chip_flow_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
@@ -127,8 +137,8 @@ def chip_flow_rank(spark: SparkSession, data_dir: str, iterations: int = 20) ->
 
     # The house starts with everything; one extra step deals it out evenly.
     start = edges.where(at_house).selectExpr("node", "1D AS score").distinct()
-    scores = iterate(start, step, iterations + 1)
-    return scores.where("node.name_key IS NOT NULL").select("node.currency_key", "node.name_key", "score")
+    scores = iterate(start, step, iterations + 1).where("node.name_key IS NOT NULL")
+    return scores.select("node.currency_key", "node.name_key", "score")
 
 
 def _node(currency: str = "currency_key", name: str = "NULL", pot: str = "NULL") -> str:

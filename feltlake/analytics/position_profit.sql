@@ -2,7 +2,9 @@ WITH steps AS (
     SELECT action_id, hand_id, player_id, amount,
            nullif(lower(rtrim(street, ' ')), '') AS street,
            nullif(lower(rtrim(action_type, ' ')), '') AS kind,
-           row_number() OVER (PARTITION BY hand_id ORDER BY action_order NULLS FIRST, action_id) AS step
+           row_number() OVER (
+               PARTITION BY hand_id ORDER BY action_order NULLS FIRST, action_id
+           ) AS step
     FROM hand_actions
 ), blinds AS (
     SELECT hand_id, max(amount) AS big_blind FROM steps WHERE kind = 'big_blind' GROUP BY hand_id

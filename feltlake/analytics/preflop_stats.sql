@@ -3,7 +3,9 @@ WITH steps AS (
            nullif(lower(rtrim(player_name, ' ')), '') AS name_key,
            nullif(lower(rtrim(street, ' ')), '') AS street,
            nullif(lower(rtrim(action_type, ' ')), '') AS kind,
-           row_number() OVER (PARTITION BY hand_id ORDER BY action_order NULLS FIRST, action_id) AS step
+           row_number() OVER (
+               PARTITION BY hand_id ORDER BY action_order NULLS FIRST, action_id
+           ) AS step
     FROM hand_actions
 ), preflop AS (
     SELECT *,
@@ -17,7 +19,8 @@ SELECT name_key,
        count(DISTINCT hand_id) AS n_hands,
        count(DISTINCT hand_id) FILTER (WHERE kind IN ('call', 'bet', 'raise')) AS n_voluntary,
        count(DISTINCT hand_id) FILTER (WHERE kind = 'raise') AS n_raised,
-       count(DISTINCT hand_id) FILTER (WHERE raises_before = 1 AND kind IN ('fold', 'call', 'raise'))
+       count(DISTINCT hand_id)
+           FILTER (WHERE raises_before = 1 AND kind IN ('fold', 'call', 'raise'))
            AS n_three_bet_chances,
        count(DISTINCT hand_id) FILTER (WHERE raises_before = 1 AND kind = 'raise') AS n_three_bets,
        n_voluntary / n_hands AS vpip,

@@ -30,6 +30,9 @@ from feltlake.schemas import ACTIONS, HANDS, MONEY, MONEY_TOTAL, PLAYERS, RESULT
 from feltlake.sources.lake import read_core
 from feltlake.sources.warehouse import Warehouse, read_tables, replace
 
+_ACTION = f"struct<player_name:string,street:string,action_type:string,amount:{MONEY}>"
+_RESULT = f"struct<player_name:string,hand_rank:string,is_winner:boolean,winnings:{MONEY}>"
+
 HAND_ARCHIVE = Table(
     "hand_archive",
     {
@@ -39,8 +42,8 @@ HAND_ARCHIVE = Table(
         "session_code": "string",
         "lake": "string",
         "start_month": "date",
-        "actions": f"array<struct<player_name:string,street:string,action_type:string,amount:{MONEY}>>",
-        "results": f"array<struct<player_name:string,hand_rank:string,is_winner:boolean,winnings:{MONEY}>>",
+        "actions": f"array<{_ACTION}>",
+        "results": f"array<{_RESULT}>",
     },
     key=("hand_id",),
     folders={"lake": "lake", "start_month": "start_month"},
@@ -56,7 +59,7 @@ def table_state(hands: DataFrame, scan: Scan) -> DataFrame:
     """
     folds = is_type("fold")
     live_chips = F.when(is_type("ante"), 0).otherwise(chips())
-    state = scan(hands, ["hand_id", "player_id"], PLAY_ORDER, turn=count(), folds_so_far=count(folds))
+    state = scan(hands, ["hand_id", "player_id"], PLAY_ORDER, turn=count(), n_folds=count(folds))
     state = scan(
         state, ["hand_id", "street", "player_id"], PLAY_ORDER, stake=total(live_chips, BEFORE)
     )
@@ -70,7 +73,7 @@ def table_state(hands: DataFrame, scan: Scan) -> DataFrame:
         step=count(),
         pot_before=total(chips(), BEFORE),
         n_players=count(F.col("turn") == 1, WHOLE),
-        n_folded=count(folds & (F.col("folds_so_far") == 1)),
+        n_folded=count(folds & (F.col("n_folds") == 1)),
     )
     return state.selectExpr(
         "*", "coalesce(top_stake, 0) - stake AS to_call", "n_players - n_folded AS players_left"
@@ -78,9 +81,13 @@ def table_state(hands: DataFrame, scan: Scan) -> DataFrame:
 
 
 def hand_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay every hand action by action, with the pot, the price to call and who is still in."""
+    """Replay every hand action by action, with the pot, the price to call and who is still in.
+
+    Antes go into the pot but not towards a call. Null and negative amounts count as nothing.
+    """
     (actions,) = read_tables(spark, data_dir, ACTIONS)
-    return scan_groups(keyed_actions(actions).drop("name_key"), ["hand_id"], table_state).selectExpr(
+    states = scan_groups(keyed_actions(actions).drop("name_key"), ["hand_id"], table_state)
+    return states.selectExpr(
         "action_id",
         "hand_id",
         "int(step) AS step",
@@ -94,7 +101,10 @@ def hand_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def hand_archive_nested(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish one record per hand, with its ordered actions and results, by lake and month."""
+    """Publish one record per hand, with its ordered actions and results, by lake and month.
+
+    A replayer can then read a hand without any join. A rerun replaces the table ``hand_archive``.
+    """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     core = read_core(warehouse)
 
@@ -123,7 +133,10 @@ def hand_archive_nested(
 
 
 def tournament_stack_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct the stack and the standing of every tournament seat after every hand."""
+    """Reconstruct the stack and the standing of every tournament seat after every hand.
+
+    A seat has a row for the hands it sat out, too. Equal stacks share a ``chip_rank``.
+    """
     sessions, players, hands, actions, results = read_tables(
         spark, data_dir, SESSIONS, PLAYERS, HANDS, ACTIONS, RESULTS
     )
@@ -134,7 +147,8 @@ def tournament_stack_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("session_id", *hand_order)
         .join(players.select("session_id", "player_id", "starting_chips"), "session_id")
     )
-    nets = money_moves(actions, results).groupBy("hand_id", "player_id").agg(net_result().alias("net"))
+    moves = money_moves(actions, results)
+    nets = moves.groupBy("hand_id", "player_id").agg(net_result().alias("net"))
 
     def standings(rows: DataFrame, scan: Scan) -> DataFrame:
         stacks = scan(

@@ -50,7 +50,10 @@ def approx_active_players(
     sketches = (
         dated_seats(warehouse.read(PLAYERS), warehouse.read(SESSIONS))
         .groupBy(F.col("start_time").cast("date").alias("play_date"))
-        .agg(F.count("*").alias("n_seats"), F.hll_sketch_agg("name_key", _LOG_REGISTERS).alias("sketch"))
+        .agg(
+            F.count("*").alias("n_seats"),
+            F.hll_sketch_agg("name_key", _LOG_REGISTERS).alias("sketch"),
+        )
     )
     warehouse.load("sketch active players", [replace(DAILY_PLAYERS, sketches)])
     return (
@@ -115,14 +118,14 @@ def approx_heavy_players(
             F.expr(f"approx_top_k_accumulate(name_key, {_COUNTERS}) AS sketch"),
         )
     )
-    # Without a grouping column, tasks that have no rows would emit a sketch that Spark cannot write.
+    # Without a grouping column, a task without rows would emit a sketch that Spark cannot write.
     merged = branches.groupBy(F.lit("all")).agg(
         F.sum("n").alias("total_actions"),
         F.expr(f"approx_top_k_combine(sketch, {_COUNTERS}) AS sketch"),
     )
     most_possible = math.ceil(1 / (share - slack))
     return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_possible}))", "total_actions")
+        merged.selectExpr("*", f"inline(approx_top_k_estimate(sketch, {most_possible}))")
         .where(F.col("count") >= F.col("total_actions") * threshold)
         .selectExpr("item AS name_key", "count AS estimated_actions", "total_actions")
     )

@@ -2,7 +2,8 @@ WITH streets AS (
     SELECT hand_id, nullif(lower(rtrim(street, ' ')), '') AS street FROM hand_actions
 ), reached AS (
     SELECT session_id,
-           hand_id IN (SELECT hand_id FROM hand_results WHERE rtrim(hand_rank, ' ') <> '') AS showdown,
+           hand_id IN (SELECT hand_id FROM hand_results WHERE rtrim(hand_rank, ' ') <> '')
+               AS showdown,
            hand_id IN (SELECT hand_id FROM streets WHERE street = 'river') AS river,
            hand_id IN (SELECT hand_id FROM streets WHERE street = 'turn') AS turn,
            hand_id IN (SELECT hand_id FROM streets WHERE street = 'flop') AS flop

@@ -29,7 +29,11 @@ _WINDOWS_PER_BLOCK = 100
 
 
 def preflop_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give how often each nickname enters the pot, raises and re-raises before the flop."""
+    """Give how often each nickname enters the pot, raises and re-raises before the flop.
+
+    ``vpip`` is the share of hands in which they put in chips by choice, and ``pfr`` the share in
+    which they raised. ``three_bet_rate`` is how often they raised when facing exactly one raise.
+    """
     (actions,) = read_tables(spark, data_dir, ACTIONS)
     preflop = keyed_actions(actions).where("street = 'preflop'")
     raises = is_type("raise")
@@ -62,7 +66,11 @@ def preflop_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def continuation_bets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give how often the last preflop raiser bets the flop, and how often nobody answers."""
+    """Give how often the last preflop raiser bets the flop, and how often nobody answers.
+
+    The raiser has that chance if nobody has bet the flop before their turn. First and last moments
+    decide all of this, so two aggregates do and no hand has to be walked through in order.
+    """
     (actions,) = read_tables(spark, data_dir, ACTIONS)
     on_flop = F.col("street") == "flop"
     preflop_raise = (F.col("street") == "preflop") & is_type("raise")
@@ -102,7 +110,10 @@ def continuation_bets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def showdown_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give how often each nickname goes from the flop to a showdown, and wins there."""
+    """Give how often each nickname goes from the flop to a showdown, and wins there.
+
+    A player has shown down if their result has a hand rank.
+    """
     actions, results, players = read_tables(spark, data_dir, ACTIONS, RESULTS, PLAYERS)
     evidence = stack(
         [
@@ -132,7 +143,10 @@ def showdown_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def position_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare results, in big blinds per hand, by table size and the order of first acting."""
+    """Compare results, in big blinds per hand, by table size and the order of first acting.
+
+    Antes aside, the blinds act first, so position 1 is the small blind and the last is the button.
+    """
     actions, results = read_tables(spark, data_dir, ACTIONS, RESULTS)
     moves = stack(
         [
@@ -147,7 +161,9 @@ def position_profit(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     per_player = moves.groupBy("hand_id", "player_id").agg(
-        F.min("moment").alias("first_move"), F.max("blind").alias("blind"), net_result().alias("net")
+        F.min("moment").alias("first_move"),
+        F.max("blind").alias("blind"),
+        net_result().alias("net"),
     )
     plays = F.col("first_move").isNotNull()
 
@@ -174,17 +190,25 @@ def position_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_looseness(spark: SparkSession, data_dir: str, window: int = 100) -> DataFrame:
-    """Follow the share of hands that each nickname enters, over its last ``window`` and all."""
+    """Follow the share of hands that each nickname enters, over its last ``window`` and all.
+
+    One row per nickname and hand, in the order of play. Where the two rates part, the player has
+    changed style.
+    """
     actions, hands, sessions = read_tables(spark, data_dir, ACTIONS, HANDS, SESSIONS)
     named = keyed_actions(actions).where("name_key IS NOT NULL")
     timed = hands_of(sessions.where("start_time IS NOT NULL"), hands).select(*TIME_ORDER)
     enters = F.col("street").eqNullSafe("preflop") & is_type(*VOLUNTARY)
     played = (
-        named.groupBy("hand_id", "name_key").agg(F.max(enters).alias("entered")).join(timed, "hand_id")
+        named.groupBy("hand_id", "name_key")
+        .agg(F.max(enters).alias("entered"))
+        .join(timed, "hand_id")
     )
 
     def number(rows: DataFrame, scan: Scan) -> DataFrame:
-        return scan(rows, ["name_key"], TIME_ORDER, hand_seq=count(), so_far=count(F.col("entered")))
+        return scan(
+            rows, ["name_key"], TIME_ORDER, hand_seq=count(), so_far=count(F.col("entered"))
+        )
 
     numbered = scan_groups(played, ["name_key"], number, probe=named)
     # Looking back needs no window over a whole career: the hands are cut into blocks, and the last
@@ -247,8 +271,13 @@ def betting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def street_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how many hands reach each street and the showdown, by game and table size."""
-    sessions, hands, actions, results = read_tables(spark, data_dir, SESSIONS, HANDS, ACTIONS, RESULTS)
+    """Count how many hands reach each street and the showdown, by game and table size.
+
+    A hand that reached one stage counts for all before it, even if all-in players had no actions.
+    """
+    sessions, hands, actions, results = read_tables(
+        spark, data_dir, SESSIONS, HANDS, ACTIONS, RESULTS
+    )
     stages = ["n_hands", "n_flop", "n_turn", "n_river", "n_showdown"]
     reached = (
         stack(

@@ -3,7 +3,8 @@ WITH headers AS (
     WHERE nullif(lower(rtrim(kind, ' ')), '') = 'tournament' AND session_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY terms_id) = 1
 ), entries AS (
-    SELECT session_id, finishing_place, payout, nullif(lower(rtrim(player_name, ' ')), '') AS name_key
+    SELECT session_id, finishing_place, payout,
+           nullif(lower(rtrim(player_name, ' ')), '') AS name_key
     FROM tournament_results JOIN session_players USING (session_id, player_id)
     WHERE name_key IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY session_id, name_key ORDER BY result_id) = 1

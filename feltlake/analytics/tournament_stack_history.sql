@@ -11,7 +11,8 @@ WITH hands AS (
 ), stacks AS (
     SELECT hand_id, player_id, session_id, hand_seq,
            (coalesce(won, 0) - coalesce(wagered, 0))::DECIMAL(28, 2) AS net,
-           (starting_chips + sum(net) OVER (PARTITION BY player_id ORDER BY hand_seq))::DECIMAL(28, 2)
+           (starting_chips
+            + sum(net) OVER (PARTITION BY player_id ORDER BY hand_seq))::DECIMAL(28, 2)
                AS stack_after
     FROM hands
     JOIN session_players USING (session_id)

@@ -9,18 +9,25 @@ from feltlake.functions.text import key
 from feltlake.functions.values import money_sum
 from feltlake.operators.feeds import session_headers, tournament_entries
 from feltlake.plans.graphs import iterate
-from feltlake.plans.pairs import shared_groups
+from feltlake.plans.kernels import reciprocal_sums, reciprocal_sums_of_crowds
+from feltlake.plans.ordered import WHOLE, Scan, count, highest, scan_groups
+from feltlake.plans.pairs import max_tile_members
 from feltlake.plans.parallel import once, stack
-from feltlake.plans.scratch import checkpoint, spill
+from feltlake.plans.scratch import spill
 from feltlake.plans.skew import lookup
 from feltlake.schemas import FINISHES_FEED, MONEY, MONEY_TOTAL, PLAYERS, SESSIONS, TERMS_FEED
 from feltlake.sources.warehouse import read_tables
 
-_LEVEL_IN_PLAY = f"struct<level_number:int,big_blind:{MONEY},ante:{MONEY},starts:bigint,ends:bigint>"
+# A blind level with the minutes, from the start of the session, at which it starts and ends.
+_TIMED_LEVEL = f"struct<level_number:int,big_blind:{MONEY},ante:{MONEY},starts:bigint,ends:bigint>"
 
 
 def tournament_roi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each nickname's entries, cashes, wins and return on investment per currency."""
+    """Give each nickname's entries, cashes, wins and return on investment per currency.
+
+    An entry costs the buy-in plus the rake. Only a name's first reported finish of a tournament
+    counts, and only if the name has a seat there.
+    """
     finishes, terms, sessions, players = read_tables(
         spark, data_dir, FINISHES_FEED, TERMS_FEED, SESSIONS, PLAYERS
     )
@@ -42,14 +49,16 @@ def tournament_roi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blind_level_reached(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the blind level in play when each tournament session ended."""
+    """Find the blind level in play when each tournament session ended: how deep the run went.
+
+    Levels follow each other by number from the session's start. If the session outlasted them all,
+    the last one is given and ``past_schedule`` is set.
+    """
     terms, sessions = read_tables(spark, data_dir, TERMS_FEED, SESSIONS)
     played = sessions.where("start_time <= end_time").selectExpr(
         "session_id", "start_time", "(end_time - start_time) div INTERVAL 1 MINUTE AS minutes"
     )
-    usable = F.filter(
-        "blind_levels", lambda level: level["level_number"].isNotNull() & (level["duration_min"] > 0)
-    )
+    usable = F.expr("filter(blind_levels, l -> l.level_number IS NOT NULL AND l.duration_min > 0)")
     # The sort is stable, so the first of several levels with one number stays in front.
     schedule = F.array_sort(
         usable,
@@ -58,16 +67,15 @@ def blind_level_reached(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def advance(current: Column, level: Column) -> Column:
         starts = F.coalesce(current["ends"], F.lit(0))
+        ends = starts + level["duration_min"]
+        following = F.struct(level["level_number"], level["big_blind"], level["ante"], starts, ends)
         is_next = ~level["level_number"].eqNullSafe(current["level_number"])
-        following = F.struct(
-            level["level_number"], level["big_blind"], level["ante"], starts, starts + level["duration_min"]
-        )
         has_begun = is_next & (starts <= F.col("minutes"))
-        return F.when(has_begun, following.cast(_LEVEL_IN_PLAY)).otherwise(current)
+        return F.when(has_begun, following.cast(_TIMED_LEVEL)).otherwise(current)
 
     return (
         played.join(session_headers(terms, "tournament", "blind_levels"), "session_id")
-        .withColumn("level", once(F.aggregate(schedule, F.lit(None).cast(_LEVEL_IN_PLAY), advance)))
+        .withColumn("level", once(F.aggregate(schedule, F.lit(None).cast(_TIMED_LEVEL), advance)))
         .where("level IS NOT NULL")
         .selectExpr(
             "session_id",
@@ -86,36 +94,54 @@ def tournament_skill_rating(spark: SparkSession, data_dir: str, iterations: int
     Two players of a session with different places have played one game. Ratings are Bradley-Terry
     strengths, fitted by the updates of Hunter (2004). Everyone is also given one win and one loss
     against an imagined opponent of strength 1, which keeps ratings finite and on one scale.
+
+    The games are never listed. A sum over a player's games is one over the whole field less one
+    over those who share the place, so the work grows with the entries, not with their pairs.
     """
     finishes, players = read_tables(spark, data_dir, FINISHES_FEED, PLAYERS)
-    placed = finishes.where("finishing_place >= 1")
-    entries = tournament_entries(placed, players).selectExpr(
-        "session_id", "name_key", "finishing_place AS place"
-    )
-    sides = checkpoint(
-        shared_groups(entries, "session_id", probe=placed)
-        .where("a.place != b.place")
-        .groupBy(F.array("a.name_key", "b.name_key").alias("match"))
-        .agg(F.sum("n_groups").alias("games"), F.expr("sum(IF(a.place < b.place, n_groups, 0)) AS won"))
-        .selectExpr("match", "games", "stack(2, match[0], won, match[1], games - won) AS (name_key, wins)")
-    )
-    records = checkpoint(
-        sides.groupBy("name_key").agg(F.sum("games").alias("n_games"), F.sum("wins").alias("n_wins"))
-    )
-    imagined = records.selectExpr(
-        "array(name_key) AS match", "2 AS games", "name_key", "n_wins + 1 AS all_wins"
-    )
-    matches = spill(stack([sides.drop("wins"), imagined]))
+    members = spill(_fields_and_ties(finishes.where("finishing_place >= 1"), players))
+    group = ["session_id", "tied_place"]
+    in_crowd = F.col("n_members") > max_tile_members(spark)
+    has_crowds = not members.where(in_crowd).isEmpty()
 
     def update(ratings: DataFrame) -> DataFrame:
+        rated = lookup(members, ratings.select("name_key", "rating"), ["name_key"], "inner")
+        sums = [reciprocal_sums(rated.where(~in_crowd), group, "rating")]
+        if has_crowds:
+            sums.append(reciprocal_sums_of_crowds(rated.where(in_crowd), group, "rating"))
+        over_games = "sum(sign * (reciprocals - 1 / (2 * rating)))"
         return (
-            lookup(matches, ratings, ["name_key"], "inner")
-            .groupBy("match", "games", "all_wins")
-            .agg(F.expr("games / (sum(rating) + IF(all_wins IS NULL, 0, 1)) AS weight"))
-            .selectExpr("explode(match) AS name_key", "all_wins", "weight")
+            stack(sums)
             .groupBy("name_key")
-            .agg(F.expr("max(all_wins) / sum(weight) AS rating"))
+            .agg(
+                F.expr("sum(sign * (n_members - 1)) AS n_games"),
+                F.expr("sum(wins) AS n_wins"),
+                F.expr(f"(sum(wins) + 1) / (2 / (max(rating) + 1) + {over_games}) AS rating"),
+            )
         )
 
-    ratings = iterate(records.selectExpr("name_key", "1D AS rating"), update, iterations)
-    return records.join(ratings, "name_key")
+    start = members.selectExpr("name_key", "1D AS rating").distinct()
+    return iterate(start, update, iterations, store_every=1 if has_crowds else 7)
+
+
+def _fields_and_ties(finishes: DataFrame, players: DataFrame) -> DataFrame:
+    """Each entry that has a game as a member of its field (``sign`` 1) and of its tie (-1)."""
+
+    def count_rivals(entries: DataFrame, scan: Scan) -> DataFrame:
+        order, size = ["finishing_place", "name_key"], count(frame=WHOLE)
+        ranked = scan(entries, ["session_id"], order, rank=count(), field=size)
+        tied = ["session_id", "finishing_place"]
+        return scan(ranked, tied, ["name_key"], tie=size, last_rank=highest("rank", WHOLE))
+
+    entries = tournament_entries(finishes, players)
+    return (
+        scan_groups(entries, ["session_id"], count_rivals, probe=finishes)
+        .where("field > tie")
+        .selectExpr(
+            "name_key",
+            "session_id",
+            """stack(2, 0, field, 1, field - last_rank, finishing_place, tie, -1, 0L)
+               AS (tied_place, n_members, sign, wins)""",
+        )
+        .where("n_members > 1")
+    )

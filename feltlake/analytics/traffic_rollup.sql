@@ -5,7 +5,8 @@ WITH cells AS (
 ), facts AS (
     SELECT session_id, 'session' AS what, NULL AS name_key FROM game_sessions
     UNION ALL SELECT session_id, 'hand', NULL FROM game_hands
-    UNION ALL SELECT session_id, 'seat', nullif(lower(rtrim(player_name, ' ')), '') FROM session_players
+    UNION ALL SELECT session_id, 'seat', nullif(lower(rtrim(player_name, ' ')), '')
+    FROM session_players
 )
 SELECT (3 - grouping(lake) - grouping(game_key) - grouping(start_month))::INT AS depth,
        lake, game_key, start_month,

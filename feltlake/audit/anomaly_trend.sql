@@ -1,6 +1,8 @@
 WITH latest AS (
     SELECT * FROM validation_log
-    QUALIFY row_number() OVER (PARTITION BY check_name, run_id ORDER BY log_time DESC, log_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY check_name, run_id ORDER BY log_time DESC, log_id DESC
+    ) = 1
 ), runs AS (
     SELECT *,
            anomaly_count - lag(anomaly_count) OVER in_order AS change,

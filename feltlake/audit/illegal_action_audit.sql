@@ -2,7 +2,9 @@ WITH steps AS (
     SELECT action_id, hand_id, player_id, amount,
            nullif(lower(rtrim(street, ' ')), '') AS street,
            nullif(lower(rtrim(action_type, ' ')), '') AS kind,
-           row_number() OVER (PARTITION BY hand_id ORDER BY action_order NULLS FIRST, action_id) AS step
+           row_number() OVER (
+               PARTITION BY hand_id ORDER BY action_order NULLS FIRST, action_id
+           ) AS step
     FROM hand_actions
 ), staged AS (
     SELECT *, list_position(['preflop', 'flop', 'turn', 'river'], street) AS stage FROM steps
@@ -11,7 +13,8 @@ SELECT action_id, 'after_fold' AS rule, hand_id, player_id
 FROM staged a
 WHERE EXISTS (
     FROM staged e
-    WHERE e.hand_id = a.hand_id AND e.step < a.step AND e.player_id = a.player_id AND e.kind = 'fold'
+    WHERE e.hand_id = a.hand_id AND e.step < a.step AND e.player_id = a.player_id
+        AND e.kind = 'fold'
 )
 UNION ALL
 SELECT action_id, 'unknown_street', hand_id, player_id FROM staged WHERE stage IS NULL

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feltlake import defaults
 from feltlake.functions.times import as_utc
+from feltlake.jobs.shred import SHRED
 from feltlake.operators import backlog, checks
 from feltlake.operators.keys import next_id
 from feltlake.plans.parallel import stack
@@ -23,9 +26,12 @@ from feltlake.schemas import (
     SESSIONS,
     VALIDATION_LOG,
 )
-from feltlake.sources.lake import read_core, read_lake
+from feltlake.sources.lake import Core, core_parts_after, read_core, read_core_parts, read_lake
 from feltlake.sources.warehouse import Warehouse, append, read_tables
 
+# The label of a validation's load, and the name of the note that says what it covered.
+_VALIDATE = "validate"
+
 # Where the columns of each check's offenders go in the combined report.
 _REPORT_COLUMNS = {
     "SessionsWithNoHands": ("row_id", "label"),
@@ -44,23 +50,41 @@ def log_validation(
     warehouse: Warehouse,
     run_id: str | None = None,
     now: datetime | None = None,
-    label: str = "validate",
+    samples: int = 0,
+    only_new: bool = False,
+    notes: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Run the seven core checks, append one log row for each under one run id, and return them."""
-    first_id = next_id(warehouse.read(VALIDATION_LOG), "log_id")
-    entries = checks.anomaly_summary(read_core(warehouse)).select(
-        (F.col("position").cast("bigint") + (first_id - 1)).alias("log_id"),
-        F.lit(run_id or str(uuid.uuid4())).alias("run_id"),
-        F.col("metric").alias("check_name"),
-        F.col("value").alias("anomaly_count"),
-        F.lit(as_utc(now)).alias("log_time"),
+    """Run the seven core checks, append one log row for each under one run id, and return them.
+
+    ``samples`` offending ids per check go to ``sample_data``. With ``only_new``, the counts are
+    still those of the whole warehouse, but are carried over from the last run as far as possible.
+    ``notes`` are stored together with the rows.
+    """
+    core, log = read_core(warehouse), warehouse.read(VALIDATION_LOG)
+    summary = _carried_summary(warehouse, core, log) if only_new else checks.anomaly_summary(core)
+    if samples:
+        summary = summary.join(checks.offender_samples(core, samples), "metric")
+    first_id = next_id(log, "log_id")
+    entries = summary.withColumns(
+        {
+            "log_id": F.col("position").cast("bigint") + (first_id - 1),
+            "run_id": F.lit(run_id or str(uuid.uuid4())),
+            "check_name": F.col("metric"),
+            "anomaly_count": F.col("value"),
+            "log_time": F.lit(as_utc(now)),
+        }
     )
-    parts = warehouse.load(label, [append(VALIDATION_LOG, entries.hint("rebalance"))])
+    notes = {**(notes or {}), _VALIDATE: {"version": warehouse.version, "first_id": first_id}}
+    parts = warehouse.load(_VALIDATE, [append(VALIDATION_LOG, entries)], notes)
     return warehouse.read_parts(VALIDATION_LOG, parts)
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every offender of the nine integrity checks in one table."""
+    """List every offender of the nine integrity checks in one table.
+
+    ``row_id`` is the offending row, ``label`` its code, name or hash, and ``detail`` its hand or
+    the count that is too high. Each check is also a job of its own, with named columns.
+    """
     warehouse = Warehouse(spark, data_dir)
     offenders = checks.find_offenders(read_core(warehouse), warehouse.read(LAKE))
     return stack(
@@ -77,14 +101,35 @@ def validation_log_run(
     now: datetime | None = defaults.RUN_TIME,
     n: int = 20,
 ) -> DataFrame:
-    """Log the counts of the integrity checks, then show the ``n`` newest entries of the log."""
+    """Log the counts of the integrity checks, then show the ``n`` newest entries of the log.
+
+    A clean check is logged as 0, so that the log also proves that it ran.
+    """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     log_validation(warehouse, run_id, now)
     return checks.recent_validation_log(warehouse.read(VALIDATION_LOG), n).drop("log_id")
 
 
+def log_with_samples(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = defaults.RUN_ID,
+    now: datetime | None = defaults.RUN_TIME,
+    samples: int = 10,
+) -> DataFrame:
+    """Log the counts of the integrity checks with a few offending ids each; show the new entries.
+
+    The ids give whoever reads the log a place to start, even after the rows have been repaired.
+    """
+    return log_validation(Warehouse.branch(spark, data_dir, output_dir), run_id, now, samples)
+
+
 def health_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show table sizes, the staging backlog, anomaly counts and the last ten log entries."""
+    """Show table sizes, the staging backlog, anomaly counts and the last ten log entries.
+
+    Rows are ordered by ``section`` and ``position``. Only id and flag columns are read.
+    """
     warehouse = Warehouse(spark, data_dir)
     core = read_core(warehouse)
     recent = checks.recent_validation_log(warehouse.read(VALIDATION_LOG))
@@ -94,9 +139,8 @@ def health_panel(spark: SparkSession, data_dir: str) -> DataFrame:
         "checks": checks.anomaly_summary(core),
         "log": recent.withColumnsRenamed({"check_name": "metric", "anomaly_count": "value"}),
     }
-    return stack(
-        rows.withColumn("section", F.lit(name)) for name, rows in sections.items()
-    ).selectExpr("section", "position", "metric AS name", "value", "run_id", "log_time")
+    panel = stack(rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
+    return panel.selectExpr("section", "position", "metric AS name", "value", "run_id", "log_time")
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,3 +207,15 @@ def duplicate_session_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_file_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the hashes that one lake holds more than once."""
     return checks.duplicate_file_hashes(*read_tables(spark, data_dir, LAKE))
+
+
+def _carried_summary(warehouse: Warehouse, core: Core, log: DataFrame) -> DataFrame:
+    """Counts can be carried over only if nothing but the shredder has written since."""
+    last_run = warehouse.notes.get(_VALIDATE)
+    parts = core_parts_after(warehouse, last_run["version"]) if last_run else []
+    if not last_run or any(part.label != SHRED for part in parts):
+        return checks.anomaly_summary(core)
+    earlier = log.where(F.col("log_id") >= last_run["first_id"]).selectExpr(
+        "check_name AS metric", "anomaly_count AS value"
+    )
+    return checks.updated_summary(earlier, core, read_core_parts(warehouse, parts))

@@ -47,7 +47,11 @@ def ingest_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per check and run: the change since the run before, and for how many runs it has failed."""
+    """Per check and run: the change since the run before, and for how many runs it has failed.
+
+    ``newly_failing`` marks the run at which a clean check broke, which is the one to alert on. If a
+    retried run logged a check twice, its last entry counts.
+    """
     (log,) = read_tables(spark, data_dir, VALIDATION_LOG)
     check, order = ["check_name"], ["log_time", "log_id"]
 

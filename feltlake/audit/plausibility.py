@@ -34,7 +34,11 @@ from feltlake.sources.warehouse import read_tables
 
 
 def pot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find hands whose pot disagrees with the chips put in or paid out. A shortfall is rake."""
+    """Find hands whose pot disagrees with the chips put in or paid out.
+
+    The ``problem`` is the first of ``no_pot``, ``pot_mismatch`` (the actions add up to another
+    sum), ``overpaid`` and ``unpaid``. Paying out less than the pot is fine: the rest is rake.
+    """
     hands, actions, results = read_tables(spark, data_dir, HANDS, ACTIONS, RESULTS)
     put_in = actions.groupBy("hand_id").agg(money_sum("amount").alias("contributed"))
     paid_out = results.groupBy("hand_id").agg(money_sum("winnings").alias("paid"))
@@ -56,7 +60,11 @@ def pot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def illegal_action_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find actions that would break a replay: after a fold, out of street order or wrongly sized."""
+    """Find actions that would break a replay, with one row for each ``rule`` that they break.
+
+    ``after_fold``: the player had folded. ``unknown_street`` and ``street_backwards``: the street
+    is none of the four, or was over. ``bad_amount``: a wager of nothing, or a paid fold or check.
+    """
     (actions,) = read_tables(spark, data_dir, ACTIONS)
 
     def look_back(hands: DataFrame, scan: Scan) -> DataFrame:
@@ -88,7 +96,11 @@ def illegal_action_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_hand_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of sessions that recorded the same hand numbers, which analysis counts twice."""
+    """Find pairs of sessions that recorded the same hand numbers, which analysis counts twice.
+
+    ``containment`` is the share of the smaller session that the other repeats. With ``same_code``
+    the pair is one session stored twice; without, two recordings of one table.
+    """
     hands, sessions = read_tables(spark, data_dir, HANDS, SESSIONS)
     numbered = hands.where("hand_number IS NOT NULL").select("hand_number", "session_id")
     held = numbered.distinct()
@@ -117,7 +129,11 @@ def shared_hand_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prize_pool_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the finishes of each tournament against its prize pool and the size of its field."""
+    """Check the finishes of each tournament against its prize pool and the size of its field.
+
+    Each player's first reported finish counts. A place is bad if it is missing, outside the field
+    or given to two players.
+    """
     terms, finishes = read_tables(spark, data_dir, TERMS_FEED, FINISHES_FEED)
     headers = session_headers(terms, "tournament", "buy_in", "total_players")
     entrant = ["session_id", "player_id"]
@@ -147,7 +163,10 @@ def prize_pool_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuy_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find rebuys without an amount, over the table's limit, outside their session or unseated."""
+    """Find rebuys without an amount, over the table's limit, outside their session or unseated.
+
+    One row per rebuy and ``rule``. A limit or a time that is unknown cannot be broken.
+    """
     rebuys, terms, sessions, players = read_tables(
         spark, data_dir, REBUYS_FEED, TERMS_FEED, SESSIONS, PLAYERS
     )

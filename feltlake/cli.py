@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feltlake.analytics import activity, money, network, replay, sketches, style, tournaments
 from feltlake.audit import integrity, monitoring, plausibility
 from feltlake.jobs import constraints, etl, identity, ingest, landing, preview, shred
-from feltlake.maintenance import archive, repair
+from feltlake.maintenance import archive, repair, upkeep
 from feltlake.models import predictions, renames, screening, styles
 from feltlake.session import build_session
 from feltlake.sources.lake import register_views
@@ -23,7 +23,7 @@ from feltlake.streaming import files, rebuys, tables
 
 _MODULES = (
     *(landing, ingest, preview, shred, identity, constraints, etl),
-    *(integrity, plausibility, monitoring, archive, repair),
+    *(integrity, plausibility, monitoring, archive, repair, upkeep),
     *(files, tables, rebuys),
     *(replay, style, money, tournaments, activity, network, sketches),
     *(styles, predictions, screening, renames),
@@ -92,8 +92,8 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name, type=convert)
             else:
                 default = None if parameter.name in _LIVE_OPTIONS else parameter.default
-                flag = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(flag, type=convert, default=default, help="default: %(default)s")
+                flag, shown = f"--{parameter.name.replace('_', '-')}", "default: %(default)s"
+                command.add_argument(flag, type=convert, default=default, help=shown)
         command.add_argument("--save", metavar="FOLDER", help="write the result there as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=40, help="rows to print")
     return parser

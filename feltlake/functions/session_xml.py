@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feltlake.functions.text import strip
 from feltlake.schemas import MONEY, SESSION_DETAILS
 
 # The children of <general> and the attributes of the other elements, with their types.
@@ -42,10 +43,12 @@ _COMMENT_OR_INSTRUCTION = r"<!--.*?-->|<\?.*?\?>"
 _BESIDE_ROOT = rf"(?>[ \t\r\n]+|{_COMMENT_OR_INSTRUCTION})*+"
 _ROOT_COMES_FIRST = rf"(?s)\A{_BESIDE_ROOT}<session"
 _ROOT_COMES_LAST = rf"(?s)(?:</session\s*>|<session(?:\s[^<]*)?/>){_BESIDE_ROOT}\z"
+_USUAL_ENDINGS = ("</session>", "</session>\n", "</session>\r\n")
 # A declaration that spans lines is still in the text, and may not stand inside the envelope.
 _DECLARATION = r"\A<\?xml\s+version\s*=[^<>?]*\?>"
 
-_MAY_HAVE_CAPITALISED_NAME = r"[<A-Z](?:(?<=<)[a-z0-9_.-]*+[A-Z]|[a-z_]*+\s*+=)"
+# A capital in a value is followed by a quote or a tag before any of these. Few documents match.
+_MAY_HAVE_CAPITALISED_NAME = r"""[A-Z][^A-Z<>="']*+[>=]"""
 _NAME_IN_A_TAG = (
     rf"(?s)({_COMMENT_OR_INSTRUCTION}|<!\[CDATA\[.*?]]>)"  # 1: no markup inside these
     r"""|(</?|\G(?<!>)(?:\s*=\s*(?:"[^"]*"|'[^']*'))?\s+)"""  # 2: what leads up to a name
@@ -76,19 +79,20 @@ EVERYTHING = Parts(tuple(GENERAL), players=True, hands=True, actions=True, resul
 
 def parse_envelope(text: Column, parts: Parts) -> Column:
     """Parse a document. Pass the result to :func:`is_session` and :func:`session_fields`."""
-    body = F.when(text.startswith("<?xml"), F.regexp_replace(text, _DECLARATION, "")).otherwise(text)
+    undeclared = F.regexp_replace(text, _DECLARATION, "")
+    body = F.when(text.startswith("<?xml"), undeclared).otherwise(text)
     wrapped = F.concat(F.lit(_ENVELOPE_START), body, F.lit(_ENVELOPE_END))
     case_safe = F.when(
         text.rlike(_MAY_HAVE_CAPITALISED_NAME),
         F.regexp_replace(wrapped, _NAME_IN_A_TAG, _CAPITAL_DOUBLED_IN_FRONT),
     ).otherwise(wrapped)
-    ends_well = strip(text).endswith("</session>") | text.rlike(_ROOT_COMES_LAST)
+    ends_well = reduce(or_, [*map(text.endswith, _USUAL_ENDINGS), text.rlike(_ROOT_COMES_LAST)])
     candidate = F.when(text.rlike(_ROOT_COMES_FIRST) & ends_well, case_safe)
     return F.from_xml(candidate, _schema(parts), _OPTIONS)
 
 
 def is_session(envelope: Column) -> Column:
-    """Whether the text was well-formed, had no DOCTYPE and held one ``session`` and nothing else."""
+    """Whether the text was well-formed, had no DOCTYPE and held nothing but one ``session``."""
     whole = envelope["feltlake_seal"].isNotNull() & envelope["#corrupt"].isNull()
     alone = envelope["#text"].isNull() & envelope["#other"].isNull()
     return whole & alone & F.array_size(envelope["session"]).eqNullSafe(1)

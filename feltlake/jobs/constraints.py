@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from feltlake import schemas
 from feltlake.operators import constraints
+from feltlake.operators.constraints import kept, refused
 from feltlake.operators.feeds import terms_of_kind
 from feltlake.plans.parallel import in_parallel, stack
-from feltlake.plans.scratch import checkpoint
+from feltlake.plans.scratch import checkpoint, scratch_scope
 from feltlake.schemas import Table
 from feltlake.sources.warehouse import Warehouse, replace, upsert
 
@@ -32,10 +33,10 @@ def judge_tables(
 
     def judge(table: Table) -> DataFrame:
         valid = {
-            parent: constraints.kept(judged[parent]) if parent in judged else warehouse.read(parent)
+            parent: kept(judged[parent]) if parent in judged else warehouse.read(parent)
             for parent in parents(table)
         }
-        return checkpoint(constraints.enforce_constraints(candidates[table], table, valid))
+        return constraints.enforce_constraints(candidates[table], table, valid)
 
     while waiting := [table for table in candidates if table not in judged]:
         ready = [table for table in waiting if not set(parents(table)) & set(waiting)]
@@ -46,16 +47,17 @@ def judge_tables(
 def enforce_constraints(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Move the core rows that break a unique or foreign key into quarantine, and list them."""
+    """Move the core rows that break a unique or foreign key into quarantine, and list them.
+
+    Of rows with the same code or nickname, the oldest stays. The children of a refused row are
+    refused too, so what remains could be loaded into a database that enforces the keys.
+    """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    judged = judge_tables(warehouse, {table: warehouse.read(table) for table in schemas.CORE_TABLES})
-    parts = warehouse.load(
-        "enforce constraints",
-        [
-            *(replace(table, constraints.kept(rows)) for table, rows in judged.items()),
-            *(upsert(table.quarantine, constraints.refused(rows)) for table, rows in judged.items()),
-        ],
-    )
+    with scratch_scope():
+        judged = judge_tables(warehouse, {t: warehouse.read(t) for t in schemas.CORE_TABLES})
+        changes = [replace(table, kept(rows)) for table, rows in judged.items()]
+        changes += [upsert(table.quarantine, refused(rows)) for table, rows in judged.items()]
+        parts = warehouse.load("enforce constraints", changes)
     return stack(
         warehouse.read_parts(table.quarantine, parts).selectExpr(
             f"'{table.name}' AS table_name", f"{table.key[0]} AS row_id", "reason"
@@ -69,15 +71,14 @@ def load_tournament_tables(
 ) -> DataFrame:
     """Load tournament headers, blind levels and finishes from the feeds; give each row's outcome.
 
-    A header needs a known session that has none yet. Levels and finishes need a loaded header, and
-    finishes a known player.
+    A row that was delivered twice counts once. A header needs a known session that has none yet.
+    Levels and finishes need a loaded header, and finishes a known player. The rest is quarantined.
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    headers = terms_of_kind(warehouse.read(schemas.TERMS_FEED), "tournament").distinct()
+    headers, finishes = _read_feeds(warehouse, "tournament", schemas.FINISHES_FEED)
     levels = headers.select("terms_id", "session_id", F.posexplode("blind_levels")).selectExpr(
         "terms_id", "pos + 1 AS position", "session_id", "col.*"
     )
-    finishes = warehouse.read(schemas.FINISHES_FEED).distinct()
     return _load_feed(
         warehouse,
         "load tournaments",
@@ -92,29 +93,31 @@ def load_cash_tables(
 ) -> DataFrame:
     """Load cash-game headers and rebuys from the feeds, and give each row's outcome.
 
-    A header needs a known session that has none yet. A rebuy needs a loaded header and a known
-    player.
+    A row that was delivered twice counts once. A header needs a known session that has none yet. A
+    rebuy needs a loaded header and a known player. The rest is quarantined.
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    headers = terms_of_kind(warehouse.read(schemas.TERMS_FEED), "cash")
+    headers, rebuys = _read_feeds(warehouse, "cash", schemas.REBUYS_FEED)
     return _load_feed(
         warehouse,
         "load cash games",
-        header=(schemas.CASH_SESSIONS, headers.select(*schemas.CASH_SESSIONS.columns).distinct()),
-        rebuy=(schemas.SESSION_REBUYS, warehouse.read(schemas.REBUYS_FEED).distinct()),
+        header=(schemas.CASH_SESSIONS, headers),
+        rebuy=(schemas.SESSION_REBUYS, rebuys),
     ).drop("position")
 
 
+def _read_feeds(warehouse: Warehouse, kind: str, details: Table) -> list[DataFrame]:
+    """The headers of one kind and the rows that go with them, each delivery once."""
+    feeds = [terms_of_kind(warehouse.read(schemas.TERMS_FEED), kind), warehouse.read(details)]
+    return in_parallel(warehouse.spark, (partial(checkpoint, feed.distinct()) for feed in feeds))
+
+
 def _load_feed(warehouse: Warehouse, label: str, **entities: tuple[Table, DataFrame]) -> DataFrame:
     """A feed is judged whole each time, so a row refused once loads when its parent arrives."""
     judged = judge_tables(warehouse, dict(entities.values()))
-    warehouse.load(
-        label,
-        [
-            *(replace(table, constraints.kept(rows)) for table, rows in judged.items()),
-            *(replace(table.quarantine, constraints.refused(rows)) for table, rows in judged.items()),
-        ],
-    )
+    changes = [replace(table, kept(rows)) for table, rows in judged.items()]
+    changes += [replace(table.quarantine, refused(rows)) for table, rows in judged.items()]
+    warehouse.load(label, changes)
     return stack(
         judged[table].selectExpr(
             f"'{entity}' AS entity",

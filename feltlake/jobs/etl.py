@@ -1,4 +1,8 @@
-"""The end-to-end runs: upload, shred, validate. An error in any step ends the run."""
+"""The end-to-end runs: upload, shred, validate. An error in any step ends the run.
+
+Each step is stored before the next begins, and none adds a row twice, so a run that failed is
+simply started again. Tables that do not exist yet are created on the way.
+"""
 
 from __future__ import annotations
 
@@ -11,14 +15,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from feltlake import defaults
-from feltlake.functions.times import as_utc
 from feltlake.audit.integrity import log_validation
+from feltlake.functions.times import as_utc
 from feltlake.jobs.ingest import ingest_lake
 from feltlake.jobs.shred import shred_pending
 from feltlake.operators.backlog import staging_backlog
 from feltlake.operators.checks import table_counts
 from feltlake.plans.parallel import stack
-from feltlake.plans.scratch import discard
+from feltlake.plans.scratch import scratch_scope
 from feltlake.sources.lake import read_core, read_lake
 from feltlake.sources.landing import history_root, scan_history
 from feltlake.sources.warehouse import Warehouse
@@ -26,13 +30,20 @@ from feltlake.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class EtlConfig:
-    """Where a scheduled run reads and writes, and what it takes for a duplicate."""
+    """The settings of a scheduled run."""
 
     history_root: str
+    """The landing folder, as a tree or a pack."""
     warehouse: str
+    """The folder of the lake and the core tables."""
     lakes: Sequence[str] | None = None
+    """The lakes to upload and shred; all if not given."""
     hash_mode: str = "bytes"
+    """What makes two files copies: equal ``text`` or equal ``bytes``."""
     unique_session: bool = True
+    """Whether a lake takes only one document per session code."""
+    validate_all: bool = True
+    """Whether to check every stored row again, or only those that the run added."""
 
     @classmethod
     def from_file(cls, path: str) -> EtlConfig:
@@ -54,12 +65,13 @@ def run_scheduled(
     now = as_utc()
     warehouse = Warehouse.at(spark, config.warehouse)
     files = scan_history(spark, config.history_root, config.lakes, since=since)
-    intake = ingest_lake(files, warehouse, config.hash_mode, config.unique_session, now)
+    with scratch_scope():
+        added = ingest_lake(files, warehouse, config.hash_mode, config.unique_session, now).added
     claimed = shred_pending(warehouse, config.lakes, per_lake=batch_size, now=now)
-    logged = log_validation(warehouse, now=now)
+    logged = log_validation(warehouse, now=now, only_new=not config.validate_all)
     return stack(
         [
-            intake.added.selectExpr("'FilesAdded' AS metric", "count(*) AS value"),
+            added.selectExpr("'FilesAdded' AS metric", "count(*) AS value"),
             claimed.selectExpr("'DocumentsClaimed' AS metric", "count(*) AS value"),
             staging_backlog(read_lake(warehouse)),
             logged.selectExpr("check_name AS metric", "anomaly_count AS value"),
@@ -76,7 +88,11 @@ def etl_incremental_run(
     root: str | None = None,
     lakes: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Upload recent files, shred one batch per lake and log a validation; see ``run_scheduled``."""
+    """Upload recent files, shred one batch per lake and log a validation.
+
+    This is :func:`run_scheduled` with the default settings. What one batch does not hold stays
+    pending for the next run, so a run takes a predictable time however much has landed.
+    """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     config = EtlConfig(root or history_root(spark, data_dir), warehouse.location.uri, lakes)
     return run_scheduled(spark, config, since, batch_size)
@@ -89,10 +105,14 @@ def etl_full_run(
     root: str | None = None,
     lakes: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Upload all new text from the lake folders, shred everything pending, and count the tables."""
+    """Upload all new text from the lake folders, shred everything pending, and count the tables.
+
+    A session file that has grown adds only its new players and hands. A rerun adds nothing.
+    """
     now = as_utc()
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     files = scan_history(spark, root or history_root(spark, data_dir), lakes, recursive=False)
-    discard(ingest_lake(files, warehouse, now=now).scratch)
+    with scratch_scope():
+        ingest_lake(files, warehouse, now=now)
     shred_pending(warehouse, lakes, now=now)
     return table_counts(read_core(warehouse)).drop("position")

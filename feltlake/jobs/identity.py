@@ -12,15 +12,14 @@ from feltlake import defaults
 from feltlake.functions.session_xml import Parts
 from feltlake.functions.text import key
 from feltlake.functions.times import as_utc
+from feltlake.jobs.preview import pending_documents
 from feltlake.operators import identity
-from feltlake.operators.documents import loadable_documents
 from feltlake.operators.elements import shred_players
 from feltlake.operators.keys import assign_keys, first_unused_ids
 from feltlake.operators.novelty import ELEMENT_ORDER
 from feltlake.plans.parallel import in_parallel
 from feltlake.plans.scratch import checkpoint
 from feltlake.schemas import GLOBAL_PLAYERS, PLAYERS
-from feltlake.sources.lake import read_lake
 from feltlake.sources.warehouse import Warehouse, replace
 
 
@@ -32,11 +31,12 @@ def merge_global_players(
 ) -> DataFrame:
     """Merge the nicknames of the pending documents into the global players.
 
+    A known nickname is last seen ``now``. An unknown one gets an unused id and its first spelling.
     Returns the whole table afterwards, each row marked ``inserted``, ``updated`` or ``unchanged``.
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     stored = warehouse.read(GLOBAL_PLAYERS)
-    pending = loadable_documents(read_lake(warehouse).where("NOT processed"), Parts(players=True))
+    pending = pending_documents(warehouse, Parts(players=True))
     names, first_ids = in_parallel(
         spark,
         [

@@ -32,8 +32,9 @@ def ingest_lake(
     first_refusals = intake.rejected.join(
         warehouse.read(REJECTED_FILES), list(REJECTED_FILES.key), "anti"
     )
-    warehouse.load("ingest", [append(LAKE, intake.added), append(REJECTED_FILES, first_refusals)])
-    return intake
+    changes = [append(LAKE, intake.added), append(REJECTED_FILES, first_refusals)]
+    parts = warehouse.load("ingest", changes)
+    return intake._replace(added=warehouse.read_parts(LAKE, parts))
 
 
 def ingest_lake_text(
@@ -61,7 +62,8 @@ def ingest_lake_bytes(
     """Upload whole folder trees, keeping one document per byte hash and session code in a lake.
 
     Returns each file's outcome: ``added``, ``duplicate_hash``, ``duplicate_session`` or
-    ``rejected``.
+    ``rejected``. Among files that clash, the first by path is added. This suits folders of finished
+    sessions, because a later version of a stored session is turned away.
     """
     files = scan_history(spark, root or history_root(spark, data_dir))
     warehouse = Warehouse.branch(spark, data_dir, output_dir)

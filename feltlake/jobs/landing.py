@@ -1,18 +1,20 @@
-"""Questions about the landing folder that need no warehouse."""
+"""Questions about the landing folder that need no warehouse.
+
+All of them read ``history_files`` in the data folder, unless ``root`` names another history root.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feltlake import defaults
 from feltlake.functions.session_xml import RESULT, Parts
 from feltlake.functions.values import is_true, read_value
-from feltlake.operators import documents, ingest
-from feltlake.operators.novelty import resolve_hands_alone
-from feltlake.plans.parallel import spread
+from feltlake.operators import documents, elements, ingest
+from feltlake.plans.parallel import once, spread
 from feltlake.schemas import LAKES, MONEY_TOTAL
 from feltlake.sources.landing import history_root, scan_history
 from feltlake.sources.warehouse import Warehouse, replace
@@ -21,9 +23,13 @@ from feltlake.sources.warehouse import Warehouse, replace
 def discover_lakes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, root: str | None = None
 ) -> DataFrame:
-    """Find the folders under the history root that hold XML files, and store them as ``lakes``."""
+    """Find the folders under the history root that hold XML files, and store them as ``lakes``.
+
+    Each comes with the number and size of its files and the time of the newest.
+    """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    warehouse.load("discover", [replace(LAKES, ingest.summarize_lakes(_files(spark, data_dir, root)))])
+    lakes = ingest.summarize_lakes(_files(spark, data_dir, root))
+    warehouse.load("discover", [replace(LAKES, lakes)])
     return warehouse.read(LAKES)
 
 
@@ -33,13 +39,41 @@ def scan_history_since(
     since: datetime | None = defaults.SINCE,
     root: str | None = None,
 ) -> DataFrame:
-    """List the files written after ``since`` (all for None) with both of their fingerprints."""
-    files = documents.fingerprint_bytes(spread(_files(spark, data_dir, root, since=since)), "byte_hash")
-    return documents.fingerprint_text(documents.normalize_documents(files), "text_hash").select(
+    """List the files written after ``since`` (all for None) with both of their fingerprints.
+
+    This is the manifest of an incremental upload. ``text_hash`` is null for an undecodable file.
+    """
+    return _fingerprinted(_files(spark, data_dir, root, since=since)).select(
         "rel_path", "lake", "file_name", "file_size", "last_write_time", "byte_hash", "text_hash"
     )
 
 
+def file_copies(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Find the texts that a lake folder holds more than once, and the space that the copies take.
+
+    An upload by text keeps only ``first_path``. One by bytes sees ``n_encodings`` different files.
+    """
+    variants = (
+        _fingerprinted(_files(spark, data_dir, root))
+        .groupBy("lake", "text_hash", "byte_hash")
+        .agg(
+            F.count("text_hash").alias("n_files"),
+            F.min("rel_path").alias("first_path"),
+            F.min("file_size").alias("file_size"),
+        )
+    )
+    return (
+        variants.groupBy("lake", "text_hash")
+        .agg(
+            F.min("first_path").alias("first_path"),
+            F.sum("n_files").alias("n_files"),
+            F.count("*").alias("n_encodings"),
+            F.expr("sum(n_files * file_size) - min_by(file_size, first_path) AS spare_bytes"),
+        )
+        .where("n_files > 1")
+    )
+
+
 def normalize_documents(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Show the text that the lake would store for each file; null if it cannot be decoded."""
     texts = documents.normalize_documents(spread(_files(spark, data_dir, root)))
@@ -69,13 +103,32 @@ def latest_documents(
     )
 
 
+def files_per_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Index the landing folder by table number: how many files each table has, and its newest."""
+    files = documents.extract_table_numbers(spread(_files(spark, data_dir, root)))
+    newest_first = F.struct(-F.unix_micros("last_write_time"), "rel_path")
+    return (
+        files.where("table_number IS NOT NULL")
+        .groupBy("lake", "table_number")
+        .agg(
+            F.count("*").alias("n_files"),
+            F.min_by("rel_path", newest_first).alias("newest_path"),
+            F.max("last_write_time").alias("last_write_time"),
+        )
+    )
+
+
 def latest_file_check(
     spark: SparkSession,
     data_dir: str,
     table_number: str = defaults.EXPECTED_TABLE_NUMBER,
     root: str | None = None,
 ) -> DataFrame:
-    """Check that the newest file of each lake folder is the session at the expected table."""
+    """Check that the newest file of each lake folder is the session at the expected table.
+
+    Subfolders are ignored. A newest file that is malformed is reported as not valid, rather than
+    passed over. Only the files that are reported get parsed.
+    """
     newest = ingest.latest_documents(_files(spark, data_dir, root, recursive=False))
     return documents.check_file_identity(newest, table_number).select(
         "lake",
@@ -94,7 +147,10 @@ def audit_file_identity(
     table_number: str = defaults.EXPECTED_TABLE_NUMBER,
     root: str | None = None,
 ) -> DataFrame:
-    """Check the table name and the file name of every session document against its content."""
+    """Check the table name and the file name of every session document against its content.
+
+    A file is valid if its table name holds ``table_number`` and it is named after its session code.
+    """
     checked = documents.check_file_identity(spread(_files(spark, data_dir, root)), table_number)
     return checked.where("is_session").select(
         "rel_path",
@@ -112,31 +168,48 @@ def multiple_winners_from_files(
 ) -> DataFrame:
     """Find the hands with more than one winner in the raw files, without loading anything.
 
-    Each file is judged on its own, so this is a single pass that needs no shuffle.
+    As in a load, only the first hand with a number counts, and only results of listed players. Each
+    file is judged on its own, so this is a single pass that needs no shuffle.
     """
-    parts = Parts(players=True, hands=True, results=True)
-    loadable = _parsed_files(spark, data_dir, root, parts).where("loadable")
-    hands = resolve_hands_alone(loadable, parts, "rel_path", "session_code").where("is_first")
-    winning = F.filter("results", lambda r: r["player_id"].isNotNull() & is_true(r["winner"]))
-    amounts = F.transform(winning, lambda r: read_value(r["winnings"], RESULT["winnings"]))
-    total = F.aggregate(
-        F.array_compact(amounts),
-        F.lit(0).cast(MONEY_TOTAL),
-        lambda so_far, amount: (so_far + amount).cast(MONEY_TOTAL),
+
+    def winning(hand: Column) -> Column:
+        flagged = F.filter(hand["results"], lambda result: is_true(result["winner"]))
+        return F.filter(flagged, lambda result: elements.is_listed(result["player"]))
+
+    def is_split(hand: Column, position: Column) -> Column:
+        is_first = F.array_position("numbers", F.get("numbers", position)) == position + 1
+        return (F.array_size(winning(hand)) > 1) & is_first
+
+    def add_winnings(total: Column, result: Column) -> Column:
+        winnings = F.zeroifnull(read_value(result["winnings"], RESULT["winnings"]))
+        return (total + winnings).cast(MONEY_TOTAL)
+
+    winners = winning(F.col("hand"))
+    return (
+        _parsed_files(spark, data_dir, root, Parts(players=True, hands=True, results=True))
+        .where("loadable")
+        .withColumn("listed", once(elements.listed_names()))
+        .withColumn("numbers", F.transform("hands.id", elements.hand_number))
+        .withColumn("hand", F.explode(F.filter("hands", is_split)))
+        .select(
+            "rel_path",
+            elements.hand_number(F.col("hand.id")).alias("hand_number"),
+            "session_code",
+            F.array_size(winners).cast("bigint").alias("winners"),
+            F.aggregate(winners, F.lit(0).cast(MONEY_TOTAL), add_winnings).alias("total_winnings"),
+        )
     )
-    return hands.select(
-        "rel_path",
-        "hand_number",
-        "session_code",
-        F.array_size(winning).cast("bigint").alias("winners"),
-        total.alias("total_winnings"),
-    ).where("winners > 1")
 
 
 def _files(spark: SparkSession, data_dir: str, root: str | None, **options) -> DataFrame:
     return scan_history(spark, root or history_root(spark, data_dir), **options)
 
 
+def _fingerprinted(files: DataFrame) -> DataFrame:
+    texts = documents.normalize_documents(documents.fingerprint_bytes(spread(files), "byte_hash"))
+    return documents.fingerprint_text(texts, "text_hash")
+
+
 def _parsed_files(spark: SparkSession, data_dir: str, root: str | None, parts: Parts) -> DataFrame:
     texts = documents.normalize_documents(spread(_files(spark, data_dir, root)))
     return documents.parse_documents(texts, parts)

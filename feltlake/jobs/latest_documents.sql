@@ -5,7 +5,9 @@ WITH files AS (
     WHERE octet_length(content) > 0 AND contains(rel_path, '/') AND lower(rel_path) LIKE '%.xml'
 )
 SELECT lake,
-       row_number() OVER (PARTITION BY lake ORDER BY last_write_time DESC, rel_path)::INT AS position,
+       row_number() OVER (
+           PARTITION BY lake ORDER BY last_write_time DESC, rel_path
+       )::INT AS position,
        rel_path, last_write_time, file_size
 FROM files
 QUALIFY position <= 10

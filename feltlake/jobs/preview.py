@@ -1,4 +1,9 @@
-"""Dry runs of the shredder: the rows that the pending documents would add, one table at a time."""
+"""Dry runs of the shredder: the rows that the pending documents would add, one table at a time.
+
+Documents are taken by lake and id, and the first element with a given key wins. Rows are named by
+their natural keys (``session_key``, ``name_key``, ``hand_number``) rather than by ids. Each job
+parses only the part of the XML that it shows.
+"""
 
 from __future__ import annotations
 
@@ -11,11 +16,11 @@ from pyspark.sql import functions as F
 from feltlake.functions.session_xml import EVERYTHING, GENERAL, Parts
 from feltlake.functions.text import key
 from feltlake.operators import elements, identity, novelty, rejects
-from feltlake.operators.documents import LAKE_ORDER, loadable_documents
+from feltlake.operators.documents import loadable_documents, parse_documents
 from feltlake.operators.keys import assign_keys, next_id
-from feltlake.operators.shred import parse_once
-from feltlake.plans.parallel import in_parallel, stack
-from feltlake.plans.scratch import checkpoint, discard
+from feltlake.operators.shred import split_hands
+from feltlake.plans.parallel import in_parallel, spread, stack
+from feltlake.plans.scratch import checkpoint, spill
 from feltlake.plans.skew import lookup
 from feltlake.schemas import (
     GLOBAL_PLAYERS,
@@ -25,14 +30,17 @@ from feltlake.schemas import (
     SESSION_DETAILS,
     SESSIONS,
 )
-from feltlake.sources.lake import read_lake
+from feltlake.sources.lake import read_pending
 from feltlake.sources.warehouse import Warehouse, upsert
 
 
 def shred_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the typed header of each new session, taken from its first pending document."""
+    """Show the typed header of each new session, taken from its first pending document.
+
+    A missing or bad value reads as null and the row stays.
+    """
     warehouse = Warehouse(spark, data_dir)
-    headers = elements.shred_sessions(loadable_documents(_pending(warehouse), Parts(tuple(GENERAL))))
+    headers = elements.shred_sessions(pending_documents(warehouse, Parts(tuple(GENERAL))))
     return novelty.new_sessions(headers, warehouse.read(SESSIONS)).select(
         "session_key",
         "session_code",
@@ -53,16 +61,15 @@ def shred_session_details(
     ``field_map`` names the element behind a column where a client spells it differently.
     """
     wanted = tuple(dict.fromkeys([*SESSION_DETAILS, *(field_map or {}).values()]))
-    documents = loadable_documents(_pending(Warehouse(spark, data_dir)), Parts(wanted))
-    return elements.shred_session_details(documents, field_map).select(
-        "doc_id", "session_key", *SESSION_DETAILS
-    )
+    documents = pending_documents(Warehouse(spark, data_dir), Parts(wanted))
+    details = elements.shred_session_details(documents, field_map)
+    return details.select("doc_id", "session_key", *SESSION_DETAILS)
 
 
 def shred_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the seats that are new to their session, with the global id their name has so far."""
     warehouse = Warehouse(spark, data_dir)
-    seats = elements.shred_players(loadable_documents(_pending(warehouse), Parts(players=True)))
+    seats = elements.shred_players(pending_documents(warehouse, Parts(players=True)))
     new = novelty.new_players(seats, warehouse.read(SESSIONS), warehouse.read(PLAYERS))
     linked = identity.link_global_players(new, warehouse.read(GLOBAL_PLAYERS), "stored_global_id")
     return linked.select(
@@ -78,7 +85,7 @@ def shred_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the nicknames in the pending documents, each in the spelling it has first."""
-    documents = loadable_documents(_pending(Warehouse(spark, data_dir)), Parts(players=True))
+    documents = pending_documents(Warehouse(spark, data_dir), Parts(players=True))
     names = identity.distinct_player_names(elements.shred_players(documents))
     return names.select("name_key", "player_name")
 
@@ -86,16 +93,21 @@ def distinct_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def shred_hands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the hands that are new to their session; of a file that has grown, the later ones."""
     warehouse = Warehouse(spark, data_dir)
-    hands = elements.shred_hands(loadable_documents(_pending(warehouse), Parts(hands=True)))
+    hands = elements.shred_hands(pending_documents(warehouse, Parts(hands=True)))
     new = novelty.new_hands(hands, warehouse.read(SESSIONS), warehouse.read(HANDS))
     return new.select("session_key", "hand_number", "doc_id", "pot_size")
 
 
 def shred_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the actions of the new hands, by seated players only, numbered in playing order."""
-    hands = _resolved_hands(Warehouse(spark, data_dir), Parts(players=True, hands=True, actions=True))
-    return elements.shred_actions(hands, *novelty.HAND_KEY).select(
-        *novelty.HAND_KEY,
+    """Show the actions of the new hands, numbered in playing order without gaps.
+
+    An action is kept if its player is seated: stored with the session, or listed by this or an
+    earlier document of it.
+    """
+    parts = Parts(players=True, hands=True, actions=True)
+    return elements.resolve_actions(*_decided(Warehouse(spark, data_dir), parts)).select(
+        "session_key",
+        "hand.hand_number",
         "action_order",
         key("player_name").alias("name_key"),
         "street",
@@ -106,9 +118,10 @@ def shred_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shred_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the results of the new hands, of seated players only, with their winner flag."""
-    hands = _resolved_hands(Warehouse(spark, data_dir), Parts(players=True, hands=True, results=True))
-    return elements.shred_results(hands, *novelty.HAND_KEY).select(
-        *novelty.HAND_KEY,
+    parts = Parts(players=True, hands=True, results=True)
+    return elements.resolve_results(*_decided(Warehouse(spark, data_dir), parts)).select(
+        "session_key",
+        "hand.hand_number",
         "position",
         key("player_name").alias("name_key"),
         "hand_rank",
@@ -120,14 +133,13 @@ def shred_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def shred_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine what is unusable in each pending document, and count it by entity and reason.
 
-    A document is judged alone, so a player whom only the warehouse knows counts as unknown.
+    A document is judged alone, so a player whom only the warehouse knows counts as unknown. That
+    makes this a single pass from the lake to ``rejected_elements``, without any join.
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    parsed = parse_once(_pending(warehouse))
-    hands = novelty.resolve_hands_alone(parsed.where("loadable"), EVERYTHING, "doc_id")
-    records = stack([rejects.entry_rejects(hands), rejects.document_rejects(parsed)])
+    parsed = parse_documents(spread(read_pending(warehouse)), EVERYTHING)
+    records = rejects.rejects_alone(rejects.find_faults(parsed))
     parts = warehouse.load("rejects", [upsert(REJECTED_ELEMENTS, records)])
-    discard(parsed)
     written = warehouse.read_parts(REJECTED_ELEMENTS, parts)
     return written.groupBy("doc_id", "entity", "reason").agg(F.count("*").alias("n"))
 
@@ -135,27 +147,23 @@ def shred_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def assign_identity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give new sessions and hands gapless ids that continue the stored ones, in loading order.
 
-    This is the numbering for an export to a database whose tables count their own ids.
+    This is the numbering for an export to a database whose tables count their own ids. Each hand
+    comes with the id of its session, new or stored.
     """
     warehouse = Warehouse(spark, data_dir)
     sessions, hands = warehouse.read(SESSIONS), warehouse.read(HANDS)
-    outlines = loadable_documents(_pending(warehouse), Parts(hands=True)).select(
-        "session_key", "doc_id", "doc_order", "hands"
-    )
+    parsed = pending_documents(warehouse, Parts(hands=True))
     documents, first_session_id, first_hand_id = in_parallel(
         spark,
         [
-            partial(checkpoint, outlines),
+            partial(checkpoint, parsed.select("session_key", "doc_id", "doc_order", "hands")),
             partial(next_id, sessions, "session_id"),
             partial(next_id, hands, "hand_id"),
         ],
     )
+    hand_keys = elements.shred_hands(documents).select(*novelty.HAND_KEY, *novelty.ELEMENT_ORDER)
     new_sessions = novelty.new_sessions(documents.select("session_key", "doc_order"), sessions)
-    new_hands = novelty.new_hands(
-        elements.shred_hands(documents).select(*novelty.HAND_KEY, *novelty.ELEMENT_ORDER),
-        sessions,
-        hands,
-    )
+    new_hands = novelty.new_hands(hand_keys, sessions, hands)
     new_sessions, new_hands = in_parallel(
         spark,
         [
@@ -176,18 +184,19 @@ def assign_identity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _pending(warehouse: Warehouse) -> DataFrame:
-    return read_lake(warehouse).where("NOT processed")
+def pending_documents(warehouse: Warehouse, parts: Parts) -> DataFrame:
+    """The loadable documents that wait to be shredded, with the given parts parsed."""
+    return loadable_documents(read_pending(warehouse), parts)
 
 
-def _resolved_hands(warehouse: Warehouse, parts: Parts) -> DataFrame:
+def _decided(warehouse: Warehouse, parts: Parts) -> tuple[DataFrame, DataFrame]:
+    """The pending documents, and the decisions that their actions or results are to follow."""
     sessions, players = warehouse.read(SESSIONS), warehouse.read(PLAYERS)
-    parsed = parse_once(_pending(warehouse), parts)
-    documents = parsed.where("loadable").withColumn("doc_order", F.struct(*LAKE_ORDER))
+    documents = spill(split_hands(pending_documents(warehouse, parts), parts, "doc_order"))
     seats = elements.shred_players(documents).select(*novelty.SEAT_KEY, *novelty.ELEMENT_ORDER)
     # A dry run hands out no ids; any value marks a player as seated.
     new_players = novelty.new_players(seats, sessions, players).withColumn("player_id", F.lit(0))
-    seated = novelty.seat_actors(documents, novelty.all_seats(new_players, sessions, players))
+    seated = novelty.all_seats(new_players, sessions, players)
     hands = elements.shred_hands(documents).drop("pot_size")
     new_hands = novelty.new_hands(hands, sessions, warehouse.read(HANDS))
-    return novelty.resolve_hands(documents, new_hands, seated, parts, "hand_number")
+    return documents, novelty.decide(documents, seated, new_hands, "hand_number")

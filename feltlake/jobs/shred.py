@@ -13,17 +13,31 @@ from pyspark.sql import functions as F
 
 from feltlake import defaults, schemas
 from feltlake.functions.times import as_utc
-from feltlake.operators.backlog import next_batch, number_batches
+from feltlake.operators.backlog import Load, next_batch, number_batches, split_into_loads
 from feltlake.operators.documents import LAKE_ORDER
-from feltlake.operators.shred import COUNTERS, Shredded, shred
+from feltlake.operators.keys import first_unused_ids
+from feltlake.operators.shred import COUNTERS, ID_COLUMNS, Shredded, parse_for_loading, shred
 from feltlake.operators.totals import session_totals
-from feltlake.plans.scratch import discard, spill
+from feltlake.plans.parallel import in_parallel
+from feltlake.plans.scratch import scratch_scope
+from feltlake.plans.skew import attach
 from feltlake.schemas import LAKE, LEDGER, Table
-from feltlake.sources.lake import read_core, read_lake
-from feltlake.sources.warehouse import Change, Warehouse, append, replace, upsert
+from feltlake.sources.lake import (
+    Core,
+    core_parts_after,
+    read_core,
+    read_core_parts,
+    read_documents,
+    read_lake,
+    read_pending,
+)
+from feltlake.sources.warehouse import Change, Part, Warehouse, append, replace, upsert
 
 log = logging.getLogger(__name__)
 
+# The label of the shredder's loads, and the name of the note in which it keeps its id counters.
+SHRED = "shred"
+
 # Asked before each table is written, with the numbers of the batches that are being stored.
 StopRequest = Callable[[range, Table], bool]
 
@@ -46,54 +60,33 @@ def shred_pending(
 
     ``lakes`` and ``per_lake`` limit what is claimed; the rest stays pending. With a ``batch_size``,
     progress is stored batch by batch, so that a run that dies redoes only what it had not stored.
-    A backlog of more than ``max_loads`` batches stores neighbouring batches together, which keeps
+    A backlog of more than ``max_loads`` batches shreds neighbouring batches together, which keeps
     a cluster busy and the files large. Rows and processed marks become visible in the same step.
     """
-    now = as_utc(now)
-    documents = claim(warehouse, lakes, per_lake)
-    shredded = shred(documents, read_core(warehouse), now, order)
-
-    batch_size = batch_size or max(shredded.n_documents, 1)
-    n_batches = math.ceil(shredded.n_documents / batch_size)
-    per_load = max(math.ceil(n_batches / max_loads), 1)
-    changes = _changes(shredded, batch_size, now)
 
     def check_stop(batches: range, table: Table) -> None:
         if should_stop and should_stop(batches, table):
             raise ShredStopped(f"stopped in batch {batches[0]} before writing {table.name}")
 
+    now = as_utc(now)
     parts = []
-    try:
-        for first in range(1, n_batches + 1, per_load):
-            batches = range(first, min(first + per_load, n_batches + 1))
-            low, high = (first - 1) * batch_size, batches[-1] * batch_size - 1
-            parts += warehouse.load(
-                f"shred batches {first}-{batches[-1]}",
-                (c._replace(rows=c.rows.where(F.col("doc_order").between(low, high))) for c in changes),
-                partial(check_stop, batches),
-            )
-            log.info("stored batch %d of %d", batches[-1], n_batches)
-    finally:
-        for spilled in shredded.scratch:
-            discard(spilled)
+    with scratch_scope():
+        documents = claim(warehouse, lakes, per_lake)
+        for load in split_into_loads(documents, order, batch_size, max_loads):
+            parts += _store(warehouse, load, now, order, partial(check_stop, load.batches))
+            log.info("stored batch %d", load.batches[-1])
     return warehouse.read_parts(LEDGER, parts)
 
 
 def claim(
     warehouse: Warehouse, lakes: Sequence[str] | None = None, per_lake: int | None = None
 ) -> DataFrame:
-    """The pending documents with their XML: all, or the oldest ``per_lake`` of each lake.
-
-    They are picked by id first. Ids rise with time, so the range of the picked ones lets the scan
-    skip the files that hold the processed part of the lake.
-    """
+    """The pending documents with their XML: all, or the oldest ``per_lake`` of each lake."""
     in_scope = F.lit(True) if lakes is None else F.col("lake").isin(list(lakes))
-    stored = warehouse.read(LAKE).where(in_scope)
-    if per_lake is None and not warehouse.has(LEDGER):
-        return stored.where("NOT processed")
-    ids = spill(next_batch(read_lake(warehouse).where(in_scope), per_lake).select("doc_id"))
-    low, high = ids.agg(F.min("doc_id"), F.max("doc_id")).first()
-    return stored.where(F.col("doc_id").between(low, high)).join(ids, "doc_id", "semi")
+    if per_lake is None:
+        return read_pending(warehouse).where(in_scope)
+    oldest = next_batch(read_lake(warehouse).where(in_scope), per_lake)
+    return read_documents(warehouse, oldest).where(in_scope)
 
 
 def shred_lake(
@@ -103,7 +96,13 @@ def shred_lake(
     lakes: Sequence[str] | None = None,
     batch_size: int | None = None,
 ) -> DataFrame:
-    """Shred every pending document, and report how many rows each one added to each table."""
+    """Shred every pending document, and report how many rows each one added to each table.
+
+    The result is that of loading the documents one at a time, by lake and id. Each adds its session
+    if the code is new, the players and hands that the session lacks, the actions and results of
+    those hands, and a global player per unknown nickname. What cannot be loaded goes to
+    ``rejected_elements``. A rerun adds nothing.
+    """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     ledger = shred_pending(warehouse, lakes, batch_size=batch_size)
     return ledger.select("doc_id", "loaded", *COUNTERS)
@@ -114,12 +113,13 @@ def shred_restart(
     data_dir: str,
     output_dir: str | None = None,
     batch_size: int = defaults.BATCH_SIZE,
+    max_loads: int = 4,
 ) -> DataFrame:
     """Recovery drill: stop a batched shred halfway, start it again, and count rows per session.
 
     The stop falls inside the middle batch, once its sessions, players and hands are written and
     before its actions are. The second run knows only what is in the folder. The counts must equal
-    those of a run that was left alone.
+    those of a run that was left alone. The two runs share ``max_loads``; see :func:`shred_pending`.
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     backlog = read_lake(warehouse).where("NOT processed").count()
@@ -128,12 +128,13 @@ def shred_restart(
         shred_pending(
             warehouse,
             batch_size=batch_size,
+            max_loads=max_loads,
             should_stop=lambda batches, table: middle in batches and table is schemas.ACTIONS,
         )
     except ShredStopped as stop:
         log.info("%s; starting again", stop)
         warehouse = Warehouse(spark, warehouse.location.uri)
-        shred_pending(warehouse, batch_size=batch_size)
+        shred_pending(warehouse, batch_size=batch_size, max_loads=math.ceil(max_loads / 2))
     return session_totals(read_core(warehouse)).select(
         "session_key", "n_sessions", "n_players", "n_hands", "n_actions", "n_results"
     )
@@ -148,20 +149,23 @@ def rebuild_warehouse(
     visible until all the new ones are complete.
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    now = as_utc()
-    nothing = read_core(Warehouse.at(spark, None))
-    shredded = shred(warehouse.read(LAKE), nothing, now)
-    changes = _changes(shredded, max(shredded.n_documents, 1), now)
-    warehouse.load("rebuild", (replace(change.table, change.rows) for change in changes))
-    for spilled in shredded.scratch:
-        discard(spilled)
+    now, everything = as_utc(), Load(warehouse.read(LAKE))
+    with scratch_scope():
+        parsed = parse_for_loading(everything.documents)
+        shredded = shred(parsed, read_core_parts(warehouse, []), dict.fromkeys(ID_COLUMNS, 1), now)
+        changes = _changes(everything, shredded, now)
+        warehouse.load("rebuild", [replace(change.table, change.rows) for change in changes])
     return session_totals(read_core(warehouse), warehouse.read(LEDGER)).drop("n_sessions")
 
 
 def plan_pending_batches(
     spark: SparkSession, data_dir: str, batch_size: int = defaults.BATCH_SIZE
 ) -> DataFrame:
-    """Split the backlog of each lake into the batches in which it will be claimed."""
+    """Split the backlog of each lake into the batches in which it will be claimed, oldest first.
+
+    One row per lake and batch, with its size and id range: how many scheduled runs it will take to
+    drain the lake, and how long the oldest document of each has waited.
+    """
     lake = read_lake(Warehouse(spark, data_dir)).select(
         "doc_id", "lake", "processed", "file_size", "upload_time"
     )
@@ -185,17 +189,51 @@ def next_pending_batch(
     return next_batch(read_lake(Warehouse(spark, data_dir)), batch_size)
 
 
-def _changes(shredded: Shredded, batch_size: int, now: datetime) -> list[Change]:
+def _store(
+    warehouse: Warehouse,
+    load: Load,
+    now: datetime,
+    order: Sequence[str],
+    before_write: Callable[[Table], None],
+) -> list[Part]:
+    with scratch_scope():
+        parsed, (stored, first_ids) = in_parallel(
+            warehouse.spark,
+            [partial(parse_for_loading, load.documents), partial(_starting_point, warehouse)],
+        )
+        shredded = shred(parsed, stored, first_ids, now, order)
+        counters = {"version": warehouse.version + 1, "next_ids": shredded.next_ids}
+        return warehouse.load(SHRED, _changes(load, shredded, now), {SHRED: counters}, before_write)
+
+
+def _starting_point(warehouse: Warehouse) -> tuple[Core, dict[str, int]]:
+    """The core tables, and the first ids that none of their rows mentions.
+
+    Only the first run searches the whole tables for those. Later ones continue its counters, and
+    search just what other jobs have loaded since.
+    """
+    stored, counters = read_core(warehouse), warehouse.notes.get(SHRED)
+    if counters is None:
+        return stored, first_unused_ids(stored, ID_COLUMNS)
+    first_ids = counters["next_ids"]
+    if parts := core_parts_after(warehouse, counters["version"]):
+        unused = first_unused_ids(read_core_parts(warehouse, parts), ID_COLUMNS)
+        first_ids = {name: max(first_ids[name], unused[name]) for name in ID_COLUMNS}
+    return stored, first_ids
+
+
+def _changes(load: Load, shredded: Shredded, now: datetime) -> list[Change]:
     added = shredded.added
+    raw_xml = load.documents.select("doc_id", "xml_content")
     ledger = shredded.report.withColumns(
         {
             "processed": F.lit(True),
             "change_time": F.lit(now),
-            "batch_number": F.expr(f"doc_order div {batch_size:d} + 1"),
+            "batch_number": load.batch_number("doc_order"),
         }
     )
     return [
-        append(schemas.SESSIONS, added.sessions),
+        append(schemas.SESSIONS, attach(raw_xml, added.sessions, "doc_id")),
         append(schemas.PLAYERS, added.players),
         append(schemas.HANDS, added.hands),
         append(schemas.ACTIONS, added.actions),

@@ -14,10 +14,10 @@ from feltlake.operators.xml_paths import path_counts
 from feltlake.plans.ordered import WHOLE, count, previous, running
 from feltlake.plans.parallel import spread, stack
 from feltlake.plans.scratch import checkpoint, new_folder
-from feltlake.plans.skew import lookup
+from feltlake.plans.skew import attach, lookup
 from feltlake.schemas import HANDS, LAKE, LEDGER, PLAYERS, SESSIONS
 from feltlake.sources.file_sink import write_files
-from feltlake.sources.lake import read_lake
+from feltlake.sources.lake import apply_ledger, read_lake
 from feltlake.sources.landing import history_root, scan_history
 from feltlake.sources.warehouse import Warehouse, read_tables, replace, upsert
 
@@ -26,7 +26,11 @@ _SAFE_NAME = r"\A(?!\.\.?\z)[^/\\]+\z"
 
 
 def lake_hash_verify(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Find documents that no longer match their hash, and a landed file to repair each from."""
+    """Find documents that no longer match their hash, and a landed file to repair each from.
+
+    ``source_path`` is a file of any lake whose text has the stored hash, if there is one. Only
+    documents that were uploaded by their text hash can be verified this way.
+    """
     (lake,) = read_tables(spark, data_dir, LAKE)
     damaged = fingerprint_text(lake, "actual_hash").where("actual_hash != sha256_hash")
     files = spread(scan_history(spark, root or history_root(spark, data_dir)))
@@ -50,9 +54,10 @@ def lake_dedup_compact(
     taken now, because a stored one may be of the raw bytes or of a text damaged since.
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
+    lake = warehouse.read(LAKE)
     keepers = checkpoint(
-        read_lake(warehouse)
-        .groupBy("lake", F.sha2("xml_content", 256))
+        apply_ledger(fingerprint_text(lake, "text_hash"), warehouse)
+        .groupBy("lake", "text_hash")
         .agg(
             F.min("doc_id").alias("doc_id"),
             F.min_by(F.expr(LAKE.folders["upload_month"]), "doc_id").alias("upload_month"),
@@ -63,10 +68,11 @@ def lake_dedup_compact(
         .select("doc_id", "lake", "upload_month", "n_copies", "processed", "bytes_saved")
     )
     flags = keepers.select("doc_id", "upload_month", "processed")
-    kept = warehouse.read(LAKE).drop("processed").join(flags, "doc_id")
+    kept = attach(lake.drop("processed"), flags, "doc_id", keepers.count())
     changes = [replace(LAKE, kept.hint("rebalance", *LAKE.folders))]
     if warehouse.has(LEDGER):
-        changes.append(replace(LEDGER, warehouse.read(LEDGER).drop("processed").join(flags, "doc_id")))
+        ledger = warehouse.read(LEDGER).drop("processed").join(flags, "doc_id")
+        changes.append(replace(LEDGER, ledger))
     warehouse.load("compact lake", changes)
     return keepers
 
@@ -80,7 +86,7 @@ def restore_history_files(
     that could lead outside the folder are left out.
     """
     (lake,) = read_tables(spark, data_dir, LAKE)
-    newest = (
+    newest = checkpoint(
         lake.where(F.col("lake").rlike(_SAFE_NAME) & F.col("file_name").rlike(_SAFE_NAME))
         .groupBy("lake", F.lower("file_name"))
         .agg(
@@ -89,7 +95,7 @@ def restore_history_files(
         )
         .select("doc_id", "n_versions")
     )
-    files = spread(lake).join(newest, "doc_id").selectExpr(
+    files = attach(spread(lake), newest, "doc_id", newest.count()).selectExpr(
         "concat(lake, '/', file_name) AS rel_path",
         "doc_id",
         "n_versions",
@@ -103,7 +109,11 @@ def restore_history_files(
 def lake_warehouse_reconcile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Queue again the processed documents whose session, players or hands are not stored."""
+    """Queue again the processed documents whose session, players or hands are not stored.
+
+    A loader that marked documents before storing their rows leaves such gaps when it dies. The
+    next shred fills them. Returns the documents with what each one lacks.
+    """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     sessions = warehouse.read(SESSIONS)
     processed = read_lake(warehouse).where("processed")
@@ -139,7 +149,11 @@ def lake_warehouse_reconcile(
 
 
 def session_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace how each session with several documents changed from one upload to the next."""
+    """Trace how each session with several documents changed from one upload to the next.
+
+    Compared with the version before, a document is a ``copy``, has ``grown``, ``shrunk`` or
+    ``diverged`` in its hands, or was ``edited`` elsewhere. Only growth is expected of a client.
+    """
     (lake,) = read_tables(spark, data_dir, LAKE)
     order = ["upload_time", "doc_id"]
     documents = checkpoint(
@@ -172,7 +186,11 @@ def session_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def xml_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the elements and attributes that really occur in each lake, to show format drift."""
+    """Count the elements and attributes that really occur in each lake, to show format drift.
+
+    Paths look like ``/session/hands/hand/@pot``. Every well-formed document counts, whatever its
+    root, so the profile also shows what the shredder ignores.
+    """
     (lake,) = read_tables(spark, data_dir, LAKE)
     return (
         path_counts(spread(lake))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feltlake.functions.session_xml import Parts
 from feltlake.functions.text import key
+from feltlake.operators.constraints import dangling_ids, kept, refused
 from feltlake.operators.documents import loadable_documents
 from feltlake.operators.elements import shred_session_details
 from feltlake.operators.novelty import session_key
@@ -29,7 +30,10 @@ from feltlake.sources.warehouse import Warehouse, replace, upsert
 def backfill_session_details(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fill the null details of stored sessions from their oldest document, and list those filled."""
+    """Fill the null details of stored sessions from their oldest document, and list those filled.
+
+    This is for sessions that were loaded before those columns were. Stored values always stay.
+    """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     sessions = warehouse.read(SESSIONS)
     documents = loadable_documents(warehouse.read(LAKE), Parts(tuple(SESSION_DETAILS)))
@@ -57,7 +61,10 @@ def backfill_session_details(
 def backfill_hand_winners(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Set ``winner_id`` on the hands that exactly one player of their own session won."""
+    """Set ``winner_id`` on the hands that exactly one player of their own session won.
+
+    Returns every hand with its number of winners. A split pot keeps a null winner.
+    """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     winners = (
         warehouse.read(RESULTS)
@@ -86,8 +93,9 @@ def relink_orphan_actions(
     actions, players = warehouse.read(ACTIONS), warehouse.read(PLAYERS)
     seat_key = ["session_id", "name_key"]
     seats = named_seats(players).groupBy(seat_key).agg(F.min("player_id").alias("new_player_id"))
+    unknown_ids = dangling_ids(actions, "player_id", players)
     unknown = (
-        actions.join(players, "player_id", "anti")
+        actions.join(unknown_ids, "player_id", "semi")
         .join(warehouse.read(HANDS).select("hand_id", "session_id"), "hand_id", "left")
         .withColumn("name_key", key("player_name"))
     )
@@ -100,15 +108,10 @@ def relink_orphan_actions(
                     WHEN new_player_id IS NULL THEN 'not_seated' END AS reason""",
         )
     )
-    repaired = (
-        actions.join(orphans.select("action_id", "new_player_id", "reason"), "action_id", "left")
-        .where("reason IS NULL")
-        .withColumn("player_id", F.coalesce("new_player_id", "player_id"))
-    )
-    warehouse.load(
-        "relink actions",
-        [replace(ACTIONS, repaired), upsert(ACTIONS.quarantine, orphans.where("reason IS NOT NULL"))],
-    )
+    relinked = kept(orphans).withColumn("player_id", F.col("new_player_id"))
+    repaired = stack([actions.join(unknown_ids, "player_id", "anti"), relinked])
+    changes = [replace(ACTIONS, repaired), upsert(ACTIONS.quarantine, refused(orphans))]
+    warehouse.load("relink actions", changes)
     return orphans.selectExpr(
         "action_id",
         "hand_id",
@@ -121,7 +124,11 @@ def relink_orphan_actions(
 def resequence_actions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Drop doubled actions, number each hand from 1 without ties or gaps, and list the changes."""
+    """Drop doubled actions, number each hand from 1 without ties or gaps, and list the changes.
+
+    Actions are doubles if they agree in hand, order, player, street, type and amount; the oldest
+    stays. Without an order, equal actions may well be two real ones, and both stay.
+    """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     actions = warehouse.read(ACTIONS)
     content = ["hand_id", "action_order", "player_id", "street", "action_type", "amount"]
@@ -177,8 +184,8 @@ def merge_duplicate_sessions(
     )
 
     def entries(rows: DataFrame) -> DataFrame:
-        kept = rows.join(hands.where("hand_id != new_id"), "hand_id", "anti")
-        return _repoint(kept, "player_id", players)
+        staying = rows.join(hands.where("hand_id != new_id"), "hand_id", "anti")
+        return _repoint(staying, "player_id", players)
 
     lost_sessions = merged.where("session_id != survivor")
     warehouse.load(
@@ -199,9 +206,12 @@ def merge_duplicate_sessions(
     return stack(rows.toDF("entity", "old_id", "new_id", "session_id") for rows in listed)
 
 
-def _survivors(rows: DataFrame, id_column: str, natural_key: Column, merged: DataFrame) -> DataFrame:
-    """Per row of a merged session: the ``survivor`` session and the ``new_id`` that stays for it."""
-    involved = rows.join(merged, "session_id").select(id_column, "survivor", natural_key.alias("same"))
+def _survivors(rows: DataFrame, id_column: str, same: Column, merged: DataFrame) -> DataFrame:
+    """Per row of a merged session: its ``survivor`` session, and the ``new_id`` that stands for it.
+
+    That is the lowest id among the rows with the ``same`` natural key, or its own without one.
+    """
+    involved = rows.join(merged, "session_id").select(id_column, "survivor", same.alias("same"))
     lowest = involved.groupBy("survivor", "same").agg(F.min(id_column).alias("lowest"))
     return spill(
         lookup(involved, lowest, ["survivor", "same"]).select(
@@ -211,8 +221,12 @@ def _survivors(rows: DataFrame, id_column: str, natural_key: Column, merged: Dat
 
 
 def _move(rows: DataFrame, id_column: str, survivors: DataFrame) -> DataFrame:
-    kept = rows.join(survivors, id_column, "left").where(f"new_id IS NULL OR new_id = {id_column}")
-    return kept.withColumn("session_id", F.coalesce("survivor", "session_id")).select(rows.columns)
+    return (
+        rows.join(survivors, id_column, "left")
+        .where(f"new_id IS NULL OR new_id = {id_column}")
+        .withColumn("session_id", F.coalesce("survivor", "session_id"))
+        .select(rows.columns)
+    )
 
 
 def _repoint(rows: DataFrame, column: str, players: DataFrame) -> DataFrame:

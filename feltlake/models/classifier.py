@@ -100,7 +100,8 @@ def _quality(held_out: DataFrame, base_rate: float) -> DataFrame:
         F.expr("double(count_if(NOT label)) AS misses"),
         F.expr("-sum(ln(IF(label, chance, 1 - chance))) AS loss"),
     )
-    outranked = F.sum("misses").over(Window.partitionBy("held_out").orderBy("band")) - F.col("misses") / 2
+    up_to_band = Window.partitionBy("held_out").orderBy("band")
+    outranked = F.sum("misses").over(up_to_band) - F.col("misses") / 2
     return bands.withColumn("outranked", outranked).selectExpr(
         "coalesce(sum(hits + misses), 0) AS n_held_out",
         "sum(loss) / sum(hits + misses) AS log_loss",

@@ -6,7 +6,7 @@ stored model and its quality on held-out rows go to the ``models`` table.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,7 +116,7 @@ def showdown_win_prediction(
         f"size_{street}": f"max(IF(street = '{street}' AND action_type = 'bet', {size}, 0))"
         for street in STREETS[1:]
     }
-    betting = potted.groupBy(contender).agg(*(F.expr(f"{sql} AS {name}") for name, sql in moves.items()))
+    betting = potted.groupBy(contender).agg(*(F.expr(moves[name]).alias(name) for name in moves))
     contenders = checkpoint(
         warehouse.read(RESULTS)
         .groupBy(contender)
@@ -126,7 +126,8 @@ def showdown_win_prediction(
         .fillna(0, list(moves))
     )
     showdowns = contenders.groupBy("hand_id").agg(
-        F.expr("count(*) - 1 AS n_rivals"), *(F.expr(f"sum({name}) AS all_{name}") for name in moves)
+        F.expr("count(*) - 1 AS n_rivals"),
+        *(F.expr(f"sum({name}) AS all_{name}") for name in moves),
     )
     features = [
         "n_rivals = 0",
@@ -157,11 +158,13 @@ def player_return_prediction(
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     days = (
         dated_seats(warehouse.read(PLAYERS), warehouse.read(SESSIONS))
-        .groupBy("name_key", F.date_diff(F.col("start_time").cast("date"), F.lit(cutoff)).alias("day"))
+        .withColumn("day", F.date_diff(F.col("start_time").cast("date"), F.lit(cutoff)))
+        .groupBy("name_key", "day")
         .agg(F.count_distinct("session_id").alias("n"))
     )
+    from_both_cutoffs = f"stack(2, true, day, false, day + {horizon_days:d}) AS (held_out, day)"
     examples = checkpoint(
-        days.selectExpr("name_key", "n", f"stack(2, true, day, false, day + {horizon_days:d}) AS (held_out, day)")
+        days.selectExpr("name_key", "n", from_both_cutoffs)
         .groupBy("name_key", "held_out")
         .agg(
             F.expr("sum(n) FILTER (WHERE day < 0) AS n_sessions"),
@@ -172,10 +175,12 @@ def player_return_prediction(
             F.expr(f"any(day >= 0 AND day < {horizon_days:d}) AS label"),
         )
         .where("n_days > 0")
-        .select("name_key", "n_sessions", "days_idle", "held_out", "label", feature_vector(_RETURN_FEATURES))
+        .select("*", feature_vector(_RETURN_FEATURES))
+    )
+    training, current = examples.where("NOT held_out"), examples.where("held_out")
+    return train_and_score(warehouse, "return", training, current).selectExpr(
+        "name_key", "n_sessions", "days_idle", "label AS returned", "chance AS p_return"
     )
-    scored = train_and_score(warehouse, "return", examples.where("NOT held_out"), examples.where("held_out"))
-    return scored.selectExpr("name_key", "n_sessions", "days_idle", "label AS returned", "chance AS p_return")
 
 
 def _fold_situations(hands: DataFrame, scan: Scan) -> DataFrame:
@@ -184,7 +189,8 @@ def _fold_situations(hands: DataFrame, scan: Scan) -> DataFrame:
     trains = ~F.col("held_out")
     live_chips = F.when(is_type("ante"), 0).otherwise(chips()).cast("double")
     seen = scan(hands, ["hand_id"], PLAY_ORDER, pot=total(chips().cast("double"), BEFORE))
-    seen = scan(seen, ["hand_id", "street", "player_id"], PLAY_ORDER, stake=total(live_chips, BEFORE))
+    stake = total(live_chips, BEFORE)
+    seen = scan(seen, ["hand_id", "street", "player_id"], PLAY_ORDER, stake=stake)
     seen = scan(
         seen,
         ["hand_id", "street"],

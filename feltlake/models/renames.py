@@ -8,13 +8,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feltlake.functions.text import key
 from feltlake.operators.play import AGGRESSIVE, VOLUNTARY, dated_seats, decisions, is_type
-from feltlake.plans.ordered import running, total
-from feltlake.plans.pairs import shared_groups
+from feltlake.plans.ordered import BEFORE, Scan, count, running, scan_groups, total
 from feltlake.plans.parallel import in_parallel, stack
 from feltlake.plans.scratch import checkpoint
 from feltlake.plans.skew import first_per_key, last_per_key, lookup
@@ -31,6 +30,9 @@ _PACE_DRIFT = 0.2
 # People meet in groups, so shared opponents are far from independent signs.
 _OPPONENT_WEIGHT = 0.1
 
+# One deck cannot deal to more players than this.
+_TABLE_SEATS = 23
+
 _PAIR = ["old_key", "new_key"]
 
 
@@ -70,7 +72,8 @@ def nickname_change_matching(
         ).where(F.col("score") >= min_score)
     )
     ids = ["old_global_id", "new_global_id"]
-    best_successor, best_predecessor = (last_per_key(scored, [name], ["score", *ids]) for name in ids)
+    best_successor = last_per_key(scored, ["old_global_id"], ["score", *ids])
+    best_predecessor = last_per_key(scored, ["new_global_id"], ["score", *ids])
     return best_successor.join(best_predecessor, ids, "semi").select(scored.columns)
 
 
@@ -93,24 +96,35 @@ def _careers(known: DataFrame, seats: DataFrame, actions: DataFrame) -> DataFram
         "attacks": (~preflop & is_type("check", "bet"), is_type("bet")),
         "gives_up": (~preflop & is_type("fold", "call", "raise"), is_type("fold")),
     }
-    habits = (
-        decisions(actions)
-        .groupBy("name_key")
-        .agg(
-            *(
-                F.struct(F.count_if(occasion & hit).alias("hits"), F.count_if(occasion).alias("tries")).alias(name)
-                for name, (occasion, hit) in occasions.items()
-            )
-        )
-    )
+
+    def habit(name: str) -> Column:
+        occasion, hit = occasions[name]
+        hits, tries = F.count_if(occasion & hit), F.count_if(occasion)
+        return F.struct(hits.alias("hits"), tries.alias("tries")).alias(name)
+
+    habits = decisions(actions).groupBy("name_key").agg(*map(habit, _HABITS))
     return identities.join(periods, "name_key").join(habits, "name_key")
 
 
 def _meetings(seats: DataFrame) -> DataFrame:
-    """Each ``name_key`` with each ``opponent`` it has shared a table with."""
-    tables = seats.select("session_id", "name_key").distinct()
-    met = shared_groups(tables, "session_id", probe=seats).select("a", "b").distinct()
-    return met.selectExpr("stack(2, a.name_key, b.name_key, b.name_key, a.name_key) AS (name_key, opponent)")
+    """Each ``name_key`` with each ``opponent`` it has shared a table with.
+
+    A session that lists more players than one table holds is a whole field, in which most never
+    meet. Its list is read as one table after the other.
+    """
+    names = seats.groupBy("session_id", "name_key").agg(F.min("player_id").alias("player_id"))
+
+    def number(sessions: DataFrame, scan: Scan) -> DataFrame:
+        return scan(sessions, ["session_id"], ["player_id"], place=count(frame=BEFORE))
+
+    return (
+        scan_groups(names, ["session_id"], number, probe=seats)
+        .groupBy("session_id", F.expr(f"place div {_TABLE_SEATS}"))
+        .agg(F.collect_list("name_key").alias("names"))
+        .selectExpr("explode(names) AS name_key", "names")
+        .selectExpr("name_key", "explode(array_remove(names, name_key)) AS opponent")
+        .distinct()
+    )
 
 
 def _shared_opponents(careers: DataFrame, meetings: DataFrame, max_gap_days: int) -> DataFrame:
@@ -141,7 +155,9 @@ def _shared_opponents(careers: DataFrame, meetings: DataFrame, max_gap_days: int
         "last_day",
         f"explode(array({period('last_day')}, {period('last_day')} + 1)) AS period",
     )
-    arriving = telling.selectExpr("name_key AS new_key", "opponent", "first_day", f"{period('first_day')} AS period")
+    arriving = telling.selectExpr(
+        "name_key AS new_key", "opponent", "first_day", f"{period('first_day')} AS period"
+    )
     proposed = checkpoint(
         leaving.join(arriving, ["opponent", "period"])
         .where(f"first_day - last_day BETWEEN 1 AND {max_gap_days:d}")
@@ -152,7 +168,8 @@ def _shared_opponents(careers: DataFrame, meetings: DataFrame, max_gap_days: int
     def common_to(role: str, other: str) -> DataFrame:
         common = lists.where("common").selectExpr(f"name_key AS {role}_key", "opponent", "rarity")
         met = lists.selectExpr(f"name_key AS {other}_key", "opponent")
-        return proposed.select(_PAIR).join(common, f"{role}_key").join(met, [f"{other}_key", "opponent"], "semi")
+        candidates = proposed.select(_PAIR).join(common, f"{role}_key")
+        return candidates.join(met, [f"{other}_key", "opponent"], "semi")
 
     looked_up = stack([common_to("old", "new"), common_to("new", "old")]).distinct()
     return (

@@ -65,7 +65,9 @@ def bot_detection(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("name_key")
         .agg(
             F.max("peak_tables").alias("peak_tables"),
-            F.expr("max((sitting_end - sitting_start) div INTERVAL 1 MINUTE) / 60 AS longest_hours"),
+            F.expr(
+                "max((sitting_end - sitting_start) div INTERVAL 1 MINUTE) / 60 AS longest_hours"
+            ),
         )
         .selectExpr(
             "*",
@@ -75,13 +77,15 @@ def bot_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     signs = ["sizing_evidence", "clock_evidence", "stamina_evidence"]
     # One sign is enough: a machine may well keep human hours, so no sign clears a player.
-    log_odds = " + ".join([str(math.log(BOT_SHARE / (1 - BOT_SHARE))), *(f"greatest({s}, -1)" for s in signs)])
+    evidence = " + ".join(f"greatest({sign}, -1)" for sign in signs)
+    log_odds = f"{math.log(BOT_SHARE / (1 - BOT_SHARE))} + {evidence}"
     return (
         _bet_rigidity(actions)
         .join(_clock_spread(dated_seats(players, sessions)), "name_key", "full")
         .join(stamina, "name_key", "full")
         .fillna(0, ["n_bets", "n_hours", "peak_tables", "longest_hours", *signs])
-        .selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS bot_score", "bot_score >= 0.5 AS flagged")
+        .withColumn("bot_score", F.expr(f"1 / (1 + exp(-({log_odds})))"))
+        .withColumn("flagged", F.col("bot_score") >= 0.5)
     )
 
 
@@ -92,23 +96,26 @@ def collusion_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     much less than against others, or the chips run one way. Flagged pairs that share a member form
     a ring, named by its first nickname in ``ring_key``.
     """
-    actions, results, hands, players = read_tables(spark, data_dir, ACTIONS, RESULTS, HANDS, PLAYERS)
+    actions, results, hands, players = read_tables(
+        spark, data_dir, ACTIONS, RESULTS, HANDS, PLAYERS
+    )
     company, duels = in_parallel(
         spark,
         [lambda: _company(players), lambda: checkpoint(_duels(actions, results, hands, players))],
     )
-    usual = (
-        duels.selectExpr("stack(2, name_a, moves_a, attacks_a, name_b, moves_b, attacks_b) AS (name, n, k)")
-        .groupBy("name")
-        .agg(F.sum("n"), F.sum("k"))
-    )
+    sides = "stack(2, name_a, moves_a, attacks_a, name_b, moves_b, attacks_b)"
+    usual = duels.selectExpr(f"{sides} AS (name, moves, attacks)").groupBy("name").sum()
     pairs = company.join(duels, ["name_a", "name_b"], "left")
     for side in "ab":
-        pairs = lookup(pairs, usual.toDF(f"name_{side}", "n", "k"), [f"name_{side}"])
+        pairs = lookup(pairs, usual.toDF(f"name_{side}", "moves", "attacks"), [f"name_{side}"])
         # The aggression against everyone else, starting from a typical third of nine moves.
-        expected = f"moves_{side} * (k - attacks_{side} + 3) / (n - moves_{side} + 9)"
-        pairs = pairs.withColumn(f"expected_{side}", F.expr(expected)).drop("n", "k")
+        expected = f"moves_{side} * (attacks - attacks_{side} + 3) / (moves - moves_{side} + 9)"
+        pairs = pairs.withColumn(f"expected_{side}", F.expr(expected)).drop("moves", "attacks")
 
+    softened = f"{_SOFT_AGGRESSION} * usual_aggression"
+    soft_play = _binomial_evidence("moves_a + moves_b", "aggression", softened, "usual_aggression")
+    # Half the squared z-score of the transfer, had each pot been as likely to go either way.
+    chip_passing = "try_divide(blinds_to_a * blinds_to_a, 2 * blinds_squared)"
     weighed = checkpoint(
         pairs.selectExpr(
             "name_a",
@@ -120,13 +127,8 @@ def collusion_detection(spark: SparkSession, data_dir: str) -> DataFrame:
             "(expected_a + expected_b) / (moves_a + moves_b) AS usual_aggression",
             "coalesce(blinds_to_a, 0) AS big_blinds_to_a",
             "company_evidence",
-            "coalesce("
-            + _binomial_evidence(
-                "moves_a + moves_b", "aggression", f"{_SOFT_AGGRESSION} * usual_aggression", "usual_aggression"
-            )
-            + ", 0) AS soft_play_evidence",
-            # Half the squared z-score of the transfer, had each pot been as likely to go either way.
-            "coalesce(try_divide(blinds_to_a * blinds_to_a, 2 * blinds_squared), 0) AS chip_passing_evidence",
+            f"coalesce({soft_play}, 0) AS soft_play_evidence",
+            f"coalesce({chip_passing}, 0) AS chip_passing_evidence",
             f"greatest(soft_play_evidence, chip_passing_evidence) >= {_UNUSUAL_PLAY} AS flagged",
         )
     )
@@ -155,7 +157,10 @@ def _bet_rigidity(actions: DataFrame) -> DataFrame:
         .groupBy("name_key", "band")
         .count()
         .groupBy("name_key")
-        .agg(F.expr("sum(count) div 2 AS n_bets"), F.expr("2 * max(count) / sum(count) AS bet_rigidity"))
+        .agg(
+            F.expr("sum(count) div 2 AS n_bets"),
+            F.expr("2 * max(count) / sum(count) AS bet_rigidity"),
+        )
         .selectExpr("*", f"{evidence} AS sizing_evidence")
     )
 
@@ -165,9 +170,8 @@ def _clock_spread(seats: DataFrame) -> DataFrame:
 
     Sessions of one day are no independent signs, so each day counts once, with their mean.
     """
-    starts = checkpoint(
-        seats.selectExpr("name_key", "date(start_time) AS day", "hour(start_time) AS hour").distinct()
-    )
+    moments = seats.selectExpr("name_key", "date(start_time) AS day", "hour(start_time) AS hour")
+    starts = checkpoint(moments.distinct())
     per_hour = dict(starts.groupBy("hour").count().collect())
     usual = [(per_hour.get(hour, 0) + 1) / (sum(per_hour.values()) + 24) for hour in range(24)]
     surprise = F.get(F.lit([-math.log(24 * share) for share in usual]), "hour")
@@ -175,7 +179,10 @@ def _clock_spread(seats: DataFrame) -> DataFrame:
         starts.groupBy("name_key", "day")
         .agg(F.avg(surprise).alias("surprise"), F.expr("bit_or(shiftleft(1, hour)) AS hours"))
         .groupBy("name_key")
-        .agg(F.expr("bit_count(bit_or(hours)) AS n_hours"), F.sum("surprise").alias("clock_evidence"))
+        .agg(
+            F.expr("bit_count(bit_or(hours)) AS n_hours"),
+            F.sum("surprise").alias("clock_evidence"),
+        )
     )
 
 
@@ -197,7 +204,9 @@ def _company(players: DataFrame) -> DataFrame:
     ).where(f"company_evidence >= {_UNUSUAL_COMPANY}")
 
 
-def _duels(actions: DataFrame, results: DataFrame, hands: DataFrame, players: DataFrame) -> DataFrame:
+def _duels(
+    actions: DataFrame, results: DataFrame, hands: DataFrame, players: DataFrame
+) -> DataFrame:
     """Per pair, the moves and the chips of the known hands that only they played after the flop."""
     after_flop = (street_number() > 0) & is_type(*DECISIONS)
     moves = stack(
@@ -238,7 +247,8 @@ def _duels(actions: DataFrame, results: DataFrame, hands: DataFrame, players: Da
         .groupBy(F.col("a.name_key").alias("name_a"), F.col("b.name_key").alias("name_b"))
         .agg(
             F.count("*").alias("n_duels"),
-            *(F.sum(f"{s}.{what}").alias(f"{what}_{s}") for s in "ab" for what in ("moves", "attacks")),
+            *(F.sum(f"{side}.moves").alias(f"moves_{side}") for side in "ab"),
+            *(F.sum(f"{side}.attacks").alias(f"attacks_{side}") for side in "ab"),
             F.sum("passed").alias("blinds_to_a"),
             F.expr("sum(passed * passed) AS blinds_squared"),
         )

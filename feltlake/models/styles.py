@@ -28,7 +28,11 @@ _SETTLED = 2e-4
 def approx_similar_players(
     spark: SparkSession, data_dir: str, k: int = 5, min_decisions: int = 50
 ) -> DataFrame:
-    """Find the ``k`` players whose mix of decisions, before and after the flop, is most alike."""
+    """Find the ``k`` players whose mix of decisions, before and after the flop, is most alike.
+
+    A profile is the ten shares of folds, checks, calls, bets and raises in the two phases. Players
+    are compared only with those in nearby cells of that space, never with everyone.
+    """
     (actions,) = read_tables(spark, data_dir, ACTIONS)
     preflop = F.col("street") == "preflop"
     shares = (
@@ -49,6 +53,7 @@ def approx_similar_players(
 def style_traits(actions: DataFrame, min_preflop: int = 30) -> DataFrame:
     """``looseness`` and ``aggression`` of each nickname with enough preflop decisions."""
     preflop, voluntary = F.col("street") == "preflop", is_type(*VOLUNTARY)
+    attacks = is_type(*AGGRESSIVE)
     return (
         decisions(actions)
         .where("name_key IS NOT NULL")
@@ -56,7 +61,7 @@ def style_traits(actions: DataFrame, min_preflop: int = 30) -> DataFrame:
         .agg(
             F.count_if(preflop).alias("n_preflop"),
             F.try_divide(F.count_if(preflop & voluntary), F.count_if(preflop)).alias("looseness"),
-            F.try_divide(F.count_if(is_type(*AGGRESSIVE)), F.count_if(voluntary)).alias("aggression"),
+            F.try_divide(F.count_if(attacks), F.count_if(voluntary)).alias("aggression"),
         )
         .where(F.col("n_preflop") >= min_preflop)
         .select("name_key", *_TRAITS)
@@ -78,8 +83,7 @@ def player_style_clusters(
     centres = _best_start(_collect_means(players, square), k)
     for _ in range(_MOST_ITERATIONS):
         moved = _collect_means(players, _nearest(centres))[:, :2]
-        settled = moved.shape == centres.shape and np.allclose(moved, centres, rtol=0, atol=_SETTLED)
-        if settled:
+        if moved.shape == centres.shape and np.allclose(moved, centres, rtol=0, atol=_SETTLED):
             break
         centres = moved
     warehouse.load("learn styles", [replace(STYLE_CENTRES, _means(players, _nearest(centres)))])
@@ -137,5 +141,6 @@ def _best_start(squares: np.ndarray, k: int) -> np.ndarray:
             centres = moved
         return centres
 
-    best = min((attempt() for _ in range(_RESTARTS)), key=lambda c: weights @ squared_distances(c).min(axis=1))
+    attempts = [attempt() for _ in range(_RESTARTS)]
+    best = min(attempts, key=lambda centres: weights @ squared_distances(centres).min(axis=1))
     return best[np.argsort(best[:, 0])]

@@ -1,13 +1,11 @@
 """Integrity checks on the warehouse and the lake, their counts and their log.
 
-Each check returns its offenders. Checks are independent: a row whose own parent is missing still
-counts as a child or a player in the other checks.
+Each check returns its offenders, with their id first. Checks are independent: a row whose own
+parent is missing still counts as a child or a player in the other checks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +15,17 @@ from feltlake.sources.lake import Core
 
 
 def sessions_without_hands(sessions: DataFrame, hands: DataFrame) -> DataFrame:
+    """Sessions that no hand points to."""
     return _childless(sessions.select("session_id", "session_code"), hands, "session_id")
 
 
 def hands_without_actions(hands: DataFrame, actions: DataFrame) -> DataFrame:
+    """Hands that no action points to."""
     return _childless(hands.select("hand_id", "hand_number"), actions, "hand_id")
 
 
 def hands_without_results(hands: DataFrame, results: DataFrame) -> DataFrame:
+    """Hands that no result points to."""
     return _childless(hands.select("hand_id", "hand_number"), results, "hand_id")
 
 
@@ -35,10 +36,12 @@ def multiple_winners(hands: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def actions_missing_player(actions: DataFrame, players: DataFrame) -> DataFrame:
+    """Actions whose player id is no seat."""
     return actions.join(players, "player_id", "anti").select("action_id", "hand_id")
 
 
 def results_missing_player(results: DataFrame, players: DataFrame) -> DataFrame:
+    """Results whose player id is no seat."""
     return results.join(players, "player_id", "anti").select("result_id", "hand_id")
 
 
@@ -49,6 +52,7 @@ def players_without_global(players: DataFrame, global_players: DataFrame) -> Dat
 
 
 def duplicate_session_codes(sessions: DataFrame) -> DataFrame:
+    """Keys of codes that several sessions have."""
     counts = sessions.groupBy(session_key()).agg(F.count("*").alias("copies"))
     return counts.where("session_key IS NOT NULL AND copies > 1")
 
@@ -62,7 +66,7 @@ def duplicate_file_hashes(lake: DataFrame) -> DataFrame:
 def find_offenders(core: Core, lake: DataFrame) -> dict[str, DataFrame]:
     """The offenders of all nine checks, each as a result of its own."""
     return {
-        **_core_offenders(core),
+        **_core_offenders(core, core),
         "DuplicateSessionCodes": duplicate_session_codes(core.sessions),
         "DuplicateFileHashes": duplicate_file_hashes(lake),
     }
@@ -78,21 +82,37 @@ def table_counts(core: Core) -> DataFrame:
         "Results": core.results,
         "GlobalPlayers": core.global_players,
     }
-    return _metrics({name: rows.selectExpr("1 AS n") for name, rows in tables.items()})
+    return stack(
+        rows.selectExpr(f"{position} AS position", f"'{name}' AS metric", "count(*) AS value")
+        for position, (name, rows) in enumerate(tables.items(), 1)
+    )
 
 
 def anomaly_summary(core: Core) -> DataFrame:
     """``position``, ``metric`` and ``value``: the offenders of each core check, zeros included."""
+    return _add_up(_tallies(core, core))
 
-    def unknown_players(entries: DataFrame) -> DataFrame:
-        per_player = entries.groupBy("player_id").agg(F.count("*").alias("n"))
-        return per_player.join(core.players, "player_id", "anti").select("n")
 
-    tallies = {name: rows.selectExpr("1 AS n") for name, rows in _core_offenders(core).items()}
-    # The two largest tables are counted per player before the join instead of joined row by row.
-    tallies["ActionsMissingPlayer"] = unknown_players(core.actions)
-    tallies["ResultsMissingPlayer"] = unknown_players(core.results)
-    return _metrics(tallies)
+def updated_summary(earlier: DataFrame, core: Core, shredded: Core) -> DataFrame:
+    """:func:`anomaly_summary` from an ``earlier`` one and the rows that were ``shredded`` since.
+
+    The shredder adds whole hands under unused ids, so stored hands and seats keep their verdicts,
+    and stored actions and results need not be read. Only sessions are checked anew, because an old
+    one may have got its first hand.
+    """
+    return _add_up([*_tallies(core, shredded), earlier.where("metric != 'SessionsWithNoHands'")])
+
+
+def offender_samples(core: Core, n: int) -> DataFrame:
+    """``metric`` and ``sample_data``: the ``n`` lowest offending ids of each core check."""
+    listed = "nullif(array_join(sort_array(collect_list(id)), ','), '') AS sample_data"
+    return stack(
+        rows.select(rows[0].alias("id"))
+        .orderBy("id")
+        .limit(n)
+        .selectExpr(f"'{name}' AS metric", listed)
+        for name, rows in _core_offenders(core, core).items()
+    )
 
 
 def recent_validation_log(log: DataFrame, n: int = 10) -> DataFrame:
@@ -103,27 +123,46 @@ def recent_validation_log(log: DataFrame, n: int = 10) -> DataFrame:
     return newest.select(F.posexplode("entries.entry")).selectExpr("pos + 1 AS position", "col.*")
 
 
-def _core_offenders(core: Core) -> dict[str, DataFrame]:
+def _core_offenders(core: Core, checked: Core) -> dict[str, DataFrame]:
     # The names under which the checks are reported and logged.
     return {
         "SessionsWithNoHands": sessions_without_hands(core.sessions, core.hands),
-        "HandsWithNoActions": hands_without_actions(core.hands, core.actions),
-        "HandsWithNoResults": hands_without_results(core.hands, core.results),
-        "MultipleWinners": multiple_winners(core.hands, core.results),
-        "ActionsMissingPlayer": actions_missing_player(core.actions, core.players),
-        "ResultsMissingPlayer": results_missing_player(core.results, core.players),
-        "PlayersWithoutGlobal": players_without_global(core.players, core.global_players),
+        "HandsWithNoActions": hands_without_actions(checked.hands, checked.actions),
+        "HandsWithNoResults": hands_without_results(checked.hands, checked.results),
+        "MultipleWinners": multiple_winners(checked.hands, checked.results),
+        "ActionsMissingPlayer": actions_missing_player(checked.actions, core.players),
+        "ResultsMissingPlayer": results_missing_player(checked.results, core.players),
+        "PlayersWithoutGlobal": players_without_global(checked.players, core.global_players),
     }
 
 
-def _childless(parents: DataFrame, children: DataFrame, id_column: str) -> DataFrame:
-    return parents.join(children.select(id_column).distinct(), id_column, "anti")
+def _tallies(core: Core, checked: Core) -> list[DataFrame]:
+    """Rows of ``metric`` and ``value`` to be added up, and a zero that gives each its place."""
 
+    def unknown_players(entries: DataFrame) -> DataFrame:
+        per_player = entries.groupBy("player_id").agg(F.count("*").alias("value"))
+        return per_player.join(core.players, "player_id", "anti")
 
-def _metrics(tallies: Mapping[str, DataFrame]) -> DataFrame:
-    return stack(
-        tally.selectExpr(
-            f"{position} AS position", f"'{name}' AS metric", "coalesce(sum(n), 0) AS value"
-        )
-        for position, (name, tally) in enumerate(tallies.items(), 1)
+    offenders = _core_offenders(core, checked)
+    found = {name: rows.selectExpr("1 AS value") for name, rows in offenders.items()}
+    # The two largest tables are counted per player before the join instead of joined row by row.
+    found["ActionsMissingPlayer"] = unknown_players(checked.actions)
+    found["ResultsMissingPlayer"] = unknown_players(checked.results)
+    zeros = ", ".join(f"({position}, '{name}', 0)" for position, name in enumerate(found, 1))
+    return [
+        core.sessions.sparkSession.sql(f"VALUES {zeros} AS checks(position, metric, value)"),
+        *(rows.selectExpr(f"'{name}' AS metric", "value") for name, rows in found.items()),
+    ]
+
+
+def _add_up(tallies: list[DataFrame]) -> DataFrame:
+    return (
+        stack(tallies)
+        .groupBy("metric")
+        .agg(F.max("position").alias("position"), F.sum("value").alias("value"))
+        .select("position", "metric", "value")
     )
+
+
+def _childless(parents: DataFrame, children: DataFrame, id_column: str) -> DataFrame:
+    return parents.join(children.select(id_column).distinct(), id_column, "anti")

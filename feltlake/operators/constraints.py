@@ -1,17 +1,23 @@
-"""Applying the declared types, defaults and keys of a table, which Parquet does not enforce."""
+"""Applying the declared types, defaults and keys of a table, which Parquet does not enforce.
+
+Keys are checked on the key columns alone, and the values that break one are stored. That list is
+short for a table in fair health, so Spark broadcasts it and the rows themselves are not shuffled.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feltlake.functions.text import key
+from feltlake.plans.parallel import in_parallel
+from feltlake.plans.scratch import spill
 from feltlake.plans.skew import lookup
-from feltlake.schemas import ForeignKey, Table
+from feltlake.schemas import Table
 
 
 def enforce_constraints(
@@ -27,19 +33,32 @@ def enforce_constraints(
     judged = _conform(rows, table)
     missing = (F.col(name).isNull() for name in (*table.key, *table.required))
     judged = _refuse(judged, reduce(or_, missing), "missing_key")
-    for foreign_key in table.foreign_keys:
-        judged = _check_parent(judged, foreign_key, parents[foreign_key.parent])
+
+    searches = [
+        partial(dangling_ids, judged, foreign_key.column, parents[foreign_key.parent])
+        for foreign_key in table.foreign_keys
+    ]
+    for foreign_key, ids in zip(table.foreign_keys, in_parallel(rows.sparkSession, searches)):
+        marked = lookup(judged, ids.withColumn("_dangles", F.lit(True)), [foreign_key.column])
+        judged = _refuse(marked, F.col("_dangles"), foreign_key.reason).drop("_dangles")
     return _check_unique(judged, table) if table.unique else judged
 
 
 def kept(judged: DataFrame) -> DataFrame:
+    """The rows that broke no constraint."""
     return judged.where("reason IS NULL").drop("reason")
 
 
 def refused(judged: DataFrame) -> DataFrame:
+    """The other rows, whole and with their ``reason``."""
     return judged.where("reason IS NOT NULL")
 
 
+def dangling_ids(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """Store the distinct non-null values of ``column`` that ``parent`` does not have."""
+    return spill(rows.select(column).dropna().distinct().join(parent, column, "anti"))
+
+
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
     given = dict(rows.dtypes)
     columns, unreadable = [], ["false"]
@@ -58,13 +77,6 @@ def _refuse(judged: DataFrame, broken: Column, reason: str) -> DataFrame:
     return judged.withColumn("reason", F.coalesce("reason", F.when(broken, reason)))
 
 
-def _check_parent(judged: DataFrame, foreign_key: ForeignKey, parent: DataFrame) -> DataFrame:
-    column = foreign_key.column
-    found = lookup(judged, parent.selectExpr(column, "true AS _found"), [column])
-    dangling = F.col(column).isNotNull() & F.col("_found").isNull()
-    return _refuse(found, dangling, foreign_key.reason).drop("_found")
-
-
 def _check_unique(judged: DataFrame, table: Table) -> DataFrame:
     compared = {
         f"_unique_{name}": key(name) if table.columns[name] == "string" else F.col(name)
@@ -72,7 +84,7 @@ def _check_unique(judged: DataFrame, table: Table) -> DataFrame:
     }
     row_id = F.struct(*table.key)
     keyed = judged.withColumns(compared)
-    clashes = (
+    clashes = spill(
         kept(keyed)
         .groupBy(*compared)
         .agg(F.min(row_id).alias("_first"), F.count("*").alias("_copies"))

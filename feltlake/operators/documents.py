@@ -5,7 +5,9 @@ Every step works on one row at a time inside the JVM and adds columns to its inp
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feltlake.functions.encoding import file_text
@@ -38,12 +40,10 @@ def parse_documents(documents: DataFrame, parts: Parts = Parts()) -> DataFrame:
     Adds ``is_session``, the raw parts that were asked for (see ``session_fields``), the columns of
     :func:`derive_session_code`, and ``loadable``: whether the document has a code and a game type.
     """
-    envelope = F.col("_envelope")
-    parsed = documents.withColumn(
-        "_envelope", once(parse_envelope(F.col("xml_content"), parts))
-    ).withColumns({"is_session": is_session(envelope), **session_fields(envelope, parts)})
+    envelope, fields = _parser(parts)
+    parsed = documents.withColumn("_envelope", envelope).withColumns(fields).drop("_envelope")
     complete = F.col("session_key").isNotNull() & key("general.gametype").isNotNull()
-    return derive_session_code(parsed.drop("_envelope")).withColumn("loadable", complete)
+    return derive_session_code(parsed).withColumn("loadable", complete)
 
 
 def derive_session_code(parsed: DataFrame) -> DataFrame:
@@ -93,3 +93,11 @@ def check_file_identity(files: DataFrame, expected_table_number: str) -> DataFra
             "is_valid": table_match & file_match,
         }
     )
+
+
+@cache
+def _parser(parts: Parts) -> tuple[Column, dict[str, Column]]:
+    """The expression that parses a document as ``_envelope``, and those that take it apart."""
+    envelope = F.col("_envelope")
+    fields = {"is_session": is_session(envelope), **session_fields(envelope, parts)}
+    return once(parse_envelope(F.col("xml_content"), parts)), fields

@@ -1,13 +1,13 @@
 """Unnesting parsed documents into typed rows.
 
-Sessions, players and hands come from parsed documents; actions and results from the hands that
-:func:`feltlake.operators.novelty.resolve_hands` returns. ``keep`` names further input columns to
-carry along. Positions count from 0 unless they are part of a stored row.
+Sessions, players and hands come from the documents alone. Actions and results also need the rows
+of :func:`feltlake.operators.novelty.decide`, which say what hands are new and who is seated.
+``keep`` names further columns to carry along. Positions count from 0 unless said otherwise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feltlake.functions.session_xml import ACTION, GENERAL, HAND, PLAYER, RESULT
 from feltlake.functions.text import key
 from feltlake.functions.values import is_true, read_value
+from feltlake.plans.skew import attach
 from feltlake.schemas import SESSION_DETAILS
 
 _DOCUMENT = ("session_key", "doc_id", "doc_order")
@@ -46,51 +47,57 @@ def shred_session_details(
 
 def shred_players(documents: DataFrame, *keep: str) -> DataFrame:
     """One row per player element that has a name."""
-    elements = documents.select(*_DOCUMENT, *keep, F.posexplode("players").alias("position", "p"))
+    elements = documents.selectExpr(*_DOCUMENT, *keep, "posexplode(players) AS (position, player)")
     return elements.select(
         *_DOCUMENT,
         "position",
-        key("p.name").alias("name_key"),
-        F.col("p.name").alias("player_name"),
-        _typed("p", "seat", PLAYER).alias("seat_number"),
-        _typed("p", "chips", PLAYER).alias("starting_chips"),
+        key("player.name").alias("name_key"),
+        F.col("player.name").alias("player_name"),
+        _typed("player", "seat", PLAYER).alias("seat_number"),
+        _typed("player", "chips", PLAYER).alias("starting_chips"),
         *keep,
     ).where("name_key IS NOT NULL")
 
 
 def shred_hands(documents: DataFrame, *keep: str) -> DataFrame:
-    """One row per hand element that has a valid number."""
-    elements = documents.select(*_DOCUMENT, *keep, F.posexplode("hands").alias("position", "h"))
+    """One row per hand element that has a valid number. ``keep`` may name fields of ``hand``."""
+    elements = documents.selectExpr("*", "posexplode(hands) AS (position, hand)")
     return elements.select(
         *_DOCUMENT,
         "position",
-        _typed("h", "id", HAND).alias("hand_number"),
-        _typed("h", "pot", HAND).alias("pot_size"),
+        hand_number(F.col("hand.id")).alias("hand_number"),
+        _typed("hand", "pot", HAND).alias("pot_size"),
         *keep,
     ).where("hand_number IS NOT NULL")
 
 
-def shred_actions(hands: DataFrame, *keep: str) -> DataFrame:
-    """One row per action of a seated player, with its ``action_order`` from 1."""
-    ordered = F.posexplode(sequence_actions(F.col("actions"))).alias("place", "a")
-    return hands.select(*keep, ordered).select(
-        *keep,
-        (F.col("place") + 1).alias("action_order"),
-        "a.player_id",
-        F.col("a.player").alias("player_name"),
-        _typed("a", "street", ACTION).alias("street"),
-        _typed("a", "type", ACTION).alias("action_type"),
-        _typed("a", "amount", ACTION).alias("amount"),
+def resolve_actions(documents: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row per action of a seated player in a new hand, with its ``action_order`` from 1.
+
+    ``documents`` have the ``actions`` of each hand. The column ``hand`` is the hand's entry in the
+    ``decisions``.
+    """
+    hands = _new_hands(documents, decisions, "actions", sequence_actions)
+    return hands.selectExpr("*", "posexplode(entries) AS (place, action)").select(
+        "session_key",
+        "hand",
+        F.expr("place + 1 AS action_order"),
+        F.expr("player_ids[action.player] AS player_id"),
+        F.expr("action.player AS player_name"),
+        _typed("action", "street", ACTION).alias("street"),
+        _typed("action", "type", ACTION).alias("action_type"),
+        _typed("action", "amount", ACTION).alias("amount"),
     )
 
 
 def sequence_actions(actions: Column) -> Column:
-    """A hand's actions by seated players, in playing order.
+    """A hand's actions by the players in ``player_ids``, in playing order.
 
     That is by the numeric order attribute, missing ones first and ties as written. Sorting the
-    array in place needs no shuffle, and dropping first leaves no gaps in the numbering.
+    array in place needs no shuffle, and dropping first leaves no gaps in the numbering. Nearly all
+    hands are written as 1, 2, 3, and those skip the sort.
     """
-    seated = F.filter(actions, lambda action: action["player_id"].isNotNull())
+    seated = F.filter(actions, lambda action: F.map_contains_key("player_ids", action["player"]))
     sortable = F.transform(
         seated,
         lambda action, position: F.struct(
@@ -99,32 +106,63 @@ def sequence_actions(actions: Column) -> Column:
             action.alias("action"),
         ),
     )
-    return F.sort_array(sortable).getField("action")
+    counted = F.sequence(F.lit(1), F.array_size(actions)).cast("array<string>")
+    return F.when(actions["order"] == counted, seated).otherwise(F.sort_array(sortable)["action"])
 
 
-def shred_results(hands: DataFrame, *keep: str) -> DataFrame:
-    """One row per result of a seated player; ``position`` counts all of a hand's results from 1."""
-    elements = hands.select(*keep, F.posexplode("results").alias("place", "r"))
-    return elements.where("r.player_id IS NOT NULL").select(
-        *keep,
-        (F.col("place") + 1).alias("position"),
-        "r.player_id",
-        F.col("r.player").alias("player_name"),
-        _typed("r", "handrank", RESULT).alias("hand_rank"),
-        is_true(F.col("r.winner")).alias("is_winner"),
-        _typed("r", "winnings", RESULT).alias("winnings"),
+def resolve_results(documents: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row per result of a seated player in a new hand; see :func:`resolve_actions`.
+
+    ``position`` counts all of the hand's results from 1, dropped ones included.
+    """
+    hands = _new_hands(documents, decisions, "results", lambda results: results)
+    return (
+        hands.selectExpr("*", "posexplode(entries) AS (place, result)")
+        .select(
+            "session_key",
+            "hand",
+            F.expr("place + 1 AS position"),
+            F.expr("player_ids[result.player] AS player_id"),
+            F.expr("result.player AS player_name"),
+            _typed("result", "handrank", RESULT).alias("hand_rank"),
+            is_true(F.col("result.winner")).alias("is_winner"),
+            _typed("result", "winnings", RESULT).alias("winnings"),
+        )
+        .where("player_id IS NOT NULL")
     )
 
 
+def hand_number(id_text: Column) -> Column:
+    """A hand's ``id`` attribute as a number; null if it is not valid."""
+    return read_value(id_text, HAND["id"])
+
+
+def hand_numbers() -> Column:
+    """Of a parsed document: the distinct valid numbers of its hands."""
+    return F.array_distinct(F.array_compact(F.transform("hands.id", hand_number)))
+
+
 def listed_names() -> Column:
     """Of a parsed document: the distinct name keys of its player elements."""
     return F.array_distinct(F.array_compact(F.transform("players.name", key)))
 
 
-def hand_numbers() -> Column:
-    """Of a parsed document: the distinct valid numbers of its hands."""
-    numbers = F.transform("hands.id", lambda text: read_value(text, HAND["id"]))
-    return F.array_distinct(F.array_compact(numbers))
+def is_listed(name: Column) -> Column:
+    """Of a document that has :func:`listed_names` as ``listed``: whether the name is one."""
+    return F.array_contains("listed", key(name)).eqNullSafe(True)
+
+
+def _new_hands(
+    documents: DataFrame, decisions: DataFrame, container: str, arrange: Callable[[Column], Column]
+) -> DataFrame:
+    """One row per new ``hand`` with its ``entries``, so that no row repeats a whole document."""
+
+    def with_entries(hand: Column) -> Column:
+        entries = arrange(F.get(container, hand["position"]))
+        return F.struct(hand.alias("hand"), entries.alias("entries"))
+
+    decided = attach(documents.select("doc_id", "session_key", container), decisions, "doc_id")
+    return decided.select("session_key", "player_ids", F.inline(F.transform("added", with_entries)))
 
 
 def _typed(element: str, field: str, kinds: Mapping[str, str]) -> Column:

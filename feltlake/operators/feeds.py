@@ -17,8 +17,8 @@ def terms_of_kind(terms: DataFrame, kind: str) -> DataFrame:
 def session_headers(terms: DataFrame, kind: str, *columns: str) -> DataFrame:
     """``session_id`` and ``columns`` of the first header of that kind for each session."""
     headers = terms_of_kind(terms, kind).where("session_id IS NOT NULL")
-    first = first_per_key(headers.select("session_id", "terms_id", *columns), ["session_id"], ["terms_id"])
-    return first.drop("terms_id")
+    wanted = headers.select("session_id", "terms_id", *columns)
+    return first_per_key(wanted, ["session_id"], ["terms_id"]).drop("terms_id")
 
 
 def tournament_entries(finishes: DataFrame, players: DataFrame) -> DataFrame:

@@ -17,10 +17,11 @@ from feltlake.operators.documents import (
     parse_documents,
     split_malformed,
 )
-from feltlake.operators.keys import assign_keys, next_id
+from feltlake.operators.keys import next_id
+from feltlake.plans.ordered import offsets
 from feltlake.plans.parallel import in_parallel, spread, stack
 from feltlake.plans.scratch import checkpoint, spill
-from feltlake.plans.skew import first_per_key
+from feltlake.plans.skew import attach, first_per_key
 
 FINGERPRINTS = {"text": fingerprint_text, "bytes": fingerprint_bytes}
 
@@ -37,8 +38,6 @@ class Intake(NamedTuple):
     """Files that are no session documents, whole and with the reason."""
     outcomes: DataFrame
     """Per file: ``added``, ``duplicate_hash``, ``duplicate_session`` or ``rejected``."""
-    scratch: DataFrame
-    """The spill behind the other three."""
 
 
 def plan_intake(
@@ -64,11 +63,14 @@ def plan_intake(
 
     order = [*order, "sha256_hash", "file_id"]
     keys = sessions.select(*dict.fromkeys(["lake", "session_code", *order]))
-    fresh = checkpoint(dedup_by_hash(keys, lake, order))
-    accepted = checkpoint(dedup_by_session(fresh, lake, order)) if unique_session else fresh
-    doc_ids = assign_keys(accepted, order, "doc_id", first_doc_id).select("file_id", "doc_id")
-
-    added = sessions.join(doc_ids, "file_id").withColumns(
+    chosen = fresh = dedup_by_hash(keys, lake, order)
+    if unique_session:
+        fresh = checkpoint(fresh)
+        chosen = dedup_by_session(fresh, lake, order)
+    accepted, totals = offsets(chosen, order, place=F.lit(1))
+    doc_ids = accepted.selectExpr("file_id", f"place + {first_doc_id:d} AS doc_id")
+
+    added = attach(sessions, doc_ids, "file_id", totals["place"]).withColumns(
         {
             "upload_time": F.lit(now),
             "original_creation_time": F.col("creation_time"),
@@ -77,7 +79,8 @@ def plan_intake(
         }
     )
     rejected = fingerprint_bytes(malformed, "byte_hash").withColumn("upload_time", F.lit(now))
-    return Intake(added, rejected, _outcomes(examined, fresh, accepted), examined)
+    outcomes = _outcomes(examined, fresh if unique_session else accepted, accepted)
+    return Intake(added, rejected, outcomes)
 
 
 def dedup_by_hash(
@@ -99,9 +102,8 @@ def dedup_by_session(
     keyed = documents.withColumn("code_key", key("session_code"))
     stored = lake.select("lake", key("session_code").alias("code_key")).distinct()
     firsts = first_per_key(keyed.where("code_key IS NOT NULL"), keys, order)
-    return stack([firsts.join(stored, keys, "anti"), keyed.where("code_key IS NULL")]).drop(
-        "code_key"
-    )
+    codeless = keyed.where("code_key IS NULL")
+    return stack([firsts.join(stored, keys, "anti"), codeless]).drop("code_key")
 
 
 def summarize_lakes(files: DataFrame) -> DataFrame:
@@ -120,11 +122,13 @@ def latest_documents(files: DataFrame, n: int = 1) -> DataFrame:
     Paths are ranked without their content, and each task passes on only its own best ``n``.
     """
     newest_first = Window.partitionBy("lake").orderBy(F.desc("last_write_time"), "rel_path")
-    latest = files.select("rel_path", F.row_number().over(newest_first).alias("position"))
-    return files.join(spill(latest.where(F.col("position") <= n)), "rel_path")
+    ranked = files.select("rel_path", F.row_number().over(newest_first).alias("position"))
+    latest = spill(ranked.where(F.col("position") <= n))
+    return attach(files.join(latest, "rel_path", "semi"), latest, "rel_path")
 
 
 def _examine(files: DataFrame, hash_mode: str) -> DataFrame:
+    """A stream may deliver a path twice, so ``file_id`` tells rows apart once they are stored."""
     documents = FINGERPRINTS[hash_mode](normalize_documents(spread(files)))
     return parse_documents(documents).select(
         F.monotonically_increasing_id().alias("file_id"),

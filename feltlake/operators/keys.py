@@ -18,7 +18,7 @@ def assign_keys(
     rows: DataFrame, order: Sequence[Column | str], id_column: str, start: int = 1
 ) -> DataFrame:
     """Number the rows from ``start`` without gaps. The same input always gets the same ids."""
-    numbered = offsets(rows, order, **{id_column: F.lit(1)})
+    numbered, _ = offsets(rows, order, **{id_column: F.lit(1)})
     return numbered.withColumn(id_column, F.col(id_column) + start)
 
 

@@ -10,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feltlake.functions.session_xml import HAND, Parts
 from feltlake.functions.text import key
-from feltlake.functions.values import read_value
 from feltlake.plans.parallel import stack
 from feltlake.plans.skew import first_per_key, lookup
 
@@ -68,115 +66,37 @@ def new_hands(candidates: DataFrame, sessions: DataFrame, hands: DataFrame) -> D
 
 def all_seats(added_players: DataFrame, sessions: DataFrame, players: DataFrame) -> DataFrame:
     """Stored and added seats; ``since`` is the ``doc_order`` that added one, null if stored."""
-    added = added_players.select(*SEAT_KEY, "player_id", F.col("doc_order").alias("since"))
+    added = added_players.selectExpr(*SEAT_KEY, "player_id", "doc_order AS since")
     return stack([added, stored_seats(sessions, players)])
 
 
-def actor_names(parts: Parts) -> Column:
-    """Of a parsed document: the distinct nicknames of its actions and results, as spelled."""
-    names = (F.flatten(f"hands.{container}")["player"] for container in parts.hand_children)
-    return F.array_compact(F.array_distinct(F.concat(*names)))
+def decide(documents: DataFrame, seats: DataFrame, added_hands: DataFrame, *keep: str) -> DataFrame:
+    """One row per document that adds a hand, with all that its actions and results need to know.
 
+    ``added`` lists the ``position`` and the ``keep`` columns of its new hands. ``player_ids`` maps
+    those of its ``actors`` who are seated by then, as they are spelled, to their seats.
 
-def seat_actors(documents: DataFrame, seats: DataFrame) -> DataFrame:
-    """``doc_id``, ``spelling`` and ``player_id`` of each actor who is seated by that document.
-
-    ``documents`` carry ``doc_order``, and :func:`actor_names` as ``actors``.
+    Actions are most of the data, so they are never joined one by one. This row is no larger than
+    its document and meets it on a unique id, however many versions the session has.
     """
-    actors = documents.select(
-        "doc_id", "doc_order", "session_key", F.explode("actors").alias("spelling")
+    actors = documents.selectExpr(
+        "doc_id", "doc_order", "session_key", "explode(actors) AS spelling"
     ).withColumn("name_key", key("spelling"))
     seated = lookup(actors, seats, SEAT_KEY, "inner").where("since IS NULL OR since <= doc_order")
-    return seated.select("doc_id", "spelling", "player_id")
-
-
-def resolve_hands(
-    documents: DataFrame, added_hands: DataFrame, seated: DataFrame, parts: Parts, *keep: str
-) -> DataFrame:
-    """One row per added hand, with a ``player_id`` on each of its actions and results.
-
-    The id is null where ``seated`` (see :func:`seat_actors`) lacks the player. ``keep`` names
-    columns of ``added_hands``.
-
-    Actions are most of the data, so they are never joined one by one. All that a document needs to
-    know is gathered in one row, no larger than the document, and joined once on its unique id.
-    """
-    decisions = (
-        stack(
-            [
-                seated.select("doc_id", F.struct("spelling", "player_id").alias("seat")),
-                added_hands.select("doc_id", F.struct("position", *keep).alias("added")),
-            ]
-        )
+    facts = [
+        seated.select("doc_id", F.struct("spelling", "player_id").alias("seat")),
+        added_hands.select("doc_id", F.struct("position", *keep).alias("hand")),
+    ]
+    return (
+        stack(facts)
         .groupBy("doc_id")
         .agg(
             F.map_from_entries(F.collect_list("seat")).alias("player_ids"),
-            F.collect_list("added").alias("added"),
+            F.sort_array(F.collect_list("hand")).alias("added"),
         )
         .where("size(added) > 0")
     )
-    decided = documents.select("doc_id", "session_key", "hands").join(decisions, "doc_id")
-    resolved = F.transform(
-        "added",
-        lambda added: F.struct(
-            added["position"].alias("hand_position"),
-            *(added[name].alias(name) for name in keep),
-            *_with_player_ids(F.get("hands", added["position"]), F.col("player_ids"), parts),
-        ),
-    )
-    return decided.select("doc_id", "session_key", F.inline(resolved))
-
-
-def resolve_hands_alone(documents: DataFrame, parts: Parts, *keep: str) -> DataFrame:
-    """Like :func:`resolve_hands`, but with each document judged on its own.
-
-    Every hand element with a valid number gets a row, with ``is_first`` set on the first of each
-    number. ``player_id`` is the player's place in the document's own list.
-    """
-    names = F.transform("players.name", key)
-    numbers = F.transform("hands.id", lambda text: read_value(text, HAND["id"]))
-    indexed = documents.select(
-        *keep,
-        "hands",
-        F.inline(
-            F.array(
-                F.struct(
-                    names.alias("names"),
-                    numbers.alias("numbers"),
-                    actor_names(parts).alias("actors"),
-                )
-            )
-        ),
-    )
-    places = F.map_from_arrays(
-        "actors", F.transform("actors", lambda name: F.array_position("names", key(name)))
-    )
-    listed = F.map_filter(places, lambda _, place: place > 0)
-    resolved = F.transform(
-        "numbers",
-        lambda number, position: F.struct(
-            position.alias("hand_position"),
-            number.alias("hand_number"),
-            (F.array_position("numbers", number) == position + 1).alias("is_first"),
-            *_with_player_ids(F.get("hands", position), F.col("player_ids"), parts),
-        ),
-    )
-    return (
-        indexed.withColumn("player_ids", F.explode(F.array(listed)))
-        .select(*keep, F.inline(resolved))
-        .where("hand_number IS NOT NULL")
-    )
 
 
 def _keyed(sessions: DataFrame) -> DataFrame:
     return sessions.select("session_id", session_key()).where("session_key IS NOT NULL")
-
-
-def _with_player_ids(hand: Column, player_ids: Column, parts: Parts) -> list[Column]:
-    return [
-        F.transform(
-            hand[container],
-            lambda entry: entry.withField("player_id", F.try_element_at(player_ids, entry["player"])),
-        ).alias(container)
-        for container in parts.hand_children
-    ]

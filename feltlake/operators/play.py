@@ -65,8 +65,8 @@ def by_name(entries: DataFrame, players: DataFrame) -> DataFrame:
 
 def dated_seats(players: DataFrame, sessions: DataFrame) -> DataFrame:
     """Named seats with the ``start_time`` and ``end_time`` of their session, if it has a start."""
-    started = sessions.where("start_time IS NOT NULL").select("session_id", "start_time", "end_time")
-    return named_seats(players).join(started, "session_id")
+    times = sessions.select("session_id", "start_time", "end_time")
+    return named_seats(players).join(times.where("start_time IS NOT NULL"), "session_id")
 
 
 def hands_of(sessions: DataFrame, hands: DataFrame) -> DataFrame:

@@ -1,86 +1,139 @@
-"""Quarantine records for documents and elements that cannot be loaded as they are."""
+"""Quarantine records for documents and elements that cannot be loaded as they are.
+
+An element gets at most one reason. A player with ``no_name``, a hand with ``no_id`` and an action
+or result of an ``unknown_player`` are dropped. An element with a ``bad_value`` is still loaded,
+with null in the value's place.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import cache, partial, reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feltlake.functions.session_xml import ACTION, GENERAL, HAND, PLAYER, RESULT
+from feltlake.functions.session_xml import EVERYTHING, GENERAL, HAND, PLAYER
 from feltlake.functions.text import key
-from feltlake.functions.values import is_bad_value, read_value
-from feltlake.plans.parallel import stack
+from feltlake.functions.values import is_bad_value
+from feltlake.operators.elements import hand_number, is_listed, listed_names
+from feltlake.schemas import REJECTED_ELEMENTS
+
+Test = Callable[[Column], Column]
+
+
+class _Need(NamedTuple):
+    """The attribute that an element is dropped without."""
 
+    attribute: str
+    is_lacking: Test
+    reason: str
 
-def unloadable_text() -> Column:
-    """Of a parsed document: its text if it cannot be loaded, for the quarantine record."""
-    return F.when(~F.col("loadable"), F.col("xml_content"))
 
+_NAME = _Need("name", lambda name: key(name).isNull(), "no_name")
+_NUMBER = _Need("id", lambda text: hand_number(text).isNull(), "no_id")
+_SEAT = _Need("player", lambda name: ~is_listed(name), "unknown_player")
 
-def document_rejects(documents: DataFrame, *keep: str) -> DataFrame:
-    """One record per unloadable document, and per faulty header, player or hand of the others.
 
-    ``documents`` are parsed and carry :func:`unloadable_text` as ``refused_text``. An element with
-    a bad value is still loaded, with null in its place.
+def find_faults(documents: DataFrame) -> DataFrame:
+    """Add ``faults`` to fully parsed documents: what is wrong with each, judged on its own.
+
+    A document that is not loadable has a single fault, ``not_session`` or ``incomplete``.
     """
-    keep = ("doc_id", *keep)
-    whole = documents.where("NOT loadable").selectExpr(
-        *keep,
-        "'document' AS entity",
-        "IF(is_session, 'incomplete', 'not_session') AS reason",
-        "refused_text AS detail",
-    )
-    loadable = documents.where("loadable")
-    no_name = key("element.name").isNull()
-    no_id = read_value(F.col("element.id"), HAND["id"]).isNull()
-    return stack(
-        [
-            _faults(loadable, keep, "session", F.array("general"), GENERAL, {}),
-            _faults(loadable, keep, "player", F.col("players"), PLAYER, {"no_name": no_name}),
-            _faults(loadable, keep, "hand", F.col("hands"), HAND, {"no_id": no_id}),
-            whole,
-        ]
+    return documents.withColumn("listed", listed_names()).withColumn("faults", _all_faults())
+
+
+def rejects_alone(documents: DataFrame) -> DataFrame:
+    """One quarantine record per fault that :func:`find_faults` found."""
+    return documents.select("doc_id", F.inline_outer("faults")).where("reason IS NOT NULL")
+
+
+def rejects_of_load(documents: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The quarantine records of a real load, given its ``novelty.decide`` rows.
+
+    Actions and results count only in the hands that are added. A player whom the document does not
+    list may yet be seated, by the warehouse or by an earlier version of the session.
+    """
+    faulty = documents.select("doc_id", "faults").where("size(faults) > 0")
+    relevant = "hand_position IS NULL OR array_contains(added.position, hand_position)"
+    reason = """CASE WHEN try_element_at(player_ids, player) IS NULL THEN reason
+                     WHEN has_bad_value THEN 'bad_value' END"""
+    return (
+        faulty.join(decisions, "doc_id", "left")
+        .select("doc_id", "added", "player_ids", F.inline("faults"))
+        .where(relevant)
+        .withColumn("reason", F.expr(reason))
+        .where("reason IS NOT NULL")
+        .select(*REJECTED_ELEMENTS.columns)
     )
 
 
-def entry_rejects(resolved_hands: DataFrame, *keep: str) -> DataFrame:
-    """One record per action or result that has no seated player or has a bad value."""
-    keep = ("doc_id", "hand_position", *keep)
-    unknown = {"unknown_player": F.col("element.player_id").isNull()}
-    return stack(
-        [
-            _faults(resolved_hands, keep, "action", F.col("actions"), ACTION, unknown),
-            _faults(resolved_hands, keep, "result", F.col("results"), RESULT, unknown),
-        ]
+@cache
+def _all_faults() -> Column:
+    in_elements = F.concat(
+        _faults("session", F.array("general"), GENERAL),
+        _faults("player", F.col("players"), PLAYER, _NAME),
+        _faults("hand", F.col("hands"), HAND, _NUMBER),
+        *(_entry_faults(name, *child) for name, child in EVERYTHING.hand_children.items()),
     )
+    refusal = F.expr("IF(is_session, 'incomplete', 'not_session')")
+    whole = _fault("document", reason=refusal, detail=F.col("xml_content"))
+    return F.when(F.col("loadable"), in_elements).otherwise(F.array(whole))
+
+
+def _entry_faults(container: str, entity: str, fields: Mapping[str, str]) -> Column:
+    """The faults of the actions or results in the hands that have a valid number.
+
+    These are most of the elements, and repeat the same few values. So a document's distinct values
+    are tested first, and only a document that has a wrong one is gone through entry by entry.
+    """
+    entries = F.flatten(f"hands.{container}")
+    tests = {_SEAT.attribute: _SEAT.is_lacking, **_value_tests(fields)}
+    suspect = (F.exists(F.array_distinct(entries[name]), test) for name, test in tests.items())
+
+    def in_hand(hand: Column, position: Column) -> Column:
+        faults = _faults(entity, hand[container], fields, _SEAT, hand_position=position)
+        return F.when(hand_number(hand["id"]).isNotNull(), faults)
+
+    found = F.flatten(F.array_compact(F.transform("hands", in_hand)))
+    return F.when(reduce(or_, suspect), found).otherwise(F.array())
 
 
 def _faults(
-    rows: DataFrame,
-    keep: tuple[str, ...],
     entity: str,
     elements: Column,
     fields: Mapping[str, str],
-    dropped: Mapping[str, Column],
-) -> DataFrame:
-    """The first reason that applies to each element: one of ``dropped``, else a bad value."""
-    bad_values = (
-        is_bad_value(F.col(f"element.{name}"), kind)
-        for name, kind in fields.items()
-        if kind != "string"
-    )
-    reasons = {**dropped, "bad_value": reduce(or_, bad_values)}
-    return (
-        rows.select(*keep, F.posexplode(elements).alias("position", "element"))
-        .select(
-            *keep,
-            F.lit(entity).alias("entity"),
-            "position",
-            F.coalesce(*(F.when(test, name) for name, test in reasons.items())).alias("reason"),
-            F.to_json(F.struct(*(f"element.{name}" for name in fields))).alias("detail"),
+    need: _Need | None = None,
+    **context: Column,
+) -> Column:
+    def judge(element: Column, position: Column) -> Column:
+        is_bad = reduce(or_, (test(element[name]) for name, test in _value_tests(fields).items()))
+        reason = F.when(is_bad, "bad_value")
+        if need:
+            reason = F.when(need.is_lacking(element[need.attribute]), need.reason).otherwise(reason)
+        fault = _fault(
+            entity,
+            position=position,
+            reason=reason,
+            detail=F.to_json(F.struct(*(element[name].alias(name) for name in fields))),
+            player=element["player"] if need is _SEAT else None,
+            has_bad_value=is_bad,
+            **context,
         )
-        .where("reason IS NOT NULL")
-    )
+        return F.when(reason.isNotNull(), fault)
+
+    return F.array_compact(F.transform(elements, judge))
+
+
+def _fault(entity: str, **values: Column | None) -> Column:
+    names = ("hand_position", "position", "reason", "detail", "player", "has_bad_value")
+    return F.struct(F.lit(entity).alias("entity"), *(F.lit(values.get(n)).alias(n) for n in names))
+
+
+def _value_tests(fields: Mapping[str, str]) -> dict[str, Test]:
+    def is_bad(kind: str, text: Column) -> Column:
+        return is_bad_value(text, kind)
+
+    return {name: partial(is_bad, kind) for name, kind in fields.items() if kind != "string"}

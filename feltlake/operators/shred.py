@@ -1,200 +1,222 @@
 """Turning lake documents into the rows that they add to the core tables.
 
-The XML is parsed once. Every element then gets a number, in loading order, from one prefix sum
-over the documents, and an element that proves to be new takes its number as its id. So no row has
-to look up the id of its parent, and a retried task hands out the same ids. Repeats leave gaps.
+1. The XML is parsed once, into columns that the later steps read separately.
+2. One prefix sum over the documents reserves an id for every element, in loading order. An element
+   that proves to be new takes it, so no row has to wait for the id of its parent, and a retried
+   task hands out the same ids. Repeats leave gaps.
+3. What is new is decided on the outline of the documents: headers, players and hand numbers.
+4. Actions and results, which are nine tenths of the data, meet those decisions in a single join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feltlake import schemas
 from feltlake.functions.session_xml import EVERYTHING, Parts
 from feltlake.operators import elements, identity, novelty, rejects
 from feltlake.operators.documents import LAKE_ORDER, parse_documents
-from feltlake.operators.keys import first_unused_ids
 from feltlake.plans.ordered import offsets
 from feltlake.plans.parallel import in_parallel, spread, stack
 from feltlake.plans.scratch import checkpoint, spill
 from feltlake.plans.skew import lookup
 from feltlake.sources.lake import Core
 
-_ID_COLUMNS = [table.key[0] for table in schemas.CORE_TABLES]
-_HAND_COLUMNS = ("doc_order", "hand_id", "first_action_id", "first_result_id")
 COUNTERS = tuple(name for name in schemas.LEDGER.columns if name.startswith("new_"))
 
+# How many ids of each kind a document reserves. All its hands get room for the longest one.
+_RESERVED = {
+    "session_id": "1",
+    "player_id": "size(players)",
+    "global_player_id": "size(players)",
+    "hand_id": "size(hands)",
+    "action_id": "size(hands) * most_actions",
+    "result_id": "size(hands) * most_results",
+}
+ID_COLUMNS = tuple(_RESERVED)
+
 
 class Shredded(NamedTuple):
-    """The outcome of shredding. Every row has the ``doc_order`` (from 0) of its document."""
+    """The outcome of shredding."""
 
     added: Core
     """New rows; for the global players, also the known ones that were seen again."""
     rejected: DataFrame
     """Quarantine records."""
     report: DataFrame
-    """Per document, whether it ``loaded`` and how many rows it added to each table."""
-    n_documents: int
-    scratch: tuple[DataFrame, ...]
-    """The spills behind the other fields."""
-
-
-class _Novelties(NamedTuple):
-    sessions: DataFrame
-    players: DataFrame
-    hands: DataFrame
-    global_players: DataFrame
+    """Per document, its ``doc_order`` from 0, whether it ``loaded``, and the ``COUNTERS``."""
+    next_ids: dict[str, int]
+    """For each of the ``ID_COLUMNS``, the first id that was not reserved."""
+
+
+def parse_for_loading(documents: DataFrame) -> DataFrame:
+    """Parse whole lake documents, with their faults, into the spill that :func:`shred` takes."""
+    parsed = rejects.find_faults(parse_documents(spread(documents), EVERYTHING))
+    return spill(split_hands(parsed, EVERYTHING, "faults"))
+
+
+def split_hands(parsed: DataFrame, parts: Parts, *keep: str) -> DataFrame:
+    """Move the actions and results of parsed documents out of ``hands``, into their own columns.
+
+    ``actions`` and ``results`` hold one array per hand, and ``hands`` keeps only their sizes.
+    ``actors`` lists the distinct nicknames in them, as they are spelled.
+    """
+    containers = list(parts.hand_children)
+    sizes = ", ".join(f"size(hand.{name}) AS n_{name}" for name in containers)
+    actors = ", ".join(f"flatten(hands.{name}).player" for name in containers)
+    return parsed.selectExpr(
+        "doc_id",
+        "lake",
+        "loadable",
+        "session_code",
+        "session_key",
+        "general",
+        "players",
+        f"array_compact(array_distinct(concat({actors}))) AS actors",
+        *(f"hands.{name} AS {name}" for name in containers),
+        f"transform(hands, hand -> struct(hand.id AS id, hand.pot AS pot, {sizes})) AS hands",
+        *keep,
+    )
 
 
 def shred(
-    documents: DataFrame, stored: Core, now: datetime, order: Sequence[str] = LAKE_ORDER
+    parsed: DataFrame,
+    stored: Core,
+    first_ids: Mapping[str, int],
+    now: datetime,
+    order: Sequence[str] = LAKE_ORDER,
 ) -> Shredded:
-    """Work out what ``documents``, taken in ``order``, add to the ``stored`` tables."""
-    spark = documents.sparkSession
-    parsed, first_ids = in_parallel(
-        spark, [partial(parse_once, documents), partial(first_unused_ids, stored, _ID_COLUMNS)]
+    """Work out what the ``parsed`` documents, taken in ``order``, add to the ``stored`` tables.
+
+    ``first_ids`` says where each of the ``ID_COLUMNS`` may start. New sessions come with the
+    ``doc_id`` of their document, for the caller to attach its raw XML.
+    """
+    spark = parsed.sparkSession
+    (outline, next_ids), known = in_parallel(
+        spark, [lambda: _outline(parsed, order, first_ids), lambda: _concerned(stored, parsed)]
     )
-    outline, known, n_documents = in_parallel(
+    loadable = outline.where("loadable")
+    seats = _seats(loadable)
+    sessions, players, hands, global_players = in_parallel(
         spark,
         [
-            lambda: checkpoint(_outline(parsed, order, first_ids)),
-            lambda: spill(sessions_named_in(parsed, stored.sessions)),
-            parsed.count,
+            lambda: checkpoint(novelty.new_sessions(_headers(loadable), known.sessions)),
+            lambda: checkpoint(novelty.new_players(seats, known.sessions, known.players)),
+            lambda: checkpoint(novelty.new_hands(_hands(loadable), known.sessions, known.hands)),
+            lambda: checkpoint(_sighted(seats, stored.global_players, now)),
         ],
     )
-    new = _find_novelties(outline.where("loadable"), stored._replace(sessions=known), now)
-
-    seated = novelty.seat_actors(outline, novelty.all_seats(new.players, known, stored.players))
-    resolved = spill(novelty.resolve_hands(parsed, new.hands, seated, EVERYTHING, *_HAND_COLUMNS))
+    seated = novelty.all_seats(players, known.sessions, known.players)
+    decisions = checkpoint(
+        novelty.decide(loadable, seated, hands, "hand_id", "first_action_id", "first_result_id")
+    )
 
     session_ids = stack(
-        [novelty.stored_sessions(known), new.sessions.select("session_key", "session_id")]
+        [novelty.stored_sessions(known.sessions), sessions.select("session_key", "session_id")]
     )
-    raw_xml = documents.select("doc_id", "xml_content")
     added = Core(
-        sessions=new.sessions.join(raw_xml, "doc_id").withColumn("upload_time", F.lit(now)),
+        sessions=sessions.withColumn("upload_time", F.lit(now)),
         players=identity.link_global_players(
-            lookup(new.players, session_ids, ["session_key"]), new.global_players
+            lookup(players, session_ids, ["session_key"]), global_players
         ),
-        hands=lookup(new.hands, session_ids, ["session_key"]),
-        actions=elements.shred_actions(resolved, *_HAND_COLUMNS).withColumn(
-            "action_id", F.expr("first_action_id + action_order - 1")
+        hands=lookup(hands, session_ids, ["session_key"]),
+        actions=elements.resolve_actions(parsed, decisions).selectExpr(
+            "*", "hand.hand_id", "hand.first_action_id + action_order - 1 AS action_id"
         ),
-        results=elements.shred_results(resolved, *_HAND_COLUMNS).withColumn(
-            "result_id", F.expr("first_result_id + position - 1")
+        results=elements.resolve_results(parsed, decisions).selectExpr(
+            "*", "hand.hand_id", "hand.first_result_id + position - 1 AS result_id"
         ),
-        global_players=new.global_players,
+        global_players=global_players,
     )
-    rejected = stack(
-        [rejects.entry_rejects(resolved, "doc_order"), rejects.document_rejects(outline, "doc_order")]
+    rejected = rejects.rejects_of_load(parsed, decisions)
+    report = _report(outline, added._replace(players=players, hands=hands), rejected)
+    return Shredded(added, rejected, report, next_ids)
+
+
+def _outline(
+    parsed: DataFrame, order: Sequence[str], first_ids: Mapping[str, int]
+) -> tuple[DataFrame, dict[str, int]]:
+    """The documents without their bulk, each with its first ids; and the ids that follow all."""
+    slim = parsed.selectExpr(
+        "* EXCEPT (actions, results, faults)",
+        "bigint(array_max(hands.n_actions)) AS most_actions",
+        "bigint(array_max(hands.n_results)) AS most_results",
     )
-    report = _report(outline, new, resolved)
-    return Shredded(added, rejected, report, n_documents, (parsed, known, resolved))
-
-
-def parse_once(documents: DataFrame, parts: Parts = EVERYTHING) -> DataFrame:
-    """Parse lake documents into a spill, from which each step reads only the parts it needs."""
-    return spill(
-        parse_documents(spread(documents), parts).select(
-            "doc_id",
-            "lake",
-            "is_session",
-            "loadable",
-            "session_code",
-            "session_key",
-            "general",
-            "players",
-            "hands",
-            F.when(F.col("loadable"), novelty.actor_names(parts)).alias("actors"),
-            *(_longest(container).alias(f"most_{container}") for container in parts.hand_children),
-            rejects.unloadable_text().alias("refused_text"),
-        )
+    numbered, reserved = offsets(slim, order, **{k: F.expr(n) for k, n in _RESERVED.items()})
+    outline = numbered.selectExpr(
+        f"* EXCEPT ({', '.join(ID_COLUMNS)})",
+        "session_id AS doc_order",
+        *(f"{name} + {first_ids[name]:d} AS first_{name}" for name in ID_COLUMNS),
     )
+    return outline, {name: first_ids[name] + reserved[name] for name in ID_COLUMNS}
 
 
-def sessions_named_in(parsed: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The stored sessions that the documents belong to: all that a batch needs of the warehouse."""
-    keyed = sessions.select("session_id", "session_code", novelty.session_key())
-    named = parsed.select("session_key").distinct()
-    return lookup(keyed, named, ["session_key"], "semi").drop("session_key")
-
+def _concerned(stored: Core, parsed: DataFrame) -> Core:
+    """Narrow the stored tables to the sessions that the documents belong to.
 
-def _longest(container: str) -> Column:
-    return F.coalesce(F.array_max(F.transform(f"hands.{container}", F.array_size)), F.lit(0))
+    A file that grows is a recent one and ids rise with time, so the range of those sessions' ids
+    usually lets the scans of players and hands skip nearly every file.
+    """
+    keyed = stored.sessions.select("session_id", "session_code", novelty.session_key())
+    named = parsed.select("session_key").distinct()
+    sessions = spill(lookup(keyed, named, ["session_key"], "semi").drop("session_key"))
+    low, high = sessions.agg(F.min("session_id"), F.max("session_id")).first()
+    in_range = F.col("session_id").between(low, high)
+    return stored._replace(
+        sessions=sessions,
+        players=stored.players.where(in_range),
+        hands=stored.hands.where(in_range),
+    )
 
 
-def _outline(parsed: DataFrame, order: Sequence[str], first_ids: Mapping[str, int]) -> DataFrame:
-    """The documents without actions and results, each with the first ids reserved for it."""
-    n_hands = F.array_size("hands").cast("bigint")
-    bare_hands = F.arrays_zip(F.col("hands.id").alias("id"), F.col("hands.pot").alias("pot"))
-    numbered = offsets(
-        parsed.withColumn("hands", bare_hands),
-        order,
-        doc_order=F.lit(1),
-        players_before=F.array_size("players"),
-        hands_before=n_hands,
-        actions_before=n_hands * F.col("most_actions"),
-        results_before=n_hands * F.col("most_results"),
-    )
-    reserved = {
-        "session_id": "doc_order",
-        "player_id": "players_before",
-        "global_player_id": "players_before",
-        "hand_id": "hands_before",
-        "action_id": "actions_before",
-        "result_id": "results_before",
-    }
-    return numbered.withColumns(
-        {f"first_{name}": F.col(before) + first_ids[name] for name, before in reserved.items()}
-    )
+def _headers(outline: DataFrame) -> DataFrame:
+    headers = elements.shred_sessions(outline, "first_session_id")
+    return headers.withColumnRenamed("first_session_id", "session_id")
 
 
-def _find_novelties(outline: DataFrame, stored: Core, now: datetime) -> _Novelties:
-    sessions = elements.shred_sessions(outline, "first_session_id").withColumnRenamed(
-        "first_session_id", "session_id"
-    )
-    players = elements.shred_players(outline, "first_player_id", "first_global_player_id").selectExpr(
+def _seats(outline: DataFrame) -> DataFrame:
+    return elements.shred_players(outline, "first_player_id", "first_global_player_id").selectExpr(
         "* EXCEPT (first_player_id, first_global_player_id)",
         "first_player_id + position AS player_id",
         "first_global_player_id + position AS new_id",
     )
-    reserved = ("first_hand_id", "first_action_id", "first_result_id", "most_actions", "most_results")
-    hands = elements.shred_hands(outline, *reserved).selectExpr(
-        f"* EXCEPT ({', '.join(reserved)})",
+
+
+def _hands(outline: DataFrame) -> DataFrame:
+    spent = ("first_hand_id", "first_action_id", "first_result_id", "most_actions", "most_results")
+    return elements.shred_hands(outline, "hand.n_actions", "hand.n_results", *spent).selectExpr(
+        f"* EXCEPT ({', '.join(spent)})",
         "first_hand_id + position AS hand_id",
-        "first_action_id + CAST(position AS bigint) * most_actions AS first_action_id",
-        "first_result_id + CAST(position AS bigint) * most_results AS first_result_id",
-    )
-    names = identity.distinct_player_names(players, "doc_id", "new_id")
-    plans = _Novelties(
-        novelty.new_sessions(sessions, stored.sessions),
-        novelty.new_players(players, stored.sessions, stored.players),
-        novelty.new_hands(hands, stored.sessions, stored.hands),
-        identity.merge_global_players(stored.global_players, names, now),
+        "first_action_id + position * most_actions AS first_action_id",
+        "first_result_id + position * most_results AS first_result_id",
     )
-    return _Novelties(*in_parallel(outline.sparkSession, (partial(checkpoint, p) for p in plans)))
 
 
-def _report(outline: DataFrame, new: _Novelties, resolved: DataFrame) -> DataFrame:
-    tallies = stack(
-        [
-            new.sessions.selectExpr("doc_id", "1 AS new_sessions"),
-            new.players.selectExpr("doc_id", "1 AS new_players"),
-            new.global_players.where("inserted").selectExpr("doc_id", "1 AS new_global_players"),
-            resolved.selectExpr(
-                "doc_id",
-                "1 AS new_hands",
-                "size(array_compact(actions.player_id)) AS new_actions",
-                "size(array_compact(results.player_id)) AS new_results",
-            ),
-        ]
-    )
-    counts = tallies.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in COUNTERS))
+def _sighted(seats: DataFrame, global_players: DataFrame, now: datetime) -> DataFrame:
+    names = identity.distinct_player_names(seats, "doc_id", "new_id")
+    return identity.merge_global_players(global_players, names, now)
+
+
+def _report(outline: DataFrame, added: Core, rejected: DataFrame) -> DataFrame:
+    """Actions and results are counted as those of the new hands less those that were dropped."""
+    tallies = [
+        added.sessions.selectExpr("doc_id", "1 AS new_sessions"),
+        added.players.selectExpr("doc_id", "1 AS new_players"),
+        added.global_players.selectExpr("doc_id", "int(inserted) AS new_global_players"),
+        added.hands.selectExpr(
+            "doc_id", "1 AS new_hands", "n_actions AS new_actions", "n_results AS new_results"
+        ),
+        rejected.where("reason = 'unknown_player'").selectExpr(
+            "doc_id",
+            "-int(entity = 'action') AS new_actions",
+            "-int(entity = 'result') AS new_results",
+        ),
+    ]
+    counts = stack(tallies).groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in COUNTERS))
     documents = outline.selectExpr("doc_id", "doc_order", "session_key", "loadable AS loaded")
     return documents.join(counts, "doc_id", "left").fillna(0, list(COUNTERS))

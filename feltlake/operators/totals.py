@@ -27,9 +27,8 @@ def session_totals(core: Core, ledger: DataFrame | None = None) -> DataFrame:
         core.actions.selectExpr("hand_id", "1 AS n_actions", "amount AS total_amount"),
         core.results.selectExpr("hand_id", "1 AS n_results", "winnings AS total_winnings"),
     )
-    per_session = _add_up(
-        "session_id", None, per_hand.drop("hand_id"), core.players.selectExpr("session_id", "1 AS n_players")
-    )
+    seats = core.players.selectExpr("session_id", "1 AS n_players")
+    per_session = _add_up("session_id", None, per_hand.drop("hand_id"), seats)
     headers = core.sessions.select("session_id", session_key(), "lake")
     tallies = [
         headers.join(per_session, "session_id", "left").selectExpr(

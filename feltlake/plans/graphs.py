@@ -7,26 +7,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feltlake.plans.scratch import discard, spill
+from feltlake.plans.scratch import checkpoint, scratch_scope, spill
 from feltlake.plans.skew import lookup
 
-_STEPS_PER_JOB = 7
 
-
-def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+def iterate(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, store_every: int = 7
+) -> DataFrame:
     """Apply ``step`` a fixed number of times, storing the state after every few steps.
 
-    Steps within one job share the shuffle of whatever they join the state to. ``step`` must use
-    the state only once, or the plan doubles each time.
+    Steps between two stores share the shuffle of whatever they join the state to. A ``step`` that
+    uses the state twice doubles the plan each time, and needs to be stored more often.
     """
-    stored = None
     for done in range(1, times + 1):
         state = step(state)
-        if done % _STEPS_PER_JOB == 0 and done < times:
+        if done % store_every == 0 and done < times:
             state = spill(state)
-            if stored is not None:
-                discard(stored)
-            stored = state
     return state
 
 
@@ -38,15 +34,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     step gathers a node's neighbours, so a node linked to everyone is no problem.
     """
     one, other = edges.columns
-    links = spill(
-        edges.where(F.col(one) != F.col(other)).select(
-            F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
-        )
+    downward = edges.where(F.col(one) != F.col(other)).select(
+        F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
-    while not _only_stars(links):
-        earlier, links = links, spill(_small_star(_large_star(links)))
-        discard(earlier)
-    return links
+    with scratch_scope():
+        links = spill(downward)
+        while not _only_stars(links):
+            links = spill(_small_star(_large_star(links)))
+        return checkpoint(links)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

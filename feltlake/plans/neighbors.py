@@ -23,7 +23,7 @@ from feltlake.plans.skew import lookup
 _CELL_POINTS = 4096
 _FEWEST_CELL_POINTS = 64
 _MOST_LEVELS = 16
-_SAMPLE_PER_CELL = 16
+_SAMPLE_PER_CELL = 32
 _DISTANCES_AT_ONCE = 1 << 22
 
 
@@ -77,7 +77,8 @@ def nearest_neighbors(points: DataFrame, k: int) -> DataFrame:
     # Of equal points, k + 1 are all that any answer needs; the rest are answered by their equals.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     indexed = checkpoint(points.withColumn("copy", copy).where(F.col("copy") <= k + 1))
-    equals = indexed.where(F.col("copy") <= k).groupBy("vector").agg(F.collect_list("id").alias("ids"))
+    stand_ins = indexed.where(F.col("copy") <= k)
+    equals = stand_ins.groupBy("vector").agg(F.collect_list("id").alias("ids"))
     surplus = lookup(points.join(indexed, "id", "anti"), equals, ["vector"], "inner").selectExpr(
         "id", "explode(ids) AS neighbor", "0D AS distance"
     )
@@ -95,7 +96,8 @@ def _search(points: DataFrame, n_points: int, k: int) -> DataFrame:
     n_cells = max(n_points / _CELL_POINTS, min(cores, n_points / _FEWEST_CELL_POINTS), 1)
     levels = min(math.ceil(math.log2(n_cells)), _MOST_LEVELS)
     # The sample only places the cuts. Its size is bounded by the number of cells.
-    sample = points.select("vector").sample(min(1.0, (_SAMPLE_PER_CELL << levels) * 2 / n_points), seed=1)
+    fraction = min(1.0, (_SAMPLE_PER_CELL << levels) / n_points)
+    sample = points.select("vector").sample(fraction, seed=1)
     cells = Cells.fit(np.array([row.vector for row in sample.collect() or points.take(1)]), levels)
     placed_schema = "id string, vector array<double>, cell long"
 
@@ -124,9 +126,10 @@ def _search(points: DataFrame, n_points: int, k: int) -> DataFrame:
     # A fixed number of tasks: the rows are small for the work they stand for.
     tasks = max(cores, (1 << levels) // 4)
     placed = checkpoint(points.mapInPandas(place, placed_schema)).repartition(tasks, "cell")
-    visits = placed.groupBy("cell").applyInPandas(send_out, placed_schema).repartition(tasks, "cell")
+    visits = placed.groupBy("cell").applyInPandas(send_out, placed_schema)
     return (
-        visits.groupBy("cell")
+        visits.repartition(tasks, "cell")
+        .groupBy("cell")
         .cogroup(placed.groupBy("cell"))
         .applyInPandas(compare, "id string, neighbor string, distance double")
         .where("id != neighbor")

@@ -9,7 +9,6 @@ Orders are ascending with nulls first, and must be unique within a group.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -93,28 +92,36 @@ def rank_descending(
     """Add ``name``: one more than the number of larger values in the group; null for a null."""
     lowered = -F.col(value)
     order = [lowered, tiebreak]
-    placed = scan(rows, keys, order, _place=count(lowered.isNotNull()), _above=highest(lowered, BEFORE))
+    place, above = count(lowered.isNotNull()), highest(lowered, BEFORE)
+    placed = scan(rows, keys, order, _place=place, _above=above)
     first_of_tie = F.when(~lowered.eqNullSafe(F.col("_above")), F.col("_place"))
     return scan(placed, keys, order, **{name: highest(first_of_tie)}).drop("_place", "_above")
 
 
-def offsets(rows: DataFrame, order: Order, **widths: Column) -> DataFrame:
-    """Add, for each integer width, its sum over all earlier rows of the whole DataFrame."""
-    sliced = _slice(rows.withColumns(widths), order)
-    # One row per shuffle partition, whatever the size of the data.
-    sums = sliced.groupBy("_slice").agg(*(F.sum(name).alias(name) for name in widths)).collect()
-    earlier = Window.partitionBy("_slice").orderBy(*order).rowsBetween(*BEFORE)
+def offsets(rows: DataFrame, order: Order, **widths: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Add, for each width (0 or more), its sum over all earlier rows; also give its sum over all.
 
-    def offset(name: str) -> Column:
-        sizes = {row["_slice"]: row[name] or 0 for row in sums}
-        starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
-        start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), "_slice")
-        return _add(start, F.sum(name).over(earlier))
+    The rows are computed once and stored, so every reader sees the same offsets.
+    """
+    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(*THROUGH)
+    ends = {f"_end_{name}": _add(F.sum(width).over(so_far)) for name, width in widths.items()}
+    sliced = checkpoint(_slice(rows, order).withColumns(ends))
+    # One row per shuffle partition, whatever the size of the data.
+    slices = sliced.groupBy("_slice").agg(*map(F.max, ends)).collect()
+    n_slices = max((row[0] + 1 for row in slices), default=0)
 
-    return sliced.withColumns({name: offset(name) for name in widths}).drop("_slice")
+    columns, totals = {}, {}
+    for place, (name, width) in enumerate(widths.items(), 1):
+        sizes = {row[0]: row[place] for row in slices}
+        starts = list(accumulate((sizes.get(i, 0) for i in range(n_slices)), initial=0))
+        end = F.expr(f"array({', '.join(map(str, starts))})[_slice] + _end_{name}")
+        columns[name], totals[name] = end - _add(width), starts[-1]
+    return sliced.withColumns(columns).drop("_slice", *ends), totals
 
 
-def _scan_whole(rows: DataFrame, keys: Sequence[str], order: Order, **measures: Measure):
+def _scan_whole(
+    rows: DataFrame, keys: Sequence[str], order: Order, **measures: Measure
+) -> DataFrame:
     group = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns(
         {
@@ -124,8 +131,10 @@ def _scan_whole(rows: DataFrame, keys: Sequence[str], order: Order, **measures:
     )
 
 
-def _scan_sliced(rows: DataFrame, keys: Sequence[str], order: Order, **measures: Measure):
-    sliced = _slice(rows, [*keys, *order])
+def _scan_sliced(
+    rows: DataFrame, keys: Sequence[str], order: Order, **measures: Measure
+) -> DataFrame:
+    sliced = checkpoint(_slice(rows, [*keys, *order]))
     per_slice = sliced.groupBy(*keys, "_slice").agg(
         *(m.aggregate(m.value).alias(f"_carry_{name}") for name, m in measures.items())
     )
@@ -154,8 +163,8 @@ def _scan_sliced(rows: DataFrame, keys: Sequence[str], order: Order, **measures:
 
 
 def _slice(rows: DataFrame, order: Order) -> DataFrame:
-    """Range bounds are sampled anew by every job, so the slices are fixed by a checkpoint."""
-    return checkpoint(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    """Every job samples its own range bounds, so checkpoint the slices before using them twice."""
+    return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
 
 
 def _add(*parts: Column) -> Column:

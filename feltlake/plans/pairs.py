@@ -7,7 +7,7 @@ one task, which only damaged data has, is cut into tiles that are paired up acro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feltlake.plans.skew import large_groups, lookup
@@ -16,13 +16,18 @@ MAX_TILE_MEMBERS = "spark.feltlake.maxTileMembers"
 _DEFAULT_MAX_TILE_MEMBERS = "1000"
 
 
+def max_tile_members(spark: SparkSession) -> int:
+    """How many members of a group one task may compare with each other."""
+    return int(spark.conf.get(MAX_TILE_MEMBERS, _DEFAULT_MAX_TILE_MEMBERS))
+
+
 def shared_groups(members: DataFrame, group: str, probe: DataFrame | None = None) -> DataFrame:
     """Rows of ``a``, ``b`` and ``n_groups``, to be summed up per pair by the caller.
 
     ``members`` has one row per member of a group; ``a`` and ``b`` are structs of its other columns,
     with ``a < b``. ``probe`` stands in for ``members`` when group sizes are checked.
     """
-    limit = int(members.sparkSession.conf.get(MAX_TILE_MEMBERS, _DEFAULT_MAX_TILE_MEMBERS))
+    limit = max_tile_members(members.sparkSession)
     member = F.struct(*(name for name in members.columns if name != group))
     line_up = F.sort_array(F.collect_list(member)).alias("line_up")
     large = large_groups(members if probe is None else probe, [group], limit)
@@ -39,14 +44,17 @@ def shared_groups(members: DataFrame, group: str, probe: DataFrame | None = None
 
 
 def _within_tiles(tiles: DataFrame) -> DataFrame:
-    line_ups = tiles.where("size(line_up) > 1").groupBy("line_up").agg(F.count("*").alias("n_groups"))
-    return line_ups.selectExpr("*", "posexplode(line_up) AS (place, a)").selectExpr(
-        "a", "explode(slice(line_up, place + 2, size(line_up))) AS b", "n_groups"
+    return (
+        tiles.where("size(line_up) > 1")
+        .groupBy("line_up")
+        .agg(F.count("*").alias("n_groups"))
+        .selectExpr("*", "posexplode(line_up) AS (place, a)")
+        .selectExpr("a", "explode(slice(line_up, place + 2, size(line_up))) AS b", "n_groups")
     )
 
 
 def _across_tiles(tiles: DataFrame, group: str) -> DataFrame:
-    partners = tiles.selectExpr(group, "tile", "line_up", "explode(sequence(0, n_tiles - 1)) AS other")
+    partners = tiles.selectExpr("*", "explode(sequence(0, n_tiles - 1)) AS other")
     lower = partners.where("tile < other")
     upper = partners.where("tile > other").selectExpr(
         group, "other AS tile", "tile AS other", "line_up AS others"

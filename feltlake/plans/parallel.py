@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import Any
 
@@ -18,9 +19,14 @@ _ROW_GROUP_BYTES = 128 << 20
 
 
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list:
-    """Submit independent Spark jobs together and return their results in order."""
+    """Submit independent Spark jobs together and return their results in order.
+
+    Each keeps the caller's job group and scratch scope.
+    """
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
     return [future.result() for future in futures]
 
 
@@ -32,6 +38,7 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
+    # DataFrame.inputFiles would copy what may be millions of names into Python, one call each.
     files = rows._jdf.inputFiles()
     if not 0 < len(files) < cores:
         return rows

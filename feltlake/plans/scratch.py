@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from weakref import WeakKeyDictionary
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +17,7 @@ from feltlake.sources.folders import ScratchLocation, literal_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_spilled: WeakKeyDictionary[DataFrame, ScratchLocation] = WeakKeyDictionary()
+_scope: ContextVar[list[ScratchLocation] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,16 +46,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def spill(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet. Suits wide rows of which each reader needs a part."""
+    """Compute ``rows`` once into Parquet, until the :func:`scratch_scope` or application ends.
+
+    Suits wide rows of which each reader needs a part. It also suits the side of a join that is
+    usually small: Spark knows the true size of files, and broadcasts them only if they are.
+    """
     spark = rows.sparkSession
     folder = ScratchLocation(spark, f"{shared_folder(spark)}/feltlake")
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
     rows.write.parquet(folder.uri)
     folder.remove_at_exit()
-    stored = spark.read.schema(rows.schema).parquet(literal_path(folder.uri))
-    _spilled[stored] = folder
-    return stored
-
-
-def discard(spilled: DataFrame) -> None:
-    """Free the files behind a result of :func:`spill` before the application ends."""
-    _spilled.pop(spilled).remove()
+    return spark.read.schema(rows.schema).parquet(literal_path(folder.uri))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the spills made inside a block when it ends, so that long runs do not pile them up."""
+    folders: list[ScratchLocation] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()

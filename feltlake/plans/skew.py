@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from feltlake.plans.scratch import spill
 
 # How many sampled rows a group of the limiting size is expected to show.
 _SAMPLE_HITS = 50
+# About 20 MB for rows of a few numbers.
+_MOST_BROADCAST_ROWS = 500_000
 
 
 def lookup(
@@ -34,6 +36,19 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
+def attach(
+    documents: DataFrame, facts: DataFrame, on: str, n_facts: int | None = None
+) -> DataFrame:
+    """Inner join of rows that hold whole documents to a few ``facts``, on a unique column.
+
+    Spark guesses sizes from the files, where XML takes a twentieth of its space, and would
+    broadcast gigabytes of it. So the join is a shuffle, unless the facts are plain numbers and
+    ``n_facts``, their counted rows, shows them to be few.
+    """
+    few = n_facts is not None and n_facts <= _MOST_BROADCAST_ROWS
+    return documents.join(facts.hint("broadcast" if few else "merge"), on)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key by ``order``, nulls first.
 
@@ -64,7 +79,9 @@ def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame
     return None if large.isEmpty() else spill(large)
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], by) -> DataFrame:
+def _pick(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], by: Callable[..., Column]
+) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     picked = rows.groupBy(*keys).agg(by(F.struct(*others), F.struct(*order)).alias("_picked"))
     return picked.select(*keys, "_picked.*")

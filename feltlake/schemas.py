@@ -59,6 +59,8 @@ HISTORY_FILES = Table(
     key=("rel_path",),
 )
 
+_UTC_UPLOAD_DATE = "date_from_unix_date(floor(unix_seconds(upload_time) / 86400))"
+
 LAKE = Table(
     "lake_documents",
     {
@@ -78,10 +80,7 @@ LAKE = Table(
     key=("doc_id",),
     required=("lake", "file_name", "xml_content", "upload_time", "file_size", "sha256_hash"),
     defaults={"upload_time": "current_timestamp()", "processed": "false"},
-    folders={
-        "lake": "lake",
-        "upload_month": "trunc(date_from_unix_date(floor(unix_seconds(upload_time) / 86400)), 'MM')",
-    },
+    folders={"lake": "lake", "upload_month": f"trunc({_UTC_UPLOAD_DATE}, 'month')"},
 )
 
 LAKES = Table(

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feltlake import schemas
-from feltlake.sources.warehouse import Warehouse
+from feltlake.plans.scratch import spill
+from feltlake.sources.warehouse import Part, Warehouse
 
 
 class Core(NamedTuple):
@@ -22,20 +23,40 @@ class Core(NamedTuple):
     global_players: DataFrame
 
 
+# The table behind each field of Core.
+CORE_FIELDS = {
+    "sessions": schemas.SESSIONS,
+    "players": schemas.PLAYERS,
+    "hands": schemas.HANDS,
+    "actions": schemas.ACTIONS,
+    "results": schemas.RESULTS,
+    "global_players": schemas.GLOBAL_PLAYERS,
+}
+
+
 def read_core(warehouse: Warehouse) -> Core:
-    return Core(
-        sessions=warehouse.read(schemas.SESSIONS),
-        players=warehouse.read(schemas.PLAYERS),
-        hands=warehouse.read(schemas.HANDS),
-        actions=warehouse.read(schemas.ACTIONS),
-        results=warehouse.read(schemas.RESULTS),
-        global_players=warehouse.read(schemas.GLOBAL_PLAYERS),
-    )
+    """The current rows of the core tables."""
+    return Core(**{field: warehouse.read(table) for field, table in CORE_FIELDS.items()})
+
+
+def core_parts_after(warehouse: Warehouse, version: int) -> list[Part]:
+    """The parts of the core tables that were loaded after that version of the warehouse."""
+    parts = (part for table in schemas.CORE_TABLES for part in warehouse.parts(table))
+    return [part for part in parts if part.version > version]
+
+
+def read_core_parts(warehouse: Warehouse, parts: list[Part]) -> Core:
+    """The rows of the core tables in the given parts."""
+    return Core(**{field: warehouse.read_parts(t, parts) for field, t in CORE_FIELDS.items()})
 
 
 def read_lake(warehouse: Warehouse) -> DataFrame:
     """The staged documents, with ``processed`` as the ledger last set it."""
-    lake = warehouse.read(schemas.LAKE)
+    return apply_ledger(warehouse.read(schemas.LAKE), warehouse)
+
+
+def apply_ledger(lake: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Bring ``processed`` up to date in any rows that have it beside a ``doc_id``."""
     if not warehouse.has(schemas.LEDGER):
         return lake
     marks = warehouse.read(schemas.LEDGER).selectExpr("doc_id", "processed AS marked")
@@ -46,6 +67,23 @@ def read_lake(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def read_documents(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
+    """The lake rows with the given ``doc_id`` values.
+
+    Ids rise with time, so the range of the wanted ones lets the scan skip the files of the others.
+    """
+    ids = spill(ids.select("doc_id"))
+    low, high = ids.agg(F.min("doc_id"), F.max("doc_id")).first()
+    in_range = warehouse.read(schemas.LAKE).where(F.col("doc_id").between(low, high))
+    return in_range.join(ids, "doc_id", "semi").drop("processed")
+
+
+def read_pending(warehouse: Warehouse) -> DataFrame:
+    """The documents that wait to be shredded, found without touching the XML of the others."""
+    pending = read_lake(warehouse).where("NOT processed").drop("processed")
+    return read_documents(warehouse, pending) if warehouse.has(schemas.LEDGER) else pending
+
+
 def register_views(warehouse: Warehouse) -> None:
     """Make every declared table available to ``spark.sql`` under its name."""
     for table in schemas.ALL_TABLES:

@@ -63,29 +63,27 @@ def scan_history(
 
 
 def stream_landing(
-    spark: SparkSession, root: str, batch_size: int | None = None, since: datetime | None = None
+    spark: SparkSession, root: str, batch_size: int, since: datetime | None = None
 ) -> DataFrame:
     """The rows of :func:`scan_history` as a stream, oldest files first and however old they are.
 
-    ``batch_size`` bounds the files of a micro-batch: XML files in a tree, Parquet files in a pack.
+    A micro-batch holds ``batch_size`` files of a tree, or a bounded number of bytes of a pack.
     A stream reads each path once, so a file that grows in place needs a batch scan.
     """
     if is_packed(root):
-        return stream_pack(spark, root, batch_size, since)
+        return stream_pack(spark, root, since=since)
 
     top = Location(spark, root)
     reader = spark.readStream.format("binaryFile").schema(_TREE_SCHEMA)
-    reader = reader.options(**_TREE_OPTIONS, **ANY_AGE)
-    if batch_size:
-        reader = reader.option("maxFilesPerTrigger", batch_size)
+    reader = reader.options(**_TREE_OPTIONS, **ANY_AGE, maxFilesPerTrigger=batch_size)
     return select_history_files(_from_tree(reader.load(literal_path(top.uri)), top), since=since)
 
 
 def stream_pack(
-    spark: SparkSession, path: str, batch_size: int | None = None, since: datetime | None = None
+    spark: SparkSession, path: str, max_files: int | None = None, since: datetime | None = None
 ) -> DataFrame:
     """The history files that are packed in the Parquet files at ``path``, as a stream."""
-    pack = stream_parquet(spark, path, HISTORY_FILES, batch_size)
+    pack = stream_parquet(spark, path, HISTORY_FILES, max_files)
     return select_history_files(_from_pack(pack), since=since)
 
 

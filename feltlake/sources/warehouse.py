@@ -1,35 +1,39 @@
-"""A folder of Parquet tables that several tables can be added to in one step.
+"""A folder of Parquet tables, several of which can be changed in one step.
 
 ::
 
     <folder>/<table>.parquet            rows that were there at the start (optional)
     <folder>/<table>/load=<id>/         the rows of one load
-    <folder>/_loads/<number>.json       written last; names the folders of a finished load
+    <folder>/_loads/<number>.json       written last; lists the folders that make up each table
 
-Every load writes to new folders and readers follow only the markers, so a job that dies between
-two tables leaves nothing visible and nothing to clean up before it is run again. Stored files are
-never changed or removed. There may be many readers but only one writer at a time.
+Every load writes to new folders and readers follow only the newest manifest, so a job that dies
+between two tables leaves nothing visible and nothing to clean up before it is run again. Stored
+files are never changed or removed. There may be many readers but only one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feltlake.plans.parallel import in_parallel, stack
 from feltlake.plans.scratch import new_folder
-from feltlake.plans.skew import last_per_key, lookup
+from feltlake.plans.skew import lookup
 from feltlake.schemas import Table
 from feltlake.sources.folders import Location, literal_path
 
-_MARKERS = "_loads"
-_SNAPSHOT_SUFFIX = ".parquet"
+# Readers merge a table's upserts on the fly. Beyond this many, the writer merges them for good.
+MAX_UPSERTS = 16
+
+_MANIFESTS = "_loads"
+_INITIAL_SUFFIX = ".parquet"
 
 
 class Change(NamedTuple):
@@ -46,7 +50,7 @@ def append(table: Table, rows: DataFrame) -> Change:
 
 
 def upsert(table: Table, rows: DataFrame) -> Change:
-    """Add rows, each in place of a stored row with the same key."""
+    """Add rows, each in place of a stored row with the same key. Their keys must differ."""
     return Change(table, rows, "upsert")
 
 
@@ -56,15 +60,21 @@ def replace(table: Table, rows: DataFrame) -> Change:
 
 
 class Part(NamedTuple):
-    """The folder that one load wrote for one table."""
+    """The folder that one load wrote for one table, with that load's number and label."""
 
     table: str
     mode: str
     path: str
+    version: int = 0
+    label: str = "initial"
 
 
 class Warehouse:
-    """The tables in a folder, as of the moment it was opened plus the loads made through it."""
+    """The tables in a folder, as of the moment it was opened plus the loads made through it.
+
+    ``version`` counts the loads. ``notes`` holds the small values that jobs store together with
+    their rows, such as the last micro-batch that a stream has finished.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, create: bool = False):
         self.spark = spark
@@ -73,13 +83,23 @@ class Warehouse:
             self.location.make_folder()
         elif not self.location.exists():
             raise FileNotFoundError(f"no warehouse at {self.location.uri}")
-        self._last_load = 0
-        self._labels: set[str] = set()
-        self._parts: list[Part] = []
-        markers = self.location / _MARKERS
-        for name in markers.names():
-            if name.endswith(".json"):
-                self._note(json.loads((markers / name).read_text()))
+
+        self.version = 0
+        self.notes: dict[str, Any] = {}
+        self._loaded: list[Part] = []
+        names = self.location.names()
+        self._initial = [
+            Part(name.removesuffix(_INITIAL_SUFFIX), "append", f"{self.location.uri}/{name}")
+            for name in names
+            if name.endswith(_INITIAL_SUFFIX)
+        ]
+        if _MANIFESTS in names:
+            self._read_manifest()
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str | None) -> Warehouse:
+        """Open or create a warehouse; without a folder, a new one in ``spark.checkpoint.dir``."""
+        return cls(spark, folder or new_folder(spark, "warehouse"), create=True)
 
     @classmethod
     def branch(cls, spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
@@ -91,142 +111,162 @@ class Warehouse:
         """
         target = cls.at(spark, output_dir)
         source = cls(spark, data_dir)
-        if not target._last_load and target.location.uri != source.location.uri:
-            snapshots = [
-                source._snapshot(name.removesuffix(_SNAPSHOT_SUFFIX))
-                for name in source.location.names()
-                if name.endswith(_SNAPSHOT_SUFFIX)
-            ]
-            target._mark(source._last_load + 1, "branch", snapshots + source._parts)
+        if not target.version and target.location.uri != source.location.uri:
+            target._commit(source.version + 1, source._initial + source._loaded, source.notes)
         return target
 
-    @classmethod
-    def at(cls, spark: SparkSession, folder: str | None) -> Warehouse:
-        """Open or create a warehouse; without a folder, a new one under ``spark.checkpoint.dir``."""
-        return cls(spark, folder or new_folder(spark, "warehouse"), create=True)
-
     def parts(self, table: Table) -> list[Part]:
         """The parts that make up a table now, oldest first."""
-        snapshot = self._snapshot(table.name)
-        parts = [snapshot] if Location(self.spark, snapshot.path).exists() else []
-        for part in self._parts:
-            if part.table == table.name:
-                if part.mode == "replace":
-                    parts.clear()
-                parts.append(part)
-        return parts
+        return [part for part in _current(self._initial + self._loaded) if part.table == table.name]
 
     def has(self, table: Table) -> bool:
+        """Whether the table was ever written."""
         return bool(self.parts(table))
 
-    def has_load(self, label: str) -> bool:
-        """Whether a load of this label has finished, which is how a replayed batch is told."""
-        return label in self._labels
-
     def read(self, table: Table) -> DataFrame:
         """The current rows of a table; none if it was never written."""
         parts = self.parts(table)
         plain = [part for part in parts if part.mode != "upsert"]
         upserts = [part for part in parts if part.mode == "upsert"]
-        if not upserts or len(parts) == 1:
-            return self.read_parts(table, parts)
-        latest = self._scan(table, upserts)
-        if len(upserts) > 1:
-            latest = last_per_key(latest, table.key, ["load"])
-        latest = latest.select(*table.columns)
-        changed_keys = latest.select(*table.key)
-        kept = lookup(self.read_parts(table, plain), changed_keys, table.key, "anti", True)
-        return kept.unionByName(latest)
+        if not upserts:
+            return self.read_parts(table, plain)
+        changed = self._newest_rows(table, upserts)
+        if not plain:
+            return changed
+        changed_keys = changed.select(*table.key)
+        stored = self.read_parts(table, plain)
+        kept = lookup(stored, changed_keys, table.key, "anti", match_nulls=True)
+        return kept.unionByName(changed)
 
     def read_parts(self, table: Table, parts: Iterable[Part]) -> DataFrame:
         """The rows of a table in the given parts, such as those that :meth:`load` returned."""
-        return self._scan(table, [part for part in parts if part.table == table.name]).drop("load")
+        return self._scan(table, [part for part in parts if part.table == table.name])
 
     def load(
         self,
         label: str,
-        changes: Iterable[Change],
+        changes: Sequence[Change],
+        notes: Mapping[str, Any] | None = None,
         before_write: Callable[[Table], None] | None = None,
     ) -> list[Part]:
-        """Write the changes side by side, then make them visible together.
+        """Write the changes side by side, then make them and the ``notes`` visible together.
 
         ``before_write`` is called before each table; if it raises, the load is abandoned.
         """
-        number = self._last_load + 1
-        load_id = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+        version = self.version + 1
+        folder = f"load={version:010d}-{uuid.uuid4().hex[:12]}"
+        parts = [
+            Part(table.name, mode, f"{self.location.uri}/{table.name}/{folder}", version, label)
+            for table, _, mode in changes
+        ]
 
-        def writes() -> Iterator[Callable[[], Part]]:
-            for change in changes:
+        def writes() -> Iterator[Callable[[], None]]:
+            for change, part in zip(changes, parts):
                 if before_write:
                     before_write(change.table)
-                yield partial(self._write, change, load_id)
+                yield partial(_write, change.table, change.rows, part.path)
 
-        parts = in_parallel(self.spark, writes())
-        self._mark(number, label, parts)
+        in_parallel(self.spark, writes())
+        self._commit(version, self._loaded + parts, {**self.notes, **(notes or {})})
+        if crowded := [c.table for c in changes if self._count_upserts(c.table) > MAX_UPSERTS]:
+            self.compact(crowded)
         return parts
 
-    def _snapshot(self, table_name: str) -> Part:
-        return Part(table_name, "append", f"{self.location.uri}/{table_name}{_SNAPSHOT_SUFFIX}")
+    def compact(self, tables: Iterable[Table]) -> list[Part]:
+        """Rewrite each table as one part of large files. Its rows stay the same."""
+        rewritten = [
+            replace(table, _with_folders(table, self.read(table)).hint("rebalance", *table.folders))
+            for table in tables
+        ]
+        return self.load("compact", rewritten)
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """The folders of replaced and abandoned loads, for a retention policy to remove.
 
-    def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
-        """One scan per table folder, with the declared columns and the id of the load."""
-        schema = f"{table.ddl}, load string"
+        A load in progress is among them, and a branch may still read from the others.
+        """
+        top = self.location / table.name
+        in_use = {part.path for part in self.parts(table)}
+        return [path for name in top.names() if (path := f"{top.uri}/{name}") not in in_use]
+
+    def _count_upserts(self, table: Table) -> int:
+        return sum(part.mode == "upsert" for part in self.parts(table))
+
+    def _newest_rows(self, table: Table, upserts: list[Part]) -> DataFrame:
+        if len(upserts) == 1:
+            return self._scan(table, upserts)
+        rows = self._scan(table, upserts, "bigint(substring_index(load, '-', 1)) AS _version")
+        # One aggregate per column, so that a reader of few columns pays for few.
+        values = [name for name in table.columns if name not in table.key]
+        newest = rows.groupBy(*table.key).agg(*(F.max_by(v, "_version").alias(v) for v in values))
+        return newest.select(*table.columns)
+
+    def _scan(self, table: Table, parts: list[Part], *more_columns: str) -> DataFrame:
+        """The declared columns of the parts, with one scan per table folder."""
         if not parts:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        # A partition folder cannot tell an empty text from a null.
+        never_null = set(table.folders) & set(table.required)
+        columns = [f"coalesce({c}, '') AS {c}" if c in never_null else c for c in table.columns]
         scans = []
         for folder, group in groupby(parts, lambda part: part.path.rpartition("/load=")[0]):
-            reader = self.spark.read.schema(schema)
+            reader = self.spark.read.schema(f"{table.ddl}, load string")
             if folder:
                 reader = reader.option("basePath", folder)
-            scans.append(reader.parquet(*(literal_path(part.path) for part in group)))
-        # A partition folder cannot tell an empty text from a null.
-        columns = [
-            f"coalesce({name}, '') AS {name}"
-            if name in table.folders and name in table.required
-            else name
-            for name in table.columns
-        ]
-        return stack(scan.selectExpr(*columns, "load") for scan in scans)
-
-    def _write(self, change: Change, load_id: str) -> Part:
-        table, rows, mode = change
-        given = set(rows.columns)
-        typed = rows.selectExpr(
-            *(
-                f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}"
-                for name, kind in table.columns.items()
-            ),
-            *(f"{sql} AS {name}" for name, sql in table.folders.items() if name != sql),
-        )
-        path = f"{self.location.uri}/{table.name}/load={load_id}"
-        typed.write.parquet(path, partitionBy=list(table.folders) or None)
-        return Part(table.name, mode, path)
-
-    def _mark(self, number: int, label: str, parts: list[Part]) -> None:
+            scan = reader.parquet(*(literal_path(part.path) for part in group))
+            scans.append(scan.selectExpr(*columns, *more_columns))
+        return stack(scans)
+
+    def _read_manifest(self) -> None:
+        folder = self.location / _MANIFESTS
+        if names := [name for name in folder.names() if name.endswith(".json")]:
+            manifest = json.loads((folder / names[-1]).read_text())
+            self.version, self.notes = manifest["version"], manifest["notes"]
+            parts = [Part(**entry) for entry in manifest["parts"]]
+            self._loaded = _rebase(parts, ".", self.location.uri)
+
+    def _commit(self, version: int, parts: list[Part], notes: dict[str, Any]) -> None:
         """Own paths are stored relative to the folder, so that a warehouse can be moved."""
-        prefix = f"{self.location.uri}/"
-        marker = {
-            "number": number,
-            "label": label,
-            "parts": [
-                {**part._asdict(), "path": part.path.replace(prefix, "./", 1)} for part in parts
-            ],
-        }
-        (self.location / f"{_MARKERS}/{number:010d}.json").publish_text(json.dumps(marker, indent=1))
-        self._note(marker)
-
-    def _note(self, marker: dict) -> None:
-        self._last_load = marker["number"]
-        self._labels.add(marker["label"])
-        for entry in marker["parts"]:
-            part = Part(**entry)
-            if part.path.startswith("./"):
-                part = part._replace(path=self.location.uri + part.path[1:])
-            self._parts.append(part)
+        parts = _current(parts)
+        entries = [part._asdict() for part in _rebase(parts, self.location.uri, ".")]
+        manifest = json.dumps({"version": version, "notes": notes, "parts": entries}, indent=1)
+        (self.location / f"{_MANIFESTS}/{version:010d}.json").publish_text(manifest)
+        self.version, self.notes, self._loaded = version, notes, parts
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """The current rows of several tables of one warehouse, all as of the same load."""
     warehouse = Warehouse(spark, data_dir)
     return [warehouse.read(table) for table in tables]
+
+
+def _write(table: Table, rows: DataFrame, path: str) -> None:
+    """Write the declared columns with their declared types; one that is not given is null."""
+    given = set(rows.columns)
+    typed = rows.selectExpr(
+        *(
+            f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}"
+            for name, kind in table.columns.items()
+        )
+    )
+    writer = _with_folders(table, typed).write.partitionBy(*table.folders)
+    writer.parquet(path, compression="zstd")
+
+
+def _with_folders(table: Table, rows: DataFrame) -> DataFrame:
+    derived = [f"{sql} AS {name}" for name, sql in table.folders.items() if name != sql]
+    return rows.selectExpr("*", *derived) if derived else rows
+
+
+def _current(parts: list[Part]) -> list[Part]:
+    """The parts that no later one has replaced."""
+    last_replace = {part.table: i for i, part in enumerate(parts) if part.mode == "replace"}
+    return [part for i, part in enumerate(parts) if i >= last_replace.get(part.table, 0)]
+
+
+def _rebase(parts: list[Part], old: str, new: str) -> list[Part]:
+    return [
+        part._replace(path=new + part.path[len(old) :]) if part.path.startswith(f"{old}/") else part
+        for part in parts
+    ]

@@ -2,6 +2,7 @@
 
 A copy may come years after its original, so no watermark can bound the search for duplicates. The
 state of these streams is the lake itself, which also makes a repeated micro-batch add nothing.
+``every`` is as in :func:`feltlake.streaming.sink.start_stream`.
 """
 
 from __future__ import annotations
@@ -12,23 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feltlake.functions.times import as_utc
 from feltlake.audit.integrity import log_validation
+from feltlake.functions.times import as_utc
 from feltlake.jobs.ingest import ingest_lake
 from feltlake.jobs.shred import shred_pending
 from feltlake.operators.ingest import ARRIVAL_ORDER
 from feltlake.operators.keys import next_id
 from feltlake.operators.totals import session_totals
 from feltlake.plans.ordered import offsets
-from feltlake.plans.scratch import discard
+from feltlake.plans.scratch import scratch_scope
+from feltlake.plans.skew import attach
 from feltlake.schemas import HISTORY_FILES, LAKE, LEDGER, Table
+from feltlake.sources import landing
 from feltlake.sources.folders import Location
 from feltlake.sources.lake import read_core
-from feltlake.sources.landing import history_root, is_packed, scan_history, stream_landing, stream_pack
 from feltlake.sources.streams import max_batch_bytes
 from feltlake.sources.warehouse import Warehouse, replace
-from feltlake.streaming.sink import for_every_core, start_stream
+from feltlake.streaming.sink import Done, for_every_core, start_stream
 
+# A large pack of history files, sorted into consecutive periods.
 DELIVERIES = Table(
     "history_deliveries",
     {**HISTORY_FILES.columns, "delivery": "string"},
@@ -36,22 +39,24 @@ DELIVERIES = Table(
     folders={"delivery": "delivery"},
 )
 
+FILES_PER_BATCH = 100_000
 _ALL_FILES = 2**31 - 1
 
 
 def start_history_stream(
     files: DataFrame, warehouse: Warehouse, name: str = "history", every: str | None = None
 ) -> StreamingQuery:
-    """Ingest, shred and validate each micro-batch of a stream of history files."""
+    """Ingest, shred and validate each micro-batch of a stream of history files.
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        label = f"{name} batch {batch_id}"
-        if warehouse.has_load(label):
-            return
+    The log gets the counts of the whole warehouse after each batch, but a batch never reads the
+    actions and results of earlier ones, so it does not slow down as they pile up.
+    """
+
+    def store(batch: DataFrame, done: Done) -> None:
         now = as_utc()
-        discard(ingest_lake(for_every_core(batch), warehouse, now=now, order=ARRIVAL_ORDER).scratch)
+        _ingest(batch, warehouse, now)
         shred_pending(warehouse, now=now, order=["doc_id"])
-        log_validation(warehouse, now=now, label=label)
+        log_validation(warehouse, now=now, only_new=True, notes=done)
 
     return start_stream(files, warehouse, name, store, every)
 
@@ -61,7 +66,7 @@ def stream_history(
     data_dir: str,
     output_dir: str | None = None,
     root: str | None = None,
-    batch_size: int = 100_000,
+    batch_size: int = FILES_PER_BATCH,
     since: datetime | None = None,
     every: str | None = None,
 ) -> DataFrame:
@@ -71,13 +76,12 @@ def stream_history(
     holds ``batch_size`` files of a folder tree, or ``spark.feltlake.maxBatchBytes`` of a pack.
     """
     warehouse = Warehouse.at(spark, output_dir)
-    root = root or history_root(spark, data_dir)
-    if not is_packed(root):
-        streams = {"history": stream_landing(spark, root, batch_size, since)}
-    elif every or Location(spark, root).size() <= max_batch_bytes(spark):
-        streams = {"history": stream_pack(spark, root, since=since)}
-    else:
+    root = root or landing.history_root(spark, data_dir)
+    catching_up_on_pack = landing.is_packed(root) and not every
+    if catching_up_on_pack and Location(spark, root).size() > max_batch_bytes(spark):
         streams = _deliveries(warehouse, root, since)
+    else:
+        streams = {"history": landing.stream_landing(spark, root, batch_size, since)}
     for name, files in streams.items():
         start_history_stream(files, warehouse, name, every).awaitTermination()
     return session_totals(read_core(warehouse), warehouse.read(LEDGER)).select(
@@ -90,25 +94,33 @@ def stream_lake_ingest(
     data_dir: str,
     output_dir: str | None = None,
     root: str | None = None,
-    batch_size: int | None = None,
+    batch_size: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Append landing files to the lake as they come, and list the documents that are new to it."""
+    """Append landing files to the lake as they come, and list the documents that are new to it.
+
+    Text that the lake holds already is dropped, however late the copy comes. Malformed files go to
+    ``rejected_files``. Batches are bounded as in :func:`stream_history`.
+    """
     first_new_id = next_id(Warehouse(spark, data_dir).read(LAKE), "doc_id")
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
 
-    def store(batch: DataFrame, _: int) -> None:
-        discard(ingest_lake(for_every_core(batch), warehouse, order=ARRIVAL_ORDER).scratch)
+    def store(batch: DataFrame, _: Done) -> None:
+        _ingest(batch, warehouse, as_utc())
 
-    files = stream_landing(spark, root or history_root(spark, data_dir), batch_size)
+    files = landing.stream_landing(spark, root or landing.history_root(spark, data_dir), batch_size)
     start_stream(files, warehouse, "lake_ingest", store, every).awaitTermination()
-    return (
-        warehouse.read(LAKE)
-        .where(F.col("doc_id") >= first_new_id)
-        .selectExpr("lake", "sha256_hash", "bigint(octet_length(xml_content)) AS text_bytes", "rel_path")
+    added = warehouse.read(LAKE).where(F.col("doc_id") >= first_new_id)
+    return added.selectExpr(
+        "lake", "sha256_hash", "bigint(octet_length(xml_content)) AS text_bytes", "rel_path"
     )
 
 
+def _ingest(batch: DataFrame, warehouse: Warehouse, now: datetime) -> None:
+    with scratch_scope():
+        ingest_lake(for_every_core(batch), warehouse, now=now, order=ARRIVAL_ORDER)
+
+
 def _deliveries(warehouse: Warehouse, pack: str, since: datetime | None) -> dict[str, DataFrame]:
     """Cut a pack that is too large for one micro-batch into consecutive periods, one stream each.
 
@@ -117,15 +129,17 @@ def _deliveries(warehouse: Warehouse, pack: str, since: datetime | None) -> dict
     """
     spark = warehouse.spark
     edition = f"pack-{Location(spark, pack).size()}"
-    if not warehouse.has_load(edition):
-        files = scan_history(spark, pack, since=since)
-        placed = offsets(files.select(*ARRIVAL_ORDER, "file_size"), ARRIVAL_ORDER, at=F.col("file_size"))
-        delivery = f"format_string('%09d', at div {max_batch_bytes(spark)}) AS delivery"
-        sorted_out = files.join(placed.selectExpr("rel_path", delivery), "rel_path")
-        warehouse.load(edition, [replace(DELIVERIES, sorted_out.hint("rebalance", "delivery"))])
+    if warehouse.notes.get(DELIVERIES.name) != edition:
+        files = landing.scan_history(spark, pack, since=since)
+        sizes = files.select(*ARRIVAL_ORDER, "file_size")
+        placed, _ = offsets(sizes, ARRIVAL_ORDER, start=F.col("file_size"))
+        delivery = f"format_string('%09d', start div {max_batch_bytes(spark)}) AS delivery"
+        sorted_out = attach(files, placed.selectExpr("rel_path", delivery), "rel_path")
+        change = replace(DELIVERIES, sorted_out.hint("rebalance", "delivery"))
+        warehouse.load("sort pack", [change], {DELIVERIES.name: edition})
     (folder,) = (Location(spark, part.path) for part in warehouse.parts(DELIVERIES))
     return {
-        f"{edition}/{name}": stream_pack(spark, (folder / name).uri, _ALL_FILES)
+        f"{edition}/{name}": landing.stream_pack(spark, (folder / name).uri, _ALL_FILES)
         for name in folder.names()
         if name.startswith("delivery=")
     }

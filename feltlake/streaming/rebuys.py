@@ -1,4 +1,9 @@
-"""Live tables over the rebuy feed, which delivers rows twice and weeks late."""
+"""Live tables over the rebuy feed, which delivers rows twice and weeks late.
+
+The stream's state drops the repeats. Sessions and seats are joined only when a batch is stored,
+because a join inside a stateful stream cannot split a frequent key. ``every`` is as in
+:func:`feltlake.streaming.sink.start_stream`.
+"""
 
 from __future__ import annotations
 
@@ -14,8 +19,8 @@ from feltlake.plans.scratch import checkpoint
 from feltlake.plans.skew import lookup
 from feltlake.schemas import MONEY, MONEY_TOTAL, PLAYERS, REBUYS_FEED, SESSIONS, Table
 from feltlake.sources.streams import stream_table
-from feltlake.sources.warehouse import Warehouse, read_tables, upsert
-from feltlake.streaming.sink import keep_current, start_stream
+from feltlake.sources.warehouse import Warehouse, read_tables, replace, upsert
+from feltlake.streaming.sink import Done, start_stream
 
 BURST_GAP_MINUTES = 10
 _GAP = f"INTERVAL {BURST_GAP_MINUTES} MINUTES"
@@ -53,19 +58,35 @@ REBUY_BURSTS = Table(
 def stream_rebuy_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the rebuys totalled per hour and currency; a late row corrects its hour."""
+    """Keep the rebuys totalled per hour and currency; a late row corrects its stored hour.
+
+    A rebuy counts once however often it is delivered. One of an unknown session has no currency.
+    """
+    warehouse = Warehouse.at(spark, output_dir)
     (sessions,) = read_tables(spark, data_dir, SESSIONS)
     currencies = sessions.select("session_id", key("currency").alias("currency_key"))
-    totals = (
-        _each_once(_timed_rebuys(spark, data_dir).join(currencies, "session_id", "left"))
-        .groupBy(floor_to_minutes("rebuy_time", 60).alias("hour_start"), "currency_key")
-        .agg(
-            F.count("*").alias("n_rebuys"),
-            money_sum("rebuy_amount").alias("total_amount"),
-            F.max("rebuy_amount").alias("max_amount"),
-        )
+    hour = REBUY_TOTALS.key
+
+    def store(batch: DataFrame, done: Done) -> None:
+        per_session = checkpoint(_total(batch, "hour_start", "session_id"))
+        added = _total(per_session.join(currencies, "session_id", "left"), *hour)
+        is_first_batch = done.keys().isdisjoint(warehouse.notes)
+        if is_first_batch:
+            change = replace(REBUY_TOTALS, added)
+        else:
+            so_far = lookup(warehouse.read(REBUY_TOTALS), added, hour, "semi", match_nulls=True)
+            change = upsert(REBUY_TOTALS, _total(stack([added, so_far]), *hour))
+        warehouse.load("rebuy totals batch", [change], done)
+
+    rebuys = _new_rebuys(spark, data_dir).select(
+        floor_to_minutes("rebuy_time", 60).alias("hour_start"),
+        "session_id",
+        F.lit(1).alias("n_rebuys"),
+        F.col("rebuy_amount").alias("total_amount"),
+        F.col("rebuy_amount").alias("max_amount"),
     )
-    return keep_current(totals, Warehouse.at(spark, output_dir), REBUY_TOTALS, every)
+    start_stream(rebuys, warehouse, REBUY_TOTALS.name, store, every).awaitTermination()
+    return warehouse.read(REBUY_TOTALS)
 
 
 def stream_rebuy_bursts(
@@ -73,28 +94,28 @@ def stream_rebuy_bursts(
 ) -> DataFrame:
     """Keep each nickname's rebuys, across all tables, grouped into bursts without a long pause.
 
-    Spark's session windows need a watermark to update in place. So the stream aggregates fixed
-    slots instead, and each micro-batch works out anew the bursts that its slots can have changed.
+    Many rebuys within minutes are the mark of a player on tilt. Spark's session windows need a
+    watermark to update in place. So the stream aggregates fixed slots instead, and each micro-batch
+    works out anew the bursts that its slots can have changed.
     """
     warehouse = Warehouse.at(spark, output_dir)
     names = named_seats(*read_tables(spark, data_dir, PLAYERS)).drop("session_id")
+
+    def store(batch: DataFrame, done: Done) -> None:
+        changed = checkpoint(checkpoint(batch).join(names, "player_id"))
+        bursts = _changed_bursts(changed, warehouse.read(REBUY_SLOTS), current_bursts(warehouse))
+        changes = [upsert(REBUY_SLOTS, changed), upsert(REBUY_BURSTS, bursts)]
+        warehouse.load("rebuy bursts batch", changes, done)
+
     slots = (
-        _each_once(_timed_rebuys(spark, data_dir).join(names, "player_id"))
-        .groupBy("name_key", floor_to_minutes("rebuy_time", BURST_GAP_MINUTES).alias("slot"), "player_id")
+        _new_rebuys(spark, data_dir)
+        .groupBy("player_id", floor_to_minutes("rebuy_time", BURST_GAP_MINUTES).alias("slot"))
         .agg(
             F.min("rebuy_time").alias("first_time"),
             F.max("rebuy_time").alias("last_time"),
             F.count("*").alias("n_rebuys"),
         )
     )
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        changed = checkpoint(batch)
-        bursts = _changed_bursts(changed, warehouse.read(REBUY_SLOTS), current_bursts(warehouse))
-        warehouse.load(
-            f"rebuy bursts batch {batch_id}", [upsert(REBUY_SLOTS, changed), upsert(REBUY_BURSTS, bursts)]
-        )
-
     start_stream(slots, warehouse, REBUY_BURSTS.name, store, every).awaitTermination()
     return current_bursts(warehouse)
 
@@ -104,18 +125,24 @@ def current_bursts(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(REBUY_BURSTS).where("NOT superseded").drop("superseded")
 
 
-def _timed_rebuys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, REBUYS_FEED).where("rebuy_time IS NOT NULL")
+def _new_rebuys(spark: SparkSession, data_dir: str) -> DataFrame:
+    timed = stream_table(spark, data_dir, REBUYS_FEED).where("rebuy_time IS NOT NULL")
+    return timed.dropDuplicates(["rebuy_id"])
 
 
-def _each_once(rebuys: DataFrame) -> DataFrame:
-    return rebuys.dropDuplicates(["rebuy_id"])
+def _total(tallies: DataFrame, *keys: str) -> DataFrame:
+    return tallies.groupBy(*keys).agg(
+        F.sum("n_rebuys").alias("n_rebuys"),
+        money_sum("total_amount").alias("total_amount"),
+        F.max("max_amount").alias("max_amount"),
+    )
 
 
 def _changed_bursts(changed: DataFrame, stored_slots: DataFrame, stored: DataFrame) -> DataFrame:
     """The bursts of each nickname from the first one that a changed slot can reach."""
     earliest = changed.groupBy("name_key").agg(F.min("first_time").alias("earliest"))
-    reopened = lookup(stored, earliest, ["name_key"], "inner").where(f"earliest - last_time <= {_GAP}")
+    in_reach = f"earliest - last_time <= {_GAP}"
+    reopened = lookup(stored, earliest, ["name_key"], "inner").where(in_reach)
     since = (
         stack(rows.select("name_key", "first_time") for rows in (changed, reopened))
         .groupBy("name_key")

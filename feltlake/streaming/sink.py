@@ -1,49 +1,56 @@
 """Running a stream into a warehouse.
 
 Spark records a stream's progress and state in the warehouse's ``_streams`` folder. After a stop it
-repeats at most the last micro-batch, so storing a batch must be harmless the second time.
+repeats at most the last micro-batch. The load that completes a batch therefore also notes the
+batch's number, and a batch that is noted already is not stored again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feltlake.schemas import Table
 from feltlake.sources.warehouse import Warehouse, upsert
 
+# The notes that mark a micro-batch as done, for the last load that stores it.
+Done = dict[str, int]
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+# Stays the same across restarts, and changes if a stream's progress is lost and it starts over.
+_QUERY_ID = "sql.streaming.queryId"
 
 
 def start_stream(
     rows: DataFrame,
     warehouse: Warehouse,
     name: str,
-    store: Callable[[DataFrame, int], None],
+    store: Callable[[DataFrame, Done], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start calling ``store(batch, batch_id)`` for each micro-batch.
+    """Start calling ``store(batch, done)`` for each micro-batch that is not done yet.
 
     The stream ends once it has caught up, unless ``every`` gives an interval such as ``1 minute``
     at which to keep looking for more.
     """
 
-    def store_adaptively(batch: DataFrame, batch_id: int) -> None:
+    def store_once(batch: DataFrame, batch_id: int) -> None:
+        note = f"stream {name} {warehouse.spark.sparkContext.getLocalProperty(_QUERY_ID)}"
+        if batch_id <= warehouse.notes.get(note, -1):
+            # Spark brings its own state up to date only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
         # A stream turns adaptive execution off, but the joins that store a batch need it for skew.
-        settings = batch.sparkSession.conf
-        before = settings.get(_ADAPTIVE)
-        settings.set(_ADAPTIVE, warehouse.spark.conf.get(_ADAPTIVE))
-        try:
-            store(batch, batch_id)
-        finally:
-            settings.set(_ADAPTIVE, before)
+        with _setting(batch.sparkSession, _ADAPTIVE, warehouse.spark.conf.get(_ADAPTIVE)):
+            store(batch, {note: batch_id})
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
-        .foreachBatch(store_adaptively)
+        .foreachBatch(store_once)
         .option("checkpointLocation", (warehouse.location / f"_streams/{name}").uri)
         .trigger(**trigger)
         .start()
@@ -55,8 +62,8 @@ def keep_current(
 ) -> DataFrame:
     """Upsert a streaming aggregate into a table until the stream ends, and return the table."""
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        warehouse.load(f"{table.name} batch {batch_id}", [upsert(table, changed)])
+    def store(changed: DataFrame, done: Done) -> None:
+        warehouse.load(f"{table.name} batch", [upsert(table, changed)], done)
 
     start_stream(rows, warehouse, table.name, store, every).awaitTermination()
     return warehouse.read(table)
@@ -66,3 +73,13 @@ def for_every_core(batch: DataFrame) -> DataFrame:
     """A micro-batch with at least one partition per core."""
     cores = batch.sparkSession.sparkContext.defaultParallelism
     return batch.repartition(cores) if batch.rdd.getNumPartitions() < cores else batch
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

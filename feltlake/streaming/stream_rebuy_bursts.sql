@@ -1,5 +1,6 @@
 WITH rebuys AS (
-    SELECT DISTINCT rebuy_id, player_id, rebuy_time, nullif(lower(rtrim(player_name, ' ')), '') AS name_key
+    SELECT DISTINCT rebuy_id, player_id, rebuy_time,
+           nullif(lower(rtrim(player_name, ' ')), '') AS name_key
     FROM cash_rebuys JOIN session_players USING (player_id)
     WHERE rebuy_time IS NOT NULL AND name_key IS NOT NULL
 ), gaps AS (

@@ -74,8 +74,9 @@ GENERAL = {
 
 
 def text_of(content: bytes) -> str | None:
+    encoding = "utf-16" if content[:2] in (b"\xff\xfe", b"\xfe\xff") else "utf-8-sig"
     try:
-        text = content.decode("utf-16" if content[:2] in (b"\xff\xfe", b"\xfe\xff") else "utf-8-sig")
+        text = content.decode(encoding)
     except UnicodeDecodeError:
         return None
     if text[:5].lower() == "<?xml" and "?>" in text.split("\n")[0][5:]:
@@ -151,7 +152,14 @@ def lake_documents(data_dir: str, processed: bool | None = None) -> list[Documen
     return [Document(row) for row in rows if processed in (None, row["processed"])]
 
 
-def upload(files: Iterable[Document], data_dir: str, by_bytes: bool) -> list[tuple[Document, str, str]]:
+def in_upload_order(data_dir: str) -> list[Document]:
+    """The staged documents, by upload time and id."""
+    return sorted(lake_documents(data_dir), key=lambda d: (d["upload_time"], d["doc_id"]))
+
+
+def upload(
+    files: Iterable[Document], data_dir: str, by_bytes: bool
+) -> list[tuple[Document, str, str]]:
     """Each file with its hash and outcome. By bytes, a lake also takes each code only once."""
     lake = stored(data_dir, schemas.LAKE)
     hashes = {(row["lake"], row["sha256_hash"]) for row in lake}
@@ -183,8 +191,14 @@ class Loader:
         code_of = {row["session_id"]: key(row["session_code"]) for row in rows(schemas.SESSIONS)}
         self.seen = {
             *(("sessions", code) for code in code_of.values()),
-            *(("players", code_of.get(r["session_id"]), key(r["player_name"])) for r in rows(schemas.PLAYERS)),
-            *(("hands", code_of.get(r["session_id"]), r["hand_number"]) for r in rows(schemas.HANDS)),
+            *(
+                ("players", code_of.get(r["session_id"]), key(r["player_name"]))
+                for r in rows(schemas.PLAYERS)
+            ),
+            *(
+                ("hands", code_of.get(r["session_id"]), r["hand_number"])
+                for r in rows(schemas.HANDS)
+            ),
             *(("global_players", key(r["player_name"])) for r in rows(schemas.GLOBAL_PLAYERS)),
         }
         self.added: dict[str, list[dict]] = defaultdict(list)
@@ -237,7 +251,9 @@ class Loader:
                 add("global_players", name, **who)
         for hand in document.hands:
             number, pot = as_bigint(hand.get("id")), as_money(hand.get("pot"))
-            if number is None or not add("hands", document.key, number, hand_number=number, pot_size=pot):
+            if number is None:
+                continue
+            if not add("hands", document.key, number, hand_number=number, pot_size=pot):
                 continue
             actions = sorted(filter(seated, hand.findall("actions/action")), key=_playing_order)
             for order, action in enumerate(actions, 1):

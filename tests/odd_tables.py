@@ -19,19 +19,21 @@ NAMES = [
 ]
 CODES = ["1001", "1002", "1003", "Rg7", "RG7 ", "rg7", " rg7", "x.y", "Ünï", "üNÏ", "", " "]
 LAKES = ["Tables", "Tables", "Tournaments", "Tournaments", "tables", "Speed Tables 2", "007", "é=%"]
-STREETS = [*["preflop"] * 5, *["flop"] * 3, "turn", "river", "Flop ", "PREFLOP", "showdown", "", None]
+STREETS = [*["preflop"] * 5, *["flop"] * 3, "turn", "river"]
+STREETS += ["Flop ", "PREFLOP", "showdown", "", None]
 TYPES = [
     *["fold", "check", "call", "call", "bet", "bet", "raise", "raise", "ante", "small_blind"],
     *["big_blind", "BIG_BLIND", "Fold ", "RAISE", "muck", "", None],
 ]
 RANKS = ["Pair", "pair ", "Flush", "", " ", None, None]
-STAKES = ["0.05/0.10", "0.05/0.1", "1/2", "1/2", "0/0", "1/2\n", "€1/€2", "1/2.555", "1/2/3", "", None]
+STAKES = ["0.05/0.10", "0.05/0.1", "1/2", "1/2"]
+STAKES += ["0/0", "1/2\n", "€1/€2", "1/2.555", "1/2/3", "", None]
 AMOUNTS = [*(Decimal(text) for text in "0 0.05 0.10 1 1 2 2.50 7 40 -3".split()), None]
 
-INTEGER_TEXTS = ["1", "2", "2", "3", "007", "7", " 4\t", "+5", "-1", "10", "", " ", "1.0", "1e1", "٣"]
-INTEGER_TEXTS += ["2147483648", "9223372036854775808", None]
-MONEY_TEXTS = ["1", "2.5", "10.005", "-0.005", " 3.10\n", "+4", "", "1,500", "1e3", ".5", "5.", "NaN"]
-MONEY_TEXTS += ["99999999999999999", None]
+INTEGER_TEXTS = ["1", "2", "2", "3", "007", "7", " 4\t", "+5", "-1", "10", "", " "]
+INTEGER_TEXTS += ["1.0", "1e1", "٣", "2147483648", "9223372036854775808", None]
+MONEY_TEXTS = ["1", "2.5", "10.005", "-0.005", " 3.10\n", "+4", ""]
+MONEY_TEXTS += ["1,500", "1e3", ".5", "5.", "NaN", "99999999999999999", None]
 TIME_TEXTS = [
     *["2025-03-09T02:30:00", "2025-10-15 10:00:00.1234567", " 2025-10-15T10:00:00+02:00\n"],
     *["2025-10-15T10:00:00.5Z", "2025-02-30T00:00:00", "2025-10-15", "15-10-2025 12:00:00"],
@@ -79,16 +81,27 @@ def session_xml(pick: random.Random) -> str:
         return f"<{tag}{attributes}>{inner}</{tag}>" if inner else f"<{tag}{attributes}/>"
 
     def containers(tag: str, make, most: int) -> str:
-        return "".join(element(tag, some(make, most)) for _ in range(pick.choice([0, 1, 1, 1, 2, 2])))
+        return "".join(
+            element(tag, some(make, most)) for _ in range(pick.choice([0, 1, 1, 1, 2, 2]))
+        )
 
     def child(tag: str, pool: list) -> str:
         text = pick.choice(pool)
-        return "" if text is None else element(tag, pick.choice([escape(text), f"<![CDATA[{text}]]>"]))
+        if text is None:
+            return ""
+        return element(tag, pick.choice([escape(text), f"<![CDATA[{text}]]>"]))
 
     def general() -> str:
         pools = {
             "gametype": [*["Holdem NL"] * 8, " Omaha ", "", " ", None],
-            "tablename": [" Elm, 9000000001 ", "12345 0012345678", "x19000000001", "Oak", " ", None],
+            "tablename": [
+                " Elm, 9000000001 ",
+                "12345 0012345678",
+                "x19000000001",
+                "Oak",
+                " ",
+                None,
+            ],
             **dict.fromkeys(["limit_type", "currency"], ["EUR", " Name='x'> ", "", None]),
             "stakes": STAKES,
             **dict.fromkeys(["max_players", "seats"], INTEGER_TEXTS),
@@ -99,11 +112,18 @@ def session_xml(pick: random.Random) -> str:
 
     def player() -> str:
         tag = pick.choice([*["player"] * 15, "Player"])
-        return element(tag, seat=INTEGER_TEXTS, name=cast, chips=MONEY_TEXTS, Seat=[*[None] * 15, "9"])
+        return element(
+            tag, seat=INTEGER_TEXTS, name=cast, chips=MONEY_TEXTS, Seat=[*[None] * 15, "9"]
+        )
 
     def action() -> str:
         return element(
-            "action", order=INTEGER_TEXTS, player=cast, street=STREETS, type=TYPES, amount=MONEY_TEXTS
+            "action",
+            order=INTEGER_TEXTS,
+            player=cast,
+            street=STREETS,
+            type=TYPES,
+            amount=MONEY_TEXTS,
         )
 
     def result() -> str:
@@ -132,18 +152,29 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     texts = [session_xml(pick) for _ in range(50)]
     texts += [damage(pick.choice(texts)) for damage in DAMAGE]
     clock = [CLOCK_START + timedelta(minutes=10 * step) for step in range(24)]
-    clock += [CLOCK_START + timedelta(days=days) for days in (-9, 23, 60, 130, 150, 300)] + [None] * 2
-    instants = [UPLOAD_START + timedelta(hours=h, microseconds=h % 2) for h in (-999, -30, 0, 1, 2, 3, 41)]
-    file_names = [f"{stem}{end}" for stem in ("1001", "rg7", "x.y", "2001") for end in (".xml", ".XML")]
+    clock += [CLOCK_START + timedelta(days=days) for days in (-9, 23, 60, 130, 150, 300)]
+    clock += [None] * 2
+    instants = [
+        UPLOAD_START + timedelta(hours=h, microseconds=h % 2)
+        for h in (-999, -30, 0, 1, 2, 3, 41)
+    ]
+    file_names = [
+        f"{stem}{end}"
+        for stem in ("1001", "rg7", "x.y", "2001")
+        for end in (".xml", ".XML")
+    ]
     small = [*range(-1, 7), None]
     session_ids, player_ids, hand_ids = range(1, 36), range(1, 190), range(1, 115)
 
+    def content() -> bytes:
+        return pick.choice(ENCODINGS)(pick.choice(texts[20:])) if pick.random() < 0.97 else b""
+
     folders = ["", *(f"{lake}/{sub}" for lake in LAKES for sub in ("", "", "", "old/", "a b/c/"))]
     stems = [*file_names, *(f"f{i}.xml" for i in range(12)), "notes.txt", "a.xml.bak"]
     files = [
         {
             "rel_path": path,
-            "content": pick.choice(ENCODINGS)(pick.choice(texts[20:])) if pick.random() < 0.97 else b"",
+            "content": content(),
             "creation_time": pick.choice([*instants, None]),
             "last_write_time": pick.choice(instants).replace(microsecond=0),
         }
@@ -183,7 +214,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         return rows
 
     def levels() -> list:
-        drawn = table(6, "level_number", big_blind=AMOUNTS, ante=AMOUNTS, duration_min=[10, 10, 30, 0, None])
+        drawn = table(
+            6, "level_number", big_blind=AMOUNTS, ante=AMOUNTS, duration_min=[10, 10, 30, 0, None]
+        )
         return [{**level, "level_number": pick.choice(small)} for level in drawn] + [None]
 
     feed_keys = {"session_id": [*session_ids, None], "player_id": [*player_ids, *[None] * 20]}
@@ -191,7 +224,11 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "history_files": files,
         "lake_documents": documents,
         "global_players": table(
-            10, "global_player_id", player_name=NAMES[:-1], first_seen=instants, last_seen=[*instants, None]
+            10,
+            "global_player_id",
+            player_name=NAMES[:-1],
+            first_seen=instants,
+            last_seen=[*instants, None],
         ),
         "game_sessions": table(
             30,
@@ -209,7 +246,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             upload_time=instants,
         ),
         "session_players": players,
-        "game_hands": table(100, "hand_id", session_id=session_ids, hand_number=small, pot_size=AMOUNTS),
+        "game_hands": table(
+            100, "hand_id", session_id=session_ids, hand_number=small, pot_size=AMOUNTS
+        ),
         "hand_actions": _with_doubles(
             pick,
             table(
@@ -247,7 +286,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             )
         ),
         "tournament_results": twice(
-            mostly_seated(table(170, "result_id", **feed_keys, finishing_place=small, payout=AMOUNTS))
+            mostly_seated(
+                table(170, "result_id", **feed_keys, finishing_place=small, payout=AMOUNTS)
+            )
         ),
         "cash_rebuys": twice(
             mostly_seated(
@@ -256,7 +297,10 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
                     "rebuy_id",
                     **feed_keys,
                     rebuy_amount=AMOUNTS,
-                    rebuy_time=[*clock, *(t + timedelta(seconds=s) for t in clock[:24:3] for s in (1e-6, 590))],
+                    rebuy_time=[
+                        *clock,
+                        *(t + timedelta(seconds=s) for t in clock[:24:3] for s in (1e-6, 590)),
+                    ],
                 )
             )
         ),

@@ -64,7 +64,8 @@ def deliver(folder: Path | str, table: schemas.Table, rows: list[dict]) -> None:
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
     target = Path(folder) / f"{table.name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), target / f"{len(os.listdir(target))}.parquet")
+    file = target / f"{len(os.listdir(target))}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, schema), file)
 
 
 def write_tree(root: Path, files: Iterable[dict]) -> str:

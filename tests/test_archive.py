@@ -77,7 +77,7 @@ def test_documents_that_never_arrived_are_queued_again(spark, data_dir, output_d
 
 def test_versions_are_compared_with_the_one_before(spark, data_dir):
     versions = defaultdict(list)
-    for document in sorted(by_hand.lake_documents(data_dir), key=lambda d: (d["upload_time"], d["doc_id"])):
+    for document in by_hand.in_upload_order(data_dir):
         if document.loadable:
             versions[document.key].append(document)
     kinds = {(True, True): "diverged", (True, False): "grown", (False, True): "shrunk"}
@@ -123,7 +123,13 @@ def test_paths_are_counted_per_lake(spark, data_dir):
     assert_same_rows(
         archive.xml_path_profile(spark, data_dir),
         (
-            {"lake": lake, "path": path, "n_documents": len(n), "n_nodes": sum(n), "max_per_document": max(n)}
+            {
+                "lake": lake,
+                "path": path,
+                "n_documents": len(n),
+                "n_nodes": sum(n),
+                "max_per_document": max(n),
+            }
             for (lake, path), n in counts.items()
         ),
     )

@@ -10,9 +10,11 @@ from tests.support import write_tables
 # The jobs that report zeros; all others return nothing.
 FIXED_ROWS = {
     "anomaly_summary": 7,
+    "compact_tables": 9,
     "etl_full_run": 6,
     "etl_incremental_run": 10,
     "health_panel": 14,
+    "log_with_samples": 7,
     "staging_backlog": 1,
     "table_counts": 6,
     "validation_log_run": 7,

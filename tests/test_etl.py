@@ -66,17 +66,20 @@ TOURNAMENT = """<session sessioncode="2001">
     </hand>
   </hands>
 </session>"""
+HEADER_ONLY = "<session><general><gametype>Holdem NL</gametype></general></session>"
 FILES = {
     "Tables/1001.xml": f'<?xml version="1.0" encoding="utf-8"?>\n{CASH_GAME}',
     "Tables/copy.xml": CASH_GAME,
     "Tables/broken.xml": '<session sessioncode="1002"><general>',
     "Tournaments/2001.xml": TOURNAMENT,
-    "Tournaments/old/2002.xml": "<session><general><gametype>Holdem NL</gametype></general></session>",
+    "Tournaments/old/2002.xml": HEADER_ONLY,
 }
 
 
 def land(root, files: dict[str, str]) -> str:
-    return write_tree(root, ({"rel_path": path, "content": text.encode()} for path, text in files.items()))
+    return write_tree(
+        root, ({"rel_path": path, "content": text.encode()} for path, text in files.items())
+    )
 
 
 def test_scheduled_runs_build_a_warehouse_from_a_folder(spark, tmp_path, output_dir):
@@ -108,7 +111,8 @@ def test_scheduled_runs_build_a_warehouse_from_a_folder(spark, tmp_path, output_
     )
     assert ask("SELECT count(DISTINCT log_id) FROM validation_log GROUP BY run_id") == [7, 7]
     assert ask("SELECT rel_path FROM rejected_files") == ["Tables/broken.xml"]
-    assert ask("SELECT reason FROM rejected_elements WHERE detail LIKE '%ghost%'") == ["unknown_player"]
+    ghosts = ask("SELECT reason FROM rejected_elements WHERE detail LIKE '%ghost%'")
+    assert ghosts == ["unknown_player"]
 
     grown = CASH_GAME.replace("</hands>", '<hand id="4"/></hands>').replace("Aspen", "Birch")
     land(tmp_path / "history", {"Tables/1001.xml": grown})
@@ -136,8 +140,10 @@ def test_the_command_line_runs_a_configuration_and_a_job(spark, tmp_path, capsys
 
 
 def queue(data_dir: str, files: list[by_hand.Document], by_bytes: bool) -> list[by_hand.Document]:
-    added = [file for file, _, outcome in by_hand.upload(files, data_dir, by_bytes) if outcome == "added"]
-    return sorted(by_hand.lake_documents(data_dir, processed=False) + added, key=lambda d: d["lake"])
+    outcomes = by_hand.upload(files, data_dir, by_bytes)
+    added = [file for file, _, outcome in outcomes if outcome == "added"]
+    pending = by_hand.lake_documents(data_dir, processed=False)
+    return sorted(pending + added, key=lambda document: document["lake"])
 
 
 def test_a_full_run_counts_stored_and_new_rows(spark, data_dir):
@@ -163,7 +169,8 @@ def test_an_incremental_run_takes_one_batch_per_lake(spark, data_dir):
     target = {by_hand.key(row["session_code"]): row["session_id"] for row in sessions}
     with_hands = {row["session_id"] for row in stored(data_dir, schemas.HANDS)}
     with_hands |= {target.get(code, code) for code, _ in hands_in("hands")}
-    all_sessions = {row["session_id"] for row in sessions} | set(loader.tally("sessions", "session_key"))
+    all_sessions = {row["session_id"] for row in sessions}
+    all_sessions |= set(loader.tally("sessions", "session_key"))
 
     expected = Counter(dict(cli.JOBS["anomaly_summary"](spark, data_dir).collect()))
     expected.update(

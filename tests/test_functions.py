@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -63,7 +64,9 @@ def evaluate(spark, values, kind, expression):
 
 
 def parse(spark, texts):
-    documents = spark.createDataFrame([(t, "a.xml") for t in texts], "xml_content string, file_name string")
+    documents = spark.createDataFrame(
+        [(t, "a.xml") for t in texts], "xml_content string, file_name string"
+    )
     return parse_documents(documents, EVERYTHING).collect()
 
 
@@ -73,7 +76,14 @@ def test_keys_ignore_case_and_trailing_spaces_only(spark):
 
 
 def test_values_follow_the_file_format(spark):
-    texts = [*INTEGER_TEXTS, *MONEY_TEXTS, *TIME_TEXTS, "0" * 60 + "1", "1." + "9" * 60, "9" * 16 + ".995"]
+    texts = [
+        *INTEGER_TEXTS,
+        *MONEY_TEXTS,
+        *TIME_TEXTS,
+        "0" * 60 + "1",
+        "1." + "9" * 60,
+        "9" * 16 + ".995",
+    ]
     readers = {
         "int": by_hand.as_int,
         "bigint": by_hand.as_bigint,
@@ -81,7 +91,8 @@ def test_values_follow_the_file_format(spark):
         "timestamp_ntz": by_hand.as_time,
     }
     for kind, reader in readers.items():
-        assert evaluate(spark, texts, "string", lambda c: read_value(c, kind)) == list(map(reader, texts))
+        values = evaluate(spark, texts, "string", partial(read_value, kind=kind))
+        assert values == list(map(reader, texts))
 
 
 def test_money_rounds_away_from_zero_and_times_lose_their_offset(spark):
@@ -93,17 +104,13 @@ def test_money_rounds_away_from_zero_and_times_lose_their_offset(spark):
     ]
 
 
+openings = st.sampled_from([b"", b"\xef\xbb\xbf", b"\xff\xfe", b"\xfe\xff", b"<?xml ?>", b"<?XmL"])
+awkward_bytes = st.lists(st.sampled_from(b"\x00a\n ?>\xd8\xdc\xc3\xa9\xed\xa0\xff\xfe"), max_size=6)
+short_files = st.tuples(openings, awkward_bytes.map(bytes)).map(b"".join)
+
+
 @in_batches
-@given(
-    st.lists(
-        st.tuples(
-            st.sampled_from([b"", b"\xef\xbb\xbf", b"\xff\xfe", b"\xfe\xff", b"<?xml ?>", b"<?XmL"]),
-            st.lists(st.sampled_from(b"\x00a\n ?>\xd8\xdc\xc3\xa9\xed\xa0\xff\xfe"), max_size=6).map(bytes),
-        ).map(b"".join),
-        min_size=150,
-        max_size=150,
-    )
-)
+@given(st.lists(short_files, min_size=150, max_size=150))
 def test_decoding_is_strict_and_never_raises(spark, contents):
     assert evaluate(spark, contents, "binary", file_text) == list(map(by_hand.text_of, contents))
 
@@ -127,7 +134,9 @@ def test_first_general_child_counts_and_all_containers_do(spark):
         [
             """<session SessionCode="no">
                  <General><gametype>no</gametype></General>
-                 <general><stakes/><gametype> A<!-- -->b<![CDATA[ <C D="e"> ]]>&amp;</gametype></general>
+                 <general>
+                   <stakes/><gametype> A<!-- -->b<![CDATA[ <C D="e"> ]]>&amp;</gametype>
+                 </general>
                  <general><stakes>1/2</stakes><currency>EUR</currency></general>
                  <players><player Name="no" name="A b='c'"/><Player name="no"/></players>
                  <players/><players><player name="second"/></players>
@@ -135,6 +144,21 @@ def test_first_general_child_counts_and_all_containers_do(spark):
         ],
     )
     assert (row.session_code, row.loadable) == ("a", True)
-    assert (row.general.gametype, row.general.stakes, row.general.currency) == (' Ab <C D="e"> &', "", "EUR")
+    assert row.general.gametype == ' Ab <C D="e"> &'
+    assert (row.general.stakes, row.general.currency) == ("", "EUR")
     assert [player.name for player in row.players] == ["A b='c'", "second"]
     assert row.hands == []
+
+
+def test_a_single_capital_anywhere_in_a_name_makes_it_another_name(spark):
+    elements = [
+        '<Player name="no"/>',
+        '<playeR\n name="no"></playeR>',
+        "<plaYer/>",
+        '<player seat="1" namE = "no"/>',
+        "<player seat='>' Name='no'/>",
+        '<player nAME="no"/>',
+    ]
+    rows = parse(spark, [f"<session><players>{text}</players></session>" for text in elements])
+    assert all(row.is_session for row in rows)
+    assert [[player.name for player in row.players] for row in rows] == [[]] * 3 + [[None]] * 3

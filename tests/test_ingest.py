@@ -16,7 +16,9 @@ def assert_stored(spark, data_dir, output_dir, outcomes):
     warehouse = Warehouse(spark, output_dir)
     lake = warehouse.read(schemas.LAKE)
     last_old_id = max(row["doc_id"] for row in stored(data_dir, schemas.LAKE))
-    assert_same_rows(lake.where(lake.doc_id <= last_old_id), Warehouse(spark, data_dir).read(schemas.LAKE))
+    assert_same_rows(
+        lake.where(lake.doc_id <= last_old_id), Warehouse(spark, data_dir).read(schemas.LAKE)
+    )
 
     added = [(file, digest) for file, digest, outcome in outcomes if outcome == "added"]
     assert_same_rows(
@@ -36,7 +38,9 @@ def assert_stored(spark, data_dir, output_dir, outcomes):
         ),
     )
     assert_same_rows(
-        warehouse.read(schemas.REJECTED_FILES).where("reason IS NOT NULL").select("rel_path", "content"),
+        warehouse.read(schemas.REJECTED_FILES)
+        .where("reason IS NOT NULL")
+        .select("rel_path", "content"),
         (
             {"rel_path": file["rel_path"], "content": file["content"]}
             for file, _, outcome in outcomes

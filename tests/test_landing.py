@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from datetime import timedelta
 
 import pytest
@@ -24,7 +25,9 @@ def identity_of(file: by_hand.Document) -> dict:
     name = (file.raw("tablename") or "").strip(by_hand.SPACE) or None
     number = re.search("[0-9]{6,}", name or "")
     table_match = defaults.EXPECTED_TABLE_NUMBER in (name or "")
-    file_match = bool(file.attribute) and by_hand.stem(file["file_name"]).lower() == file.attribute.lower()
+    file_match = (
+        bool(file.attribute) and by_hand.stem(file["file_name"]).lower() == file.attribute.lower()
+    )
     return {
         "rel_path": file["rel_path"],
         "session_code": file.attribute,
@@ -47,7 +50,9 @@ def identity_of(file: by_hand.Document) -> dict:
     ],
 )
 def test_a_folder_tree_reads_like_its_pack(spark, odd_dir, tree, options):
-    packed = scan_history(spark, f"{odd_dir}/history_files.parquet", **options).drop("creation_time")
+    packed = (
+        scan_history(spark, f"{odd_dir}/history_files.parquet", **options).drop("creation_time")
+    )
     assert not packed.isEmpty()
     assert_same_rows(scan_history(spark, tree, **options).drop("creation_time"), packed)
 
@@ -73,6 +78,45 @@ def test_manifest_lists_files_written_strictly_after_the_cutoff(spark, data_dir)
     assert landing.scan_history_since(spark, data_dir, since=None).count() == len(files)
 
 
+def test_copies_are_grouped_by_lake_and_text(spark, data_dir):
+    groups = defaultdict(list)
+    for file in by_hand.history_files(data_dir):
+        groups[file["lake"], by_hand.sha256(file["xml_content"])].append(file)
+    expected = [
+        {
+            "lake": lake,
+            "text_hash": digest,
+            "first_path": files[0]["rel_path"],
+            "n_files": len(files),
+            "n_encodings": len({file["content"] for file in files}),
+            "spare_bytes": sum(len(file["content"]) for file in files[1:]),
+        }
+        for (lake, digest), files in groups.items()
+        if digest and len(files) > 1
+    ]
+    assert expected
+    assert_same_rows(landing.file_copies(spark, data_dir), expected)
+
+
+def test_files_are_indexed_by_table_number(spark, data_dir):
+    tables = defaultdict(list)
+    for file in by_hand.history_files(data_dir):
+        tables[file["lake"], identity_of(file)["table_number"]].append(file)
+    expected = [
+        {
+            "lake": lake,
+            "table_number": number,
+            "n_files": len(files),
+            "newest_path": max(files, key=lambda file: file["last_write_time"])["rel_path"],
+            "last_write_time": max(file["last_write_time"] for file in files),
+        }
+        for (lake, number), files in tables.items()
+        if number
+    ]
+    assert expected
+    assert_same_rows(landing.files_per_table(spark, data_dir), expected)
+
+
 def test_texts_codes_and_malformed_files(spark, data_dir):
     files = by_hand.history_files(data_dir)
 

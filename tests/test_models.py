@@ -40,12 +40,17 @@ def decision_counts(data_dir: str) -> dict[str, np.ndarray]:
 
 
 def test_similar_players_are_the_true_nearest(spark, sample_dir):
-    profiles = {name: n.ravel() / n.sum() for name, n in decision_counts(sample_dir).items() if n.sum() >= 50}
+    profiles = {
+        name: n.ravel() / n.sum()
+        for name, n in decision_counts(sample_dir).items()
+        if n.sum() >= 50
+    }
     expected = [
         {"name_key": name, "position": position, "neighbor_key": other, "distance": float(distance)}
         for name, profile in profiles.items()
         for position, (distance, other) in enumerate(
-            sorted((np.linalg.norm(profile - p), o) for o, p in profiles.items() if o != name)[:5], 1
+            sorted((np.linalg.norm(profile - p), o) for o, p in profiles.items() if o != name)[:5],
+            1,
         )
     ]
     assert_same_rows(styles.approx_similar_players(spark, sample_dir), expected)
@@ -85,7 +90,9 @@ def test_style_clusters_are_tight_stable_and_stored(spark, large_dir, output_dir
     assert distances.min(axis=1).sum() <= 1.02 * min(map(lloyd_cost, range(30)))
 
     assert_same_rows(styles.player_style_clusters(spark, large_dir), result)
-    assert_same_rows(styles.assign_styles(Warehouse(spark, output_dir), result.drop("cluster")), result)
+    assert_same_rows(
+        styles.assign_styles(Warehouse(spark, output_dir), result.drop("cluster")), result
+    )
 
 
 def test_folds_are_predicted_better_than_by_street(spark, large_dir, output_dir):
@@ -111,9 +118,15 @@ def test_a_fold_prediction_sees_neither_its_action_nor_later_ones(spark, odd_dir
     def order(action):
         return action["action_order"] is not None, action["action_order"] or 0, action["action_id"]
 
-    watched = {a["hand_id"]: a for a in actions if a["hand_id"] % 5 == 0 and key(a["action_type"]) == "fold"}
+    watched = {
+        a["hand_id"]: a
+        for a in actions
+        if a["hand_id"] % 5 == 0 and key(a["action_type"]) == "fold"
+    }
     altered = [
-        {**a, "action_type": "raise", "amount": Decimal(77)} if a is watched.get(a["hand_id"]) else a
+        {**a, "action_type": "raise", "amount": Decimal(77)}
+        if a is watched.get(a["hand_id"])
+        else a
         for a in actions
         if order(a) <= order(watched.get(a["hand_id"], a))
     ]
@@ -131,8 +144,10 @@ def test_showdowns_are_predicted_from_the_betting(spark, large_dir, output_dir):
     test = rows[rows["held_out"]]
     area = area_under_roc(test["won"], test["p_win"])
     assert area >= 0.60
-    assert log_loss(test["won"], test["p_win"]) < log_loss(test["won"], rows[~rows["held_out"]]["won"].mean())
-    assert Warehouse(spark, output_dir).read(MODELS).first()["area_under_roc"] == pytest.approx(area, abs=0.002)
+    training_share = rows[~rows["held_out"]]["won"].mean()
+    assert log_loss(test["won"], test["p_win"]) < log_loss(test["won"], training_share)
+    reported = Warehouse(spark, output_dir).read(MODELS).first()
+    assert reported["area_under_roc"] == pytest.approx(area, abs=0.002)
 
 
 def test_a_showdown_prediction_does_not_see_the_outcome(spark, odd_dir, tmp_path):
@@ -142,14 +157,23 @@ def test_a_showdown_prediction_does_not_see_the_outcome(spark, odd_dir, tmp_path
     shown = {(r["hand_id"], r["player_id"]) for r in results if key(r["hand_rank"])}
     assert_same_rows(
         before.where("p_win > 0 AND p_win < 1").drop("p_win"),
-        ({"hand_id": h, "player_id": p, "held_out": h % 5 == 0, "won": (h, p) in winners} for h, p in shown),
+        (
+            {"hand_id": h, "player_id": p, "held_out": h % 5 == 0, "won": (h, p) in winners}
+            for h, p in shown
+        ),
     )
     flipped = [
-        {**r, "is_winner": not r["is_winner"], "winnings": Decimal(9)} if r["hand_id"] % 5 == 0 else r
+        {**r, "is_winner": not r["is_winner"], "winnings": Decimal(9)}
+        if r["hand_id"] % 5 == 0
+        else r
         for r in results
     ]
-    altered = write_tables(tmp_path, hand_results=flipped, hand_actions=stored(odd_dir, schemas.ACTIONS))
-    assert_same_rows(predictions.showdown_win_prediction(spark, altered).drop("won"), before.drop("won"))
+    altered = write_tables(
+        tmp_path, hand_results=flipped, hand_actions=stored(odd_dir, schemas.ACTIONS)
+    )
+    assert_same_rows(
+        predictions.showdown_win_prediction(spark, altered).drop("won"), before.drop("won")
+    )
 
 
 def test_returns_are_predicted_from_the_past_alone(spark, large_dir, tmp_path):
@@ -180,13 +204,17 @@ def test_returns_are_predicted_from_the_past_alone(spark, large_dir, tmp_path):
 
     earlier = [session for session in sessions if session["start_time"] < cutoff]
     past_only = write_tables(tmp_path, game_sessions=earlier, session_players=seats)
-    assert_same_rows(predictions.player_return_prediction(spark, past_only).drop("returned"), result.drop("returned"))
+    assert_same_rows(
+        predictions.player_return_prediction(spark, past_only).drop("returned"),
+        result.drop("returned"),
+    )
 
 
 def club(seed: int) -> dict[str, list[dict]]:
     """Made-up heads-up play among forty people, with two bots and five cheats among them."""
     pick, tables = random.Random(seed), defaultdict(list)
-    people = [f"p{n}" for n in range(40)] + ["rigid", "sleepless", "soft a", "soft b", "soft c", "giver", "taker"]
+    people = [f"p{n}" for n in range(40)]
+    people += ["rigid", "sleepless", "soft a", "soft b", "soft c", "giver", "taker"]
     pairings = [pick.sample(people, 2) for _ in range(500)]
     pairings += [["soft a", "soft b"], ["soft b", "soft c"], ["giver", "taker"], ["p1", "p2"]] * 12
     pairings += [["sleepless", pick.choice(people[:40])] for _ in range(40)]
@@ -195,20 +223,28 @@ def club(seed: int) -> dict[str, list[dict]]:
         tables[table].append({id_column: len(tables[table]), **row})
         return len(tables[table]) - 1
 
+    def move(order: int, names: list[str]) -> dict:
+        """Both post a blind; on the flop the first may bet and the second checks."""
+        street, kind, amount = ("preflop", "big_blind", 50) if order < 2 else ("flop", "check", 0)
+        if order == 2 and pick.random() < 0.7 and not all("soft" in name for name in names):
+            kind, amount = "bet", 66 if names[0] == "rigid" else pick.randint(30, 100)
+        return {"street": street, "action_type": kind, "amount": Decimal(amount)}
+
     for names in pairings:
         hour = pick.randrange(24) if names[0] == "sleepless" else pick.randint(17, 23)
         start = datetime(2025, pick.randint(1, 9), pick.randint(1, 28), hour)
-        session = add("game_sessions", "session_id", start_time=start, end_time=start.replace(minute=30))
-        seats = {name: add("session_players", "player_id", session_id=session, player_name=name) for name in names}
+        session = add(
+            "game_sessions", "session_id", start_time=start, end_time=start.replace(minute=30)
+        )
+        seats = {
+            name: add("session_players", "player_id", session_id=session, player_name=name)
+            for name in names
+        }
         for _ in range(6):
             hand = add("game_hands", "hand_id", session_id=session)
-            for order, (name, street) in enumerate((n, s) for s in ("preflop", "flop") for n in names):
-                kind, amount = "big_blind", 50
-                if street == "flop":
-                    bets = order == 2 and pick.random() < 0.7 and not all("soft" in n for n in names)
-                    kind, amount = ("bet", 66 if name == "rigid" else pick.randint(30, 100)) if bets else ("check", 0)
-                move = {"street": street, "action_type": kind, "amount": Decimal(amount), "action_order": order}
-                add("hand_actions", "action_id", hand_id=hand, player_id=seats[name], player_name=name, **move)
+            for order, name in enumerate(names * 2):
+                actor = {"hand_id": hand, "player_id": seats[name], "player_name": name}
+                add("hand_actions", "action_id", action_order=order, **actor, **move(order, names))
             winner = "taker" if set(names) == {"giver", "taker"} else pick.choice(names)
             pot = sum(action["amount"] for action in tables["hand_actions"][-4:])
             add("hand_results", "result_id", hand_id=hand, player_id=seats[winner], winnings=pot)
@@ -231,14 +267,20 @@ def test_planted_partners_are_flagged_but_not_mere_friends(spark, tmp_path):
     }
 
 
-@pytest.mark.parametrize("job", [screening.bot_detection, screening.collusion_detection, nickname_change_matching])
+@pytest.mark.parametrize(
+    "job", [screening.bot_detection, screening.collusion_detection, nickname_change_matching]
+)
 def test_screening_copes_with_odd_rows_and_repeats_itself(spark, data_dir, job):
     assert_same_rows(job(spark, data_dir), job(spark, data_dir))
 
 
 def test_regulars_renamed_halfway_are_matched_to_themselves(spark, large_dir, tmp_path):
     tables = {table.name: stored(large_dir, table) for table in schemas.CORE_TABLES}
-    starts = {s["session_id"]: s["start_time"].date() for s in tables["game_sessions"] if s["start_time"]}
+    starts = {
+        s["session_id"]: s["start_time"].date()
+        for s in tables["game_sessions"]
+        if s["start_time"]
+    }
     seats = [seat for seat in tables["session_players"] if seat["session_id"] in starts]
     volumes = Counter(filter(None, (key(seat["player_name"]) for seat in seats)))
     regulars = [name for name, _ in volumes.most_common(200)[5::5]]
@@ -247,14 +289,26 @@ def test_regulars_renamed_halfway_are_matched_to_themselves(spark, large_dir, tm
     for n, name in enumerate(regulars):
         own = [seat for seat in seats if key(seat["player_name"]) == name]
         halfway = sorted(starts[seat["session_id"]] for seat in own)[len(own) // 2]
-        renamed |= {seat["player_id"]: f"{name} again" for seat in own if starts[seat["session_id"]] > halfway}
+        renamed |= {
+            seat["player_id"]: f"{name} again"
+            for seat in own
+            if starts[seat["session_id"]] > halfway
+        }
         tables["global_players"].append(
-            {"global_player_id": -n, "player_name": f"{name} again", "first_seen": datetime(2025, 1, 1, tzinfo=UTC)}
+            {
+                "global_player_id": -n,
+                "player_name": f"{name} again",
+                "first_seen": datetime(2025, 1, 1, tzinfo=UTC),
+            }
         )
     for row in tables["session_players"] + tables["hand_actions"]:
         row["player_name"] = renamed.get(row["player_id"], row["player_name"])
 
     proposals = rows_of(nickname_change_matching(spark, write_tables(tmp_path, **tables)))
-    verdicts = [f"{key(r['old_name'])} again" == r["new_name"] for r in proposals if r["new_global_id"] <= 0]
+    verdicts = [
+        f"{key(r['old_name'])} again" == r["new_name"]
+        for r in proposals
+        if r["new_global_id"] <= 0
+    ]
     assert sum(verdicts) >= 0.7 * len(regulars)
     assert sum(verdicts) >= 0.9 * len(verdicts)

@@ -16,7 +16,11 @@ from tests.support import assert_same_rows, stored, write_tables
 
 def named_seats(data_dir: str) -> dict[int, tuple[int, str]]:
     seats = stored(data_dir, schemas.PLAYERS)
-    return {s["player_id"]: (s["session_id"], name) for s in seats if (name := key(s["player_name"]))}
+    return {
+        s["player_id"]: (s["session_id"], name)
+        for s in seats
+        if (name := key(s["player_name"]))
+    }
 
 
 def pools(data_dir: str) -> list[dict]:
@@ -24,7 +28,8 @@ def pools(data_dir: str) -> list[dict]:
     for session, name in named_seats(data_dir).values():
         tables[session].add(name)
     links = {name: set() for table in tables.values() for name in table}
-    for (a, b), n in Counter(pair for table in tables.values() for pair in permutations(table, 2)).items():
+    shared = Counter(pair for table in tables.values() for pair in permutations(table, 2))
+    for (a, b), n in shared.items():
         if n > 1:
             links[a].add(b)
     rows = []
@@ -33,7 +38,14 @@ def pools(data_dir: str) -> list[dict]:
         while border:
             pool |= border
             border = set().union(*(links[member] for member in border)) - pool
-        rows.append({"name_key": name, "pool_key": min(pool), "pool_size": len(pool), "n_links": len(links[name])})
+        rows.append(
+            {
+                "name_key": name,
+                "pool_key": min(pool),
+                "pool_size": len(pool),
+                "n_links": len(links[name]),
+            }
+        )
     return rows
 
 
@@ -57,12 +69,17 @@ def flow_ranks(data_dir: str) -> list[dict]:
         names = set(sent).union(*sent.values())
         scores = dict.fromkeys(names, 1 / len(names))
         for _ in range(20):
-            passed = dict.fromkeys(names, sum(scores[name] for name in names - set(sent)) / len(names))
+            passed = dict.fromkeys(
+                names, sum(scores[name] for name in names - set(sent)) / len(names)
+            )
             for loser, amounts in sent.items():
                 for winner, amount in amounts.items():
                     passed[winner] += scores[loser] * amount / amounts.total()
             scores = {name: 0.15 / len(names) + 0.85 * passed[name] for name in names}
-        rows += [{"currency_key": currency, "name_key": name, "score": scores[name]} for name in names]
+        rows += [
+            {"currency_key": currency, "name_key": name, "score": scores[name]}
+            for name in names
+        ]
     return rows
 
 
@@ -72,8 +89,12 @@ def test_pools(spark, data_dir):
 
 def test_pools_when_one_session_seats_everybody(spark, tmp_path):
     pick = random.Random(2)
-    seats = [(0, name) for name in range(300)] + [(pick.randint(1, 150), pick.randrange(300)) for _ in range(280)]
-    rows = [{"player_id": i, "session_id": s, "player_name": f"p{n}"} for i, (s, n) in enumerate(seats)]
+    seats = [(0, name) for name in range(300)]
+    seats += [(pick.randint(1, 150), pick.randrange(300)) for _ in range(280)]
+    rows = [
+        {"player_id": i, "session_id": s, "player_name": f"p{n}"}
+        for i, (s, n) in enumerate(seats)
+    ]
     data_dir = write_tables(tmp_path, session_players=rows)
     assert_same_rows(player_pools(spark, data_dir), pools(data_dir))
 
@@ -86,16 +107,22 @@ def test_chip_flow(spark, data_dir):
 
 def test_chip_flow_through_a_pot_with_very_many_winners(spark, tmp_path):
     pick = random.Random(4)
-    moves = [(0, p) for p in range(80)] + [(pick.randint(1, 9), pick.randrange(30)) for _ in range(40)]
+    moves = [(0, p) for p in range(80)]
+    moves += [(pick.randint(1, 9), pick.randrange(30)) for _ in range(40)]
 
     def entries(column: str) -> list[dict]:
-        return [{"hand_id": h, "player_id": p, column: Decimal(pick.randint(0, 50))} for h, p in moves]
+        return [
+            {"hand_id": h, "player_id": p, column: Decimal(pick.randint(0, 50))}
+            for h, p in moves
+        ]
 
     data_dir = write_tables(
         tmp_path,
         game_sessions=[{"session_id": 1, "lake": "Tables", "currency": "EUR"}],
         game_hands=[{"hand_id": hand, "session_id": 1} for hand in range(10)],
-        session_players=[{"player_id": p, "session_id": 1, "player_name": f"p{p}"} for p in range(80)],
+        session_players=[
+            {"player_id": p, "session_id": 1, "player_name": f"p{p}"} for p in range(80)
+        ],
         hand_actions=entries("amount"),
         hand_results=entries("winnings"),
     )
@@ -117,7 +144,9 @@ def skill_ratings(data_dir: str) -> list[dict]:
     ratings = dict.fromkeys(opponents, 1.0)
     for _ in range(20):
         ratings = {
-            name: (wins[name] + 1) / (2 / (r + 1) + sum(1 / (r + ratings[o]) for o in opponents[name]))
+            name: (wins[name] + 1) / (
+                2 / (r + 1) + sum(1 / (r + ratings[o]) for o in opponents[name])
+            )
             for name, r in ratings.items()
         }
     return [

@@ -14,9 +14,10 @@ from feltlake.cli import JOBS
 from feltlake.operators.keys import assign_keys, first_unused_ids
 from feltlake.plans import ordered
 from feltlake.plans.graphs import connected_components
+from feltlake.plans.kernels import reciprocal_sums, reciprocal_sums_of_crowds
 from feltlake.plans.neighbors import nearest_neighbors
 from feltlake.plans.pairs import MAX_TILE_MEMBERS, shared_groups
-from feltlake.plans.skew import lookup
+from feltlake.plans.skew import attach, lookup
 from tests.support import assert_same_rows, settings
 
 NO_SHORTCUTS = {
@@ -26,7 +27,8 @@ NO_SHORTCUTS = {
 
 
 def largest_share(rows) -> float:
-    sizes = rows.select(F.spark_partition_id().alias("task"), F.hash("*")).toPandas()["task"].value_counts()
+    tasks = rows.select(F.spark_partition_id().alias("task"), F.hash("*")).toPandas()["task"]
+    sizes = tasks.value_counts()
     return sizes.max() / sizes.sum()
 
 
@@ -82,7 +84,9 @@ def test_unused_ids_lie_above_dangling_ones_but_not_above_absurd_ones(spark):
 
 
 def test_a_lookup_in_an_aggregate_splits_a_hot_key(spark):
-    rows = spark.range(0, 200_000, 1, 16).selectExpr("id", "nullif(IF(id % 2 = 0, 0, id % 999), 5) AS k")
+    rows = spark.range(0, 200_000, 1, 16).selectExpr(
+        "id", "nullif(IF(id % 2 = 0, 0, id % 999), 5) AS k"
+    )
     small_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
@@ -98,7 +102,9 @@ def test_a_lookup_in_an_aggregate_splits_a_hot_key(spark):
 def test_shared_groups_equal_brute_force(spark, tile):
     pick = random.Random(3)
     groups = [pick.sample(range(60), size) for size in [1, 2, 3, 3, 5, 9, 40, 55]] * 2
-    members = spark.createDataFrame([(g, m) for g, group in enumerate(groups) for m in group], "g int, m int")
+    members = spark.createDataFrame(
+        [(g, m) for g, group in enumerate(groups) for m in group], "g int, m int"
+    )
     with settings(spark, {MAX_TILE_MEMBERS: tile}):
         pairs = shared_groups(members, "g").groupBy("a.m", "b.m").sum("n_groups").collect()
     assert {(a, b): n for a, b, n in pairs} == Counter(
@@ -106,11 +112,37 @@ def test_shared_groups_equal_brute_force(spark, tile):
     )
 
 
+@pytest.mark.parametrize("sums", [reciprocal_sums, reciprocal_sums_of_crowds])
+def test_reciprocal_sums_equal_brute_force_over_eighteen_orders_of_magnitude(spark, sums):
+    values = 10 ** np.random.default_rng(2).uniform(-9, 9, 300)
+    groups = np.minimum(np.arange(300) // 3, 20)
+    rows = list(zip(range(300), groups.tolist(), values.tolist()))
+    found = sums(spark.createDataFrame(rows, "id int, g int, v double"), ["g"], "v").orderBy("id")
+    expected = ((groups[:, None] == groups) / (values[:, None] + values)).sum(axis=1)
+    assert np.allclose(found.toPandas()["reciprocals"], expected, rtol=1e-11, atol=0)
+
+
+def test_documents_are_never_broadcast_and_their_facts_only_if_counted_few(spark, sample_dir):
+    documents = spark.read.parquet(f"{sample_dir}/lake_documents.parquet")
+    facts = spark.range(10**9).toDF("doc_id")
+    assert "BuildLeft" in plan_of(documents.join(facts, "doc_id"))
+    assert "Broadcast" not in plan_of(attach(documents, facts, "doc_id"))
+    assert "Broadcast" not in plan_of(attach(documents, facts, "doc_id", n_facts=10**9))
+    assert "BuildRight" in plan_of(attach(documents, facts.limit(9), "doc_id", n_facts=9))
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(5).sample(range(300), 300)
-    edges = [*zip(chain, chain[1:]), *((450, n) for n in range(400, 500)), (601, 602), (602, 600), (600, 601)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((450, n) for n in range(400, 500)),
+        (601, 602),
+        (602, 600),
+        (600, 601),
+    ]
     roots = dict(connected_components(spark.createDataFrame(edges, "a int, b int")).collect())
-    assert roots == {n: 0 for n in range(1, 300)} | {n: 400 for n in range(401, 500)} | {601: 600, 602: 600}
+    members = {0: range(1, 300), 400: range(401, 500), 600: (601, 602)}
+    assert roots == {node: root for root, nodes in members.items() for node in nodes}
 
 
 @pytest.mark.parametrize("n_points", [0, 1, 4, 1500])
@@ -132,7 +164,13 @@ def test_neighbours_are_exact_with_a_third_of_the_points_equal(spark, n_points):
 
 @pytest.mark.parametrize(
     "name",
-    ["shred_sessions", "shred_players", "shred_hands", "audit_file_identity", "multiple_winners_from_files"],
+    [
+        "shred_sessions",
+        "shred_players",
+        "shred_hands",
+        "audit_file_identity",
+        "multiple_winners_from_files",
+    ],
 )
 def test_documents_are_parsed_once_and_inside_the_jvm(spark, sample_dir, name):
     with settings(spark, {"spark.sql.debug.maxToStringFields": "9999"}):
@@ -141,6 +179,8 @@ def test_documents_are_parsed_once_and_inside_the_jvm(spark, sample_dir, name):
     assert "Python" not in plan
 
 
-@pytest.mark.parametrize("name", ["health_panel", "validation_report", "plan_pending_batches", "ingest_lag_daily"])
+@pytest.mark.parametrize(
+    "name", ["health_panel", "validation_report", "plan_pending_batches", "ingest_lag_daily"]
+)
 def test_bookkeeping_never_reads_the_xml(spark, sample_dir, name):
     assert "xml_content" not in plan_of(JOBS[name](spark, sample_dir))

@@ -35,7 +35,9 @@ def test_new_players_come_with_their_stored_identity(spark, data_dir):
     actual = preview.shred_players(spark, data_dir)
     identities = lowest_ids(data_dir, schemas.GLOBAL_PLAYERS)
     expected = load_pending(data_dir).rows("players", *actual.columns[:-1])
-    assert_same_rows(actual, ({**r, "stored_global_id": identities.get(r["name_key"])} for r in expected))
+    assert_same_rows(
+        actual, ({**r, "stored_global_id": identities.get(r["name_key"])} for r in expected)
+    )
 
 
 def test_names_keep_their_first_spelling(spark, data_dir):
@@ -122,7 +124,10 @@ def test_each_unusable_element_is_counted_and_quarantined_once(spark, data_dir,
         for document in by_hand.lake_documents(data_dir, processed=False)
         for fault in faults_of(document)
     )
-    expected = [dict(zip(("doc_id", "entity", "reason", "n"), (*fault, n))) for fault, n in faults.items()]
+    expected = [
+        dict(zip(("doc_id", "entity", "reason", "n"), (*fault, n)))
+        for fault, n in faults.items()
+    ]
     assert_same_rows(preview.shred_rejects(spark, data_dir, output_dir), expected)
 
     preview.shred_rejects(spark, data_dir, output_dir)

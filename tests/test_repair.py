@@ -26,7 +26,11 @@ def test_sighted_names_are_merged_into_the_global_players(spark, data_dir, outpu
     sighted = {row["name_key"]: row["player_name"] for row in loader.added["global_players"]}
     now, known = defaults.RUN_TIME, stored(data_dir, schemas.GLOBAL_PLAYERS)
     unknown = sighted.keys() - {key(row["player_name"]) for row in known}
-    inserted = [{"global_player_id": None, "player_name": sighted[k], "first_seen": now} for k in unknown]
+    inserted = [
+        {"global_player_id": None, "player_name": sighted[k], "first_seen": now}
+        for k in unknown
+    ]
+    changes = dict.fromkeys(sighted, "updated") | dict.fromkeys(unknown, "inserted")
     assert_same_rows(
         identity.merge_global_players(spark, data_dir, output_dir),
         (
@@ -36,7 +40,7 @@ def test_sighted_names_are_merged_into_the_global_players(spark, data_dir, outpu
                 "player_name": row["player_name"],
                 "first_seen": row["first_seen"],
                 "last_seen": now if name in sighted else row["last_seen"],
-                "change": "inserted" if name in unknown else "updated" if name in sighted else "unchanged",
+                "change": changes.get(name, "unchanged"),
             }
             for row in known + inserted
         ),
@@ -54,7 +58,9 @@ def test_links_are_written_and_only_unmatched_seats_remain(spark, odd_dir, outpu
     assert_same_rows(
         table(spark, output_dir, schemas.PLAYERS),
         (
-            {**row, "global_player_id": change["new_global_id"]} if (change := changes.get(row["player_id"])) else row
+            {**row, "global_player_id": change["new_global_id"]}
+            if (change := changes.get(row["player_id"]))
+            else row
             for row in stored(odd_dir, schemas.PLAYERS)
         ),
     )
@@ -83,7 +89,10 @@ def test_winners_are_written_to_the_hands(spark, odd_dir, output_dir):
     winners = by_id(repair.backfill_hand_winners(spark, odd_dir, output_dir), "hand_id")
     assert_same_rows(
         table(spark, output_dir, schemas.HANDS),
-        ({**row, "winner_id": winners[row["hand_id"]]["winner_id"]} for row in stored(odd_dir, schemas.HANDS)),
+        (
+            {**row, "winner_id": winners[row["hand_id"]]["winner_id"]}
+            for row in stored(odd_dir, schemas.HANDS)
+        ),
     )
 
 
@@ -105,10 +114,14 @@ def test_orphans_are_relinked_or_quarantined(spark, odd_dir, output_dir):
 def test_resequenced_hands_are_numbered_without_gaps(spark, odd_dir, output_dir):
     changes = by_id(repair.resequence_actions(spark, odd_dir, output_dir), "action_id")
     renumbered = (
-        {**row, "action_order": change["new_order"]} if (change := changes.get(row["action_id"])) else row
+        {**row, "action_order": change["new_order"]}
+        if (change := changes.get(row["action_id"]))
+        else row
         for row in stored(odd_dir, schemas.ACTIONS)
     )
-    assert_same_rows(table(spark, output_dir, schemas.ACTIONS), (r for r in renumbered if r["action_order"]))
+    assert_same_rows(
+        table(spark, output_dir, schemas.ACTIONS), (r for r in renumbered if r["action_order"])
+    )
     assert repair.resequence_actions(spark, odd_dir, output_dir).isEmpty()
 
 
@@ -145,7 +158,9 @@ def test_types_defaults_and_required_columns_come_from_the_declaration(spark):
         defaults={"active": "true"},
     )
     rows = [("1", "a", "cheap"), ("2", "A ", "1.005"), ("3", "a", None), ("4", None, "2")]
-    judged = enforce_constraints(spark.createDataFrame(rows, "id string, name string, price string"), prices, {})
+    judged = enforce_constraints(
+        spark.createDataFrame(rows, "id string, name string, price string"), prices, {}
+    )
     assert sorted(map(tuple, judged.collect())) == [
         (1, "a", None, True, "bad_type"),
         (2, "A ", Decimal("1.01"), True, None),
@@ -154,14 +169,19 @@ def test_types_defaults_and_required_columns_come_from_the_declaration(spark):
     ]
 
 
-def test_feeds_are_split_into_tables_and_quarantines_however_often_they_load(spark, odd_dir, output_dir):
+def test_feeds_are_split_into_tables_and_quarantines_however_often_they_load(
+    spark, odd_dir, output_dir
+):
     targets = {
         constraints.load_tournament_tables: {
             "header": schemas.TOURNAMENT_SESSIONS,
             "level": schemas.BLIND_LEVELS,
             "result": schemas.TOURNAMENT_FINISHES,
         },
-        constraints.load_cash_tables: {"header": schemas.CASH_SESSIONS, "rebuy": schemas.SESSION_REBUYS},
+        constraints.load_cash_tables: {
+            "header": schemas.CASH_SESSIONS,
+            "rebuy": schemas.SESSION_REBUYS,
+        },
     }
     for job, tables in targets.items():
         job(spark, odd_dir, output_dir)
@@ -169,8 +189,13 @@ def test_feeds_are_split_into_tables_and_quarantines_however_often_they_load(spa
         assert_same_rows(
             outcomes,
             (
-                {"entity": entity, "source_id": row[which.key[0]], "outcome": row.get("reason", "loaded")}
+                {
+                    "entity": entity,
+                    "source_id": row[which.key[0]],
+                    "outcome": row.get("reason", "loaded"),
+                }
                 for entity, which in tables.items()
-                for row in table(spark, output_dir, which) + table(spark, output_dir, which.quarantine)
+                for target in (which, which.quarantine)
+                for row in table(spark, output_dir, target)
             ),
         )

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from feltlake import Warehouse, defaults, schemas
+from feltlake.audit.integrity import anomaly_summary, log_validation
 from feltlake.functions.text import key
 from feltlake.jobs import shred
-from feltlake.sources.lake import Core, read_core, read_lake
+from feltlake.operators.backlog import next_batch, split_into_loads
+from feltlake.operators.documents import LAKE_ORDER
+from feltlake.sources.lake import CORE_FIELDS, Core, read_core, read_lake
+from feltlake.sources.warehouse import append
 from tests import by_hand
-from tests.support import assert_same_rows, rows_of, stored
-
-TABLES = dict(zip(Core._fields, (*schemas.CORE_TABLES[1:], schemas.GLOBAL_PLAYERS)))
+from tests.support import assert_same_rows, rows_of, settings, stored
 
 
 def assert_warehouse_holds(spark, data_dir: str, output_dir: str, loader: by_hand.Loader) -> None:
@@ -24,7 +27,7 @@ def assert_warehouse_holds(spark, data_dir: str, output_dir: str, loader: by_han
     old_rows = [row for table in before for row in rows_of(table)]
     new = {}
     for name, old, rows in zip(Core._fields, before, after):
-        (id_column,) = TABLES[name].key
+        (id_column,) = CORE_FIELDS[name].key
         assert rows.groupBy(id_column).count().where("count > 1").isEmpty()
         assert_same_rows(rows.join(old, id_column, "semi").drop("last_seen"), old.drop("last_seen"))
         new[name] = rows.join(old, id_column, "anti")
@@ -36,14 +39,18 @@ def assert_warehouse_holds(spark, data_dir: str, output_dir: str, loader: by_han
         "player_id", "session_key", key("player_name").alias("name_key")
     )
     hands = after.hands.join(codes, "session_id").select("hand_id", "session_key", "hand_number")
-    identities = after.global_players.select("global_player_id", key("player_name").alias("name_key"))
+    identities = after.global_players.select(
+        "global_player_id", key("player_name").alias("name_key")
+    )
     by_natural_keys = {
         "sessions": new["sessions"].join(codes, "session_id").drop("upload_time"),
         "players": new["players"].join(codes, "session_id").join(identities, "global_player_id"),
         "hands": new["hands"].join(codes, "session_id"),
         "global_players": new["global_players"].select("player_name"),
         **{
-            name: new[name].drop("player_name").join(hands, "hand_id").join(seats, ["player_id", "session_key"])
+            name: new[name].drop("player_name")
+            .join(hands, "hand_id")
+            .join(seats, ["player_id", "session_key"])
             for name in ("actions", "results")
         },
     }
@@ -57,11 +64,15 @@ def assert_warehouse_holds(spark, data_dir: str, output_dir: str, loader: by_han
 def test_shredding_equals_loading_one_document_at_a_time(spark, data_dir, output_dir):
     pending = by_hand.lake_documents(data_dir, processed=False)
     loader = by_hand.Loader(data_dir).load_all(pending)
-    tallies = {f"new_{table}": loader.tally(table, "doc_id") for table in TABLES}
+    tallies = {f"new_{table}": loader.tally(table, "doc_id") for table in CORE_FIELDS}
     assert_same_rows(
         shred.shred_lake(spark, data_dir, output_dir),
         (
-            {"doc_id": d["doc_id"], "loaded": d.loadable, **{k: v[d["doc_id"]] for k, v in tallies.items()}}
+            {
+                "doc_id": d["doc_id"],
+                "loaded": d.loadable,
+                **{k: v[d["doc_id"]] for k, v in tallies.items()},
+            }
             for d in pending
         ),
     )
@@ -89,7 +100,9 @@ def test_stops_before_any_table_lose_and_double_nothing(spark, odd_dir, output_d
         backlog = read_lake(Warehouse(spark, output_dir)).where("NOT processed")
         assert backlog.count() == len(pending) - 11 * run
 
-    shred.shred_pending(Warehouse(spark, output_dir), batch_size=5, max_loads=2, now=defaults.RUN_TIME)
+    shred.shred_pending(
+        Warehouse(spark, output_dir), batch_size=5, max_loads=2, now=defaults.RUN_TIME
+    )
     assert_warehouse_holds(spark, odd_dir, output_dir, by_hand.Loader(odd_dir).load_all(pending))
 
     seen_now = Warehouse(spark, output_dir).read(schemas.GLOBAL_PLAYERS)
@@ -99,14 +112,56 @@ def test_stops_before_any_table_lose_and_double_nothing(spark, odd_dir, output_d
     }
 
 
+def test_loads_are_consecutive_batches_that_cover_the_backlog(spark, odd_dir):
+    pending = [document["doc_id"] for document in by_hand.lake_documents(odd_dir, processed=False)]
+    loads = split_into_loads(shred.claim(Warehouse(spark, odd_dir)), LAKE_ORDER, 5, max_loads=3)
+    assert len(loads) == 3
+    batches = [batch for load in loads for batch in load.batches]
+    assert batches == list(range(1, math.ceil(len(pending) / 5) + 1))
+    for load in loads:
+        expected = pending[(load.batches[0] - 1) * 5 : load.batches[-1] * 5]
+        assert sorted(row["doc_id"] for row in rows_of(load.documents)) == sorted(expected)
+
+
+def test_a_large_batch_is_claimed_like_a_small_one(spark, odd_dir):
+    lake = read_lake(Warehouse(spark, odd_dir))
+    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "2"}):
+        beyond_top_k = rows_of(next_batch(lake, 4))
+    assert_same_rows(next_batch(lake, 4), beyond_top_k)
+
+
+def test_ids_and_carried_counts_allow_for_what_other_jobs_load(spark, odd_dir, output_dir):
+    warehouse = Warehouse.branch(spark, odd_dir, output_dir)
+    shred.shred_pending(warehouse, per_lake=2)
+    log_validation(warehouse)
+
+    next_ids = warehouse.notes[shred.SHRED]["next_ids"]
+    orphans = spark.range(500).selectExpr(*(f"id + {n} AS {name}" for name, n in next_ids.items()))
+    warehouse.load("import", [append(schemas.ACTIONS, orphans)])
+    shred.shred_pending(warehouse)
+
+    core = read_core(warehouse)
+    assert core.hands.join(orphans, "hand_id").isEmpty()
+    assert core.players.join(orphans, "player_id").isEmpty()
+    assert core.actions.groupBy("action_id").count().where("count > 1").isEmpty()
+    logged = log_validation(warehouse, only_new=True).select("check_name", "anomaly_count")
+    assert_same_rows(logged, anomaly_summary(spark, output_dir))
+
+
 def test_the_restart_drill_ends_like_an_undisturbed_run(spark, data_dir):
     loader = by_hand.Loader(data_dir).load_all(by_hand.lake_documents(data_dir, processed=False))
-    codes = {r["session_id"]: by_hand.key(r["session_code"]) for r in stored(data_dir, schemas.SESSIONS)}
+    codes = {
+        r["session_id"]: by_hand.key(r["session_code"])
+        for r in stored(data_dir, schemas.SESSIONS)
+    }
     sessions = {r["hand_id"]: r["session_id"] for r in stored(data_dir, schemas.HANDS)}
     counts = {
         f"n_{name}": loader.tally(name, "session_key")
-        + Counter(codes.get(r.get("session_id") or sessions.get(r["hand_id"])) for r in stored(data_dir, table))
-        for name, table in TABLES.items()
+        + Counter(
+            codes.get(r.get("session_id") or sessions.get(r["hand_id"]))
+            for r in stored(data_dir, table)
+        )
+        for name, table in CORE_FIELDS.items()
         if table is not schemas.GLOBAL_PLAYERS
     }
     assert_same_rows(
@@ -127,11 +182,17 @@ def test_rebuilding_uses_the_lake_alone(spark, data_dir, output_dir):
         "total_amount": loader.tally("actions", "session_key", "amount"),
         "total_winnings": loader.tally("results", "session_key", "winnings"),
     }
-    counts = by_hand.counts_per_session(loader, "documents", "players", "hands", "actions", "results")
+    counts = by_hand.counts_per_session(
+        loader, "documents", "players", "hands", "actions", "results"
+    )
     assert_same_rows(
         shred.rebuild_warehouse(spark, data_dir, output_dir),
-        ({**row, **{name: values[row["session_key"]] for name, values in more.items()}} for row in counts),
+        (
+            {**row, **{name: values[row["session_key"]] for name, values in more.items()}}
+            for row in counts
+        ),
     )
     rebuilt = Warehouse(spark, output_dir)
-    assert [rows.count() for rows in read_core(rebuilt)] == [len(loader.added[name]) for name in TABLES]
+    sizes = [len(loader.added[name]) for name in CORE_FIELDS]
+    assert [rows.count() for rows in read_core(rebuilt)] == sizes
     assert_same_rows(rebuilt.read(schemas.LAKE), Warehouse(spark, data_dir).read(schemas.LAKE))

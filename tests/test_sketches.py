@@ -18,32 +18,50 @@ def assert_near(estimate: int, exact: int) -> None:
 
 
 def test_active_players(spark, data_dir):
-    days = {s["session_id"]: s["start_time"].date() for s in stored(data_dir, schemas.SESSIONS) if s["start_time"]}
+    days = {
+        s["session_id"]: s["start_time"].date()
+        for s in stored(data_dir, schemas.SESSIONS)
+        if s["start_time"]
+    }
     names = defaultdict(list)
     for seat in stored(data_dir, schemas.PLAYERS):
         if seat["session_id"] in days and key(seat["player_name"]):
             names[days[seat["session_id"]]].append(key(seat["player_name"]))
 
     rows = rows_of(sketches.approx_active_players(spark, data_dir))
-    assert {row["play_date"]: row["n_seats"] for row in rows} == {day: len(n) for day, n in names.items()}
+    n_seats = {day: len(seated) for day, seated in names.items()}
+    assert {row["play_date"]: row["n_seats"] for row in rows} == n_seats
     for row in rows:
         month = (names.get(row["play_date"] - timedelta(age), []) for age in range(30))
         assert_near(row["daily_players"], len(set(names[row["play_date"]])))
         assert_near(row["monthly_players"], len(set().union(*month)))
 
 
-def test_many_players_are_estimated_alike_with_repeats_and_over_any_period(spark, tmp_path, output_dir):
+def test_many_players_are_estimated_alike_with_repeats_and_over_any_period(
+    spark, tmp_path, output_dir
+):
     sessions = [{"session_id": day, "start_time": datetime(2025, 1, day)} for day in (1, 2, 3)]
-    seats = [{"session_id": day, "player_name": f"p{day * 3000 + n}"} for day in (1, 2, 3) for n in range(6000)]
-    respelled = [{**seat, "player_name": f"{seat['player_name'].upper()} "} for seat in reversed(seats)]
+    seats = [
+        {"session_id": day, "player_name": f"p{day * 3000 + n}"}
+        for day in (1, 2, 3)
+        for n in range(6000)
+    ]
+    respelled = [
+        {**seat, "player_name": f"{seat['player_name'].upper()} "}
+        for seat in reversed(seats)
+    ]
     once = write_tables(tmp_path / "once", game_sessions=sessions, session_players=seats)
-    twice = write_tables(tmp_path / "twice", game_sessions=sessions, session_players=respelled + seats)
+    twice = write_tables(
+        tmp_path / "twice", game_sessions=sessions, session_players=respelled + seats
+    )
 
     plain = rows_of(sketches.approx_active_players(spark, once, output_dir))
     doubled = ({**row, "n_seats": 2 * row["n_seats"]} for row in plain)
     assert_same_rows(sketches.approx_active_players(spark, twice), doubled)
     warehouse = Warehouse(spark, output_dir)
-    assert_near(sketches.active_players_between(warehouse, date(2025, 1, 2), date(2025, 1, 9)), 9000)
+    assert_near(
+        sketches.active_players_between(warehouse, date(2025, 1, 2), date(2025, 1, 9)), 9000
+    )
     assert sketches.active_players_between(warehouse, date(2024, 1, 1), date(2024, 1, 9)) == 0
 
 
@@ -60,7 +78,8 @@ def test_bet_quantiles(spark, data_dir):
         pots[action["hand_id"]] += amount
 
     rows = rows_of(sketches.approx_bet_quantiles(spark, data_dir))
-    assert sorted((r["street"], r["action_type"], r["percent"], r["n_actions"]) for r in rows) == sorted(
+    listed = sorted((r["street"], r["action_type"], r["percent"], r["n_actions"]) for r in rows)
+    assert listed == sorted(
         (*group, percent, len(sizes[group])) for group in sizes for percent in (25, 50, 75, 90, 99)
     )
     for row in rows:
@@ -70,10 +89,13 @@ def test_bet_quantiles(spark, data_dir):
 
 
 def assert_heavy_players(spark, data_dir: str) -> None:
-    counts = Counter(filter(None, (key(a["player_name"]) for a in stored(data_dir, schemas.ACTIONS))))
+    counts = Counter(
+        filter(None, (key(a["player_name"]) for a in stored(data_dir, schemas.ACTIONS)))
+    )
     total = counts.total()
     rows = rows_of(sketches.approx_heavy_players(spark, data_dir))
-    assert {row["name_key"] for row in rows} >= {name for name, n in counts.items() if n >= 0.005 * total}
+    heavy = {name for name, n in counts.items() if n >= 0.005 * total}
+    assert {row["name_key"] for row in rows} >= heavy
     for row in rows:
         assert row["total_actions"] == total
         assert counts[row["name_key"]] >= 0.004 * total
@@ -85,5 +107,9 @@ def test_heavy_players(spark, data_dir):
 
 
 def test_heavy_players_among_far_more_names_than_counters(spark, tmp_path):
-    names = ["early"] * 1500 + ["almost"] * 1190 + [f"p{n}" for n in range(295_810)] + ["late"] * 1500
-    assert_heavy_players(spark, write_tables(tmp_path, hand_actions=[{"player_name": n} for n in names]))
+    names = (
+        ["early"] * 1500 + ["almost"] * 1190 + [f"p{n}" for n in range(295_810)] + ["late"] * 1500
+    )
+    assert_heavy_players(
+        spark, write_tables(tmp_path, hand_actions=[{"player_name": n} for n in names])
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -51,11 +52,14 @@ def crash_after_load(monkeypatch, label: str, run) -> None:
 
 def identities(data_dir: str) -> list[dict]:
     found = {}
-    for document in sorted(by_hand.lake_documents(data_dir), key=lambda d: (d["upload_time"], d["doc_id"])):
-        for row in by_hand.Loader().load_all([document]).rows("global_players", "name_key", "player_name"):
+    for document in by_hand.in_upload_order(data_dir):
+        alone = by_hand.Loader().load_all([document])
+        for row in alone.rows("global_players", "name_key", "player_name"):
             first = {**row, "first_seen": document["upload_time"], "n_documents": 0}
             identity = found.setdefault(row["name_key"], first)
-            identity.update(last_seen=document["upload_time"], n_documents=identity["n_documents"] + 1)
+            identity.update(
+                last_seen=document["upload_time"], n_documents=identity["n_documents"] + 1
+            )
     return list(found.values())
 
 
@@ -72,7 +76,9 @@ def test_identities_of_the_whole_lake(spark, data_dir):
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_late_rows_restarts_and_a_repeated_batch(spark, odd_dir, tmp_path, output_dir, monkeypatch, name):
+def test_late_rows_restarts_and_a_repeated_batch(
+    spark, odd_dir, tmp_path, output_dir, monkeypatch, name
+):
     fixed = {table.name: stored(odd_dir, table) for table in (schemas.SESSIONS, schemas.PLAYERS)}
     inbox = write_tables(tmp_path / "inbox", **fixed)
 
@@ -89,10 +95,22 @@ def test_late_rows_restarts_and_a_repeated_batch(spark, odd_dir, tmp_path, outpu
         result = run()
 
     in_sql = name != "stream_global_players"
-    assert_same_rows(result, sql_result(JOBS[name], odd_dir).to_pylist() if in_sql else identities(odd_dir))
+    assert_same_rows(
+        result, sql_result(JOBS[name], odd_dir).to_pylist() if in_sql else identities(odd_dir)
+    )
+
 
+def test_totals_start_over_when_the_progress_of_their_stream_is_lost(spark, odd_dir, tmp_path):
+    job = JOBS["stream_rebuy_totals"]
+    job(spark, odd_dir, str(tmp_path / "original"))
+    no_progress = shutil.ignore_patterns("_streams")
+    restored = shutil.copytree(tmp_path / "original", tmp_path / "restored", ignore=no_progress)
+    assert_same_rows(job(spark, odd_dir, str(restored)), sql_result(job, odd_dir).to_pylist())
 
-def test_the_lake_takes_each_text_once_however_late_its_copy(spark, odd_dir, tmp_path, output_dir, monkeypatch):
+
+def test_the_lake_takes_each_text_once_however_late_its_copy(
+    spark, odd_dir, tmp_path, output_dir, monkeypatch
+):
     inbox = write_tables(tmp_path / "inbox", lake_documents=stored(odd_dir, schemas.LAKE))
     landed = stored(odd_dir, schemas.HISTORY_FILES)
     deliver(inbox, schemas.HISTORY_FILES, landed[::2])
@@ -106,7 +124,11 @@ def test_the_lake_takes_each_text_once_however_late_its_copy(spark, odd_dir, tmp
     assert_same_rows(
         added,
         (
-            {"lake": file["lake"], "sha256_hash": digest, "text_bytes": len(file["xml_content"].encode())}
+            {
+                "lake": file["lake"],
+                "sha256_hash": digest,
+                "text_bytes": len(file["xml_content"].encode()),
+            }
             for file, digest, outcome in outcomes
             if outcome == "added"
         ),
@@ -122,12 +144,20 @@ def test_a_pack_builds_a_warehouse(spark, sample_dir):
 
 def test_a_large_pack_is_taken_in_order_of_writing(spark, odd_dir, output_dir):
     files = by_hand.history_files(odd_dir)
-    with settings(spark, {MAX_BATCH_BYTES: str(len(Path(odd_dir, "history_files.parquet/0.parquet").read_bytes()) - 1)}):
-        assert_same_rows(stream_history(spark, odd_dir, output_dir), sessions_in_arrival_order(files))
-    assert Warehouse(spark, output_dir).read(schemas.VALIDATION_LOG).count() > 7
+    pack_bytes = Path(odd_dir, "history_files.parquet/0.parquet").stat().st_size
+    with settings(spark, {MAX_BATCH_BYTES: str(pack_bytes - 1)}):
+        result = stream_history(spark, odd_dir, output_dir)
+    assert_same_rows(result, sessions_in_arrival_order(files))
+
+    log = Warehouse(spark, output_dir).read(schemas.VALIDATION_LOG)
+    assert log.count() > 7
+    last_run = log.orderBy(log.log_id.desc()).limit(7).select("check_name", "anomaly_count")
+    assert_same_rows(last_run, JOBS["anomaly_summary"](spark, output_dir))
 
 
-def test_a_folder_stream_resumes_between_ingest_and_shred(spark, odd_dir, tmp_path, output_dir, monkeypatch):
+def test_a_folder_stream_resumes_between_ingest_and_shred(
+    spark, odd_dir, tmp_path, output_dir, monkeypatch
+):
     files = by_hand.history_files(odd_dir)
     for n, file in enumerate(files):
         file.row["last_write_time"] += timedelta(seconds=n)

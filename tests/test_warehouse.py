@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
-from feltlake import Warehouse
-from feltlake.plans.scratch import CHECKPOINT_DIR, discard, spill
+from feltlake import Warehouse, schemas
+from feltlake.jobs.ingest import ingest_lake_text
+from feltlake.maintenance.upkeep import compact_tables
+from feltlake.plans.parallel import in_parallel
+from feltlake.plans.scratch import CHECKPOINT_DIR, scratch_scope, shared_folder, spill
 from feltlake.schemas import Table
 from feltlake.sources.folders import Location
-from feltlake.sources.warehouse import append, replace, upsert
+from feltlake.sources.warehouse import MAX_UPSERTS, append, replace, upsert
+from tests.support import assert_same_rows
 
 NOTES = Table("notes", {"id": "bigint", "text": "string"}, key=("id",))
 TAGS = Table("tags", NOTES.columns, key=("id",), required=("text",), folders={"text": "text"})
@@ -39,10 +44,42 @@ def test_append_upsert_and_replace(spark, notes, output_dir):
     assert contents(spark, output_dir) == {2: "x", 3: "z"}
 
 
+def test_many_upserts_are_merged_and_their_folders_left_for_removal(spark, output_dir):
+    warehouse = Warehouse.at(spark, output_dir)
+    for n in range(MAX_UPSERTS + 2):
+        warehouse.load("a", [upsert(NOTES, spark.sql(f"SELECT {n % 3} AS id, '{n}' AS text"))])
+    assert contents(spark, output_dir) == {n % 3: str(n) for n in range(MAX_UPSERTS + 2)}
+    assert [part.mode for part in warehouse.parts(NOTES)] == ["replace", "upsert"]
+    assert len(warehouse.unused_folders(NOTES)) == MAX_UPSERTS + 1
+
+
+def test_notes_are_stored_with_their_load_and_outlast_later_ones(spark, notes, output_dir):
+    warehouse = Warehouse.at(spark, output_dir)
+    warehouse.load("a", [append(NOTES, notes((1, "a")))], {"first": 1, "second": 1})
+    warehouse.load("b", [], {"second": 2})
+    assert Warehouse(spark, output_dir).notes == {"first": 1, "second": 2}
+
+
+def test_compacting_changes_the_parts_but_no_row(spark, odd_dir, output_dir):
+    ingest_lake_text(spark, odd_dir, output_dir)
+    before = Warehouse(spark, output_dir)
+    report = compact_tables(spark, output_dir, output_dir, ["lake_documents", "hand_actions"])
+    assert sorted(row[:3] for row in report.where("rows_before = rows_after").collect()) == [
+        ("hand_actions", 1, 1),
+        ("lake_documents", 2, 1),
+    ]
+    for table in (schemas.LAKE, schemas.ACTIONS):
+        assert_same_rows(Warehouse(spark, output_dir).read(table), before.read(table))
+    with pytest.raises(ValueError, match="typo"):
+        compact_tables(spark, odd_dir, tables=["typo"])
+
+
 def test_a_failed_write_hides_the_tables_written_beside_it(spark, notes, output_dir):
     failing = notes((1, "a")).selectExpr("id", "string(raise_error('disk full')) AS text")
     with pytest.raises(Exception, match="disk full"):
-        Warehouse.at(spark, output_dir).load("a", [append(NOTES, notes((1, "a"))), append(TAGS, failing)])
+        Warehouse.at(spark, output_dir).load(
+            "a", [append(NOTES, notes((1, "a"))), append(TAGS, failing)]
+        )
     assert list(Path(output_dir).glob("notes/*/*.parquet"))
     assert contents(spark, output_dir) == {}
 
@@ -80,11 +117,19 @@ def test_a_missing_folder_is_an_error_not_an_empty_warehouse(spark, tmp_path):
         Warehouse(spark, str(tmp_path / "typo"))
 
 
-def test_scratch_goes_to_the_shared_folder_and_is_freed_one_by_one(spark):
-    first, second = spill(spark.range(3)), spill(spark.range(4))
-    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    files = [Location.of_url(spark, url) for url in first.inputFiles()]
-    assert all(file.uri.startswith(Location(spark, shared).uri) for file in files)
-    discard(first)
+def test_scratch_goes_to_the_shared_folder_and_a_scope_frees_only_its_own(spark):
+    outside = spill(spark.range(4))
+    with scratch_scope():
+        (inside,) = in_parallel(spark, [lambda: spill(spark.range(3))])
+        files = [Location.of_url(spark, url) for url in inside.inputFiles()]
+        assert all(file.exists() for file in files)
+    shared = Location(spark, spark.conf.get(CHECKPOINT_DIR))
+    assert files and all(file.uri.startswith(shared.uri) for file in files)
     assert not any(file.exists() for file in files)
-    assert second.count() == 4
+    assert outside.count() == 4
+
+
+def test_a_cluster_has_to_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
