@@ -196,21 +196,21 @@ def rolling_looseness(spark: SparkSession, data_dir: str, window: int = 100) ->
     changed style.
     """
     actions, hands, sessions = read_tables(spark, data_dir, ACTIONS, HANDS, SESSIONS)
-    named = keyed_actions(actions).where("name_key IS NOT NULL")
+    keyed = keyed_actions(actions)
     timed = hands_of(sessions.where("start_time IS NOT NULL"), hands).select(*TIME_ORDER)
     enters = F.col("street").eqNullSafe("preflop") & is_type(*VOLUNTARY)
     played = (
-        named.groupBy("hand_id", "name_key")
+        keyed.where("name_key IS NOT NULL")
+        .groupBy("hand_id", "name_key")
         .agg(F.max(enters).alias("entered"))
         .join(timed, "hand_id")
     )
 
     def number(rows: DataFrame, scan: Scan) -> DataFrame:
-        return scan(
-            rows, ["name_key"], TIME_ORDER, hand_seq=count(), so_far=count(F.col("entered"))
-        )
+        entered_so_far = count(F.col("entered"))
+        return scan(rows, ["name_key"], TIME_ORDER, hand_seq=count(), so_far=entered_so_far)
 
-    numbered = scan_groups(played, ["name_key"], number, probe=named)
+    numbered = scan_groups(played, ["name_key"], number, probe=keyed)
     # Looking back needs no window over a whole career: the hands are cut into blocks, and the last
     # ones of each block are also lent to the next.
     size = window * _WINDOWS_PER_BLOCK

@@ -121,7 +121,7 @@ def tournament_skill_rating(spark: SparkSession, data_dir: str, iterations: int
         )
 
     start = members.selectExpr("name_key", "1D AS rating").distinct()
-    return iterate(start, update, iterations, store_every=1 if has_crowds else 7)
+    return iterate(start, update, iterations, store_every=1 if has_crowds else 3)
 
 
 def _fields_and_ties(finishes: DataFrame, players: DataFrame) -> DataFrame:

@@ -66,10 +66,9 @@ def backfill_hand_winners(
     Returns every hand with its number of winners. A split pot keeps a null winner.
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
+    wins = warehouse.read(RESULTS).where("is_winner")
     winners = (
-        warehouse.read(RESULTS)
-        .where("is_winner")
-        .join(warehouse.read(PLAYERS), "player_id")
+        lookup(wins, warehouse.read(PLAYERS), ["player_id"], "inner")
         .groupBy("hand_id", "session_id")
         .agg(F.count_distinct("player_id").alias("n"), F.min("player_id").alias("winner"))
     )

@@ -1,4 +1,7 @@
-"""Fitting, storing and judging the logistic models behind the predictions."""
+"""Fitting, storing and judging the logistic models behind the predictions.
+
+A model's features are SQL expressions over the columns of its examples; a null counts as 0.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feltlake.plans.scratch import checkpoint
 from feltlake.schemas import Table
 from feltlake.sources.folders import literal_path
 from feltlake.sources.warehouse import Change, Warehouse, upsert
@@ -23,6 +27,7 @@ MODELS = Table(
     {
         "model": "string",
         "folder": "string",
+        "features": "array<string>",
         "n_held_out": "bigint",
         "log_loss": "double",
         "baseline_log_loss": "double",
@@ -35,36 +40,35 @@ _LEAST_CHANCE = 1e-6
 _SCORE_BANDS = 1000
 
 
-def feature_vector(features: Sequence[str]) -> Column:
-    """The ``features`` column from SQL expressions; a null counts as 0."""
-    values = ", ".join(f"coalesce(double({feature}), 0)" for feature in features)
-    vector = array_to_vector(F.expr(f"array({values})"))
-    return vector.alias("features", metadata={"n_features": len(features)})
-
-
 def train_and_score(
-    warehouse: Warehouse, name: str, training: DataFrame, examples: DataFrame, *also_store: Change
+    warehouse: Warehouse,
+    name: str,
+    examples: DataFrame,
+    features: Sequence[str],
+    *also_store: Change,
 ) -> DataFrame:
     """Fit a model, store it, and add the ``chance`` that the stored model gives each example.
 
-    Both inputs have ``features`` and a boolean ``label``; the examples also have ``held_out``.
-    The quality on the held-out ones is logged and kept in the ``models`` table.
+    The examples have a boolean ``label``. Those that are ``held_out`` are not learned from, and the
+    quality on them is logged and kept in the ``models`` table.
     """
-    spark = warehouse.spark
     folder = f"_models/{name}-{uuid.uuid4().hex[:12]}"
-    rows = training.selectExpr("features", "double(label) AS label")
-    n_features = examples.schema["features"].metadata["n_features"]
-    rows = rows.unionByName(_prior(spark, n_features))
+    cases = _count_cases(examples.where("NOT held_out"), features)
+    n_examples, n_hits = cases.selectExpr("sum(n)", "sum(hits)").first()
+    # Weights are shares: given large counts, Spark starts from near certainty and diverges.
+    training = cases.selectExpr("features", "hits / n AS label", f"n / {n_examples} AS weight")
     # Newton steps need a handful of passes, and end at the same coefficients on any partitioning.
-    fitted = GeneralizedLinearRegression(family="binomial", tol=1e-5).fit(rows)
-    fitted.save((warehouse.location / folder).uri)
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-5)
+    regression.fit(training).save((warehouse.location / folder).uri)
 
-    scored = _score(warehouse, folder, examples)
-    quality = _quality(scored.where("held_out"), rows.agg(F.avg("label")).first()[0])
-    entry = quality.withColumns({"model": F.lit(name), "folder": F.lit(folder)})
+    scored = _score(warehouse, folder, features, examples)
+    entry = _quality(scored.where("held_out"), n_hits / n_examples).withColumns(
+        {"model": F.lit(name), "folder": F.lit(folder), "features": F.lit(list(features))}
+    )
     parts = warehouse.load(f"train {name}", [upsert(MODELS, entry), *also_store])
     if log.isEnabledFor(logging.INFO):
-        log.info("trained %s", warehouse.read_parts(MODELS, parts).first().asDict())
+        quality = warehouse.read_parts(MODELS, parts).drop("features").first()
+        log.info("trained %s", quality.asDict())
     return scored
 
 
@@ -73,13 +77,27 @@ def score(warehouse: Warehouse, name: str, examples: DataFrame) -> DataFrame:
     entry = warehouse.read(MODELS).where(F.col("model") == name).first()
     if entry is None:
         raise LookupError(f"no model {name!r} in {warehouse.location.uri}")
-    return _score(warehouse, entry["folder"], examples)
+    return _score(warehouse, entry["folder"], entry["features"], examples)
 
 
-def _score(warehouse: Warehouse, folder: str, examples: DataFrame) -> DataFrame:
-    model = GeneralizedLinearRegressionModel.load(literal_path((warehouse.location / folder).uri))
-    chance = f"least(greatest(rint(prediction * 1e8) / 1e8, {_LEAST_CHANCE}), 1 - {_LEAST_CHANCE})"
-    return model.transform(examples).withColumn("chance", F.expr(chance)).drop("prediction")
+def _values(features: Sequence[str]) -> list[str]:
+    return [f"coalesce(double({feature}), 0)" for feature in features]
+
+
+def _count_cases(examples: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The distinct ``features``, each with its ``n`` examples and the ``hits`` among them.
+
+    The fit is the same as on the examples themselves. But features take few values, so its passes
+    run over a table that stops growing with the data.
+    """
+    names = [f"x{place}" for place in range(len(features))]
+    rows = examples.selectExpr(*_values(features), "label").toDF(*names, "label")
+    return checkpoint(
+        rows.union(_prior(examples.sparkSession, len(features)))
+        .groupBy(*names)
+        .agg(F.count("*").alias("n"), F.count_if("label").alias("hits"))
+        .select(array_to_vector(F.array(*names)).alias("features"), "n", "hits")
+    )
 
 
 def _prior(spark: SparkSession, n_features: int) -> DataFrame:
@@ -87,10 +105,22 @@ def _prior(spark: SparkSession, n_features: int) -> DataFrame:
 
     They vanish among real rows, but keep the fit finite on little data or on none.
     """
-    alone = [f"id = {place}" for place in range(n_features)]
-    return spark.range(0, n_features + 1, 1, 1).select(
-        feature_vector(alone), F.expr("explode(array(0D, 1D)) AS label")
-    )
+    alone = _values([f"id = {place}" for place in range(n_features)])
+    return spark.range(0, n_features + 1, 1, 1).selectExpr(*alone, "explode(array(false, true))")
+
+
+def _score(
+    warehouse: Warehouse, folder: str, features: Sequence[str], examples: DataFrame
+) -> DataFrame:
+    """The stored coefficients go into a plain expression, so that no vector is built per row."""
+    model = GeneralizedLinearRegressionModel.load(literal_path((warehouse.location / folder).uri))
+    weights = model.coefficients.toArray().tolist()
+    terms = (f"{weight!r}D * {value}" for weight, value in zip(weights, _values(features)))
+    log_odds = " + ".join([f"{model.intercept!r}D", *terms])
+    # Rounding hides the last digits, which depend on the order in which the fit added things up.
+    rounded = F.expr(f"rint(1e8 / (1 + exp(-({log_odds})))) / 1e8")
+    chance = F.least(F.greatest(rounded, F.lit(_LEAST_CHANCE)), F.lit(1 - _LEAST_CHANCE))
+    return examples.withColumn("chance", chance)
 
 
 def _quality(held_out: DataFrame, base_rate: float) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feltlake.functions.text import key
-from feltlake.models.classifier import feature_vector, train_and_score
+from feltlake.models.classifier import score, train_and_score
 from feltlake.operators.play import (
     AGGRESSIVE,
     PLAY_ORDER,
@@ -23,8 +23,9 @@ from feltlake.operators.play import (
     is_type,
     keyed_actions,
 )
-from feltlake.plans.ordered import BEFORE, WHOLE, Scan, count, highest, running, scan_groups, total
-from feltlake.plans.scratch import checkpoint
+from feltlake.plans.ordered import BEFORE, WHOLE, Scan, count, highest, scan_groups, total
+from feltlake.plans.parallel import stack
+from feltlake.plans.scratch import checkpoint, spill
 from feltlake.plans.skew import lookup
 from feltlake.schemas import ACTIONS, PLAYERS, RESULTS, SESSIONS, Table
 from feltlake.sources.warehouse import Warehouse, replace
@@ -47,20 +48,28 @@ _FOLD_HABIT = (
     f"ln((n_folded - own_folded + {_HABIT_PRIOR})"
     f" / (n_faced - n_folded - (own_faced - own_folded) + {_HABIT_PRIOR}))"
 )
-_FOLD_SITUATION = (
-    _FOLD_HABIT,
-    "try_divide(to_call, to_call + pot)",
-    "least(bets_on_street, 4)",
-    "stake > 0",
-    "has_entered",
-    "has_attacked",
-)
+_FOLD_SITUATION = ("habit", "price", "n_bets", "is_invested", "has_entered", "has_attacked")
 _FOLD_FEATURES = (
     *(f"street = '{street}'" for street in STREETS),
     *(f"IF(preflop, double({feature}), 0)" for feature in _FOLD_SITUATION),
     *(f"IF(preflop, 0, double({feature}))" for feature in _FOLD_SITUATION),
 )
 
+# How one player bet in a hand: how often they made each move, and their largest bet of a street.
+_BETTING = {
+    f"{move}_{street}": f"least(count_if(street = '{street}' AND action_type = '{move}'), 3)"
+    for street in STREETS
+    for move in ("check", *VOLUNTARY)
+} | {
+    f"size_{street}": f"max(IF(street = '{street}' AND action_type = 'bet', size, 0))"
+    for street in STREETS[1:]
+}
+_SHOWDOWN_FEATURES = (
+    "n_rivals = 0",
+    "ln(n_rivals)",
+    *(f"{name} - try_divide(all_{name} - {name}, n_rivals)" for name in _BETTING),
+)
+
 _RETURN_FEATURES = (
     "ln(n_sessions)",
     "ln(n_days)",
@@ -74,28 +83,29 @@ _RETURN_FEATURES = (
 def fold_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every fold, call and raise the chance that it would be a fold.
 
-    The model sees the price, the betting so far and the player's habit in other hands.
+    The model sees the price, the betting so far and the player's habit in other hands, but nothing
+    of the action itself or of what followed. :func:`predict_folds` applies it to new play.
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    actions = keyed_actions(warehouse.read(ACTIONS)).selectExpr(
-        "*", _HELD_OUT, "street <=> 'preflop' AS preflop"
-    )
-    situations = checkpoint(scan_groups(actions, ["hand_id"], _fold_situations))
-    habits = checkpoint(
+    situations = checkpoint(_fold_situations(warehouse.read(ACTIONS).selectExpr("*", _HELD_OUT)))
+    habits = spill(
         situations.where("NOT held_out AND name_key IS NOT NULL")
         .groupBy(*FOLD_HABITS.key)
         .agg(F.count("*").alias("n_faced"), F.count_if("label").alias("n_folded"))
     )
-    examples = checkpoint(
-        lookup(situations, habits, FOLD_HABITS.key).select(
-            "action_id", "held_out", "label", feature_vector(_FOLD_FEATURES)
-        )
-    )
-    training = examples.where("NOT held_out")
-    scored = train_and_score(warehouse, "fold", training, examples, replace(FOLD_HABITS, habits))
+    examples = checkpoint(_with_habits(situations, habits))
+    keep_habits = replace(FOLD_HABITS, habits)
+    scored = train_and_score(warehouse, "fold", examples, _FOLD_FEATURES, keep_habits)
     return scored.selectExpr("action_id", "held_out", "label AS folded", "chance AS p_fold")
 
 
+def predict_folds(warehouse: Warehouse, actions: DataFrame) -> DataFrame:
+    """``action_id`` and ``p_fold`` for the actions of new hands, from the stored fold model."""
+    situations = _fold_situations(actions.withColumn("held_out", F.lit(True)))
+    scored = score(warehouse, "fold", _with_habits(situations, warehouse.read(FOLD_HABITS)))
+    return scored.selectExpr("action_id", "chance AS p_fold")
+
+
 def showdown_win_prediction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -104,43 +114,14 @@ def showdown_win_prediction(
     What counts is how a player bet on each street compared with the others who showed down.
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    contender = ["hand_id", "player_id"]
-    actions = keyed_actions(warehouse.read(ACTIONS)).drop("name_key")
-    potted = running(actions, ["hand_id"], PLAY_ORDER, pot=total(chips(), BEFORE))
-    size = "IF(amount > 0 AND pot > 0, least(double(amount) / double(pot), 2), 0)"
-    moves = {
-        f"{move}_{street}": f"least(count_if(street = '{street}' AND action_type = '{move}'), 3)"
-        for street in STREETS
-        for move in ("check", *VOLUNTARY)
-    } | {
-        f"size_{street}": f"max(IF(street = '{street}' AND action_type = 'bet', {size}, 0))"
-        for street in STREETS[1:]
-    }
-    betting = potted.groupBy(contender).agg(*(F.expr(moves[name]).alias(name) for name in moves))
-    contenders = checkpoint(
-        warehouse.read(RESULTS)
-        .groupBy(contender)
-        .agg(F.expr("any(is_winner <=> true) AS label"), F.count(key("hand_rank")).alias("n_ranks"))
-        .where("n_ranks > 0")
-        .join(betting, contender, "left")
-        .fillna(0, list(moves))
-    )
+    contenders = checkpoint(_contenders(warehouse.read(ACTIONS), warehouse.read(RESULTS)))
     showdowns = contenders.groupBy("hand_id").agg(
-        F.expr("count(*) - 1 AS n_rivals"),
-        *(F.expr(f"sum({name}) AS all_{name}") for name in moves),
+        F.expr("count(*) - 1 AS n_rivals"), *(F.sum(name).alias(f"all_{name}") for name in _BETTING)
     )
-    features = [
-        "n_rivals = 0",
-        "ln(n_rivals)",
-        *(f"{name} - try_divide(all_{name} - {name}, n_rivals)" for name in moves),
-    ]
-    examples = checkpoint(
-        lookup(contenders, showdowns, ["hand_id"]).select(
-            *contender, F.expr(_HELD_OUT), "label", feature_vector(features)
-        )
+    examples = checkpoint(lookup(contenders, showdowns, ["hand_id"]).selectExpr("*", _HELD_OUT))
+    return train_and_score(warehouse, "showdown", examples, _SHOWDOWN_FEATURES).selectExpr(
+        "hand_id", "player_id", "held_out", "label AS won", "chance AS p_win"
     )
-    scored = train_and_score(warehouse, "showdown", examples.where("NOT held_out"), examples)
-    return scored.selectExpr(*contender, "held_out", "label AS won", "chance AS p_win")
 
 
 def player_return_prediction(
@@ -175,43 +156,96 @@ def player_return_prediction(
             F.expr(f"any(day >= 0 AND day < {horizon_days:d}) AS label"),
         )
         .where("n_days > 0")
-        .select("*", feature_vector(_RETURN_FEATURES))
     )
-    training, current = examples.where("NOT held_out"), examples.where("held_out")
-    return train_and_score(warehouse, "return", training, current).selectExpr(
+    scored = train_and_score(warehouse, "return", examples, _RETURN_FEATURES)
+    return scored.where("held_out").selectExpr(
         "name_key", "n_sessions", "days_idle", "label AS returned", "chance AS p_return"
     )
 
 
-def _fold_situations(hands: DataFrame, scan: Scan) -> DataFrame:
+def _fold_situations(actions: DataFrame) -> DataFrame:
     """What each player who faced a bet could see, and what their hand adds to their habit."""
-    faces, folds = is_type("fold", "call", "raise"), is_type("fold")
-    trains = ~F.col("held_out")
-    live_chips = F.when(is_type("ante"), 0).otherwise(chips()).cast("double")
-    seen = scan(hands, ["hand_id"], PLAY_ORDER, pot=total(chips().cast("double"), BEFORE))
-    stake = total(live_chips, BEFORE)
-    seen = scan(seen, ["hand_id", "street", "player_id"], PLAY_ORDER, stake=stake)
-    seen = scan(
-        seen,
-        ["hand_id", "street"],
-        PLAY_ORDER,
-        top_stake=highest(F.col("stake") + live_chips, BEFORE),
-        bets_on_street=count(is_type(*AGGRESSIVE), BEFORE),
+    preflop = F.col("street").eqNullSafe("preflop")
+    faces, folds, attacks = is_type("fold", "call", "raise"), is_type("fold"), is_type(*AGGRESSIVE)
+    live_chips = F.when(is_type("ante"), 0).otherwise(F.col("chips"))
+
+    def look_back(hands: DataFrame, scan: Scan) -> DataFrame:
+        own = scan(
+            hands,
+            ["hand_id", "name_key"],
+            PLAY_ORDER,
+            stake=total(live_chips, BEFORE),
+            has_entered=highest(is_type(*VOLUNTARY), BEFORE),
+            has_attacked=highest(attacks, BEFORE),
+            faced_early=count(faces & preflop, WHOLE),
+            faced_late=count(faces & ~preflop, WHOLE),
+            folded_early=count(folds & preflop, WHOLE),
+            folded_late=count(folds & ~preflop, WHOLE),
+        )
+        return scan(
+            own,
+            ["hand_id"],
+            PLAY_ORDER,
+            pot=total("chips", BEFORE),
+            top_stake=highest(F.col("stake") + live_chips, BEFORE),
+            bets_early=count(attacks & preflop, BEFORE),
+            bets_late=count(attacks & ~preflop, BEFORE),
+        )
+
+    keyed = keyed_actions(actions).withColumn("chips", chips().cast("double"))
+    situations = scan_groups(keyed, ["hand_id"], look_back).where(faces)
+    return situations.withColumns({"preflop": preflop, "label": folds}).selectExpr(
+        "action_id",
+        "held_out",
+        "label",
+        "name_key",
+        "street",
+        "preflop",
+        "has_entered",
+        "has_attacked",
+        "stake > 0 AS is_invested",
+        "least(IF(preflop, bets_early, bets_late), 4) AS n_bets",
+        f"{_in_steps('try_divide(top_stake - stake, top_stake - stake + pot)', 50)} AS price",
+        "IF(held_out, 0, IF(preflop, faced_early, faced_late)) AS own_faced",
+        "IF(held_out, 0, IF(preflop, folded_early, folded_late)) AS own_folded",
     )
-    seen = scan(
-        seen,
-        ["hand_id", "player_id"],
-        PLAY_ORDER,
-        has_entered=highest(is_type(*VOLUNTARY), BEFORE),
-        has_attacked=highest(is_type(*AGGRESSIVE), BEFORE),
+
+
+def _with_habits(situations: DataFrame, habits: DataFrame) -> DataFrame:
+    return (
+        lookup(situations, habits, FOLD_HABITS.key)
+        .withColumn("habit", F.expr(_in_steps(_FOLD_HABIT, 20)))
+        .select("action_id", "held_out", "label", "street", "preflop", *_FOLD_SITUATION)
     )
-    seen = scan(
-        seen.where(faces),
-        ["hand_id", *FOLD_HABITS.key],
-        PLAY_ORDER,
-        own_faced=count(trains, WHOLE),
-        own_folded=count(trains & folds, WHOLE),
+
+
+def _contenders(actions: DataFrame, results: DataFrame) -> DataFrame:
+    """Per hand and player who showed down: the ``_BETTING``, and as ``label`` whether they won."""
+    events = stack(
+        [
+            keyed_actions(actions).withColumn("chips", chips().cast("double")),
+            results.withColumn("showed", key("hand_rank").isNotNull()),
+        ]
     )
-    return seen.withColumns({"label": folds, "to_call": F.expr("top_stake - stake")}).drop(
-        "action_type", "amount", "action_order", "player_id", "top_stake"
+
+    def add_pot(hands: DataFrame, scan: Scan) -> DataFrame:
+        pot, contested = total("chips", BEFORE), highest("showed", WHOLE)
+        return scan(hands, ["hand_id"], [*PLAY_ORDER, "result_id"], pot=pot, contested=contested)
+
+    return (
+        scan_groups(events, ["hand_id"], add_pot)
+        .where("contested")
+        .withColumn("size", F.expr(_in_steps("IF(pot > 0, least(chips / pot, 2), 0)", 8)))
+        .groupBy("hand_id", "player_id")
+        .agg(
+            F.expr("any(showed) AS showed"),
+            F.expr("any(is_winner <=> true) AS label"),
+            *(F.expr(sql).alias(name) for name, sql in _BETTING.items()),
+        )
+        .where("showed")
     )
+
+
+def _in_steps(value: str, per_unit: int) -> str:
+    """SQL that rounds a feature, so that many examples become equal and are fitted as one."""
+    return f"rint({per_unit} * {value}) / {per_unit}"

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from feltlake.functions.text import key
 from feltlake.plans.parallel import in_parallel
-from feltlake.plans.scratch import spill
+from feltlake.plans.scratch import spill, stored_bytes
 from feltlake.plans.skew import lookup
 from feltlake.schemas import Table
 
+# Longer lists are joined by a shuffle, whose result is stored so that it is made only once.
+_SHORT_LIST_BYTES = 8 << 20
+
 
 def enforce_constraints(
     rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]
@@ -38,9 +41,12 @@ def enforce_constraints(
         partial(dangling_ids, judged, foreign_key.column, parents[foreign_key.parent])
         for foreign_key in table.foreign_keys
     ]
-    for foreign_key, ids in zip(table.foreign_keys, in_parallel(rows.sparkSession, searches)):
+    dangling = in_parallel(rows.sparkSession, searches)
+    for foreign_key, ids in zip(table.foreign_keys, dangling):
         marked = lookup(judged, ids.withColumn("_dangles", F.lit(True)), [foreign_key.column])
         judged = _refuse(marked, F.col("_dangles"), foreign_key.reason).drop("_dangles")
+    if any(stored_bytes(ids) > _SHORT_LIST_BYTES for ids in dangling):
+        judged = spill(judged)
     return _check_unique(judged, table) if table.unique else judged
 
 

@@ -66,12 +66,13 @@ def by_name(entries: DataFrame, players: DataFrame) -> DataFrame:
 def dated_seats(players: DataFrame, sessions: DataFrame) -> DataFrame:
     """Named seats with the ``start_time`` and ``end_time`` of their session, if it has a start."""
     times = sessions.select("session_id", "start_time", "end_time")
-    return named_seats(players).join(times.where("start_time IS NOT NULL"), "session_id")
+    return lookup(named_seats(players), times.dropna(subset="start_time"), ["session_id"], "inner")
 
 
 def hands_of(sessions: DataFrame, hands: DataFrame) -> DataFrame:
     """The hands of the given sessions, with the sessions' columns and those of ``TIME_ORDER``."""
-    return hands.withColumn("unnumbered", F.isnull("hand_number")).join(sessions, "session_id")
+    sortable = hands.withColumn("unnumbered", F.isnull("hand_number"))
+    return lookup(sortable, sessions, ["session_id"], "inner")
 
 
 def cash_sessions(sessions: DataFrame) -> DataFrame:

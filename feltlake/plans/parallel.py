@@ -12,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feltlake.sources.folders import Location
+from feltlake.plans.scratch import stored_bytes
 
 _CONCURRENT_JOBS = 12
 _ROW_GROUP_BYTES = 128 << 20
@@ -36,14 +36,11 @@ def spread(rows: DataFrame) -> DataFrame:
     A few megabytes of compressed XML take seconds to parse. Input with a file or a row group for
     each core is left alone, so large inputs are never shuffled for this.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     # DataFrame.inputFiles would copy what may be millions of names into Python, one call each.
-    files = rows._jdf.inputFiles()
-    if not 0 < len(files) < cores:
-        return rows
-    size = sum(Location.of_url(spark, url).size() for url in files)
-    return rows.repartition(cores) if size < cores * _ROW_GROUP_BYTES else rows
+    n_files = len(rows._jdf.inputFiles())
+    is_small = 0 < n_files < cores and stored_bytes(rows) < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores) if is_small else rows
 
 
 def once(expression: Column) -> Column:

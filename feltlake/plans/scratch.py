@@ -13,7 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feltlake.sources.folders import ScratchLocation, literal_path
+from feltlake.sources.folders import Location, ScratchLocation, literal_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -60,6 +60,11 @@ def spill(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(literal_path(folder.uri))
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are read from. Meant for a modest number of files."""
+    return sum(Location.of_url(rows.sparkSession, url).size() for url in rows.inputFiles())
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the spills made inside a block when it ends, so that long runs do not pile them up."""

@@ -24,10 +24,10 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, where a key may be very frequent, to a ``table`` that has each key once.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A side
-    that was just aggregated on the keys does not: its partitioning is reused and the hot key ends
-    up in one task. Null-safe equality hashes differently, which gives both sides a shuffle of their
-    own. Spark still broadcasts ``table`` instead whenever it measures it as small.
+    Adaptive execution splits a skewed join only if no step before or after it shares its shuffle.
+    An aggregate on the same keys does, and the hot key then ends up in one task. Null-safe equality
+    hashes differently, which gives the join a shuffle of its own. Spark still broadcasts ``table``
+    instead whenever it measures it as small.
     """
     if not match_nulls:
         table = table.dropna(subset=list(keys))

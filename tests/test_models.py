@@ -13,7 +13,7 @@ import pytest
 
 from feltlake import Warehouse, schemas
 from feltlake.models import predictions, screening, styles
-from feltlake.models.classifier import MODELS
+from feltlake.models.classifier import MODELS, train_and_score
 from feltlake.models.renames import nickname_change_matching
 from feltlake.operators.play import DECISIONS, STREETS
 from tests.by_hand import key
@@ -95,6 +95,15 @@ def test_style_clusters_are_tight_stable_and_stored(spark, large_dir, output_dir
     )
 
 
+def test_the_fit_holds_when_millions_of_examples_are_equal(spark, output_dir):
+    examples = spark.range(6_000_000).selectExpr(
+        "id % 5 = 0 AS held_out", "id % 3 AS x", "rand(1) < 1 / (1 + exp(9 - 8 * x)) AS label"
+    )
+    scored = train_and_score(Warehouse.at(spark, output_dir), "steep", examples, ["x"])
+    chances = [chance for _, chance in sorted(scored.select("x", "chance").distinct().collect())]
+    assert chances == pytest.approx(1 / (1 + np.exp([9, 1, -7])), abs=0.002)
+
+
 def test_folds_are_predicted_better_than_by_street(spark, large_dir, output_dir):
     scored = predictions.fold_prediction(spark, large_dir, output_dir).toPandas()
     actions = pd.DataFrame(stored(large_dir, schemas.ACTIONS))
@@ -139,6 +148,17 @@ def test_a_fold_prediction_sees_neither_its_action_nor_later_ones(spark, odd_dir
     assert list(before[ids]) == list(after[ids])
 
 
+def test_the_stored_fold_model_scores_new_hands_as_it_did_held_out_ones(spark, odd_dir, output_dir):
+    with pytest.raises(LookupError):
+        warehouse = Warehouse(spark, odd_dir)
+        predictions.predict_folds(warehouse, warehouse.read(schemas.ACTIONS))
+    held_out = predictions.fold_prediction(spark, odd_dir, output_dir).where("held_out")
+    warehouse = Warehouse(spark, output_dir)
+    new_hands = warehouse.read(schemas.ACTIONS).where("hand_id % 5 = 0")
+    scored = predictions.predict_folds(warehouse, new_hands)
+    assert_same_rows(scored, held_out.select("action_id", "p_fold"))
+
+
 def test_showdowns_are_predicted_from_the_betting(spark, large_dir, output_dir):
     rows = predictions.showdown_win_prediction(spark, large_dir, output_dir).toPandas()
     test = rows[rows["held_out"]]
