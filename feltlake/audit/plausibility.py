@@ -103,7 +103,7 @@ def shared_hand_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     hands, sessions = read_tables(spark, data_dir, HANDS, SESSIONS)
     numbered = hands.where("hand_number IS NOT NULL").select("hand_number", "session_id")
-    held = numbered.distinct()
+    held = lookup(numbered, sessions.select("session_id"), ["session_id"], "semi").distinct()
     known = (
         held.groupBy("session_id")
         .agg(F.count("*").alias("n_hands"))

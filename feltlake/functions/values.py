@@ -38,7 +38,7 @@ def read_value(text: Column, kind: str) -> Column:
 
 def is_bad_value(text: Column, kind: str) -> Column:
     """Whether ``text`` holds something that cannot be read as ``kind``. Blanks are not bad."""
-    return text.isNotNull() & (strip(text) != "") & read_value(text, kind).isNull()
+    return text.isNotNull() & read_value(text, kind).isNull() & (strip(text) != "")
 
 
 def is_true(text: Column) -> Column:

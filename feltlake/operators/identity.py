@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feltlake.functions.text import key
 from feltlake.operators.novelty import ELEMENT_ORDER
+from feltlake.plans.parallel import stack
 from feltlake.plans.skew import first_per_key, lookup
 
 
@@ -25,20 +26,13 @@ def merge_global_players(global_players: DataFrame, names: DataFrame, now: datet
     under the ``new_id`` that ``names`` offers for it. The times are load times, not game times.
     """
     stored = global_players.withColumn("name_key", key("player_name"))
-    return (
-        names.withColumnRenamed("player_name", "spelling")
-        .join(stored, "name_key", "left")
-        .withColumns(
-            {
-                "inserted": F.col("global_player_id").isNull(),
-                "global_player_id": F.coalesce("global_player_id", "new_id"),
-                "player_name": F.coalesce("player_name", "spelling"),
-                "first_seen": F.coalesce("first_seen", F.lit(now)),
-                "last_seen": F.lit(now),
-            }
-        )
-        .drop("spelling", "new_id")
+    known = lookup(stored, names.drop("player_name", "new_id"), ["name_key"], "inner")
+    unknown = lookup(names, stored.select("name_key").distinct(), ["name_key"], "anti")
+    inserted = unknown.withColumnRenamed("new_id", "global_player_id").withColumns(
+        {"first_seen": F.lit(now), "inserted": F.lit(True)}
     )
+    updated = known.withColumn("inserted", F.lit(False))
+    return stack([updated, inserted]).withColumn("last_seen", F.lit(now))
 
 
 def link_global_players(

@@ -198,7 +198,7 @@ def _hands(outline: DataFrame) -> DataFrame:
 
 
 def _sighted(seats: DataFrame, global_players: DataFrame, now: datetime) -> DataFrame:
-    names = identity.distinct_player_names(seats, "doc_id", "new_id")
+    names = checkpoint(identity.distinct_player_names(seats, "doc_id", "new_id"))
     return identity.merge_global_players(global_players, names, now)
 
 

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feltlake.plans.scratch import checkpoint
+from feltlake.plans.scratch import checkpoint, spill
 from feltlake.plans.skew import large_groups, lookup
 
 MAX_GROUP_ROWS = "spark.feltlake.maxGroupRows"
@@ -134,31 +134,30 @@ def _scan_whole(
 def _scan_sliced(
     rows: DataFrame, keys: Sequence[str], order: Order, **measures: Measure
 ) -> DataFrame:
-    sliced = checkpoint(_slice(rows, [*keys, *order]))
-    per_slice = sliced.groupBy(*keys, "_slice").agg(
-        *(m.aggregate(m.value).alias(f"_carry_{name}") for name, m in measures.items())
-    )
-    slices = Window.partitionBy(*keys).orderBy("_slice")
-    carries = per_slice.withColumns(
-        {
-            f"_carry_{name}": m.aggregate(f"_carry_{name}").over(
-                slices.rowsBetween(*(WHOLE if m.frame == WHOLE else BEFORE))
-            )
-            for name, m in measures.items()
-        }
-    )
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    piece = [*keys, "_slice"]
+    in_slice = Window.partitionBy(*piece).orderBy(*order)
+    local = {
+        f"_local_{name}": m.aggregate(m.value).over(in_slice.rowsBetween(*m.frame))
+        for name, m in measures.items()
+        if m.frame != WHOLE
+    }
+    sliced = checkpoint(_slice(rows, [*keys, *order]).withColumns(local))
+
+    def carry(m: Measure) -> Column:
+        """What the other slices of its group add to a slice."""
+        others = WHOLE if m.frame == WHOLE else BEFORE
+        slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*others)
+        return m.aggregate(m.aggregate(m.value)).over(slices)
 
     def result(name: str, m: Measure) -> Column:
-        carry = F.col(f"_carry_{name}")
-        if m.frame == WHOLE:
-            return m.merge(carry)
-        return m.merge(carry, m.aggregate(m.value).over(within.rowsBetween(*m.frame)))
+        parts = [f"_carry_{name}"] if m.frame == WHOLE else [f"_carry_{name}", f"_local_{name}"]
+        return m.merge(*map(F.col, parts))
 
+    carries = [carry(m).alias(f"_carry_{name}") for name, m in measures.items()]
     return (
-        lookup(sliced, carries, [*keys, "_slice"], match_nulls=True)
+        lookup(sliced, spill(sliced.groupBy(*piece).agg(*carries)), piece, match_nulls=True)
         .withColumns({name: result(name, m) for name, m in measures.items()})
-        .drop("_slice", *(f"_carry_{name}" for name in measures))
+        .select(*rows.columns, *measures)
     )
 
 

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A batch of documents must fit in 2 GB, and one document may exceed a megabyte.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Joins on nicknames, hashes and session codes count on skewed partitions being split.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

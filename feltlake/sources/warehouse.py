@@ -14,6 +14,7 @@ files are never changed or removed. There may be many readers but only one write
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
@@ -29,6 +30,8 @@ from feltlake.plans.skew import lookup
 from feltlake.schemas import Table
 from feltlake.sources.folders import Location, literal_path
 
+log = logging.getLogger(__name__)
+
 # Readers merge a table's upserts on the fly. Beyond this many, the writer merges them for good.
 MAX_UPSERTS = 16
 
@@ -99,7 +102,10 @@ class Warehouse:
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None) -> Warehouse:
         """Open or create a warehouse; without a folder, a new one in ``spark.checkpoint.dir``."""
-        return cls(spark, folder or new_folder(spark, "warehouse"), create=True)
+        if not folder:
+            folder = new_folder(spark, "warehouse")
+            log.info("no output folder was given; writing to %s", folder)
+        return cls(spark, folder, create=True)
 
     @classmethod
     def branch(cls, spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:

@@ -6,6 +6,7 @@ import inspect
 import math
 import os
 from collections.abc import Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -16,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from feltlake import schemas
+from feltlake.cli import JOBS
 
 INPUT_TABLES = (
     schemas.HISTORY_FILES,
@@ -98,6 +100,12 @@ def sql_result(job, data_dir: str) -> pa.Table:
         return db.sql(sql).to_arrow_table()
 
 
+def run_together(spark, data_dir: str, names: Iterable[str]) -> dict[str, Future[pa.Table]]:
+    """Run jobs side by side, since on small tables each keeps only one core busy."""
+    with ThreadPoolExecutor(6) as pool:
+        return {n: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[n]) for n in names}
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | Iterable[dict]) -> None:
     """Compare two bags of rows: floats to nine digits, everything else exactly."""
     actual, expected = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from feltlake.cli import JOBS
-from tests.support import write_tables
+from tests.support import run_together, write_tables
 
 # The jobs that report zeros; all others return nothing.
 FIXED_ROWS = {
@@ -22,10 +22,10 @@ FIXED_ROWS = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def results(spark, tmp_path_factory):
+    return run_together(spark, write_tables(tmp_path_factory.mktemp("empty")), JOBS)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_job_on_empty_tables(results, name):
+    assert results[name].result().num_rows == FIXED_ROWS.get(name, 0)

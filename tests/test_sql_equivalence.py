@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from functools import cache
 from pathlib import Path
 
 import pytest
 
 import feltlake
 from feltlake.cli import JOBS
-from tests.support import assert_same_rows, sql_result
+from tests.support import assert_same_rows, run_together, sql_result
 
 STATED_IN_SQL = sorted(path.stem for path in Path(feltlake.__file__).parent.rglob("*.sql"))
 
 
+@pytest.fixture(scope="module")
+def results_on(spark):
+    return cache(lambda data_dir: run_together(spark, data_dir, STATED_IN_SQL))
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_matches_its_sql(spark, data_dir, name):
-    actual = JOBS[name](spark, data_dir).toArrow()
+def test_job_matches_its_sql(results_on, data_dir, name):
+    actual = results_on(data_dir)[name].result()
     expected = sql_result(JOBS[name], data_dir)
 
     assert actual.column_names == expected.column_names
