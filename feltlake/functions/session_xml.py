@@ -38,14 +38,17 @@ _OPTIONS = {
 _ENVELOPE_START = "<feltlake_envelope>"
 _ENVELOPE_END = "<feltlake_seal>1</feltlake_seal></feltlake_envelope>"
 
+# The two characters that XML forbids and the parser lets through.
+_FORBIDDEN = ("\ufffe", "\uffff")
+
 _COMMENT_OR_INSTRUCTION = r"<!--.*?-->|<\?.*?\?>"
 # The envelope would also let CDATA and character entities stand beside the root.
 _BESIDE_ROOT = rf"(?>[ \t\r\n]+|{_COMMENT_OR_INSTRUCTION})*+"
-_ROOT_COMES_FIRST = rf"(?s)\A{_BESIDE_ROOT}<session"
+_ROOT_COMES_FIRST = rf"(?s)\A\uFEFF?{_BESIDE_ROOT}<session"
 _ROOT_COMES_LAST = rf"(?s)(?:</session\s*>|<session(?:\s[^<]*)?/>){_BESIDE_ROOT}\z"
 _USUAL_ENDINGS = ("</session>", "</session>\n", "</session>\r\n")
-# A declaration that spans lines is still in the text, and may not stand inside the envelope.
-_DECLARATION = r"\A<\?xml\s+version\s*=[^<>?]*\?>"
+# A text may still have a byte-order mark or a declaration, which cannot stand inside the envelope.
+_PROLOGUE = r"\A\uFEFF?(?:<\?xml\s+version\s*=[^<>?]*\?>)?"
 
 # A capital in a value is followed by a quote or a tag before any of these. Few documents match.
 _MAY_HAVE_CAPITALISED_NAME = r"""[A-Z][^A-Z<>="']*+[>=]"""
@@ -79,15 +82,16 @@ EVERYTHING = Parts(tuple(GENERAL), players=True, hands=True, actions=True, resul
 
 def parse_envelope(text: Column, parts: Parts) -> Column:
     """Parse a document. Pass the result to :func:`is_session` and :func:`session_fields`."""
-    undeclared = F.regexp_replace(text, _DECLARATION, "")
-    body = F.when(text.startswith("<?xml"), undeclared).otherwise(text)
+    is_bare = text.startswith("<session")
+    body = F.when(is_bare, text).otherwise(F.regexp_replace(text, _PROLOGUE, ""))
     wrapped = F.concat(F.lit(_ENVELOPE_START), body, F.lit(_ENVELOPE_END))
     case_safe = F.when(
         text.rlike(_MAY_HAVE_CAPITALISED_NAME),
         F.regexp_replace(wrapped, _NAME_IN_A_TAG, _CAPITAL_DOUBLED_IN_FRONT),
     ).otherwise(wrapped)
     ends_well = reduce(or_, [*map(text.endswith, _USUAL_ENDINGS), text.rlike(_ROOT_COMES_LAST)])
-    candidate = F.when(text.rlike(_ROOT_COMES_FIRST) & ends_well, case_safe)
+    is_forbidden = reduce(or_, map(text.contains, _FORBIDDEN))
+    candidate = F.when(text.rlike(_ROOT_COMES_FIRST) & ends_well & ~is_forbidden, case_safe)
     return F.from_xml(candidate, _schema(parts), _OPTIONS)
 
 

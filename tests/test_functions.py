@@ -49,6 +49,10 @@ BORDERLINE_XML = [
     "<session><note>&</note></session>",
     "<session>&undefined;</session>",
     "<session>\x01</session>",
+    "<session>\uffff</session>",
+    "\ufeff<session/>",
+    '\ufeff<?xml version="1.0"?><session/>',
+    " \ufeff<session/>",
     '<session a="1" a="2"/>',
     '<session a="<"/>',
     '<session a="1" A="2" x:y="3"><x:z/></session>',
