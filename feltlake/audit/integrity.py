@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from feltlake import defaults
 from feltlake.functions.times import as_utc
-from feltlake.jobs.shred import SHRED
 from feltlake.operators import backlog, checks
 from feltlake.operators.keys import next_id
 from feltlake.plans.parallel import stack
 from feltlake.schemas import (
     ACTIONS,
+    CORE_TABLES,
     GLOBAL_PLAYERS,
     HANDS,
     LAKE,
@@ -26,7 +26,7 @@ from feltlake.schemas import (
     SESSIONS,
     VALIDATION_LOG,
 )
-from feltlake.sources.lake import Core, core_parts_after, read_core, read_core_parts, read_lake
+from feltlake.sources.lake import SHRED, Core, read_core, read_core_parts, read_lake
 from feltlake.sources.warehouse import Warehouse, append, read_tables
 
 # The label of a validation's load, and the name of the note that says what it covered.
@@ -212,7 +212,7 @@ def duplicate_file_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _carried_summary(warehouse: Warehouse, core: Core, log: DataFrame) -> DataFrame:
     """Counts can be carried over only if nothing but the shredder has written since."""
     last_run = warehouse.notes.get(_VALIDATE)
-    parts = core_parts_after(warehouse, last_run["version"]) if last_run else []
+    parts = warehouse.parts_after(last_run["version"], CORE_TABLES) if last_run else []
     if not last_run or any(part.label != SHRED for part in parts):
         return checks.anomaly_summary(core)
     earlier = log.where(F.col("log_id") >= last_run["first_id"]).selectExpr(

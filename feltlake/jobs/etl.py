@@ -23,6 +23,7 @@ from feltlake.operators.backlog import staging_backlog
 from feltlake.operators.checks import table_counts
 from feltlake.plans.parallel import stack
 from feltlake.plans.scratch import scratch_scope
+from feltlake.schemas import LAKES
 from feltlake.sources.lake import read_core, read_lake
 from feltlake.sources.landing import history_root, scan_history
 from feltlake.sources.warehouse import Warehouse
@@ -38,6 +39,8 @@ class EtlConfig:
     """The folder of the lake and the core tables."""
     lakes: Sequence[str] | None = None
     """The lakes to upload and shred; all if not given."""
+    discovered_only: bool = False
+    """Whether to upload only from the folders that ``discover_lakes`` last stored."""
     hash_mode: str = "bytes"
     """What makes two files copies: equal ``text`` or equal ``bytes``."""
     unique_session: bool = True
@@ -65,6 +68,8 @@ def run_scheduled(
     now = as_utc()
     warehouse = Warehouse.at(spark, config.warehouse)
     files = scan_history(spark, config.history_root, config.lakes, since=since)
+    if config.discovered_only:
+        files = files.join(warehouse.read(LAKES), "lake", "semi")
     with scratch_scope():
         added = ingest_lake(files, warehouse, config.hash_mode, config.unique_session, now).added
     claimed = shred_pending(warehouse, config.lakes, per_lake=batch_size, now=now)

@@ -12,14 +12,15 @@ from feltlake import defaults
 from feltlake.functions.session_xml import Parts
 from feltlake.functions.text import key
 from feltlake.functions.times import as_utc
-from feltlake.jobs.preview import pending_documents
 from feltlake.operators import identity
+from feltlake.operators.documents import loadable_documents
 from feltlake.operators.elements import shred_players
 from feltlake.operators.keys import assign_keys, first_unused_ids
 from feltlake.operators.novelty import ELEMENT_ORDER
 from feltlake.plans.parallel import in_parallel
 from feltlake.plans.scratch import checkpoint
 from feltlake.schemas import GLOBAL_PLAYERS, PLAYERS
+from feltlake.sources.lake import read_pending
 from feltlake.sources.warehouse import Warehouse, replace
 
 
@@ -36,7 +37,7 @@ def merge_global_players(
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     stored = warehouse.read(GLOBAL_PLAYERS)
-    pending = pending_documents(warehouse, Parts(players=True))
+    pending = loadable_documents(read_pending(warehouse), Parts(players=True))
     names, first_ids = in_parallel(
         spark,
         [

@@ -40,7 +40,7 @@ def shred_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     A missing or bad value reads as null and the row stays.
     """
     warehouse = Warehouse(spark, data_dir)
-    headers = elements.shred_sessions(pending_documents(warehouse, Parts(tuple(GENERAL))))
+    headers = elements.shred_sessions(_pending(warehouse, Parts(tuple(GENERAL))))
     return novelty.new_sessions(headers, warehouse.read(SESSIONS)).select(
         "session_key",
         "session_code",
@@ -61,7 +61,7 @@ def shred_session_details(
     ``field_map`` names the element behind a column where a client spells it differently.
     """
     wanted = tuple(dict.fromkeys([*SESSION_DETAILS, *(field_map or {}).values()]))
-    documents = pending_documents(Warehouse(spark, data_dir), Parts(wanted))
+    documents = _pending(Warehouse(spark, data_dir), Parts(wanted))
     details = elements.shred_session_details(documents, field_map)
     return details.select("doc_id", "session_key", *SESSION_DETAILS)
 
@@ -69,7 +69,7 @@ def shred_session_details(
 def shred_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the seats that are new to their session, with the global id their name has so far."""
     warehouse = Warehouse(spark, data_dir)
-    seats = elements.shred_players(pending_documents(warehouse, Parts(players=True)))
+    seats = elements.shred_players(_pending(warehouse, Parts(players=True)))
     new = novelty.new_players(seats, warehouse.read(SESSIONS), warehouse.read(PLAYERS))
     linked = identity.link_global_players(new, warehouse.read(GLOBAL_PLAYERS), "stored_global_id")
     return linked.select(
@@ -85,7 +85,7 @@ def shred_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the nicknames in the pending documents, each in the spelling it has first."""
-    documents = pending_documents(Warehouse(spark, data_dir), Parts(players=True))
+    documents = _pending(Warehouse(spark, data_dir), Parts(players=True))
     names = identity.distinct_player_names(elements.shred_players(documents))
     return names.select("name_key", "player_name")
 
@@ -93,7 +93,7 @@ def distinct_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def shred_hands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the hands that are new to their session; of a file that has grown, the later ones."""
     warehouse = Warehouse(spark, data_dir)
-    hands = elements.shred_hands(pending_documents(warehouse, Parts(hands=True)))
+    hands = elements.shred_hands(_pending(warehouse, Parts(hands=True)))
     new = novelty.new_hands(hands, warehouse.read(SESSIONS), warehouse.read(HANDS))
     return new.select("session_key", "hand_number", "doc_id", "pot_size")
 
@@ -152,7 +152,7 @@ def assign_identity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, data_dir)
     sessions, hands = warehouse.read(SESSIONS), warehouse.read(HANDS)
-    parsed = pending_documents(warehouse, Parts(hands=True))
+    parsed = _pending(warehouse, Parts(hands=True))
     documents, first_session_id, first_hand_id = in_parallel(
         spark,
         [
@@ -184,7 +184,7 @@ def assign_identity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pending_documents(warehouse: Warehouse, parts: Parts) -> DataFrame:
+def _pending(warehouse: Warehouse, parts: Parts) -> DataFrame:
     """The loadable documents that wait to be shredded, with the given parts parsed."""
     return loadable_documents(read_pending(warehouse), parts)
 
@@ -192,7 +192,7 @@ def pending_documents(warehouse: Warehouse, parts: Parts) -> DataFrame:
 def _decided(warehouse: Warehouse, parts: Parts) -> tuple[DataFrame, DataFrame]:
     """The pending documents, and the decisions that their actions or results are to follow."""
     sessions, players = warehouse.read(SESSIONS), warehouse.read(PLAYERS)
-    documents = spill(split_hands(pending_documents(warehouse, parts), parts, "doc_order"))
+    documents = spill(split_hands(_pending(warehouse, parts), parts, "doc_order"))
     seats = elements.shred_players(documents).select(*novelty.SEAT_KEY, *novelty.ELEMENT_ORDER)
     # A dry run hands out no ids; any value marks a player as seated.
     new_players = novelty.new_players(seats, sessions, players).withColumn("player_id", F.lit(0))

@@ -23,8 +23,8 @@ from feltlake.plans.scratch import scratch_scope
 from feltlake.plans.skew import attach
 from feltlake.schemas import LAKE, LEDGER, Table
 from feltlake.sources.lake import (
+    SHRED,
     Core,
-    core_parts_after,
     read_core,
     read_core_parts,
     read_documents,
@@ -35,9 +35,6 @@ from feltlake.sources.warehouse import Change, Part, Warehouse, append, replace,
 
 log = logging.getLogger(__name__)
 
-# The label of the shredder's loads, and the name of the note in which it keeps its id counters.
-SHRED = "shred"
-
 # Asked before each table is written, with the numbers of the batches that are being stored.
 StopRequest = Callable[[range, Table], bool]
 
@@ -71,9 +68,10 @@ def shred_pending(
     now = as_utc(now)
     parts = []
     with scratch_scope():
-        documents = claim(warehouse, lakes, per_lake)
-        for load in split_into_loads(documents, order, batch_size, max_loads):
-            parts += _store(warehouse, load, now, order, partial(check_stop, load.batches))
+        loads = split_into_loads(claim(warehouse, lakes, per_lake), order, batch_size, max_loads)
+        for load in loads:
+            drains = load is loads[-1] and lakes is None and per_lake is None
+            parts += _store(warehouse, load, now, order, drains, partial(check_stop, load.batches))
             log.info("stored batch %d", load.batches[-1])
     return warehouse.read_parts(LEDGER, parts)
 
@@ -194,6 +192,7 @@ def _store(
     load: Load,
     now: datetime,
     order: Sequence[str],
+    drains: bool,
     before_write: Callable[[Table], None],
 ) -> list[Part]:
     with scratch_scope():
@@ -202,8 +201,8 @@ def _store(
             [partial(parse_for_loading, load.documents), partial(_starting_point, warehouse)],
         )
         shredded = shred(parsed, stored, first_ids, now, order)
-        counters = {"version": warehouse.version + 1, "next_ids": shredded.next_ids}
-        return warehouse.load(SHRED, _changes(load, shredded, now), {SHRED: counters}, before_write)
+        note = {"version": warehouse.version + 1, "next_ids": shredded.next_ids, "drained": drains}
+        return warehouse.load(SHRED, _changes(load, shredded, now), {SHRED: note}, before_write)
 
 
 def _starting_point(warehouse: Warehouse) -> tuple[Core, dict[str, int]]:
@@ -212,11 +211,11 @@ def _starting_point(warehouse: Warehouse) -> tuple[Core, dict[str, int]]:
     Only the first run searches the whole tables for those. Later ones continue its counters, and
     search just what other jobs have loaded since.
     """
-    stored, counters = read_core(warehouse), warehouse.notes.get(SHRED)
-    if counters is None:
+    stored, last_shred = read_core(warehouse), warehouse.notes.get(SHRED)
+    if last_shred is None:
         return stored, first_unused_ids(stored, ID_COLUMNS)
-    first_ids = counters["next_ids"]
-    if parts := core_parts_after(warehouse, counters["version"]):
+    first_ids = last_shred["next_ids"]
+    if parts := warehouse.parts_after(last_shred["version"], schemas.CORE_TABLES):
         unused = first_unused_ids(read_core_parts(warehouse, parts), ID_COLUMNS)
         first_ids = {name: max(first_ids[name], unused[name]) for name in ID_COLUMNS}
     return stored, first_ids

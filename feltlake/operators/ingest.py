@@ -21,7 +21,7 @@ from feltlake.operators.keys import next_id
 from feltlake.plans.ordered import offsets
 from feltlake.plans.parallel import in_parallel, spread, stack
 from feltlake.plans.scratch import checkpoint, spill
-from feltlake.plans.skew import attach, first_per_key
+from feltlake.plans.skew import attach, first_per_key, not_stored
 
 FINGERPRINTS = {"text": fingerprint_text, "bytes": fingerprint_bytes}
 
@@ -63,10 +63,11 @@ def plan_intake(
 
     order = [*order, "sha256_hash", "file_id"]
     keys = sessions.select(*dict.fromkeys(["lake", "session_code", *order]))
-    chosen = fresh = dedup_by_hash(keys, lake, order)
+    n_files = examined.count()
+    chosen = fresh = dedup_by_hash(keys, lake, order, n_files)
     if unique_session:
         fresh = checkpoint(fresh)
-        chosen = dedup_by_session(fresh, lake, order)
+        chosen = dedup_by_session(fresh, lake, order, n_files)
     accepted, totals = offsets(chosen, order, place=F.lit(1))
     doc_ids = accepted.selectExpr("file_id", f"place + {first_doc_id:d} AS doc_id")
 
@@ -84,26 +85,31 @@ def plan_intake(
 
 
 def dedup_by_hash(
-    documents: DataFrame, lake: DataFrame, order: Sequence[str] = PATH_ORDER
+    documents: DataFrame,
+    lake: DataFrame,
+    order: Sequence[str] = PATH_ORDER,
+    at_most: int | None = None,
 ) -> DataFrame:
-    """The first document per lake and hash, unless that lake stores the hash already."""
+    """The first document per lake and hash, unless that lake stores the hash already.
+
+    Saying how many documents there are ``at_most`` makes a small batch cheaper.
+    """
     keys = ["lake", "sha256_hash"]
-    return first_per_key(documents, keys, order).join(lake.select(keys).distinct(), keys, "anti")
+    return not_stored(first_per_key(documents, keys, order), lake, keys, at_most)
 
 
 def dedup_by_session(
-    documents: DataFrame, lake: DataFrame, order: Sequence[str] = PATH_ORDER
+    documents: DataFrame,
+    lake: DataFrame,
+    order: Sequence[str] = PATH_ORDER,
+    at_most: int | None = None,
 ) -> DataFrame:
-    """The first document per lake and session code, unless that lake stores the code already.
-
-    Documents without a code clash with nothing.
-    """
+    """Like :func:`dedup_by_hash`, but by session code. Documents without one clash with nothing."""
     keys = ["lake", "code_key"]
-    keyed = documents.withColumn("code_key", key("session_code"))
-    stored = lake.select("lake", key("session_code").alias("code_key")).distinct()
+    keyed, stored = (rows.withColumn("code_key", key("session_code")) for rows in (documents, lake))
     firsts = first_per_key(keyed.where("code_key IS NOT NULL"), keys, order)
     codeless = keyed.where("code_key IS NULL")
-    return stack([firsts.join(stored, keys, "anti"), codeless]).drop("code_key")
+    return stack([not_stored(firsts, stored, keys, at_most), codeless]).drop("code_key")
 
 
 def summarize_lakes(files: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feltlake.plans.scratch import stored_bytes
+from feltlake.sources.folders import Location
 
 _CONCURRENT_JOBS = 12
-_ROW_GROUP_BYTES = 128 << 20
+_SMALLEST_SPLIT = 4 << 20
 
 
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list:
@@ -33,14 +33,18 @@ def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list:
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is too small for Spark to split.
 
-    A few megabytes of compressed XML take seconds to parse. Input with a file or a row group for
-    each core is left alone, so large inputs are never shuffled for this.
+    A few megabytes of compressed XML take seconds to parse. Input that has a file or a sizeable row
+    group for each core is left alone, so large inputs are never shuffled for this.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     # DataFrame.inputFiles would copy what may be millions of names into Python, one call each.
-    n_files = len(rows._jdf.inputFiles())
-    is_small = 0 < n_files < cores and stored_bytes(rows) < cores * _ROW_GROUP_BYTES
-    return rows.repartition(cores) if is_small else rows
+    urls = rows._jdf.inputFiles()
+    if not 0 < len(urls) < cores:
+        return rows
+    files = [Location.of_url(spark, url) for url in urls]
+    n_splits = sum(min(file.row_groups(), file.size() // _SMALLEST_SPLIT + 1) for file in files)
+    return rows.repartition(cores) if n_splits < cores else rows
 
 
 def once(expression: Column) -> Column:

@@ -45,8 +45,22 @@ def attach(
     broadcast gigabytes of it. So the join is a shuffle, unless the facts are plain numbers and
     ``n_facts``, their counted rows, shows them to be few.
     """
-    few = n_facts is not None and n_facts <= _MOST_BROADCAST_ROWS
-    return documents.join(facts.hint("broadcast" if few else "merge"), on)
+    return documents.join(facts.hint("broadcast" if _are_few(n_facts) else "merge"), on)
+
+
+def not_stored(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], n_rows: int | None = None
+) -> DataFrame:
+    """The ``rows`` whose key ``stored`` does not have. ``stored`` may repeat a key very often.
+
+    If ``n_rows`` shows the rows to be few, the hashes of their keys are broadcast to sift
+    ``stored`` first, so that a small batch does not shuffle the keys of a large table.
+    """
+    stored_keys = stored.select(*keys)
+    if _are_few(n_rows):
+        wanted = F.broadcast(rows.select(F.xxhash64(*keys).alias("_wanted")))
+        stored_keys = stored_keys.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "semi")
+    return rows.join(stored_keys.distinct(), list(keys), "anti")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -79,6 +93,10 @@ def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame
     return None if large.isEmpty() else spill(large)
 
 
+def _are_few(n_rows: int | None) -> bool:
+    return n_rows is not None and n_rows <= _MOST_BROADCAST_ROWS
+
+
 def _pick(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], by: Callable[..., Column]
 ) -> DataFrame:

@@ -29,9 +29,6 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._fs.isDirectory(self._path)
-
     def names(self) -> list[str]:
         """The names directly inside this folder, sorted; none if it is missing."""
         if not self.exists():
@@ -42,6 +39,13 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def row_groups(self) -> int:
+        """Into how many pieces a scan can split this file: its row groups, if it is Parquet."""
+        if not self.uri.endswith(".parquet"):
+            return 1
+        reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._fs.getConf(), self._path).getBlocks().size()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

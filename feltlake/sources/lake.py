@@ -11,6 +11,10 @@ from feltlake import schemas
 from feltlake.plans.scratch import spill
 from feltlake.sources.warehouse import Part, Warehouse
 
+# The label of the shredder's loads, and the name of the note that it leaves with the latest one:
+# that load's ``version``, the ``next_ids``, and whether it ``drained`` the backlog.
+SHRED = "shred"
+
 
 class Core(NamedTuple):
     """The six core tables."""
@@ -39,12 +43,6 @@ def read_core(warehouse: Warehouse) -> Core:
     return Core(**{field: warehouse.read(table) for field, table in CORE_FIELDS.items()})
 
 
-def core_parts_after(warehouse: Warehouse, version: int) -> list[Part]:
-    """The parts of the core tables that were loaded after that version of the warehouse."""
-    parts = (part for table in schemas.CORE_TABLES for part in warehouse.parts(table))
-    return [part for part in parts if part.version > version]
-
-
 def read_core_parts(warehouse: Warehouse, parts: list[Part]) -> Core:
     """The rows of the core tables in the given parts."""
     return Core(**{field: warehouse.read_parts(t, parts) for field, t in CORE_FIELDS.items()})
@@ -79,7 +77,16 @@ def read_documents(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
 
 
 def read_pending(warehouse: Warehouse) -> DataFrame:
-    """The documents that wait to be shredded, found without touching the XML of the others."""
+    """The documents that wait to be shredded, found without touching the XML of the others.
+
+    If the last shred left nothing and there were only uploads since, they are just those uploads.
+    """
+    last_shred = warehouse.notes.get(SHRED)
+    if last_shred and last_shred["drained"]:
+        since = warehouse.parts_after(last_shred["version"], [schemas.LAKE, schemas.LEDGER])
+        if all((part.table, part.mode) == (schemas.LAKE.name, "append") for part in since):
+            uploads = warehouse.read_parts(schemas.LAKE, since)
+            return uploads.where("NOT processed").drop("processed")
     pending = read_lake(warehouse).where("NOT processed").drop("processed")
     return read_documents(warehouse, pending) if warehouse.has(schemas.LEDGER) else pending
 

@@ -9,6 +9,9 @@
 Every load writes to new folders and readers follow only the newest manifest, so a job that dies
 between two tables leaves nothing visible and nothing to clean up before it is run again. Stored
 files are never changed or removed. There may be many readers but only one writer at a time.
+
+The feeds may keep growing in their ``<table>.parquet``. All other tables must be added to by loads,
+because jobs go by the manifest to tell what is new since they last ran.
 """
 
 from __future__ import annotations
@@ -125,6 +128,10 @@ class Warehouse:
         """The parts that make up a table now, oldest first."""
         return [part for part in _current(self._initial + self._loaded) if part.table == table.name]
 
+    def parts_after(self, version: int, tables: Iterable[Table]) -> list[Part]:
+        """The parts of these tables that were loaded after that version of the warehouse."""
+        return [part for table in tables for part in self.parts(table) if part.version > version]
+
     def has(self, table: Table) -> bool:
         """Whether the table was ever written."""
         return bool(self.parts(table))

@@ -48,8 +48,8 @@ def start_history_stream(
 ) -> StreamingQuery:
     """Ingest, shred and validate each micro-batch of a stream of history files.
 
-    The log gets the counts of the whole warehouse after each batch, but a batch never reads the
-    actions and results of earlier ones, so it does not slow down as they pile up.
+    The log gets the counts of the whole warehouse after each batch. They are carried over from the
+    batch before, so earlier actions and results are read only after a repair or a compaction.
     """
 
     def store(batch: DataFrame, done: Done) -> None:

@@ -10,6 +10,7 @@ import pytest
 
 from feltlake import Warehouse, cli, defaults, schemas
 from feltlake.jobs import etl
+from feltlake.jobs.landing import discover_lakes
 from tests import by_hand
 from tests.support import rows_of, stored, write_tree
 
@@ -122,6 +123,15 @@ def test_scheduled_runs_build_a_warehouse_from_a_folder(spark, tmp_path, output_
     assert ask("SELECT max(tablename) FROM game_sessions") == ["Aspen 12345"]
 
 
+def test_a_run_can_keep_to_the_discovered_lakes(spark, tmp_path, output_dir):
+    root = land(tmp_path / "history", {"Tables/1001.xml": CASH_GAME})
+    discover_lakes(spark, output_dir, output_dir, root)
+    land(tmp_path / "history", {"Stray/2001.xml": TOURNAMENT})
+    etl.run_scheduled(spark, etl.EtlConfig(root, output_dir, discovered_only=True))
+    lake = Warehouse(spark, output_dir).read(schemas.LAKE)
+    assert [row["lake"] for row in lake.collect()] == ["Tables"]
+
+
 def test_a_failed_step_ends_the_run(spark, tmp_path, output_dir):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         etl.run_scheduled(spark, etl.EtlConfig(str(tmp_path / "nowhere"), output_dir))

@@ -7,6 +7,8 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from feltlake.plans.graphs import connected_components
 from feltlake.plans.kernels import reciprocal_sums, reciprocal_sums_of_crowds
 from feltlake.plans.neighbors import nearest_neighbors
 from feltlake.plans.pairs import MAX_TILE_MEMBERS, shared_groups
-from feltlake.plans.skew import attach, lookup
+from feltlake.plans.parallel import spread
+from feltlake.plans.skew import attach, lookup, not_stored
 from tests.support import assert_same_rows, settings
 
 NO_SHORTCUTS = {
@@ -131,6 +134,23 @@ def test_documents_are_never_broadcast_and_their_facts_only_if_counted_few(spark
     assert "BuildRight" in plan_of(attach(documents, facts.limit(9), "doc_id", n_facts=9))
 
 
+@pytest.mark.parametrize("n_rows", [None, 10])
+def test_stored_keys_are_dropped_whether_or_not_the_batch_is_known_to_be_small(spark, n_rows):
+    rows = spark.range(10).selectExpr("id % 2 AS a", "nullif(id, 3) AS b")
+    stored = spark.range(600).selectExpr("0L AS a", "nullif(id % 6, 3) AS b")
+    new = not_stored(rows, stored, ["a", "b"], n_rows)
+    assert_same_rows(new, rows.where("a = 1 OR b >= 6"))
+
+
+def test_only_a_scan_that_cannot_be_split_is_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    noise = pa.table({"content": [random.randbytes(1 << 22) for _ in range(cores)]})
+    for rows_per_group, is_spread in ((1, False), (cores, cores > 1)):
+        path = str(tmp_path / f"{rows_per_group}.parquet")
+        pq.write_table(noise, path, row_group_size=rows_per_group)
+        assert ("Exchange" in plan_of(spread(spark.read.parquet(path)))) == is_spread
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(5).sample(range(300), 300)
     edges = [

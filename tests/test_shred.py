@@ -12,9 +12,10 @@ from feltlake import Warehouse, defaults, schemas
 from feltlake.audit.integrity import anomaly_summary, log_validation
 from feltlake.functions.text import key
 from feltlake.jobs import shred
+from feltlake.jobs.ingest import ingest_lake_text
 from feltlake.operators.backlog import next_batch, split_into_loads
 from feltlake.operators.documents import LAKE_ORDER
-from feltlake.sources.lake import CORE_FIELDS, Core, read_core, read_lake
+from feltlake.sources.lake import CORE_FIELDS, Core, read_core, read_lake, read_pending
 from feltlake.sources.warehouse import append
 from tests import by_hand
 from tests.support import assert_same_rows, rows_of, settings, stored
@@ -148,6 +149,15 @@ def test_ids_and_carried_counts_allow_for_what_other_jobs_load(spark, odd_dir, o
     assert_same_rows(logged, anomaly_summary(spark, output_dir))
 
 
+def test_after_a_complete_shred_only_later_uploads_are_searched(spark, odd_dir, output_dir):
+    shred.shred_lake(spark, odd_dir, output_dir)
+    ingest_lake_text(spark, odd_dir, output_dir)
+    warehouse = Warehouse(spark, output_dir)
+    pending = read_pending(warehouse)
+    assert pending.inputFiles() and all("/lake_documents/" in url for url in pending.inputFiles())
+    assert_same_rows(pending, read_lake(warehouse).where("NOT processed").drop("processed"))
+
+
 def test_the_restart_drill_ends_like_an_undisturbed_run(spark, data_dir):
     loader = by_hand.Loader(data_dir).load_all(by_hand.lake_documents(data_dir, processed=False))
     codes = {
