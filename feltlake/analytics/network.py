@@ -1,25 +1,18 @@
-"""Who plays with whom, and where the money goes."""
+"""Who plays with whom."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feltlake.analytics.money import cash_nets
 from feltlake.operators.play import by_name, named_seats
-from feltlake.plans.graphs import connected_components, iterate
+from feltlake.plans.graphs import connected_components
 from feltlake.plans.pairs import shared_groups
 from feltlake.plans.parallel import stack
-from feltlake.plans.scratch import checkpoint, spill
+from feltlake.plans.scratch import checkpoint
 from feltlake.plans.skew import lookup
 from feltlake.schemas import ACTIONS, PLAYERS, RESULTS
-from feltlake.sources.warehouse import Warehouse, read_tables
-
-DAMPING = 0.85
-
-# A pot with more winners than this becomes a node of its own in the flow graph, so that a hand
-# never adds more than this many edges per player.
-_MOST_DIRECT_WINNERS = 10
+from feltlake.sources.warehouse import read_tables
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,103 +102,3 @@ def player_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = members.groupBy("pool_key").agg(F.count("*").alias("pool_size"))
     sized = lookup(members, sizes, ["pool_key"])
     return sized.select("name_key", "pool_key", "pool_size", "n_links")
-
-
-def chip_flow_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
-    """Rank nicknames, per currency, by weighted PageRank along the money from losers to winners.
-
-    The score that is spread evenly over a currency's names, the damped share and that of players
-    who never lost, passes through one extra node per currency: the house. That makes an iteration
-    a single join and sum, with no global total to compute and hand back.
-    """
-    nets = cash_nets(Warehouse(spark, data_dir), "currency_key IS NOT NULL", "currency_key")
-    flows = checkpoint(_money_flows(checkpoint(nets.where("net != 0").drop("wagered", "won"))))
-    edges = spill(_transitions(flows))
-    has_pots = not edges.where("node.pot IS NOT NULL").isEmpty()
-    from_players, from_pots = edges.where("node.pot IS NULL"), edges.where("node.pot IS NOT NULL")
-    at_house = "node.name_key IS NULL AND node.pot IS NULL"
-
-    def step(scores: DataFrame) -> DataFrame:
-        passed = lookup(from_players, scores, ["node"], "inner").selectExpr(
-            "target AS node", "score * weight AS score"
-        )
-        if has_pots:
-            passed = _pay_out_pots(passed, from_pots)
-        return passed.groupBy("node").agg(
-            F.expr(f"sum(score) + IF({at_house}, 1 - {DAMPING}D, 0) AS score")
-        )
-
-    # The house starts with everything; one extra step deals it out evenly.
-    start = edges.where(at_house).selectExpr("node", "1D AS score").distinct()
-    scores = iterate(start, step, iterations + 1).where("node.name_key IS NOT NULL")
-    return scores.select("node.currency_key", "node.name_key", "score")
-
-
-def _node(currency: str = "currency_key", name: str = "NULL", pot: str = "NULL") -> str:
-    """SQL for a node of the flow graph: a player, a much-split pot or, with neither, the house."""
-    return f"struct({currency} AS currency_key, string({name}) AS name_key, bigint({pot}) AS pot)"
-
-
-def _money_flows(nets: DataFrame) -> DataFrame:
-    """``node``, ``target`` and the total ``flow`` between them."""
-    player, pot = _node(name="name_key"), _node(pot="hand_id")
-    winners = nets.where("net > 0")
-    pots = winners.groupBy("hand_id", "currency_key").agg(
-        F.sum("net").alias("gains"), (F.count("*") > _MOST_DIRECT_WINNERS).alias("crowded")
-    )
-    shares = lookup(winners, pots.drop("currency_key"), ["hand_id"]).selectExpr(
-        "*", f"{player} AS target", "double(net) / double(gains) AS share"
-    )
-    payees = stack(
-        [
-            shares.where("NOT crowded").select("hand_id", "target", "share"),
-            pots.where("crowded").selectExpr("hand_id", f"{pot} AS target", "1D AS share"),
-        ]
-    )
-    losses = nets.where("net < 0").join(payees, "hand_id")
-    flows = stack(
-        [
-            losses.selectExpr(f"{player} AS node", "target", "-double(net) * share AS flow"),
-            shares.where("crowded").selectExpr(f"{pot} AS node", "target", "share AS flow"),
-        ]
-    )
-    return flows.groupBy("node", "target").agg(F.sum("flow").alias("flow"))
-
-
-def _transitions(flows: DataFrame) -> DataFrame:
-    """``node``, ``target`` and the ``weight`` with which score passes from one to the other."""
-    nodes = checkpoint(
-        flows.selectExpr("stack(2, node, flow, target, NULL) AS (node, sent)")
-        .groupBy("node")
-        .agg(F.sum("sent").alias("sent"))
-    )
-    players = nodes.where("node.name_key IS NOT NULL").select("node", "node.currency_key", "sent")
-    sizes = players.groupBy("currency_key").agg(F.count("*").alias("n"))
-    edges = stack(
-        [
-            lookup(flows, nodes, ["node"]).selectExpr(
-                "node", "target", f"IF(node.pot IS NULL, {DAMPING}D, 1) * flow / sent AS weight"
-            ),
-            lookup(players, sizes, ["currency_key"]).selectExpr(
-                f"{_node()} AS node", "node AS target", "1 / n AS weight"
-            ),
-        ]
-    )
-    # What a player who never lost receives now is what they will hand to the house next.
-    unbeaten = players.where("sent IS NULL").selectExpr("node AS target")
-    to_house = stack(
-        [
-            lookup(edges, unbeaten, ["target"], "semi").select("node", "weight"),
-            sizes.selectExpr(f"{_node()} AS node", "0D AS weight"),
-        ]
-    )
-    handed_over = to_house.groupBy("node").agg((F.sum("weight") * DAMPING).alias("weight"))
-    return stack([edges, handed_over.selectExpr("*", f"{_node('node.currency_key')} AS target")])
-
-
-def _pay_out_pots(passed: DataFrame, from_pots: DataFrame) -> DataFrame:
-    """Pass on what pot nodes have received within the same iteration; other nodes keep theirs."""
-    received = passed.groupBy("node").agg(F.sum("score").alias("score"))
-    return received.join(from_pots, "node", "left").selectExpr(
-        "coalesce(target, node) AS node", "score * coalesce(weight, 1) AS score"
-    )

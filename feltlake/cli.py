@@ -11,7 +11,16 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feltlake.analytics import activity, money, network, replay, sketches, style, tournaments
+from feltlake.analytics import (
+    activity,
+    chip_flow,
+    money,
+    network,
+    replay,
+    sketches,
+    style,
+    tournaments,
+)
 from feltlake.audit import integrity, monitoring, plausibility
 from feltlake.jobs import constraints, etl, identity, ingest, landing, preview, shred
 from feltlake.maintenance import archive, repair, upkeep
@@ -25,7 +34,7 @@ _MODULES = (
     *(landing, ingest, preview, shred, identity, constraints, etl),
     *(integrity, plausibility, monitoring, archive, repair, upkeep),
     *(files, tables, rebuys),
-    *(replay, style, money, tournaments, activity, network, sketches),
+    *(replay, style, money, tournaments, activity, network, chip_flow, sketches),
     *(styles, predictions, screening, renames),
 )
 

@@ -8,7 +8,8 @@ from decimal import Decimal
 from itertools import permutations, product
 
 from feltlake import schemas
-from feltlake.analytics.network import chip_flow_rank, player_pools
+from feltlake.analytics.chip_flow import chip_flow_rank
+from feltlake.analytics.network import player_pools
 from feltlake.analytics.tournaments import tournament_skill_rating
 from tests.by_hand import key
 from tests.support import assert_same_rows, stored, write_tables
