@@ -3,51 +3,44 @@
 from __future__ import annotations
 
 import argparse
+import importlib
 import inspect
 import json
 import logging
+import pkgutil
+import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feltlake.analytics import (
-    activity,
-    chip_flow,
-    money,
-    network,
-    replay,
-    sketches,
-    style,
-    tournaments,
-)
-from feltlake.audit import integrity, monitoring, plausibility
-from feltlake.jobs import constraints, etl, identity, ingest, landing, preview, shred
-from feltlake.maintenance import archive, repair, upkeep
-from feltlake.models import predictions, renames, screening, styles
+from feltlake import analytics, audit, jobs, maintenance, models, streaming
+from feltlake.defaults import BATCH_SIZE
+from feltlake.jobs import etl
 from feltlake.session import build_session
 from feltlake.sources.lake import register_views
 from feltlake.sources.warehouse import Warehouse
-from feltlake.streaming import files, rebuys, tables
-
-_MODULES = (
-    *(landing, ingest, preview, shred, identity, constraints, etl),
-    *(integrity, plausibility, monitoring, archive, repair, upkeep),
-    *(files, tables, rebuys),
-    *(replay, style, money, tournaments, activity, network, chip_flow, sketches),
-    *(styles, predictions, screening, renames),
-)
-
-# Every public function of these modules that takes (spark, data_dir).
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+
+
+def _find_jobs(*packages: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A job is any public function in these packages that takes ``(spark, data_dir)``."""
+    modules = (
+        importlib.import_module(found.name)
+        for package in packages
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    )
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = _find_jobs(jobs, audit, maintenance, streaming, analytics, models)
 
 # How the text of an option becomes a value, by the parameter's annotation.
 _CONVERTERS = {
@@ -61,10 +54,21 @@ _CONVERTERS = {
 }
 # Unless given, these mean no cutoff, the clock and a new id, rather than the fixed defaults.
 _LIVE_OPTIONS = ("since", "now", "run_id")
+# The arguments that many jobs share.
+_HELP = {
+    "data_dir": "the warehouse to read",
+    "output_dir": "where to write; data_dir itself to change it, by default a scratch folder",
+    "root": "the landing folder, as a tree or a pack; by default history_files in data_dir",
+    "lakes": "the lakes to take, separated by commas; by default all",
+    "since": "take only files written after this time, which is UTC unless it has an offset",
+    "now": "the time to record; by default the present",
+    "run_id": "the id to log the run under; by default a new one",
+    "every": "keep looking for new input at an interval such as '1 minute'",
+}
 
 
 def run(
-    spark: SparkSession, config: str, since: datetime | None = None, batch_size: int = 500
+    spark: SparkSession, config: str, since: datetime | None = None, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """Make one scheduled run, in place, with the settings in a TOML file."""
     return etl.run_scheduled(spark, etl.EtlConfig.from_file(config), since, batch_size)
@@ -89,20 +93,33 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
+    """One command per job, whose arguments and help come from the job's signature and docstring."""
     parser = argparse.ArgumentParser(prog="feltlake", description="Poker hand histories on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, function in {"run": run, "sql": sql, **JOBS}.items():
-        about = inspect.getdoc(function).replace("``", "")
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        about = re.sub(r":\w+:(?=`)|`", "", inspect.getdoc(function))
+        command = commands.add_parser(
+            name,
+            help=about.splitlines()[0],
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(command=function)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            convert = _CONVERTERS[parameter.annotation.removesuffix(" | None")]
-            if parameter.default is parameter.empty:
-                command.add_argument(parameter.name, type=convert)
-            else:
-                default = None if parameter.name in _LIVE_OPTIONS else parameter.default
-                flag, shown = f"--{parameter.name.replace('_', '-')}", "default: %(default)s"
-                command.add_argument(flag, type=convert, default=default, help=shown)
+            _add_argument(command, parameter)
         command.add_argument("--save", metavar="FOLDER", help="write the result there as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=40, help="rows to print")
     return parser
+
+
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    name, convert = parameter.name, _CONVERTERS[parameter.annotation.removesuffix(" | None")]
+    if parameter.default is parameter.empty:
+        command.add_argument(name, type=convert, help=_HELP.get(name))
+        return
+    command.add_argument(
+        f"--{name.replace('_', '-')}",
+        type=convert,
+        default=None if name in _LIVE_OPTIONS else parameter.default,
+        help=_HELP.get(name, "default: %(default)s"),
+    )

@@ -24,7 +24,8 @@ _CELL_POINTS = 4096
 _FEWEST_CELL_POINTS = 64
 _MOST_LEVELS = 16
 _SAMPLE_PER_CELL = 32
-_DISTANCES_AT_ONCE = 1 << 22
+_DISTANCES_AT_ONCE = 1 << 17
+_ROUNDING_ROOM = 1 + 1e-9
 
 
 class Cells(NamedTuple):
@@ -91,7 +92,7 @@ def nearest_neighbors(points: DataFrame, k: int) -> DataFrame:
 
 
 def _search(points: DataFrame, n_points: int, k: int) -> DataFrame:
-    """Each point's ``k`` nearest in every cell that may hold one of its ``k`` nearest overall."""
+    """Candidates for each point's ``k`` nearest, from every cell that may hold one."""
     cores = points.sparkSession.sparkContext.defaultParallelism
     n_cells = max(n_points / _CELL_POINTS, min(cores, n_points / _FEWEST_CELL_POINTS), 1)
     levels = min(math.ceil(math.log2(n_cells)), _MOST_LEVELS)
@@ -109,24 +110,25 @@ def _search(points: DataFrame, n_points: int, k: int) -> DataFrame:
         _, distances = _closest(_matrix(residents), _matrix(residents), k + 1)
         radius = distances.max(axis=1) if len(residents) > k else np.full(len(residents), np.inf)
         row, cell = cells.within(_matrix(residents), radius)
-        return residents.iloc[row].assign(cell=cell)
+        return residents.iloc[row].assign(cell=cell, radius=radius[row] * _ROUNDING_ROOM)
 
     def compare(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         if visitors.empty or residents.empty:
             return pd.DataFrame()
-        rows, distances = _closest(_matrix(visitors), _matrix(residents), k + 1)
+        nearest, distances = _closest(_matrix(visitors), _matrix(residents), k + 1)
+        in_reach = distances <= visitors[["radius"]].to_numpy()
         return pd.DataFrame(
             {
-                "id": visitors["id"].to_numpy().repeat(rows.shape[1]),
-                "neighbor": residents["id"].to_numpy()[rows.ravel()],
-                "distance": distances.ravel(),
+                "id": visitors["id"].to_numpy().repeat(in_reach.sum(axis=1)),
+                "neighbor": residents["id"].to_numpy()[nearest[in_reach]],
+                "distance": distances[in_reach],
             }
         )
 
     # A fixed number of tasks: the rows are small for the work they stand for.
     tasks = max(cores, (1 << levels) // 4)
     placed = checkpoint(points.mapInPandas(place, placed_schema)).repartition(tasks, "cell")
-    visits = placed.groupBy("cell").applyInPandas(send_out, placed_schema)
+    visits = placed.groupBy("cell").applyInPandas(send_out, f"{placed_schema}, radius double")
     return (
         visits.repartition(tasks, "cell")
         .groupBy("cell")
