@@ -41,7 +41,9 @@ def cash_profit_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         nets.groupBy("currency_key", "name_key").agg(
             F.count_distinct("session_id").alias("n_sessions"),
             F.count("*").alias("n_hands"),
-            *(money_sum(name).alias(name) for name in ("wagered", "won", "net")),
+            money_sum("wagered").alias("wagered"),
+            money_sum("won").alias("won"),
+            (money_sum("won") - money_sum("wagered")).cast(MONEY_TOTAL).alias("net"),
         )
     )
     currency = ["currency_key"]

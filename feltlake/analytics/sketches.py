@@ -77,9 +77,11 @@ def active_players_between(warehouse: Warehouse, first: date, last: date) -> int
 
 def bet_sizes(actions: DataFrame) -> DataFrame:
     """The keyed bets and raises, each with its ``size`` as a share of the pot before it."""
-    potted = running(keyed_actions(actions), ["hand_id"], PLAY_ORDER, pot=total(chips(), BEFORE))
-    sized = is_type(*AGGRESSIVE) & F.col("street").isin(STREETS) & F.expr("amount > 0 AND pot > 0")
-    return potted.where(sized).selectExpr("*", "try_divide(double(amount), double(pot)) AS size")
+    # Whole cents add up in a double without rounding errors, and much faster than wide decimals.
+    keyed = keyed_actions(actions).withColumn("cents", F.rint(chips().cast("double") * 100))
+    potted = running(keyed, ["hand_id"], PLAY_ORDER, pot=total("cents", BEFORE))
+    sized = is_type(*AGGRESSIVE) & F.col("street").isin(STREETS) & F.expr("cents > 0 AND pot > 0")
+    return potted.where(sized).selectExpr("*", "try_divide(cents / 100, pot / 100) AS size")
 
 
 def approx_bet_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from feltlake.functions.text import key
 from feltlake.functions.values import money_sum
 from feltlake.plans.parallel import stack
 from feltlake.plans.skew import lookup
-from feltlake.schemas import MONEY_TOTAL
 
 STREETS = ["preflop", "flop", "turn", "river"]
 FORCED_BETS = ["ante", "small_blind", "big_blind"]
@@ -91,8 +90,8 @@ def money_moves(actions: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def net_result() -> Column:
-    """Aggregate over money moves: winnings minus amounts."""
-    return (money_sum("winnings") - money_sum("amount")).cast(MONEY_TOTAL)
+    """Aggregate over money moves, each of which has only one of the two: winnings minus amounts."""
+    return money_sum(F.coalesce("winnings", -F.col("amount")))
 
 
 def hand_nets(
