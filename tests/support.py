@@ -10,6 +10,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -134,6 +135,27 @@ def settings(spark, values: Mapping[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def losing_executors(spark, times: int = 15):
+    """Make Spark lose all shuffle output twice a second, as if its executors kept dying."""
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    executor = spark.conf.get("spark.executor.id")
+    finished = Event()
+
+    def lose() -> None:
+        for _ in range(times):
+            if not finished.wait(0.5):
+                tracker.removeOutputsOnExecutor(executor)
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield
+        finally:
+            finished.set()
+    losses.result()
+
+
 def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)

@@ -18,7 +18,7 @@ from feltlake.operators.documents import LAKE_ORDER
 from feltlake.sources.lake import CORE_FIELDS, Core, read_core, read_lake, read_pending
 from feltlake.sources.warehouse import append
 from tests import by_hand
-from tests.support import assert_same_rows, rows_of, settings, stored
+from tests.support import assert_same_rows, losing_executors, rows_of, settings, stored
 
 
 def assert_warehouse_holds(spark, data_dir: str, output_dir: str, loader: by_hand.Loader) -> None:
@@ -113,6 +113,18 @@ def test_stops_before_any_table_lose_and_double_nothing(spark, odd_dir, output_d
     }
 
 
+def test_lost_executors_change_no_row_and_no_id(spark, sample_dir, tmp_path):
+    def shredded(folder: str) -> Core:
+        warehouse = Warehouse.branch(spark, sample_dir, str(tmp_path / folder))
+        shred.shred_pending(warehouse, now=defaults.RUN_TIME)
+        return read_core(warehouse)
+
+    with losing_executors(spark):
+        disturbed = shredded("disturbed")
+    for rows, expected in zip(disturbed, shredded("calm")):
+        assert_same_rows(rows, expected)
+
+
 def test_loads_are_consecutive_batches_that_cover_the_backlog(spark, odd_dir):
     pending = [document["doc_id"] for document in by_hand.lake_documents(odd_dir, processed=False)]
     loads = split_into_loads(shred.claim(Warehouse(spark, odd_dir)), LAKE_ORDER, 5, max_loads=3)
