@@ -32,8 +32,8 @@ PERCENTS = (25, 50, 75, 90, 99)
 
 # 2^14 HyperLogLog registers: at most 16 kB per day, with a standard error of 0.8 percent.
 _LOG_REGISTERS = 14
-# Quantiles are off by at most one rank in this many.
-_QUANTILE_ACCURACY = 10_000
+# Quantiles are off by at most one rank in this many. A task's summary is about as long.
+_QUANTILE_ACCURACY = 1000
 # A count from this many frequent-item counters is off by less than 0.03 percent of all rows.
 _COUNTERS = 10_000
 _SKETCHES_PER_MERGE = 256

@@ -11,36 +11,32 @@ import pkgutil
 import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feltlake import analytics, audit, jobs, maintenance, models, streaming
 from feltlake.defaults import BATCH_SIZE
 from feltlake.jobs import etl
+from feltlake.schemas import Table
 from feltlake.session import build_session
 from feltlake.sources.lake import register_views
 from feltlake.sources.warehouse import Warehouse
 
-
-def _find_jobs(*packages: ModuleType) -> dict[str, Callable[..., DataFrame]]:
-    """A job is any public function in these packages that takes ``(spark, data_dir)``."""
-    modules = (
-        importlib.import_module(found.name)
-        for package in packages
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    )
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    }
-
-
-JOBS = _find_jobs(jobs, audit, maintenance, streaming, analytics, models)
+_JOB_MODULES = [
+    importlib.import_module(found.name)
+    for package in (jobs, audit, maintenance, streaming, analytics, models)
+    for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+]
+
+# A job is any public function of those modules that takes (spark, data_dir).
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: function
+    for module in _JOB_MODULES
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__
+    and not name.startswith("_")
+    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+}
 
 # How the text of an option becomes a value, by the parameter's annotation.
 _CONVERTERS = {
@@ -75,8 +71,9 @@ def run(
 
 
 def sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
-    """Run a Spark SQL query on the tables of a warehouse."""
-    register_views(Warehouse(spark, data_dir))
+    """Run a Spark SQL query on the tables of a warehouse, those that jobs publish included."""
+    declared = (value for module in _JOB_MODULES for value in vars(module).values())
+    register_views(Warehouse(spark, data_dir), (t for t in declared if isinstance(t, Table)))
     return spark.sql(query)
 
 

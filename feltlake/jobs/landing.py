@@ -98,9 +98,8 @@ def latest_documents(
     spark: SparkSession, data_dir: str, n: int = 10, root: str | None = None
 ) -> DataFrame:
     """List the ``n`` most recently written files of each lake, at any depth."""
-    return ingest.latest_documents(_files(spark, data_dir, root), n).select(
-        "lake", "position", "rel_path", "last_write_time", "file_size"
-    )
+    newest = ingest.latest_documents(_files(spark, data_dir, root, with_empty=True), n)
+    return newest.select("lake", "position", "rel_path", "last_write_time", "file_size")
 
 
 def files_per_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -129,8 +128,8 @@ def latest_file_check(
     Subfolders are ignored. A newest file that is malformed is reported as not valid, rather than
     passed over. Only the files that are reported get parsed.
     """
-    newest = ingest.latest_documents(_files(spark, data_dir, root, recursive=False))
-    return documents.check_file_identity(newest, table_number).select(
+    files = _files(spark, data_dir, root, recursive=False, with_empty=True)
+    return documents.check_file_identity(ingest.latest_documents(files), table_number).select(
         "lake",
         "rel_path",
         "last_write_time",

@@ -28,6 +28,9 @@ FINGERPRINTS = {"text": fingerprint_text, "bytes": fingerprint_bytes}
 PATH_ORDER = ("rel_path",)
 ARRIVAL_ORDER = ("last_write_time", "rel_path")
 
+_SPARE_FILES = 4
+_MOST_FILTER_VALUES = 500
+
 
 class Intake(NamedTuple):
     """What becomes of a set of files."""
@@ -123,14 +126,34 @@ def summarize_lakes(files: DataFrame) -> DataFrame:
 
 
 def latest_documents(files: DataFrame, n: int = 1) -> DataFrame:
-    """The ``n`` most recently written files of each lake, with their ``position``.
+    """The ``n`` most recently written non-empty files of each lake, with their ``position``.
 
-    Paths are ranked without their content, and each task passes on only its own best ``n``.
+    ``files`` may include empty ones, and should: in a pack, only the content shows a file to be
+    empty. A shortlist is drawn from paths and times alone, and only its files are read. If it holds
+    too many empty ones, all files are read after all.
     """
+    shortlist = checkpoint(_fetch_newest(files, n + _SPARE_FILES))
+    empty_files = shortlist.where("file_size = 0").groupBy("lake").count()
+    if not empty_files.where(F.col("count") > _SPARE_FILES).isEmpty():
+        shortlist = _fetch_newest(files.where("file_size > 0"), n)
+    return _newest(shortlist.where("file_size > 0"), n)
+
+
+def _newest(files: DataFrame, n: int) -> DataFrame:
+    """Each task passes on only its own best ``n``, so no lake is gathered in one place."""
     newest_first = Window.partitionBy("lake").orderBy(F.desc("last_write_time"), "rel_path")
-    ranked = files.select("rel_path", F.row_number().over(newest_first).alias("position"))
-    latest = spill(ranked.where(F.col("position") <= n))
-    return attach(files.join(latest, "rel_path", "semi"), latest, "rel_path")
+    ranked = files.withColumn("position", F.row_number().over(newest_first))
+    return ranked.where(F.col("position") <= n)
+
+
+def _fetch_newest(files: DataFrame, n: int) -> DataFrame:
+    """A filter on the times of the wanted files lets the scan skip the others unread."""
+    wanted = spill(_newest(files.select("lake", "rel_path", "last_write_time"), n))
+    times = wanted.select(F.unix_micros("last_write_time")).take(_MOST_FILTER_VALUES + 1)
+    if len(times) <= _MOST_FILTER_VALUES:
+        instants = [F.expr(f"timestamp_micros({micros})") for (micros,) in times]
+        files = files.where(F.col("last_write_time").isin(instants))
+    return files.join(wanted, "rel_path", "semi")
 
 
 def _examine(files: DataFrame, hash_mode: str) -> DataFrame:

@@ -9,6 +9,7 @@ Orders are ascending with nulls first, and must be unique within a group.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -114,8 +115,9 @@ def offsets(rows: DataFrame, order: Order, **widths: Column) -> tuple[DataFrame,
     for place, (name, width) in enumerate(widths.items(), 1):
         sizes = {row[0]: row[place] for row in slices}
         starts = list(accumulate((sizes.get(i, 0) for i in range(n_slices)), initial=0))
-        end = F.expr(f"array({', '.join(map(str, starts))})[_slice] + _end_{name}")
-        columns[name], totals[name] = end - _add(width), starts[-1]
+        # As JSON, the starts are one literal in the plan rather than one per slice.
+        start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), "_slice")
+        columns[name], totals[name] = start + F.col(f"_end_{name}") - _add(width), starts[-1]
     return sliced.withColumns(columns).drop("_slice", *ends), totals
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -91,8 +92,13 @@ def read_pending(warehouse: Warehouse) -> DataFrame:
     return read_documents(warehouse, pending) if warehouse.has(schemas.LEDGER) else pending
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Make every declared table available to ``spark.sql`` under its name."""
-    for table in schemas.ALL_TABLES:
+def register_views(warehouse: Warehouse, more_tables: Iterable[schemas.Table] = ()) -> None:
+    """Make tables available to ``spark.sql`` under their names.
+
+    These are all tables of :mod:`feltlake.schemas`, and those of their quarantines and of
+    ``more_tables`` that the warehouse has.
+    """
+    optional = [*(table.quarantine for table in schemas.ALL_TABLES), *more_tables]
+    for table in dict.fromkeys([*schemas.ALL_TABLES, *filter(warehouse.has, optional)]):
         rows = read_lake(warehouse) if table is schemas.LAKE else warehouse.read(table)
         rows.createOrReplaceTempView(table.name)

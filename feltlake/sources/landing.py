@@ -41,8 +41,9 @@ def scan_history(
     lakes: Sequence[str] | None = None,
     recursive: bool = True,
     since: datetime | None = None,
+    with_empty: bool = False,
 ) -> DataFrame:
-    """One row per non-empty ``.xml`` file that lies in a lake folder.
+    """One row per ``.xml`` file that lies in a lake folder and, unless ``with_empty``, has content.
 
     ``lakes`` limits the scan to some folders; missing and empty ones are skipped. Without
     ``recursive``, subfolders of a lake are ignored. With ``since``, only files last written
@@ -50,16 +51,15 @@ def scan_history(
     """
     if is_packed(root):
         listing = _from_pack(spark.read.schema(HISTORY_FILES.ddl).parquet(literal_path(str(root))))
-        return select_history_files(listing, lakes, recursive, since)
-
-    top = Location(spark, root)
-    reader = spark.read.format("binaryFile").options(**_TREE_OPTIONS)
-    if since is not None:
-        # Prunes the listing to the second; the exact cut is made on the rows.
-        reader = reader.options(modifiedAfter=f"{as_utc(since):%Y-%m-%dT%H:%M:%S}", timeZone="UTC")
-    folders = [folder for folder in (top / lake for lake in lakes or ()) if folder.exists()]
-    tree = reader.load([literal_path(folder.uri) for folder in folders or [top]])
-    return select_history_files(_from_tree(tree, top), lakes, recursive, since)
+    else:
+        top = Location(spark, root)
+        folders = [folder for folder in (top / lake for lake in lakes or ()) if folder.exists()]
+        paths = [literal_path(folder.uri) for folder in folders or [top]]
+        listing = _from_tree(spark.read.load(paths, "binaryFile", **_TREE_OPTIONS), top)
+    files = _history_files(listing, since, with_empty)
+    if lakes is not None:
+        files = files.where(F.col("lake").isin(list(lakes)))
+    return files if recursive else files.where("NOT nested")
 
 
 def stream_landing(
@@ -76,7 +76,7 @@ def stream_landing(
     top = Location(spark, root)
     reader = spark.readStream.format("binaryFile").schema(_TREE_SCHEMA)
     reader = reader.options(**_TREE_OPTIONS, **ANY_AGE, maxFilesPerTrigger=batch_size)
-    return select_history_files(_from_tree(reader.load(literal_path(top.uri)), top), since=since)
+    return _history_files(_from_tree(reader.load(literal_path(top.uri)), top), since)
 
 
 def stream_pack(
@@ -84,31 +84,22 @@ def stream_pack(
 ) -> DataFrame:
     """The history files that are packed in the Parquet files at ``path``, as a stream."""
     pack = stream_parquet(spark, path, HISTORY_FILES, max_files)
-    return select_history_files(_from_pack(pack), since=since)
+    return _history_files(_from_pack(pack), since)
 
 
-def select_history_files(
-    listing: DataFrame,
-    lakes: Sequence[str] | None = None,
-    recursive: bool = True,
-    since: datetime | None = None,
+def _history_files(
+    listing: DataFrame, since: datetime | None, with_empty: bool = False
 ) -> DataFrame:
     """Keep the history files of a listing and split their paths."""
-    files = listing.where(
-        "file_size > 0 AND rel_path LIKE '%/%' AND lower(right(rel_path, 4)) = '.xml'"
-    ).selectExpr(
+    files = listing.where("rel_path LIKE '%/%' AND lower(right(rel_path, 4)) = '.xml'").selectExpr(
         "*",
         "substring_index(rel_path, '/', 1) AS lake",
         "substring_index(rel_path, '/', -1) AS file_name",
         "rel_path LIKE '%/%/%' AS nested",
     )
-    if lakes is not None:
-        files = files.where(F.col("lake").isin(list(lakes)))
-    if not recursive:
-        files = files.where("NOT nested")
     if since is not None:
         files = files.where(F.col("last_write_time") > as_utc(since))
-    return files
+    return files if with_empty else files.where("file_size > 0")
 
 
 def _from_pack(pack: DataFrame) -> DataFrame:
@@ -116,10 +107,11 @@ def _from_pack(pack: DataFrame) -> DataFrame:
 
 
 def _from_tree(tree: DataFrame, top: Location) -> DataFrame:
+    """The time comes from ``_metadata``, because Spark applies filters on that to the listing."""
     return tree.selectExpr(
         f"substr(path, {len(top.uri.rstrip('/')) + 2}) AS rel_path",
         "content",
         "CAST(NULL AS timestamp) AS creation_time",
-        "modificationTime AS last_write_time",
+        "_metadata.file_modification_time AS last_write_time",
         "length AS file_size",
     )

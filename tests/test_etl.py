@@ -149,6 +149,18 @@ def test_the_command_line_runs_a_configuration_and_a_job(spark, tmp_path, capsys
     assert spark.read.parquet(str(tmp_path / "log")).count() == 3
 
 
+def test_sql_sees_quarantines_and_published_tables(spark, odd_dir, output_dir):
+    orphans = cli.JOBS["relink_orphan_actions"](spark, odd_dir, output_dir)
+    quarantined = cli.sql(spark, output_dir, "SELECT * FROM rejected_hand_actions")
+    assert quarantined.count() == orphans.where("outcome != 'relinked'").count()
+
+    for _ in range(2):
+        cli.JOBS["hand_archive_nested"](spark, odd_dir, output_dir)
+    published = cli.sql(spark, output_dir, "SELECT * FROM hand_archive")
+    assert published.count() == len(stored(odd_dir, schemas.HANDS))
+    assert any("/lake=Tables/start_month=2025-03-01/" in url for url in published.inputFiles())
+
+
 def queue(data_dir: str, files: list[by_hand.Document], by_bytes: bool) -> list[by_hand.Document]:
     outcomes = by_hand.upload(files, data_dir, by_bytes)
     added = [file for file, _, outcome in outcomes if outcome == "added"]

@@ -12,7 +12,7 @@ from feltlake import defaults, schemas
 from feltlake.jobs import landing
 from feltlake.sources.landing import scan_history
 from tests import by_hand
-from tests.support import assert_same_rows, rows_of, stored, write_tree
+from tests.support import assert_same_rows, rows_of, stored, write_tables, write_tree
 
 
 @pytest.fixture(scope="module")
@@ -155,6 +155,30 @@ def test_the_newest_file_of_each_lake_is_checked_even_if_malformed(spark, data_d
     assert_same_rows(landing.latest_file_check(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("n_empty", [1, 20])
+def test_empty_files_are_never_the_newest(spark, tmp_path, n_empty):
+    files = [
+        {
+            "rel_path": f"Tables/{age}.xml",
+            "content": b"" if age < n_empty else b"<session/>",
+            "last_write_time": defaults.SINCE - timedelta(hours=age),
+        }
+        for age in range(30)
+    ]
+    data_dir = write_tables(tmp_path / "packed", history_files=files)
+    for root in (None, write_tree(tmp_path / "tree", files)):
+        (newest,) = rows_of(landing.latest_file_check(spark, data_dir, root=root))
+        assert newest["rel_path"] == f"Tables/{n_empty}.xml"
+
+
+def test_files_before_the_cutoff_are_not_opened(spark, tmp_path):
+    old = {"rel_path": "Tables/old.xml", "content": b"<a/>", "last_write_time": defaults.SINCE}
+    root = write_tree(tmp_path, [old, {"rel_path": "Tables/new.xml", "content": b"<b/>"}])
+    recent = scan_history(spark, root, since=defaults.SINCE)
+    (tmp_path / old["rel_path"]).unlink()
+    assert [row["content"] for row in rows_of(recent)] == [b"<b/>"]
+
+
 def test_split_pots_are_found_in_raw_files(spark, data_dir):
     expected = []
     for file in by_hand.history_files(data_dir):
