@@ -144,7 +144,7 @@ def rebuild_warehouse(
     """Disaster recovery: make all core tables anew from the lake, and total them per session.
 
     Every document counts, processed or not. The old core tables are not read, and they stay
-    visible until all the new ones are complete.
+    visible until all the new ones are complete. ``unarchived_sessions`` shows what would be lost.
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     now, everything = as_utc(), Load(warehouse.read(LAKE))

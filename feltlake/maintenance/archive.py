@@ -148,6 +148,48 @@ def lake_warehouse_reconcile(
     return report
 
 
+def unarchived_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find what a rebuild from the lake would lose: stored sessions and hands without a document.
+
+    One row per session code that either has no loadable document at all, or has stored hand numbers
+    that none of its documents holds. Run it before ``rebuild_warehouse`` replaces the tables.
+    """
+    lake, sessions, hands = read_tables(spark, data_dir, LAKE, SESSIONS, HANDS)
+    # A null hand number stands for the session itself.
+    items = F.explode(F.array_append(hand_numbers(), F.lit(None).cast("bigint")))
+    archived = loadable_documents(lake, Parts(hands=True)).select(
+        "session_key", items.alias("hand_number"), F.lit(True).alias("archived")
+    )
+    stored = [novelty.stored_sessions(sessions), novelty.stored_hands(sessions, hands)]
+    return (
+        stack([archived, *stored])
+        .groupBy(novelty.HAND_KEY)
+        .agg(F.count("archived").alias("n_documents"))
+        .where("n_documents = 0")
+        .groupBy("session_key")
+        .agg(
+            F.expr("any(hand_number IS NULL) AS session_lost"),
+            F.count("hand_number").alias("hands_lost"),
+        )
+    )
+
+
+def archived_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """List the landed files that may be cleared away, with the oldest document that holds each.
+
+    A file counts only if its own lake has exactly its text now. Stored hashes are not trusted, so
+    the file behind a document that was damaged since its upload is kept for the repair.
+    """
+    (lake,) = read_tables(spark, data_dir, LAKE)
+    text = ["lake", "sha256_hash"]
+    holders = fingerprint_text(lake).groupBy(text).agg(F.min("doc_id").alias("doc_id"))
+    files = spread(scan_history(spark, root or history_root(spark, data_dir)))
+    hashed = fingerprint_text(normalize_documents(files))
+    # Matching nulls saves a filter that would hash every file twice; no document has a null text.
+    held = lookup(hashed, holders, text, "inner", match_nulls=True)
+    return held.select("rel_path", "file_size", "last_write_time", "doc_id")
+
+
 def session_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace how each session with several documents changed from one upload to the next.
 

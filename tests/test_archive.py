@@ -75,6 +75,38 @@ def test_documents_that_never_arrived_are_queued_again(spark, data_dir, output_d
     assert archive.lake_warehouse_reconcile(spark, data_dir, output_dir).isEmpty()
 
 
+def test_what_the_lake_cannot_bring_back_is_listed(spark, data_dir):
+    rebuilt = by_hand.Loader().load_all(by_hand.lake_documents(data_dir)).seen
+    lost = [item for item in by_hand.Loader(data_dir).seen - rebuilt if None not in item]
+    sessions = {code for table, code, *_ in lost if table == "sessions"}
+    hands = Counter(code for table, code, *_ in lost if table == "hands")
+    assert sessions and hands
+    assert_same_rows(
+        archive.unarchived_sessions(spark, data_dir),
+        (
+            {"session_key": code, "session_lost": code in sessions, "hands_lost": hands[code]}
+            for code in sessions | set(hands)
+        ),
+    )
+
+
+def test_only_files_that_their_lake_holds_intact_count_as_archived(spark, data_dir):
+    newest_first = reversed(by_hand.lake_documents(data_dir))
+    holders = {(d["lake"], d["xml_content"]): d["doc_id"] for d in newest_first}
+    expected = [
+        {
+            "rel_path": file["rel_path"],
+            "file_size": len(file["content"]),
+            "last_write_time": file["last_write_time"],
+            "doc_id": holders[text],
+        }
+        for file in by_hand.history_files(data_dir)
+        if (text := (file["lake"], file["xml_content"])) in holders
+    ]
+    assert expected
+    assert_same_rows(archive.archived_files(spark, data_dir), expected)
+
+
 def test_versions_are_compared_with_the_one_before(spark, data_dir):
     versions = defaultdict(list)
     for document in by_hand.in_upload_order(data_dir):

@@ -106,6 +106,7 @@ def test_totals_start_over_when_the_progress_of_their_stream_is_lost(spark, odd_
     no_progress = shutil.ignore_patterns("_streams")
     restored = shutil.copytree(tmp_path / "original", tmp_path / "restored", ignore=no_progress)
     assert_same_rows(job(spark, odd_dir, str(restored)), sql_result(job, odd_dir).to_pylist())
+    assert Warehouse(spark, str(restored)).version == 2
 
 
 def test_the_lake_takes_each_text_once_however_late_its_copy(
