@@ -1,3 +1,6 @@
+"""Runs the command line."""
+
 from feltlake.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

@@ -176,16 +176,16 @@ def _examine(files: DataFrame, hash_mode: str) -> DataFrame:
 
 
 def _outcomes(examined: DataFrame, fresh: DataFrame, accepted: DataFrame) -> DataFrame:
-    tests_passed = stack(rows.select("file_id") for rows in (fresh, accepted))
-    passed = tests_passed.groupBy("file_id").agg(F.count("*").alias("passed"))
-    return examined.join(passed, "file_id", "left").selectExpr(
+    for flag, files in {"is_fresh": fresh, "is_accepted": accepted}.items():
+        examined = examined.join(files.selectExpr("file_id", f"true AS {flag}"), "file_id", "left")
+    return examined.selectExpr(
         "rel_path",
         "lake",
         "file_size",
         "sha256_hash",
         "session_code",
-        """CASE WHEN NOT is_session THEN 'rejected'
-                WHEN passed IS NULL THEN 'duplicate_hash'
-                WHEN passed = 1 THEN 'duplicate_session'
-                ELSE 'added' END AS outcome""",
+        """CASE WHEN is_accepted THEN 'added'
+                WHEN is_fresh THEN 'duplicate_session'
+                WHEN is_session THEN 'duplicate_hash'
+                ELSE 'rejected' END AS outcome""",
     )
