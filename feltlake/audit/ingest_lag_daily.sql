@@ -1,8 +1,8 @@
 WITH uploads AS (
     SELECT lake, file_size, processed,
            make_timestamp(epoch_us(upload_time))::DATE AS upload_date,
-           floor((epoch_us(upload_time) - epoch_us(original_last_write_time)) / 1e6)::BIGINT
-               AS delay
+           epoch_us(upload_time) - epoch_us(original_last_write_time) AS micros,
+           micros // 1000000 - (micros % 1000000 < 0)::INT AS delay
     FROM lake_documents
 )
 SELECT lake, upload_date,

@@ -10,7 +10,11 @@ from datetime import UTC, datetime
 CASH_LAKE = "Tables"
 TOURNAMENT_LAKE = "Tournaments"
 
+# How many documents a scheduled run shreds per lake.
 BATCH_SIZE = 500
+
+# The cutoff of an incremental upload, the time and id of a run, and the table that file checks
+# look for.
 SINCE = datetime(2025, 10, 15, tzinfo=UTC)
 RUN_TIME = datetime(2025, 11, 1, tzinfo=UTC)
 RUN_ID = "00000000-0000-4000-8000-000000000001"

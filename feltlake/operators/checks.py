@@ -74,6 +74,7 @@ def find_offenders(core: Core, lake: DataFrame) -> dict[str, DataFrame]:
 
 def table_counts(core: Core) -> DataFrame:
     """``position``, ``metric`` and ``value``: the number of rows of each core table."""
+    # The names under which the tables are reported.
     tables = {
         "Sessions": core.sessions,
         "Players": core.players,
