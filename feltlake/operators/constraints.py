@@ -1,7 +1,7 @@
 """Applying the declared types, defaults and keys of a table, which Parquet does not enforce.
 
 Keys are checked on the key columns alone, and the values that break one are stored. That list is
-short for a table in fair health, so Spark broadcasts it and the rows themselves are not shuffled.
+short for a table in fair health; it is then broadcast, and the rows themselves are not shuffled.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from feltlake.plans.skew import lookup
 from feltlake.schemas import Table
 
 # Longer lists are joined by a shuffle, whose result is stored so that it is made only once.
-_SHORT_LIST_BYTES = 8 << 20
+SHORT_LIST_BYTES = 4 << 20
 
 
 def enforce_constraints(
@@ -36,17 +36,7 @@ def enforce_constraints(
     judged = _conform(rows, table)
     missing = (F.col(name).isNull() for name in (*table.key, *table.required))
     judged = _refuse(judged, reduce(or_, missing), "missing_key")
-
-    searches = [
-        partial(dangling_ids, judged, foreign_key.column, parents[foreign_key.parent])
-        for foreign_key in table.foreign_keys
-    ]
-    dangling = in_parallel(rows.sparkSession, searches)
-    for foreign_key, ids in zip(table.foreign_keys, dangling):
-        marked = lookup(judged, ids.withColumn("_dangles", F.lit(True)), [foreign_key.column])
-        judged = _refuse(marked, F.col("_dangles"), foreign_key.reason).drop("_dangles")
-    if any(stored_bytes(ids) > _SHORT_LIST_BYTES for ids in dangling):
-        judged = spill(judged)
+    judged = _check_parents(judged, table, parents)
     return _check_unique(judged, table) if table.unique else judged
 
 
@@ -83,6 +73,22 @@ def _refuse(judged: DataFrame, broken: Column, reason: str) -> DataFrame:
     return judged.withColumn("reason", F.coalesce("reason", F.when(broken, reason)))
 
 
+def _check_parents(
+    judged: DataFrame, table: Table, parents: Mapping[Table, DataFrame]
+) -> DataFrame:
+    searches = [
+        partial(dangling_ids, judged, foreign_key.column, parents[foreign_key.parent])
+        for foreign_key in table.foreign_keys
+    ]
+    dangling = in_parallel(judged.sparkSession, searches)
+    are_short = all(stored_bytes(ids) <= SHORT_LIST_BYTES for ids in dangling)
+    for foreign_key, ids in zip(table.foreign_keys, dangling):
+        flags = ids.withColumn("_dangles", F.lit(True))
+        marked = lookup(judged, F.broadcast(flags) if are_short else flags, [foreign_key.column])
+        judged = _refuse(marked, F.col("_dangles"), foreign_key.reason).drop("_dangles")
+    return judged if are_short else spill(judged)
+
+
 def _check_unique(judged: DataFrame, table: Table) -> DataFrame:
     compared = {
         f"_unique_{name}": key(name) if table.columns[name] == "string" else F.col(name)

@@ -10,7 +10,7 @@ from feltlake.maintenance import repair
 from feltlake.operators.constraints import enforce_constraints
 from tests import by_hand
 from tests.by_hand import key
-from tests.support import assert_same_rows, rows_of, stored
+from tests.support import assert_same_rows, rows_of, settings, sql_result, stored
 
 
 def table(spark, folder: str, which: schemas.Table) -> list[dict]:
@@ -148,6 +148,13 @@ def test_every_row_is_kept_or_quarantined_once(spark, odd_dir, output_dir):
         assert_same_rows(both, stored(odd_dir, which))
 
 
+def test_long_lists_of_dangling_ids_refuse_the_same_rows(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("feltlake.operators.constraints.SHORT_LIST_BYTES", 0)
+    job = constraints.enforce_constraints
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(job(spark, odd_dir), sql_result(job, odd_dir).to_pylist())
+
+
 def test_types_defaults_and_required_columns_come_from_the_declaration(spark):
     prices = schemas.Table(
         "prices",
