@@ -15,7 +15,7 @@ from feltlake.plans.ordered import WHOLE, count, previous, running
 from feltlake.plans.parallel import spread, stack
 from feltlake.plans.scratch import checkpoint, new_folder
 from feltlake.plans.skew import attach, lookup
-from feltlake.schemas import HANDS, LAKE, LEDGER, PLAYERS, SESSIONS
+from feltlake.schemas import HANDS, LAKE, LEDGER, PLAYERS, REJECTED_ELEMENTS, SESSIONS
 from feltlake.sources.file_sink import write_files
 from feltlake.sources.lake import apply_ledger, read_lake
 from feltlake.sources.landing import history_root, scan_history
@@ -51,7 +51,8 @@ def lake_dedup_compact(
     """Rewrite the lake in large files with each distinct text once per lake; list what was kept.
 
     The oldest copy stays, and counts as processed if any copy was. Texts are compared by a hash
-    taken now, because a stored one may be of the raw bytes or of a text damaged since.
+    taken now, because a stored one may be of the raw bytes or of a text damaged since. The ledger
+    and quarantine records of the other copies go with them.
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     lake = warehouse.read(LAKE)
@@ -73,6 +74,9 @@ def lake_dedup_compact(
     if warehouse.has(LEDGER):
         ledger = warehouse.read(LEDGER).drop("processed").join(flags, "doc_id")
         changes.append(replace(LEDGER, ledger))
+    if warehouse.has(REJECTED_ELEMENTS):
+        records = warehouse.read(REJECTED_ELEMENTS).join(flags, "doc_id", "semi")
+        changes.append(replace(REJECTED_ELEMENTS, records))
     warehouse.load("compact lake", changes)
     return keepers
 

@@ -8,7 +8,7 @@ from pathlib import Path
 from feltlake import Warehouse, schemas
 from feltlake.jobs.shred import shred_lake
 from feltlake.maintenance import archive
-from feltlake.sources.lake import read_lake
+from feltlake.sources.lake import read_lake, read_pending
 from tests import by_hand
 from tests.support import assert_same_rows, rows_of, write_tables
 
@@ -41,6 +41,17 @@ def test_compacting_keeps_each_text_once_in_monthly_folders(spark, odd_dir, outp
     assert {(row["n_copies"], row["bytes_saved"]) for row in again} == {(1, 0)}
 
 
+def test_compacting_leaves_no_record_of_a_dropped_copy(spark, odd_dir, output_dir):
+    shred_lake(spark, odd_dir, output_dir)
+    before = Warehouse(spark, output_dir)
+    kept = archive.lake_dedup_compact(spark, odd_dir, output_dir).select("doc_id")
+    after = Warehouse(spark, output_dir)
+    for table in (schemas.LEDGER, schemas.REJECTED_ELEMENTS):
+        assert after.read(table).count() < before.read(table).count()
+        assert_same_rows(after.read(table), before.read(table).join(kept, "doc_id"))
+    assert read_pending(after).isEmpty()
+
+
 def test_restoring_writes_exactly_the_listed_files(spark, odd_dir, tmp_path):
     folder = tmp_path / "deep" / "restore 100%"
     for _ in range(2):
