@@ -6,8 +6,6 @@ rows apart whose id is null or used twice.
 
 from __future__ import annotations
 
-from typing import Any, NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +13,6 @@ ROW_KEY = ("doc_id", "text_hash")
 _MAX_LABELS = 1000
 
 
-class Sample(NamedTuple):
-    """Sampled ``rows``, and how many rows each label had to choose from."""
-
-    rows: DataFrame
-    totals: dict[Any, int]
-
-
 def row_key() -> list[Column]:
     """The columns of ``ROW_KEY`` for a table of documents."""
     return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
@@ -45,19 +36,26 @@ def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     return join_verdicts(documents, rejected.select(*ROW_KEY), "anti")
 
 
-def sample_per_label(rows: DataFrame, label: Column, size: int) -> Sample:
-    """About ``size`` rows of each non-null label, and never more than ``size`` times the labels.
+def sample_per_label(
+    rows: DataFrame, label: Column, size: int, *columns: Column | str
+) -> DataFrame:
+    """These ``columns`` of about ``size`` rows per non-null label, and each row's ``weight``.
 
-    A label with no more rows than that keeps them all. Rows are chosen by a hash of their values,
-    so the sample does not depend on partitioning or on retried tasks.
+    A label with no more rows than that keeps them all, and the sample never exceeds ``size`` times
+    the labels. ``weight`` is how many rows a sampled one stands for. Rows are chosen by a hash of
+    their values, so the sample does not depend on partitioning or on retried tasks.
     """
     counts = rows.where(label.isNotNull()).groupBy(label.alias("label")).count()
     totals = dict(counts.orderBy("label").take(_MAX_LABELS + 1))
     if len(totals) > _MAX_LABELS:
         raise ValueError(f"cannot learn more than {_MAX_LABELS} different labels")
     if not totals:
-        return Sample(rows.limit(0), totals)
+        return rows.select(*columns, F.lit(1.0).alias("weight")).limit(0)
+
     total = F.map_from_arrays(F.lit(list(totals)), F.lit(list(totals.values())))[label]
     draw = F.xxhash64(*rows.columns)
-    place = F.pmod(draw, total)
-    return Sample(rows.where(place < size).orderBy(place, draw).limit(size * len(totals)), totals)
+    place, weight = F.pmod(draw, total), F.greatest(total / size, F.lit(1.0))
+    drawn = rows.where(place < size).select(
+        *columns, weight.alias("weight"), F.array(place, draw).alias("draw")
+    )
+    return drawn.orderBy("draw").limit(size * len(totals)).drop("draw")
