@@ -1,21 +1,25 @@
 """Each operator applied to a whole table of a data folder, with the settings for production.
 
-The folder holds ``<table>.parquet`` for ``documents``, ``labels``, ``pages``, ``benchmark`` and
-``conversations``. These reports give digests where the operators give texts or token ids.
+The folder holds ``<table>.parquet`` for ``documents``, ``labels``, ``pages`` and ``benchmark``.
+These reports give digests where the operators give texts or token ids.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feltlake.llm.decontamination import find_contamination
+from feltlake.llm.html_extraction import extract_main_text, fit_block_labeller
+from feltlake.llm.language_id import fit_languages, identify_languages
+from feltlake.llm.licenses import scan_licenses
 from feltlake.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from feltlake.llm.packing import cut_pieces, place_pieces
 from feltlake.llm.quality import score_quality
 from feltlake.llm.simhash import simhash_components
+from feltlake.llm.toxicity import fit_toxicity, score_toxicity
 from feltlake.plans.parallel import spread
 from feltlake.sources.folders import literal_path
 
@@ -47,6 +51,13 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing_layout(read_documents(spark, data_dir), tokenizer_dir)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of each web page, with a labeller that is trained on these pages."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(spread(pages), fit_block_labeller(pages))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash and the smallest ``doc_id`` among its near copies."""
     return simhash_components(read_documents(spark, data_dir)).selectExpr(
@@ -54,6 +65,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each document's language. A quarter of them is ``held_out`` from learning."""
+    held_out = _fold(4) == 2
+    languages = fit_languages(read_table(spark, data_dir, "documents").where(~held_out))
+    identified = identify_languages(read_documents(spark, data_dir), languages)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by the weighted votes of the quality rules."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -61,6 +80,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for toxicity. A fifth of them is ``held_out`` from learning."""
+    held_out, documents = _fold(5) == 0, read_documents(spark, data_dir)
+    model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the lines that each document loses to earlier ones, and digest what it keeps."""
     documents = read_documents(spark, data_dir).select("doc_id", "text")
@@ -69,7 +101,32 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licences in each document. ``score`` is the best coverage of a template."""
+    findings = F.col("findings")
+    base = F.filter(findings, lambda finding: finding.is_base)
+
+    def listed(found: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(found.label)), ",")
+
+    return scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base.first_word).alias("first_word"),
+        F.array_max(base.first_word).alias("last_word"),
+        listed(base).alias("base_labels"),
+        listed(findings).alias("labels"),
+        F.coalesce(F.array_max(findings.coverage), F.lit(0.0)).alias("score"),
+    )
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents that hold a benchmark item, once for each such item."""
     benchmark = read_table(spark, data_dir, "benchmark")
     return find_contamination(read_documents(spark, data_dir), benchmark).drop("text_hash")
+
+
+def _fold(n_folds: int) -> Column:
+    """The fold of a ``doc_id``, by the CRC-32 of its digits. A null id is in none."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds, F.lit(-1))
