@@ -61,10 +61,17 @@ def chip_flow_rank(spark: SparkSession, data_dir: str, iterations: int = 20) ->
 def _money_flows(nets: DataFrame) -> DataFrame:
     """``node``, ``target`` and the total ``flow`` between them."""
     winners = nets.where("net > 0")
-    pots = winners.groupBy("hand_id", "currency_key").agg(
-        F.sum("net").alias("gains"), (F.count("*") > _MOST_DIRECT_WINNERS).alias("crowded")
+    is_winner = F.col("net") > 0
+    pots = (
+        nets.groupBy("hand_id", "currency_key")
+        .agg(
+            F.sum(F.when(is_winner, F.col("net"))).alias("gains"),
+            (F.count_if(is_winner) > _MOST_DIRECT_WINNERS).alias("crowded"),
+            (F.bool_or(is_winner) & F.bool_or(~is_winner)).alias("changed_hands"),
+        )
+        .where("changed_hands")
     )
-    shares = lookup(winners, pots.drop("currency_key"), ["hand_id"]).selectExpr(
+    shares = lookup(winners, pots.drop("currency_key"), ["hand_id"], "inner").selectExpr(
         "*", f"{_PLAYER} AS target", "double(net) / double(gains) AS share"
     )
     payees = stack(

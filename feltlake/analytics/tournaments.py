@@ -9,10 +9,9 @@ from feltlake.functions.text import key
 from feltlake.functions.values import money_sum
 from feltlake.operators.feeds import session_headers, tournament_entries
 from feltlake.plans.graphs import iterate
-from feltlake.plans.kernels import reciprocal_sums, reciprocal_sums_of_crowds
+from feltlake.plans.kernels import reciprocal_sums
 from feltlake.plans.ordered import WHOLE, Scan, count, highest, scan_groups
-from feltlake.plans.pairs import max_tile_members
-from feltlake.plans.parallel import once, stack
+from feltlake.plans.parallel import once
 from feltlake.plans.scratch import spill
 from feltlake.plans.skew import lookup
 from feltlake.schemas import FINISHES_FEED, MONEY, MONEY_TOTAL, PLAYERS, SESSIONS, TERMS_FEED
@@ -96,32 +95,28 @@ def tournament_skill_rating(spark: SparkSession, data_dir: str, iterations: int
     against an imagined opponent of strength 1, which keeps ratings finite and on one scale.
 
     The games are never listed. A sum over a player's games is one over the whole field less one
-    over those who share the place, so the work grows with the entries, not with their pairs.
+    over those who share the place, and each is added up inside a row.
     """
     finishes, players = read_tables(spark, data_dir, FINISHES_FEED, PLAYERS)
     members = spill(_fields_and_ties(finishes.where("finishing_place >= 1"), players))
     group = ["session_id", "tied_place"]
-    in_crowd = F.col("n_members") > max_tile_members(spark)
-    has_crowds = not members.where(in_crowd).isEmpty()
 
     def update(ratings: DataFrame) -> DataFrame:
         rated = lookup(members, ratings.select("name_key", "rating"), ["name_key"], "inner")
-        sums = [reciprocal_sums(rated.where(~in_crowd), group, "rating")]
-        if has_crowds:
-            sums.append(reciprocal_sums_of_crowds(rated.where(in_crowd), group, "rating"))
-        over_games = "sum(sign * (reciprocals - 1 / (2 * rating)))"
+        n_wins = "sum(wins) FILTER (WHERE is_own_tile)"
+        over_games = "sum(sign * (reciprocals - int(is_own_tile) / (2 * rating)))"
         return (
-            stack(sums)
+            reciprocal_sums(rated, group, "name_key", "rating")
             .groupBy("name_key")
             .agg(
-                F.expr("sum(sign * (n_members - 1)) AS n_games"),
-                F.expr("sum(wins) AS n_wins"),
-                F.expr(f"(sum(wins) + 1) / (2 / (max(rating) + 1) + {over_games}) AS rating"),
+                F.expr("sum(sign * (n_members - 1)) FILTER (WHERE is_own_tile) AS n_games"),
+                F.expr(f"{n_wins} AS n_wins"),
+                F.expr(f"({n_wins} + 1) / (2 / (max(rating) + 1) + {over_games}) AS rating"),
             )
         )
 
     start = members.selectExpr("name_key", "1D AS rating").distinct()
-    return iterate(start, update, iterations, store_every=1 if has_crowds else 3)
+    return iterate(start, update, iterations, store_every=3)
 
 
 def _fields_and_ties(finishes: DataFrame, players: DataFrame) -> DataFrame:

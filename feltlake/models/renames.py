@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from feltlake.functions.text import key
 from feltlake.operators.play import AGGRESSIVE, VOLUNTARY, dated_seats, decisions, is_type
-from feltlake.plans.ordered import BEFORE, Scan, count, running, scan_groups, total
+from feltlake.plans.ordered import running, total
+from feltlake.plans.pairs import shared_groups, tiled_join
 from feltlake.plans.parallel import in_parallel, stack
 from feltlake.plans.scratch import checkpoint
 from feltlake.plans.skew import first_per_key, last_per_key, lookup
@@ -30,9 +31,6 @@ _PACE_DRIFT = 0.2
 # People meet in groups, so shared opponents are far from independent signs.
 _OPPONENT_WEIGHT = 0.1
 
-# One deck cannot deal to more players than this.
-_TABLE_SEATS = 23
-
 _PAIR = ["old_key", "new_key"]
 
 
@@ -107,23 +105,11 @@ def _careers(known: DataFrame, seats: DataFrame, actions: DataFrame) -> DataFram
 
 
 def _meetings(seats: DataFrame) -> DataFrame:
-    """Each ``name_key`` with each ``opponent`` it has shared a table with.
-
-    A session that lists more players than one table holds is a whole field, in which most never
-    meet. Its list is read as one table after the other.
-    """
-    names = seats.groupBy("session_id", "name_key").agg(F.min("player_id").alias("player_id"))
-
-    def number(sessions: DataFrame, scan: Scan) -> DataFrame:
-        return scan(sessions, ["session_id"], ["player_id"], place=count(frame=BEFORE))
-
-    return (
-        scan_groups(names, ["session_id"], number, probe=seats)
-        .groupBy("session_id", F.expr(f"place div {_TABLE_SEATS}"))
-        .agg(F.collect_list("name_key").alias("names"))
-        .selectExpr("explode(names) AS name_key", "names")
-        .selectExpr("name_key", "explode(array_remove(names, name_key)) AS opponent")
-        .distinct()
+    """Each ``name_key`` with each ``opponent`` it has shared a session with."""
+    names = seats.select("session_id", "name_key").distinct()
+    pairs = shared_groups(names, "session_id", probe=seats).select("a", "b").distinct()
+    return pairs.selectExpr(
+        "stack(2, a.name_key, b.name_key, b.name_key, a.name_key) AS (name_key, opponent)"
     )
 
 
@@ -159,7 +145,7 @@ def _shared_opponents(careers: DataFrame, meetings: DataFrame, max_gap_days: int
         "name_key AS new_key", "opponent", "first_day", f"{period('first_day')} AS period"
     )
     proposed = checkpoint(
-        leaving.join(arriving, ["opponent", "period"])
+        tiled_join(leaving, arriving, ["opponent", "period"])
         .where(f"first_day - last_day BETWEEN 1 AND {max_gap_days:d}")
         .groupBy(_PAIR)
         .agg(F.sum("rarity").alias("rarity"), F.count("*").alias("n"))

@@ -1,4 +1,4 @@
-"""Sums over all members of a row's group that seem to need all pairs, computed without them."""
+"""Sums over all members of a row's group, computed without listing the pairs."""
 
 from __future__ import annotations
 
@@ -7,39 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feltlake.plans.skew import lookup
+from feltlake.plans.pairs import max_tile_members
 
-# 1/x is the integral of t * exp(-t * x) over ln t. With these points, the trapezoidal rule gives it
-# to eleven digits for any x from 1e-12 to 1e12 (Beylkin and Monzon 2010).
-_POINTS_PER_UNIT = 3
-_LOG_RANGE = (-56, 32)
 
+def reciprocal_sums(members: DataFrame, group: Sequence[str], member: str, value: str) -> DataFrame:
+    """The sum of 1 / (own + other ``value``) over each member's group, self included, in parts.
 
-def reciprocal_sums(members: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Add ``reciprocals``: the sum of 1 / (own + other ``value``) over the group, self included.
-
-    For small groups only: each row goes through the values of its whole group.
+    ``n_members`` must hold the size of the group, which is cut into tiles that fit a task. Each
+    member gets one row per tile with that tile's ``reciprocals``; one of them ``is_own_tile``.
     """
-    values = F.collect_list(value).over(Window.partitionBy(*group))
+    n_tiles = F.ceil(F.col("n_members") / max_tile_members(members.sparkSession))
+    visits = members.withColumn("_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1))).withColumn(
+        "is_own_tile", F.pmod(F.xxhash64(member), n_tiles) == F.col("_tile")
+    )
+    residents = F.collect_list(F.when(F.col("is_own_tile"), F.col(value)))
     total = F.expr(f"aggregate(_values, 0D, (total, other) -> total + 1 / ({value} + other))")
-    return members.withColumn("_values", values).withColumn("reciprocals", total).drop("_values")
-
-
-def reciprocal_sums_of_crowds(members: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """:func:`reciprocal_sums` for groups of any size, in linear time.
-
-    Written as a sum of exponentials, 1 / (a + b) falls into one factor for a and one for b. The
-    factors of a group are added up by an ordinary aggregate, and each member meets those few sums.
-    """
-    low, high = (bound * _POINTS_PER_UNIT for bound in _LOG_RANGE)
-    t = f"exp(_point / {_POINTS_PER_UNIT})"
-    factors = (
-        members.selectExpr(*group, value, f"explode(sequence({low}, {high})) AS _point")
-        .groupBy(*group, "_point")
-        .agg(F.expr(f"sum(exp(-{t} * {value})) * {t} / {_POINTS_PER_UNIT} AS weight"))
-        .groupBy(*group)
-        .agg(F.expr(f"collect_list(struct({t} AS t, weight)) AS _factors"))
+    return (
+        visits.withColumn("_values", residents.over(Window.partitionBy(*group, "_tile")))
+        .withColumn("reciprocals", total)
+        .drop("_tile", "_values")
     )
-    total = F.expr(f"aggregate(_factors, 0D, (total, f) -> total + f.weight * exp(-f.t * {value}))")
-    with_factors = lookup(members, factors, group, "inner")
-    return with_factors.withColumn("reciprocals", total).drop("_factors")

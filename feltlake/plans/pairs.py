@@ -7,6 +7,8 @@ one task, which only damaged data has, is cut into tiles that are paired up acro
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,27 @@ def shared_groups(members: DataFrame, group: str, probe: DataFrame | None = None
     return _within_tiles(tiles).unionByName(_across_tiles(tiles.where("n_tiles > 1"), group))
 
 
+def tiled_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner many-to-many join in which a task pairs only one tile of a key's ``rows``.
+
+    Adaptive execution splits a join by the bytes that go in, which says little about what comes out.
+    """
+    spark = rows.sparkSession
+    limit = max_tile_members(spark)
+    large = large_groups(rows, keys, limit)
+    if large is None:
+        return rows.join(partners, list(keys))
+
+    n_tiles = F.coalesce(F.ceil(F.col("group_rows") / limit), F.lit(1))
+    tiles = lookup(rows, large, keys).withColumn("_tile", F.pmod(F.xxhash64(*rows.columns), n_tiles))
+    copies = lookup(partners, large, keys).withColumn(
+        "_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1))
+    )
+    tasks, on = int(spark.conf.get("spark.sql.shuffle.partitions")), [*keys, "_tile"]
+    tiles, copies = (side.drop("group_rows").repartition(tasks, *on) for side in (tiles, copies))
+    return tiles.join(copies, on).drop("_tile")
+
+
 def _within_tiles(tiles: DataFrame) -> DataFrame:
     return (
         tiles.where("size(line_up) > 1")

@@ -12,12 +12,13 @@ import pandas as pd
 import pytest
 
 from feltlake import Warehouse, schemas
-from feltlake.models import predictions, screening, styles
+from feltlake.models import predictions, renames, screening, styles
 from feltlake.models.classifier import MODELS, train_and_score
 from feltlake.models.renames import nickname_change_matching
 from feltlake.operators.play import DECISIONS, STREETS
+from feltlake.plans.pairs import MAX_TILE_MEMBERS
 from tests.by_hand import key
-from tests.support import assert_same_rows, rows_of, stored, write_tables
+from tests.support import assert_same_rows, rows_of, settings, stored, write_tables
 
 
 def log_loss(labels: pd.Series, chances) -> float:
@@ -332,3 +333,11 @@ def test_regulars_renamed_halfway_are_matched_to_themselves(spark, large_dir, tm
     ]
     assert sum(verdicts) >= 0.7 * len(regulars)
     assert sum(verdicts) >= 0.9 * len(verdicts)
+
+
+@pytest.mark.parametrize("tile", ["1000", "5"])
+def test_everyone_in_a_large_session_has_met_everyone_else(spark, tile):
+    seats = spark.range(46).selectExpr("1L AS session_id", "string(id) AS name_key")
+    with settings(spark, {MAX_TILE_MEMBERS: tile}):
+        meetings = renames._meetings(seats).collect()
+    assert len(meetings) == len(set(meetings)) == 46 * 45

@@ -158,3 +158,22 @@ def skill_ratings(data_dir: str) -> list[dict]:
 
 def test_skill_ratings(spark, data_dir):
     assert_same_rows(tournament_skill_rating(spark, data_dir), skill_ratings(data_dir))
+
+
+def test_a_hand_with_many_winners_and_no_loser_changes_no_score(spark, tmp_path):
+    wins = [(1, 2), *((2, seat) for seat in range(3, 14))]
+    data_dir = write_tables(
+        tmp_path,
+        game_sessions=[{"session_id": 1, "lake": "Tables", "currency": "EUR"}],
+        game_hands=[{"hand_id": hand, "session_id": 1} for hand in (1, 2)],
+        session_players=[
+            {"player_id": seat, "session_id": 1, "player_name": f"p{seat}"} for seat in range(1, 14)
+        ],
+        hand_actions=[{"action_id": 1, "hand_id": 1, "player_id": 1, "amount": Decimal(5)}],
+        hand_results=[
+            {"result_id": seat, "hand_id": hand, "player_id": seat, "winnings": Decimal(5)}
+            for hand, seat in wins
+        ],
+    )
+    scores = {r.name_key: round(r.score, 4) for r in chip_flow_rank(spark, data_dir).collect()}
+    assert scores == {"p1": 0.3509, "p2": 0.6491}

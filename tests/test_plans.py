@@ -16,9 +16,9 @@ from feltlake.cli import JOBS
 from feltlake.operators.keys import assign_keys, first_unused_ids
 from feltlake.plans import ordered
 from feltlake.plans.graphs import connected_components
-from feltlake.plans.kernels import reciprocal_sums, reciprocal_sums_of_crowds
+from feltlake.plans.kernels import reciprocal_sums
 from feltlake.plans.neighbors import nearest_neighbors
-from feltlake.plans.pairs import MAX_TILE_MEMBERS, shared_groups
+from feltlake.plans.pairs import MAX_TILE_MEMBERS, shared_groups, tiled_join
 from feltlake.plans.parallel import spread
 from feltlake.plans.skew import attach, lookup, not_stored
 from tests.support import assert_same_rows, settings
@@ -115,14 +115,26 @@ def test_shared_groups_equal_brute_force(spark, tile):
     )
 
 
-@pytest.mark.parametrize("sums", [reciprocal_sums, reciprocal_sums_of_crowds])
-def test_reciprocal_sums_equal_brute_force_over_eighteen_orders_of_magnitude(spark, sums):
+@pytest.mark.parametrize("tile", ["1000", "7"])
+def test_reciprocal_sums_equal_brute_force_over_eighteen_orders_of_magnitude(spark, tile):
     values = 10 ** np.random.default_rng(2).uniform(-9, 9, 300)
     groups = np.minimum(np.arange(300) // 3, 20)
-    rows = list(zip(range(300), groups.tolist(), values.tolist()))
-    found = sums(spark.createDataFrame(rows, "id int, g int, v double"), ["g"], "v").orderBy("id")
+    rows = {"id": np.arange(300), "g": groups, "v": values, "n_members": np.bincount(groups)[groups]}
+    with settings(spark, {MAX_TILE_MEMBERS: tile}):
+        parts = reciprocal_sums(spark.createDataFrame(pa.table(rows)), ["g"], "id", "v").toPandas()
+    found = parts.groupby("id").sum()
     expected = ((groups[:, None] == groups) / (values[:, None] + values)).sum(axis=1)
-    assert np.allclose(found.toPandas()["reciprocals"], expected, rtol=1e-11, atol=0)
+    assert np.allclose(found["reciprocals"], expected, rtol=1e-11, atol=0)
+    assert (found["is_own_tile"] == 1).all()
+
+
+def test_a_tiled_join_gives_every_pair_and_spreads_a_hot_key(spark):
+    rows = spark.range(90).selectExpr("least(id, 10) AS k", "id AS a")
+    partners = rows.withColumnRenamed("a", "b")
+    with settings(spark, {MAX_TILE_MEMBERS: "5"}):
+        joined = tiled_join(rows, partners, ["k"]).withColumn("task", F.spark_partition_id())
+        assert_same_rows(joined.drop("task"), rows.join(partners, "k"))
+        assert joined.where("k = 10").select("task").distinct().count() > 3
 
 
 def test_documents_are_never_broadcast_and_their_facts_only_if_counted_few(spark, sample_dir):
