@@ -10,7 +10,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feltlake import defaults
 from feltlake.functions.times import as_utc
 from feltlake.operators import backlog, checks
 from feltlake.operators.keys import next_id
@@ -27,7 +26,7 @@ from feltlake.schemas import (
     VALIDATION_LOG,
 )
 from feltlake.sources.lake import SHRED, Core, read_core, read_core_parts, read_lake
-from feltlake.sources.warehouse import Warehouse, append, read_tables
+from feltlake.sources.warehouse import COMPACT, Warehouse, append, read_tables
 
 # The label of a validation's load, and the name of the note that says what it covered.
 _VALIDATE = "validate"
@@ -97,8 +96,8 @@ def validation_log_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_id: str | None = defaults.RUN_ID,
-    now: datetime | None = defaults.RUN_TIME,
+    run_id: str | None = None,
+    now: datetime | None = None,
     n: int = 20,
 ) -> DataFrame:
     """Log the counts of the integrity checks, then show the ``n`` newest entries of the log.
@@ -114,8 +113,8 @@ def log_with_samples(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_id: str | None = defaults.RUN_ID,
-    now: datetime | None = defaults.RUN_TIME,
+    run_id: str | None = None,
+    now: datetime | None = None,
     samples: int = 10,
 ) -> DataFrame:
     """Log the counts of the integrity checks with a few offending ids each; show the new entries.
@@ -210,9 +209,13 @@ def duplicate_file_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _carried_summary(warehouse: Warehouse, core: Core, log: DataFrame) -> DataFrame:
-    """Counts can be carried over only if nothing but the shredder has written since."""
+    """Counts can be carried over only if nothing but the shredder has written since.
+
+    That includes the compaction of the global players, which its upserts set off now and then.
+    """
     last_run = warehouse.notes.get(_VALIDATE)
     parts = warehouse.parts_after(last_run["version"], CORE_TABLES) if last_run else []
+    parts = [part for part in parts if (part.table, part.label) != (GLOBAL_PLAYERS.name, COMPACT)]
     if not last_run or any(part.label != SHRED for part in parts):
         return checks.anomaly_summary(core)
     earlier = log.where(F.col("log_id") >= last_run["first_id"]).selectExpr(

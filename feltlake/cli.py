@@ -48,8 +48,6 @@ _CONVERTERS = {
     "Sequence[str]": lambda text: text.split(","),
     "Mapping[str, str]": json.loads,
 }
-# Unless given, these mean no cutoff, the clock and a new id, rather than the fixed defaults.
-_LIVE_OPTIONS = ("since", "now", "run_id")
 # The arguments that many jobs share.
 _HELP = {
     "data_dir": "the warehouse to read",
@@ -117,6 +115,6 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     command.add_argument(
         f"--{name.replace('_', '-')}",
         type=convert,
-        default=None if name in _LIVE_OPTIONS else parameter.default,
+        default=parameter.default,
         help=_HELP.get(name, "default: %(default)s"),
     )

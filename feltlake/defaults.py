@@ -1,10 +1,4 @@
-"""Default job parameters.
-
-Jobs called with nothing but a folder use these fixed values, so that two such runs give the same
-result. Scheduled runs pass their own; ``None`` stands for the clock, a new id or no cutoff.
-"""
-
-from datetime import UTC, datetime
+"""Default job parameters."""
 
 # The lakes that the poker client creates.
 CASH_LAKE = "Tables"
@@ -13,9 +7,5 @@ TOURNAMENT_LAKE = "Tournaments"
 # How many documents a scheduled run shreds per lake.
 BATCH_SIZE = 500
 
-# The cutoff of an incremental upload, the time and id of a run, and the table that file checks
-# look for.
-SINCE = datetime(2025, 10, 15, tzinfo=UTC)
-RUN_TIME = datetime(2025, 11, 1, tzinfo=UTC)
-RUN_ID = "00000000-0000-4000-8000-000000000001"
+# The table that file checks look for.
 EXPECTED_TABLE_NUMBER = "9000000001"

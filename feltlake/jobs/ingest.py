@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,31 +22,53 @@ def ingest_lake(
     unique_session: bool = False,
     now: datetime | None = None,
     order: Sequence[str] = PATH_ORDER,
+    notes: Mapping[str, Any] | None = None,
 ) -> Intake:
     """Append new documents to their lakes as unprocessed, and quarantine malformed files.
 
     ``hash_mode`` says what makes two files copies: equal ``text`` or equal ``bytes``. Keep to one
     mode per warehouse. With ``unique_session``, a lake also takes only one document per session
     code, which shuts out the later versions of a file that has grown. A rerun adds nothing.
+    ``notes`` are stored together with the rows.
     """
     intake = plan_intake(files, warehouse.read(LAKE), as_utc(now), hash_mode, unique_session, order)
     first_refusals = intake.rejected.join(
         warehouse.read(REJECTED_FILES), list(REJECTED_FILES.key), "anti"
     )
     changes = [append(LAKE, intake.added), append(REJECTED_FILES, first_refusals)]
-    parts = warehouse.load("ingest", changes)
+    parts = warehouse.load("ingest", changes, notes)
     return intake._replace(added=warehouse.read_parts(LAKE, parts))
 
 
+def create_lake(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    root: str | None = None,
+    lakes: Sequence[str] | None = None,
+) -> DataFrame:
+    """Start a new warehouse with each distinct text of the landing folder, and list its lake.
+
+    Unlike the other uploads, this takes over no table of ``data_dir``.
+    """
+    warehouse = Warehouse.at(spark, output_dir)
+    ingest_lake(scan_history(spark, root or history_root(spark, data_dir), lakes), warehouse)
+    return warehouse.read(LAKE).select("doc_id", "lake", "rel_path", "sha256_hash", "session_code")
+
+
 def ingest_lake_text(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    root: str | None = None,
+    lakes: Sequence[str] | None = None,
 ) -> DataFrame:
     """Upload the files that lie directly in a lake folder, unless that lake holds their text.
 
     Returns each file's outcome: ``added``, ``duplicate`` or ``rejected``. Encoding and XML
     declaration make no difference; a file that has grown is new text and is added.
     """
-    files = scan_history(spark, root or history_root(spark, data_dir), recursive=False)
+    files = scan_history(spark, root or history_root(spark, data_dir), lakes, recursive=False)
     intake = ingest_lake(files, Warehouse.branch(spark, data_dir, output_dir))
     return intake.outcomes.selectExpr(
         "rel_path",
@@ -57,7 +80,11 @@ def ingest_lake_text(
 
 
 def ingest_lake_bytes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    root: str | None = None,
+    lakes: Sequence[str] | None = None,
 ) -> DataFrame:
     """Upload whole folder trees, keeping one document per byte hash and session code in a lake.
 
@@ -65,7 +92,7 @@ def ingest_lake_bytes(
     ``rejected``. Among files that clash, the first by path is added. This suits folders of finished
     sessions, because a later version of a stored session is turned away.
     """
-    files = scan_history(spark, root or history_root(spark, data_dir))
+    files = scan_history(spark, root or history_root(spark, data_dir), lakes)
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     intake = ingest_lake(files, warehouse, hash_mode="bytes", unique_session=True)
     return intake.outcomes.select("rel_path", "lake", "sha256_hash", "session_code", "outcome")

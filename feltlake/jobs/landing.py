@@ -15,8 +15,8 @@ from feltlake.functions.session_xml import RESULT, Parts
 from feltlake.functions.values import is_true, read_value
 from feltlake.operators import documents, elements, ingest
 from feltlake.plans.parallel import once, spread
-from feltlake.schemas import LAKES, MONEY_TOTAL
-from feltlake.sources.landing import history_root, scan_history
+from feltlake.schemas import HISTORY_PACK, LAKES, MONEY_TOTAL
+from feltlake.sources.landing import history_root, scan_history, top_up_pack
 from feltlake.sources.warehouse import Warehouse, replace
 
 
@@ -33,13 +33,46 @@ def discover_lakes(
     return warehouse.read(LAKES)
 
 
+def list_history_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """List every history file with its lake and size. In a folder tree this opens no file."""
+    files = _files(spark, data_dir, root)
+    return files.select("rel_path", "lake", "file_name", "nested", "file_size")
+
+
+def pack_history_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    root: str | None = None,
+    lakes: Sequence[str] | None = None,
+    until: datetime | None = None,
+) -> DataFrame:
+    """Pack the small files of the landing folder into large ones, and list the whole pack.
+
+    The pack lies in ``output_dir``, which every job then takes as its ``root``. Files are kept byte
+    for byte, whatever they hold. A later run adds new files and replaces changed ones. Files last
+    written after ``until`` are left for such a run, since they may still be growing.
+    """
+    pack = Warehouse.at(spark, output_dir)
+    top_up_pack(pack, root or history_root(spark, data_dir), lakes, until)
+    return documents.fingerprint_bytes(pack.read(HISTORY_PACK), "byte_hash").selectExpr(
+        "rel_path",
+        "substring_index(rel_path, '/', 1) AS lake",
+        "pack_run",
+        "file_size",
+        "byte_hash",
+        "creation_time",
+        "last_write_time",
+    )
+
+
 def scan_history_since(
     spark: SparkSession,
     data_dir: str,
-    since: datetime | None = defaults.SINCE,
+    since: datetime | None = None,
     root: str | None = None,
 ) -> DataFrame:
-    """List the files written after ``since`` (all for None) with both of their fingerprints.
+    """List the files written after ``since``, by default all, with both of their fingerprints.
 
     This is the manifest of an incremental upload. ``text_hash`` is null for an undecodable file.
     """

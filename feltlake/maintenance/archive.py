@@ -16,9 +16,9 @@ from feltlake.plans.parallel import spread, stack
 from feltlake.plans.scratch import checkpoint, new_folder
 from feltlake.plans.skew import attach, lookup
 from feltlake.schemas import HANDS, LAKE, LEDGER, PLAYERS, REJECTED_ELEMENTS, SESSIONS
-from feltlake.sources.file_sink import write_files
 from feltlake.sources.lake import apply_ledger, read_lake
 from feltlake.sources.landing import history_root, scan_history
+from feltlake.sources.task_files import write_files
 from feltlake.sources.warehouse import Warehouse, read_tables, replace, upsert
 
 # One path segment that cannot lead out of its folder.

@@ -98,10 +98,20 @@ def updated_summary(earlier: DataFrame, core: Core, shredded: Core) -> DataFrame
     """:func:`anomaly_summary` from an ``earlier`` one and the rows that were ``shredded`` since.
 
     The shredder adds whole hands under unused ids, so stored hands and seats keep their verdicts,
-    and stored actions and results need not be read. Only sessions are checked anew, because an old
-    one may have got its first hand.
+    and stored actions and results need not be read. Sessions without hands are carried over by
+    difference. Ids rise with time, so the lookups skip the files of all but recent sessions.
     """
-    return _add_up([*_tallies(core, shredded), earlier.where("metric != 'SessionsWithNoHands'")])
+    bounds = ("min(session_id)", "min(hand_id)", "max(hand_id)")
+    oldest_session, first_hand, last_hand = shredded.hands.selectExpr(*bounds).first()
+    is_recent = F.col("session_id") >= oldest_session
+    older_hands = core.hands.where(is_recent & ~F.col("hand_id").between(first_hand, last_hand))
+    opened = _childless(shredded.hands.select("session_id").distinct(), older_hands, "session_id")
+    differences = [
+        shredded.sessions.selectExpr("'SessionsWithNoHands' AS metric", "1 AS value"),
+        opened.selectExpr("'SessionsWithNoHands' AS metric", "-1 AS value"),
+    ]
+    recent = core._replace(sessions=core.sessions.limit(0), players=core.players.where(is_recent))
+    return _add_up([*_tallies(recent, shredded), *differences, earlier])
 
 
 def offender_samples(core: Core, n: int) -> DataFrame:

@@ -59,6 +59,12 @@ HISTORY_FILES = Table(
     key=("rel_path",),
 )
 
+HISTORY_PACK = Table(
+    "history_pack",
+    {**HISTORY_FILES.columns, "file_size": "bigint", "pack_run": "int"},
+    key=HISTORY_FILES.key,
+)
+
 _UTC_UPLOAD_DATE = "date_from_unix_date(floor(unix_seconds(upload_time) / 86400))"
 
 LAKE = Table(

@@ -1,11 +1,13 @@
 """The landing folder, where the poker client leaves one XML file per session.
 
-A history root is a folder tree, ``<root>/<lake>/**/*.xml``, or the same files packed into a Parquet
-table with one row per file. Packing is how billions of small files are best kept. Both forms read
-as the same rows: ``rel_path``, ``lake``, ``file_name``, ``nested``, ``file_size``, ``content``,
-``creation_time`` and ``last_write_time``.
+A history root is one of three things:
 
-In a folder tree Spark sees no creation times, and no names that start with ``_`` or ``.``.
+- a folder tree, ``<root>/<lake>/**/*.xml``;
+- a pack that :func:`top_up_pack` made of it, which is how billions of small files are best kept;
+- a Parquet table with one row per file, ``<name>.parquet``, that something else has made.
+
+All read as the same rows: ``rel_path``, ``lake``, ``file_name``, ``nested``, ``file_size``,
+``content``, ``creation_time`` and ``last_write_time``. A folder tree has no creation times.
 """
 
 from __future__ import annotations
@@ -17,24 +19,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feltlake.functions.times import as_utc
-from feltlake.schemas import HISTORY_FILES
+from feltlake.plans.scratch import scratch_scope, spill
+from feltlake.schemas import HISTORY_FILES, HISTORY_PACK
 from feltlake.sources.folders import Location, literal_path
-from feltlake.sources.streams import ANY_AGE, stream_parquet
+from feltlake.sources.streams import stream_parquet, stream_table
+from feltlake.sources.task_files import list_tree, with_content
+from feltlake.sources.warehouse import MANIFESTS, Warehouse, append, upsert
 
-_TREE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_TREE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[xX][mM][lL]"}
+_LISTED = [*HISTORY_FILES.columns, "file_size"]
 
 
 def history_root(spark: SparkSession, data_dir: str) -> str:
-    """The history root inside a data folder: the tree ``history_files`` or its packed form."""
+    """The history root inside a data folder: the tree ``history_files`` or the table of that name."""
     tree = Location(spark, data_dir) / HISTORY_FILES.name
     return tree.uri if tree.exists() else f"{tree.uri}.parquet"
 
 
-def is_packed(root: str) -> bool:
-    return str(root).rstrip("/").endswith(".parquet")
-
-
 def scan_history(
     spark: SparkSession,
     root: str,
@@ -49,42 +49,66 @@ def scan_history(
     ``recursive``, subfolders of a lake are ignored. With ``since``, only files last written
     strictly after it are read.
     """
-    if is_packed(root):
-        listing = _from_pack(spark.read.schema(HISTORY_FILES.ddl).parquet(literal_path(str(root))))
+    if _is_table(root):
+        listing = _sized(spark.read.schema(HISTORY_FILES.ddl).parquet(literal_path(str(root))))
+    elif _is_pack(spark, root):
+        listing = Warehouse(spark, root).read(HISTORY_PACK).select(_LISTED)
     else:
-        top = Location(spark, root)
-        folders = [folder for folder in (top / lake for lake in lakes or ()) if folder.exists()]
-        paths = [literal_path(folder.uri) for folder in folders or [top]]
-        listing = _from_tree(spark.read.load(paths, "binaryFile", **_TREE_OPTIONS), top)
+        tree = with_content(list_tree(spark, root, None if lakes is None else list(lakes)), root)
+        listing = tree.withColumn("creation_time", F.lit(None).cast("timestamp")).select(_LISTED)
     files = _history_files(listing, since, with_empty)
     if lakes is not None:
         files = files.where(F.col("lake").isin(list(lakes)))
     return files if recursive else files.where("NOT nested")
 
 
+def top_up_pack(
+    pack: Warehouse, root: str, lakes: Sequence[str] | None = None, until: datetime | None = None
+) -> None:
+    """Pack the history files that the pack lacks, however old, and replace those that have changed.
+
+    A file has changed if its size or its last write time has. With ``until``, files last written
+    after it are left for a later run. The root is only read, and in a tree only the files that get
+    packed are opened. Each run is numbered, and a file keeps the ``pack_run`` that packed it.
+    """
+    version = ["rel_path", "file_size", "last_write_time"]
+    run, packed = pack.notes.get(HISTORY_PACK.name, 0) + 1, pack.read(HISTORY_PACK)
+    with scratch_scope():
+        files = scan_history(pack.spark, root, lakes)
+        if until is not None:
+            files = files.where(F.col("last_write_time") <= as_utc(until))
+        new = files.join(packed.select(version), version, "anti").select(_LISTED)
+        paths = spill(new.select("rel_path"))
+        store = append if paths.join(packed, "rel_path", "semi").isEmpty() else upsert
+        change = store(HISTORY_PACK, new.withColumn("pack_run", F.lit(run)).hint("rebalance"))
+        pack.load("pack", [] if paths.isEmpty() else [change], {HISTORY_PACK.name: run})
+
+
 def stream_landing(
-    spark: SparkSession, root: str, batch_size: int, since: datetime | None = None
+    spark: SparkSession, root: str, bookmarks: Location, since: datetime | None = None
 ) -> DataFrame:
-    """The rows of :func:`scan_history` as a stream, oldest files first and however old they are.
+    """The rows of :func:`scan_history` as a stream, in no order and however old they are.
 
-    A micro-batch holds ``batch_size`` files of a tree, or a bounded number of bytes of a pack.
-    A stream reads each path once, so a file that grows in place needs a batch scan.
+    A folder tree is packed into the stream's ``bookmarks`` folder and followed there, so its stream
+    holds the files that had landed, or changed, by the time of this call.
     """
-    if is_packed(root):
-        return stream_pack(spark, root, since=since)
+    if _is_table(root):
+        return _history_files(_sized(stream_parquet(spark, root, HISTORY_FILES)), since)
+    if _is_pack(spark, root):
+        pack = Warehouse(spark, root)
+    else:
+        pack = Warehouse.at(spark, (bookmarks / HISTORY_PACK.name).uri)
+        top_up_pack(pack, root)
+    return _history_files(stream_table(pack, HISTORY_PACK, _LISTED, bookmarks), since)
+
 
-    top = Location(spark, root)
-    reader = spark.readStream.format("binaryFile").schema(_TREE_SCHEMA)
-    reader = reader.options(**_TREE_OPTIONS, **ANY_AGE, maxFilesPerTrigger=batch_size)
-    return _history_files(_from_tree(reader.load(literal_path(top.uri)), top), since)
+def _is_table(root: str) -> bool:
+    return str(root).rstrip("/").endswith(".parquet")
 
 
-def stream_pack(
-    spark: SparkSession, path: str, max_files: int | None = None, since: datetime | None = None
-) -> DataFrame:
-    """The history files that are packed in the Parquet files at ``path``, as a stream."""
-    pack = stream_parquet(spark, path, HISTORY_FILES, max_files)
-    return _history_files(_from_pack(pack), since)
+def _is_pack(spark: SparkSession, root: str) -> bool:
+    has_loads = (Location(spark, root) / MANIFESTS).exists()
+    return has_loads and HISTORY_PACK.name in Warehouse(spark, root).notes
 
 
 def _history_files(
@@ -102,16 +126,5 @@ def _history_files(
     return files if with_empty else files.where("file_size > 0")
 
 
-def _from_pack(pack: DataFrame) -> DataFrame:
-    return pack.withColumn("file_size", F.length("content").cast("bigint"))
-
-
-def _from_tree(tree: DataFrame, top: Location) -> DataFrame:
-    """The time comes from ``_metadata``, because Spark applies filters on that to the listing."""
-    return tree.selectExpr(
-        f"substr(path, {len(top.uri.rstrip('/')) + 2}) AS rel_path",
-        "content",
-        "CAST(NULL AS timestamp) AS creation_time",
-        "_metadata.file_modification_time AS last_write_time",
-        "length AS file_size",
-    )
+def _sized(files: DataFrame) -> DataFrame:
+    return files.withColumn("file_size", F.length("content").cast("bigint"))

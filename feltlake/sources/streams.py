@@ -1,38 +1,74 @@
-"""Tables that arrive as Parquet files, read as streams."""
+"""Tables read as streams: feeds that grow file by file, and tables that grow load by load."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feltlake.schemas import Table
-from feltlake.sources.folders import literal_path
+from feltlake.sources.folders import Location, literal_path
+from feltlake.sources.task_files import read_parquet_folders
+from feltlake.sources.warehouse import MANIFEST_SCHEMA, MANIFESTS, Warehouse
 
 # By default a file stream skips files that are a week older than the newest it has seen.
-ANY_AGE = {"maxFileAge": "365000d"}
+_ANY_AGE = {"maxFileAge": "365000d"}
 
 MAX_BATCH_BYTES = "spark.feltlake.maxBatchBytes"
 _DEFAULT_MAX_BATCH_BYTES = str(256 << 30)
+_LOADS_PER_BATCH = 64
 
 
-def max_batch_bytes(spark: SparkSession) -> int:
-    """How many bytes of Parquet files a micro-batch may take."""
-    return int(spark.conf.get(MAX_BATCH_BYTES, _DEFAULT_MAX_BATCH_BYTES))
+def stream_feed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Follow ``<data_dir>/<table>.parquet`` in micro-batches of a bounded number of bytes."""
+    max_bytes = spark.conf.get(MAX_BATCH_BYTES, _DEFAULT_MAX_BATCH_BYTES)
+    path = f"{data_dir}/{table.name}.parquet"
+    return stream_parquet(spark, path, table, maxBytesPerTrigger=max_bytes)
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Follow ``<data_dir>/<table>.parquet`` with the table's declared schema."""
-    return stream_parquet(spark, f"{data_dir}/{table.name}.parquet", table)
+def stream_parquet(spark: SparkSession, path: str, table: Table, **options: str) -> DataFrame:
+    """Follow a Parquet folder, or a single file, with the table's declared schema."""
+    return spark.readStream.schema(table.ddl).options(**_ANY_AGE, **options).parquet(_pattern(path))
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, table: Table, max_files: int | None = None
+def stream_table(
+    source: Warehouse, table: Table, columns: Sequence[str], bookmarks: Location
 ) -> DataFrame:
-    """Follow a Parquet folder, or a single file, in batches bounded by files or else by bytes."""
-    if max_files:
-        bound = {"maxFilesPerTrigger": max_files}
-    else:
-        bound = {"maxBytesPerTrigger": max_batch_bytes(spark)}
-    # The stream source takes a plain path for a folder, but lets a pattern match a file as well.
+    """The rows that a table has when it is first followed, then those that each later load adds.
+
+    The stream follows the manifests, so it never sees a load that was abandoned. Nor does it see
+    loads that rewrite the table, such as compactions and repairs. Where it began is kept in
+    ``bookmarks``, a folder that belongs with the stream's progress.
+    """
+    spark, bookmark = source.spark, bookmarks / f"{table.name}.json"
+    initial = source.location / f"{table.name}.parquet"
+    if not bookmark.exists():
+        with_initial = initial.uri in [part.path for part in source.parts(table)]
+        bookmark.publish_text(json.dumps([source.version, with_initial or not source.has(table)]))
+    start, with_initial = json.loads(bookmark.read_text())
+
+    reader = spark.readStream.schema(MANIFEST_SCHEMA).options(**_ANY_AGE, multiLine=True)
+    manifests = reader.option("maxFilesPerTrigger", _LOADS_PER_BATCH).json(
+        f"{literal_path(source.location.uri)}/{MANIFESTS}/*.json"
+    )
+    added = f"version > {start:d} AND part.version = version AND part.mode != 'replace'"
+    path = F.col("part.path")
+    own_path = F.concat(F.lit(source.location.uri), F.substr(path, F.lit(2)))
+    folders = (
+        manifests.select("version", F.explode("parts").alias("part"))
+        .where(F.col("part.table") == table.name)
+        .where(f"version = {start:d} OR {added}")
+        .select(F.when(path.startswith("./"), own_path).otherwise(path).alias("path"))
+    )
+    rows = read_parquet_folders(folders, ", ".join(f"{c} {table.columns[c]}" for c in columns))
+    if not with_initial:
+        return rows
+    return rows.union(stream_feed(spark, source.location.uri, table).select(*columns))
+
+
+def _pattern(path: str) -> str:
+    """A pattern, unlike a plain path, may also match a file or something that is not there yet."""
     parent, _, name = literal_path(str(path).rstrip("/")).rpartition("/")
-    pattern = f"{parent or '.'}/{{{name}}}"
-    return spark.readStream.schema(table.ddl).options(**ANY_AGE, **bound).parquet(pattern)
+    return f"{parent or '.'}/{{{name}}}"

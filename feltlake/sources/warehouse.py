@@ -37,8 +37,12 @@ log = logging.getLogger(__name__)
 
 # Readers merge a table's upserts on the fly. Beyond this many, the writer merges them for good.
 MAX_UPSERTS = 16
+# The label of the loads that do so.
+COMPACT = "compact"
 
-_MANIFESTS = "_loads"
+MANIFESTS = "_loads"
+MANIFEST_SCHEMA = """version bigint,
+    parts array<struct<table string, mode string, path string, version bigint>>"""
 _INITIAL_SUFFIX = ".parquet"
 
 
@@ -99,7 +103,7 @@ class Warehouse:
             for name in names
             if name.endswith(_INITIAL_SUFFIX)
         ]
-        if _MANIFESTS in names:
+        if MANIFESTS in names:
             self._read_manifest()
 
     @classmethod
@@ -191,7 +195,7 @@ class Warehouse:
             replace(table, _with_folders(table, self.read(table)).hint("rebalance", *table.folders))
             for table in tables
         ]
-        return self.load("compact", rewritten)
+        return self.load(COMPACT, rewritten)
 
     def unused_folders(self, table: Table) -> list[str]:
         """The folders of replaced and abandoned loads, for a retention policy to remove.
@@ -232,7 +236,7 @@ class Warehouse:
         return stack(scans)
 
     def _read_manifest(self) -> None:
-        folder = self.location / _MANIFESTS
+        folder = self.location / MANIFESTS
         if names := [name for name in folder.names() if name.endswith(".json")]:
             manifest = json.loads((folder / names[-1]).read_text())
             self.version, self.notes = manifest["version"], manifest["notes"]
@@ -244,7 +248,7 @@ class Warehouse:
         parts = _current(parts)
         entries = [part._asdict() for part in _rebase(parts, self.location.uri, ".")]
         manifest = json.dumps({"version": version, "notes": notes, "parts": entries}, indent=1)
-        (self.location / f"{_MANIFESTS}/{version:010d}.json").publish_text(manifest)
+        (self.location / f"{MANIFESTS}/{version:010d}.json").publish_text(manifest)
         self.version, self.notes, self._loaded = version, notes, parts
 
 

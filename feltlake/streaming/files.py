@@ -2,63 +2,43 @@
 
 A copy may come years after its original, so no watermark can bound the search for duplicates. The
 state of these streams is the lake itself, which also makes a repeated micro-batch add nothing.
-``every`` is as in :func:`feltlake.streaming.sink.start_stream`.
+
+Each trigger delivers what has landed since the last one. Parquet files are in no order, so taking
+them a few at a time would let later versions of a session overtake earlier ones. A delivery is
+therefore sorted by write time and path and cut into batches, each of which is committed on its own.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from feltlake.audit.integrity import log_validation
 from feltlake.functions.times import as_utc
 from feltlake.jobs.ingest import ingest_lake
 from feltlake.jobs.shred import shred_pending
+from feltlake.operators.backlog import check_batch_size
 from feltlake.operators.ingest import ARRIVAL_ORDER
 from feltlake.operators.keys import next_id
 from feltlake.operators.totals import session_totals
 from feltlake.plans.ordered import offsets
-from feltlake.plans.scratch import scratch_scope
+from feltlake.plans.scratch import scratch_scope, spill
 from feltlake.plans.skew import attach
-from feltlake.schemas import HISTORY_FILES, LAKE, LEDGER, Table
-from feltlake.sources import landing
-from feltlake.sources.folders import Location
+from feltlake.schemas import LAKE, LEDGER
 from feltlake.sources.lake import read_core
-from feltlake.sources.streams import max_batch_bytes
-from feltlake.sources.warehouse import Warehouse, replace
-from feltlake.streaming.sink import Done, for_every_core, start_stream
-
-# A large pack of history files, sorted into consecutive periods.
-DELIVERIES = Table(
-    "history_deliveries",
-    {**HISTORY_FILES.columns, "delivery": "string"},
-    key=HISTORY_FILES.key,
-    folders={"delivery": "delivery"},
-)
+from feltlake.sources.landing import history_root, stream_landing
+from feltlake.sources.warehouse import Warehouse
+from feltlake.streaming.sink import Done, bookmarks, start_stream
 
 FILES_PER_BATCH = 100_000
-_ALL_FILES = 2**31 - 1
-
 
-def start_history_stream(
-    files: DataFrame, warehouse: Warehouse, name: str = "history", every: str | None = None
-) -> StreamingQuery:
-    """Ingest, shred and validate each micro-batch of a stream of history files.
-
-    The log gets the counts of the whole warehouse after each batch. They are carried over from the
-    batch before, so earlier actions and results are read only after a repair or a compaction.
-    """
-
-    def store(batch: DataFrame, done: Done) -> None:
-        now = as_utc()
-        _ingest(batch, warehouse, now)
-        shred_pending(warehouse, now=now, order=["doc_id"])
-        log_validation(warehouse, now=now, only_new=True, notes=done)
-
-    return start_stream(files, warehouse, name, store, every)
+# Stores a batch of files, and with its last load the notes that mark the batch as done.
+StoreBatch = Callable[[DataFrame, Mapping[str, Any]], None]
 
 
 def stream_history(
@@ -72,18 +52,20 @@ def stream_history(
 ) -> DataFrame:
     """Build a warehouse from files in the order they were written, and count rows per session.
 
-    The warehouse in ``output_dir`` starts empty, or continues where it was stopped. A micro-batch
-    holds ``batch_size`` files of a folder tree, or ``spark.feltlake.maxBatchBytes`` of a pack.
+    The warehouse in ``output_dir`` starts empty, or continues where it was stopped. Every
+    ``batch_size`` files are ingested, shredded and validated together. The logged counts are those
+    of the whole warehouse, carried over from the batch before.
     """
     warehouse = Warehouse.at(spark, output_dir)
-    root = root or landing.history_root(spark, data_dir)
-    catching_up_on_pack = landing.is_packed(root) and not every
-    if catching_up_on_pack and Location(spark, root).size() > max_batch_bytes(spark):
-        streams = _deliveries(warehouse, root, since)
-    else:
-        streams = {"history": landing.stream_landing(spark, root, batch_size, since)}
-    for name, files in streams.items():
-        start_history_stream(files, warehouse, name, every).awaitTermination()
+
+    def store(files: DataFrame, notes: Mapping[str, Any]) -> None:
+        now = as_utc()
+        ingest_lake(files, warehouse, now=now, order=ARRIVAL_ORDER)
+        shred_pending(warehouse, now=now, order=["doc_id"])
+        log_validation(warehouse, now=now, only_new=True, notes=notes)
+
+    root = root or history_root(spark, data_dir)
+    follow_landing(warehouse, "history", root, store, batch_size, since, every)
     return session_totals(read_core(warehouse), warehouse.read(LEDGER)).select(
         "session_key", "n_documents", "n_players", "n_hands", "n_actions", "n_results"
     )
@@ -105,41 +87,56 @@ def stream_lake_ingest(
     first_new_id = next_id(Warehouse(spark, data_dir).read(LAKE), "doc_id")
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
 
-    def store(batch: DataFrame, _: Done) -> None:
-        _ingest(batch, warehouse, as_utc())
+    def store(files: DataFrame, notes: Mapping[str, Any]) -> None:
+        ingest_lake(files, warehouse, order=ARRIVAL_ORDER, notes=notes)
 
-    files = landing.stream_landing(spark, root or landing.history_root(spark, data_dir), batch_size)
-    start_stream(files, warehouse, "lake_ingest", store, every).awaitTermination()
+    root = root or history_root(spark, data_dir)
+    follow_landing(warehouse, "lake_ingest", root, store, batch_size, every=every)
     added = warehouse.read(LAKE).where(F.col("doc_id") >= first_new_id)
     return added.selectExpr(
         "lake", "sha256_hash", "bigint(octet_length(xml_content)) AS text_bytes", "rel_path"
     )
 
 
-def _ingest(batch: DataFrame, warehouse: Warehouse, now: datetime) -> None:
-    with scratch_scope():
-        ingest_lake(for_every_core(batch), warehouse, now=now, order=ARRIVAL_ORDER)
-
-
-def _deliveries(warehouse: Warehouse, pack: str, since: datetime | None) -> dict[str, DataFrame]:
-    """Cut a pack that is too large for one micro-batch into consecutive periods, one stream each.
+def follow_landing(
+    warehouse: Warehouse,
+    name: str,
+    root: str,
+    store: StoreBatch,
+    batch_size: int = FILES_PER_BATCH,
+    since: datetime | None = None,
+    every: str | None = None,
+) -> None:
+    """Call ``store`` for each batch of landed files that the stream of that name has not stored.
 
-    The Parquet files of a pack are in no order, so taking them a few at a time would let later
-    versions of a session overtake earlier ones.
+    Returns once it has caught up, unless ``every`` gives an interval such as ``1 minute`` after
+    which to look again.
     """
-    spark = warehouse.spark
-    edition = f"pack-{Location(spark, pack).size()}"
-    if warehouse.notes.get(DELIVERIES.name) != edition:
-        files = landing.scan_history(spark, pack, since=since)
-        sizes = files.select(*ARRIVAL_ORDER, "file_size")
-        placed, _ = offsets(sizes, ARRIVAL_ORDER, start=F.col("file_size"))
-        delivery = f"format_string('%09d', start div {max_batch_bytes(spark)}) AS delivery"
-        sorted_out = attach(files, placed.selectExpr("rel_path", delivery), "rel_path")
-        change = replace(DELIVERIES, sorted_out.hint("rebalance", "delivery"))
-        warehouse.load("sort pack", [change], {DELIVERIES.name: edition})
-    (folder,) = (Location(spark, part.path) for part in warehouse.parts(DELIVERIES))
-    return {
-        f"{edition}/{name}": landing.stream_pack(spark, (folder / name).uri, _ALL_FILES)
-        for name in folder.names()
-        if name.startswith("delivery=")
-    }
+    check_batch_size(batch_size)
+    spark, note = warehouse.spark, f"stream {name} delivery"
+
+    def store_delivery(delivery: DataFrame, done: Done) -> None:
+        begun, n_stored = warehouse.notes.get(note, (None, 0))
+        with scratch_scope():
+            for files, so_far in _batches(delivery, batch_size, n_stored if begun == done else 0):
+                with scratch_scope():
+                    store(files, {note: (done, so_far)})
+
+    while True:
+        landed = stream_landing(spark, root, bookmarks(warehouse, name), since)
+        start_stream(landed, warehouse, name, store_delivery).awaitTermination()
+        if not every:
+            return
+        time.sleep(spark.sql(f"SELECT INTERVAL {every!r}").first()[0].total_seconds())
+
+
+def _batches(delivery: DataFrame, size: int, skip: int) -> Iterator[tuple[DataFrame, int]]:
+    """The files after the first ``skip`` in batches, each with the number of files up to its end."""
+    files = spill(delivery.withColumn("file_id", F.monotonically_increasing_id()))
+    order = [*ARRIVAL_ORDER, "file_size"]
+    placed, totals = offsets(files.select("file_id", *order), [*order, "file_id"], place=F.lit(1))
+    batch = f"(place - {skip:d}) div {size:d} AS batch"
+    numbers = placed.where(F.col("place") >= skip).selectExpr("file_id", batch)
+    sorted_apart = spill(attach(files, numbers, "file_id", totals["place"]), by="batch")
+    for number, first in enumerate(range(skip, totals["place"], size)):
+        yield sorted_apart.where(F.col("batch") == number), first + size

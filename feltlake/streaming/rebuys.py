@@ -18,7 +18,7 @@ from feltlake.plans.parallel import stack
 from feltlake.plans.scratch import checkpoint
 from feltlake.plans.skew import lookup
 from feltlake.schemas import MONEY, MONEY_TOTAL, PLAYERS, REBUYS_FEED, SESSIONS, Table
-from feltlake.sources.streams import stream_table
+from feltlake.sources.streams import stream_feed
 from feltlake.sources.warehouse import Warehouse, read_tables, replace, upsert
 from feltlake.streaming.sink import Done, start_stream
 
@@ -126,7 +126,7 @@ def current_bursts(warehouse: Warehouse) -> DataFrame:
 
 
 def _new_rebuys(spark: SparkSession, data_dir: str) -> DataFrame:
-    timed = stream_table(spark, data_dir, REBUYS_FEED).where("rebuy_time IS NOT NULL")
+    timed = stream_feed(spark, data_dir, REBUYS_FEED).where("rebuy_time IS NOT NULL")
     return timed.dropDuplicates(["rebuy_id"])
 
 

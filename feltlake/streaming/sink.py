@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feltlake.schemas import Table
+from feltlake.sources.folders import Location
 from feltlake.sources.warehouse import Warehouse, upsert
 
 # The notes that mark a micro-batch as done, for the last load that stores it.
@@ -69,10 +70,9 @@ def keep_current(
     return warehouse.read(table)
 
 
-def for_every_core(batch: DataFrame) -> DataFrame:
-    """A micro-batch with at least one partition per core."""
-    cores = batch.sparkSession.sparkContext.defaultParallelism
-    return batch.repartition(cores) if batch.rdd.getNumPartitions() < cores else batch
+def bookmarks(warehouse: Warehouse, name: str) -> Location:
+    """Where the stream of that name notes the loads at which it began."""
+    return warehouse.location / f"_streams/{name}-bookmarks"
 
 
 @contextmanager

@@ -3,6 +3,9 @@
 These are streaming aggregates without a watermark: no row is too late, and the order of arrival
 does not matter. Each task aggregates its own rows first, so a frequent nickname sends one row per
 task. ``every`` is as in :func:`feltlake.streaming.sink.start_stream`.
+
+They follow what uploads and shreds add to the warehouse in ``data_dir``. After a repair or a rebuild
+has rewritten its tables, start them afresh in a new ``output_dir``.
 """
 
 from __future__ import annotations
@@ -12,14 +15,14 @@ from pyspark.sql import functions as F
 
 from feltlake.functions.session_xml import Parts
 from feltlake.functions.text import key
-from feltlake.operators.documents import loadable_documents
+from feltlake.operators.documents import parse_documents
 from feltlake.operators.elements import listed_names
 from feltlake.operators.play import AGGRESSIVE, decisions, is_type
 from feltlake.plans.parallel import stack
 from feltlake.schemas import ACTIONS, HANDS, LAKE, RESULTS, Table
 from feltlake.sources.streams import stream_table
 from feltlake.sources.warehouse import Warehouse
-from feltlake.streaming.sink import keep_current
+from feltlake.streaming.sink import bookmarks, keep_current
 
 PLAYER_IDENTITIES = Table(
     "player_identities",
@@ -65,7 +68,10 @@ def stream_global_players(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep one identity per nickname, in its earliest spelling, as documents are staged."""
-    documents = loadable_documents(stream_table(spark, data_dir, LAKE), Parts(players=True))
+    source, target = Warehouse(spark, data_dir), Warehouse.at(spark, output_dir)
+    columns = ["doc_id", "file_name", "xml_content", "upload_time"]
+    staged = stream_table(source, LAKE, columns, bookmarks(target, PLAYER_IDENTITIES.name))
+    documents = parse_documents(staged, Parts(players=True)).where("loadable")
     sightings = documents.select(
         "doc_id", "upload_time", "players.name", F.explode(listed_names()).alias("name_key")
     )
@@ -76,7 +82,7 @@ def stream_global_players(
         F.max("upload_time").alias("last_seen"),
         F.count("*").alias("n_documents"),
     )
-    return keep_current(identities, Warehouse.at(spark, output_dir), PLAYER_IDENTITIES, every)
+    return keep_current(identities, target, PLAYER_IDENTITIES, every)
 
 
 def stream_hand_validation(
@@ -86,7 +92,11 @@ def stream_hand_validation(
 
     The streams are stacked and counted rather than joined, so the state is one row per hand.
     """
-    hands, actions, results = (stream_table(spark, data_dir, t) for t in (HANDS, ACTIONS, RESULTS))
+    source, target = Warehouse(spark, data_dir), Warehouse.at(spark, output_dir)
+    hands, actions, results = (
+        stream_table(source, table, ["hand_id", *more], bookmarks(target, HAND_STATUS.name))
+        for table, more in {HANDS: ["session_id"], ACTIONS: [], RESULTS: ["is_winner"]}.items()
+    )
     statuses = (
         stack(
             [
@@ -112,15 +122,17 @@ def stream_hand_validation(
                     ELSE 'complete' END AS status""",
         )
     )
-    return keep_current(statuses, Warehouse.at(spark, output_dir), HAND_STATUS, every)
+    return keep_current(statuses, target, HAND_STATUS, every)
 
 
 def stream_player_aggression(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep count of each nickname's decisions per street, with bets and raises per call."""
+    source, target = Warehouse(spark, data_dir), Warehouse.at(spark, output_dir)
+    columns = ["player_name", "street", "action_type"]
     counts = (
-        decisions(stream_table(spark, data_dir, ACTIONS))
+        decisions(stream_table(source, ACTIONS, columns, bookmarks(target, PLAYER_AGGRESSION.name)))
         .where("name_key IS NOT NULL")
         .groupBy("name_key", "street")
         .agg(
@@ -131,4 +143,4 @@ def stream_player_aggression(
         )
         .selectExpr("*", "try_divide(n_aggressive, n_calls) AS aggression")
     )
-    return keep_current(counts, Warehouse.at(spark, output_dir), PLAYER_AGGRESSION, every)
+    return keep_current(counts, target, PLAYER_AGGRESSION, every)

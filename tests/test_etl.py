@@ -8,7 +8,8 @@ from itertools import groupby
 
 import pytest
 
-from feltlake import Warehouse, cli, defaults, schemas
+from feltlake import Warehouse, cli, repeatable, schemas
+from feltlake.audit.integrity import validation_log_run
 from feltlake.jobs import etl
 from feltlake.jobs.landing import discover_lakes
 from tests import by_hand
@@ -178,7 +179,7 @@ def test_a_full_run_counts_stored_and_new_rows(spark, data_dir):
 
 
 def test_an_incremental_run_takes_one_batch_per_lake(spark, data_dir):
-    files = [f for f in by_hand.history_files(data_dir) if f["last_write_time"] > defaults.SINCE]
+    files = [f for f in by_hand.history_files(data_dir) if f["last_write_time"] > repeatable.SINCE]
     waiting = queue(data_dir, files, by_bytes=True)
     claimed = [d for _, lake in groupby(waiting, lambda d: d["lake"]) for d in list(lake)[:12]]
     loader = by_hand.Loader(data_dir).load_all(claimed)
@@ -204,5 +205,11 @@ def test_an_incremental_run_takes_one_batch_per_lake(spark, data_dir):
         MultipleWinners=sum(n > 1 for n in hands_in("results", winning=True).values()),
     )
     expected["SessionsWithNoHands"] = len(all_sessions - with_hands)
-    result = etl.etl_incremental_run(spark, data_dir, batch_size=12)
+    result = etl.etl_incremental_run(spark, data_dir, since=repeatable.SINCE, batch_size=12)
     assert {row["metric"]: row["value"] for row in rows_of(result)} == dict(expected)
+
+
+def test_each_validation_gets_a_run_id_of_its_own(spark, tmp_path):
+    for _ in range(2):
+        newest = validation_log_run(spark, str(tmp_path), str(tmp_path))
+    assert newest.select("run_id").distinct().count() == 2

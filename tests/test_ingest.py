@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from feltlake import Warehouse, schemas
-from feltlake.jobs.ingest import ingest_lake, ingest_lake_bytes, ingest_lake_text
+from feltlake.jobs.ingest import create_lake, ingest_lake, ingest_lake_bytes, ingest_lake_text
 from feltlake.sources.landing import history_root, scan_history
 from tests import by_hand
-from tests.support import assert_same_rows, rows_of, stored
+from tests.support import assert_same_rows, rows_of, stored, write_tables
 
 
 def assert_stored(spark, data_dir, output_dir, outcomes):
@@ -94,3 +94,19 @@ def test_an_unknown_hash_mode_is_refused(spark, odd_dir, output_dir):
     files = scan_history(spark, history_root(spark, odd_dir))
     with pytest.raises(ValueError, match="hash_mode"):
         ingest_lake(files, Warehouse.at(spark, output_dir), hash_mode="md5")
+
+
+def test_a_new_lake_takes_each_text_of_the_chosen_folders_once(spark, odd_dir, tmp_path):
+    lakes = ["Tables", "007", "no such folder"]
+    files = [file for file in by_hand.history_files(odd_dir) if file["lake"] in lakes]
+    outcomes = by_hand.upload(files, write_tables(tmp_path), by_bytes=False)
+    added = [(file, digest) for file, digest, outcome in outcomes if outcome == "added"]
+    assert sorted(create_lake(spark, odd_dir, lakes=lakes).collect()) == [
+        (doc_id, file["lake"], file["rel_path"], digest, file.code)
+        for doc_id, (file, digest) in enumerate(added, 1)
+    ]
+
+
+@pytest.mark.parametrize("upload", [ingest_lake_text, ingest_lake_bytes])
+def test_an_upload_keeps_to_the_chosen_lakes(spark, odd_dir, upload):
+    assert {row.lake for row in upload(spark, odd_dir, lakes=["Tables"]).collect()} == {"Tables"}

@@ -8,7 +8,7 @@ from datetime import timedelta
 
 import pytest
 
-from feltlake import defaults, schemas
+from feltlake import defaults, repeatable, schemas
 from feltlake.jobs import landing
 from feltlake.sources.landing import scan_history
 from tests import by_hand
@@ -44,8 +44,8 @@ def identity_of(file: by_hand.Document) -> dict:
     [
         {},
         {"recursive": False},
-        {"since": defaults.SINCE},
-        {"since": defaults.SINCE - timedelta(microseconds=1)},
+        {"since": repeatable.SINCE},
+        {"since": repeatable.SINCE - timedelta(microseconds=1)},
         {"lakes": ["Speed Tables 2", "é=%", "no such folder"]},
     ],
 )
@@ -57,6 +57,47 @@ def test_a_folder_tree_reads_like_its_pack(spark, odd_dir, tree, options):
     assert_same_rows(scan_history(spark, tree, **options).drop("creation_time"), packed)
 
 
+def test_the_listing_has_every_history_file(spark, data_dir):
+    columns = ("rel_path", "lake", "file_name", "nested")
+    expected = [
+        {**{name: file[name] for name in columns}, "file_size": len(file["content"])}
+        for file in by_hand.history_files(data_dir)
+    ]
+    assert_same_rows(landing.list_history_files(spark, data_dir), expected)
+
+
+def test_a_pack_made_in_two_runs_holds_every_file_once(spark, data_dir):
+    expected = [
+        {
+            **{n: file[n] for n in ("rel_path", "lake", "creation_time", "last_write_time")},
+            "pack_run": 1 + (file["last_write_time"] > repeatable.SINCE),
+            "file_size": len(file["content"]),
+            "byte_hash": by_hand.sha256(file["content"]),
+        }
+        for file in by_hand.history_files(data_dir)
+    ]
+    assert_same_rows(repeatable.pack_history_files(spark, data_dir), expected)
+
+
+def test_a_pack_follows_a_tree_with_hidden_names_through_additions_and_changes(
+    spark, tmp_path, output_dir
+):
+    def land(content: bytes, *paths: str) -> str:
+        written = {"content": content, "last_write_time": repeatable.SINCE}
+        return write_tree(tmp_path / "tree", ({"rel_path": path, **written} for path in paths))
+
+    def pack() -> dict[str, int]:
+        packed = landing.pack_history_files(spark, "", output_dir, root, ["Tables", "_Old", "None"])
+        return dict(packed.select("rel_path", "pack_run").collect())
+
+    hidden = ["Tables/_b.xml", "Tables/.c.xml", "_Old/d.xml", "Tables/_sub/e.xml"]
+    root = land(b"first", "Tables/a.xml", "Unwanted/f.xml", *hidden)
+    assert pack() == dict.fromkeys(["Tables/a.xml", *hidden], 1)
+    land(b"grown since", "Tables/a.xml", "_Old/late.xml")
+    assert pack() == pack() == {**dict.fromkeys(hidden, 1), "Tables/a.xml": 2, "_Old/late.xml": 2}
+    assert_same_rows(scan_history(spark, output_dir), scan_history(spark, root, ["Tables", "_Old"]))
+
+
 def test_missing_lakes_and_empty_roots_give_no_files(spark, tree, tmp_path):
     assert scan_history(spark, tree, lakes=["no such folder"]).isEmpty()
     assert scan_history(spark, str(tmp_path)).isEmpty()
@@ -72,10 +113,10 @@ def test_manifest_lists_files_written_strictly_after_the_cutoff(spark, data_dir)
             "text_hash": by_hand.sha256(file["xml_content"]),
         }
         for file in files
-        if file["last_write_time"] > defaults.SINCE
+        if file["last_write_time"] > repeatable.SINCE
     ]
-    assert_same_rows(landing.scan_history_since(spark, data_dir), expected)
-    assert landing.scan_history_since(spark, data_dir, since=None).count() == len(files)
+    assert_same_rows(repeatable.scan_history_since(spark, data_dir), expected)
+    assert landing.scan_history_since(spark, data_dir).count() == len(files)
 
 
 def test_copies_are_grouped_by_lake_and_text(spark, data_dir):
@@ -161,7 +202,7 @@ def test_empty_files_are_never_the_newest(spark, tmp_path, n_empty):
         {
             "rel_path": f"Tables/{age}.xml",
             "content": b"" if age < n_empty else b"<session/>",
-            "last_write_time": defaults.SINCE - timedelta(hours=age),
+            "last_write_time": repeatable.SINCE - timedelta(hours=age),
         }
         for age in range(30)
     ]
@@ -172,9 +213,9 @@ def test_empty_files_are_never_the_newest(spark, tmp_path, n_empty):
 
 
 def test_files_before_the_cutoff_are_not_opened(spark, tmp_path):
-    old = {"rel_path": "Tables/old.xml", "content": b"<a/>", "last_write_time": defaults.SINCE}
+    old = {"rel_path": "Tables/old.xml", "content": b"<a/>", "last_write_time": repeatable.SINCE}
     root = write_tree(tmp_path, [old, {"rel_path": "Tables/new.xml", "content": b"<b/>"}])
-    recent = scan_history(spark, root, since=defaults.SINCE)
+    recent = scan_history(spark, root, since=repeatable.SINCE)
     (tmp_path / old["rel_path"]).unlink()
     assert [row["content"] for row in rows_of(recent)] == [b"<b/>"]
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from feltlake import Warehouse, defaults, schemas
+from feltlake import Warehouse, repeatable, schemas
 from feltlake.jobs import constraints, identity
 from feltlake.maintenance import repair
 from feltlake.operators.constraints import enforce_constraints
@@ -24,7 +24,7 @@ def by_id(rows, column: str) -> dict[int, dict]:
 def test_sighted_names_are_merged_into_the_global_players(spark, data_dir, output_dir):
     loader = by_hand.Loader().load_all(by_hand.lake_documents(data_dir, processed=False))
     sighted = {row["name_key"]: row["player_name"] for row in loader.added["global_players"]}
-    now, known = defaults.RUN_TIME, stored(data_dir, schemas.GLOBAL_PLAYERS)
+    now, known = repeatable.RUN_TIME, stored(data_dir, schemas.GLOBAL_PLAYERS)
     unknown = sighted.keys() - {key(row["player_name"]) for row in known}
     inserted = [
         {"global_player_id": None, "player_name": sighted[k], "first_seen": now}
@@ -32,7 +32,7 @@ def test_sighted_names_are_merged_into_the_global_players(spark, data_dir, outpu
     ]
     changes = dict.fromkeys(sighted, "updated") | dict.fromkeys(unknown, "inserted")
     assert_same_rows(
-        identity.merge_global_players(spark, data_dir, output_dir),
+        identity.merge_global_players(spark, data_dir, output_dir, now),
         (
             {
                 "name_key": (name := key(row["player_name"])),
@@ -49,7 +49,7 @@ def test_sighted_names_are_merged_into_the_global_players(spark, data_dir, outpu
     taken = {row["global_player_id"] for row in known + stored(data_dir, schemas.PLAYERS)}
     assert len({row["global_player_id"] for row in merged} - taken) == len(unknown)
 
-    identity.merge_global_players(spark, data_dir, output_dir)
+    identity.merge_global_players(spark, data_dir, output_dir, now)
     assert_same_rows(table(spark, output_dir, schemas.GLOBAL_PLAYERS), merged)
 
 

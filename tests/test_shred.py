@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from feltlake import Warehouse, defaults, schemas
+from feltlake import Warehouse, repeatable, schemas
 from feltlake.audit.integrity import anomaly_summary, log_validation
 from feltlake.functions.text import key
 from feltlake.jobs import shred
@@ -95,19 +95,19 @@ def test_stops_before_any_table_lose_and_double_nothing(spark, odd_dir, output_d
             shred.shred_pending(
                 Warehouse(spark, output_dir),
                 batch_size=11,
-                now=defaults.RUN_TIME,
+                now=repeatable.RUN_TIME,
                 should_stop=lambda batches, next_table: 2 in batches and next_table is table,
             )
         backlog = read_lake(Warehouse(spark, output_dir)).where("NOT processed")
         assert backlog.count() == len(pending) - 11 * run
 
     shred.shred_pending(
-        Warehouse(spark, output_dir), batch_size=5, max_loads=2, now=defaults.RUN_TIME
+        Warehouse(spark, output_dir), batch_size=5, max_loads=2, now=repeatable.RUN_TIME
     )
     assert_warehouse_holds(spark, odd_dir, output_dir, by_hand.Loader(odd_dir).load_all(pending))
 
     seen_now = Warehouse(spark, output_dir).read(schemas.GLOBAL_PLAYERS)
-    seen_now = seen_now.where(F.col("last_seen") == defaults.RUN_TIME)
+    seen_now = seen_now.where(F.col("last_seen") == repeatable.RUN_TIME)
     assert {by_hand.key(row["player_name"]) for row in rows_of(seen_now)} == {
         name for document in pending if document.loadable for name in document.names
     }
@@ -116,7 +116,7 @@ def test_stops_before_any_table_lose_and_double_nothing(spark, odd_dir, output_d
 def test_lost_executors_change_no_row_and_no_id(spark, sample_dir, tmp_path):
     def shredded(folder: str) -> Core:
         warehouse = Warehouse.branch(spark, sample_dir, str(tmp_path / folder))
-        shred.shred_pending(warehouse, now=defaults.RUN_TIME)
+        shred.shred_pending(warehouse, now=repeatable.RUN_TIME)
         return read_core(warehouse)
 
     with losing_executors(spark):

@@ -4,22 +4,20 @@ from __future__ import annotations
 
 import random
 import shutil
-from datetime import timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from feltlake import Warehouse, schemas
+from feltlake import Warehouse, repeatable, schemas
 from feltlake.cli import JOBS
-from feltlake.sources.streams import MAX_BATCH_BYTES
+from feltlake.jobs.ingest import ingest_lake_text
+from feltlake.jobs.shred import ShredStopped, shred_pending
 from feltlake.streaming.files import stream_history, stream_lake_ingest
 from tests import by_hand
 from tests.support import (
     assert_same_rows,
     deliver,
     rows_of,
-    settings,
     sql_result,
     stored,
     write_tables,
@@ -143,31 +141,59 @@ def test_a_pack_builds_a_warehouse(spark, sample_dir):
     assert_same_rows(stream_history(spark, sample_dir), expected)
 
 
-def test_a_large_pack_is_taken_in_order_of_writing(spark, odd_dir, output_dir):
-    files = by_hand.history_files(odd_dir)
-    pack_bytes = Path(odd_dir, "history_files.parquet/0.parquet").stat().st_size
-    with settings(spark, {MAX_BATCH_BYTES: str(pack_bytes - 1)}):
-        result = stream_history(spark, odd_dir, output_dir)
+def test_a_table_is_taken_in_ordered_batches_and_its_growth_replays_nothing(
+    spark, odd_dir, tmp_path, output_dir
+):
+    files = sorted(by_hand.history_files(odd_dir), key=lambda file: file["last_write_time"])
+    inbox = write_tables(tmp_path / "inbox", history_files=[file.row for file in files[-6::-1]])
+    stream_history(spark, inbox, output_dir, batch_size=len(files) // 2)
+    deliver(inbox, schemas.HISTORY_FILES, [file.row for file in files[-5:]])
+    result = stream_history(spark, inbox, output_dir, batch_size=5)
     assert_same_rows(result, sessions_in_arrival_order(files))
 
     log = Warehouse(spark, output_dir).read(schemas.VALIDATION_LOG)
-    assert log.count() > 7
+    assert log.count() == 3 * 7
     last_run = log.orderBy(log.log_id.desc()).limit(7).select("check_name", "anomaly_count")
     assert_same_rows(last_run, JOBS["anomaly_summary"](spark, output_dir))
 
 
-def test_a_folder_stream_resumes_between_ingest_and_shred(
+def test_a_folder_stream_breaks_ties_by_path_and_resumes_after_its_last_batch(
     spark, odd_dir, tmp_path, output_dir, monkeypatch
 ):
     files = by_hand.history_files(odd_dir)
-    for n, file in enumerate(files):
-        file.row["last_write_time"] += timedelta(seconds=n)
+    for file in files:
+        file.row["last_write_time"] = repeatable.SINCE
     root = write_tree(tmp_path / "history", (file.row for file in files))
 
     def run():
         return stream_history(spark, odd_dir, output_dir, root, batch_size=len(files) // 2 + 1)
 
+    crash_after_load(monkeypatch, "validate", run)
     crash_after_load(monkeypatch, "ingest", run)
     assert_same_rows(run(), sessions_in_arrival_order(files))
     log = Warehouse(spark, output_dir).read(schemas.VALIDATION_LOG)
-    assert {row["count"] for row in log.groupBy("run_id").count().collect()} == {7}
+    assert [row["count"] for row in log.groupBy("run_id").count().collect()] == [7, 7]
+
+
+def test_live_tables_follow_committed_loads_past_a_crash_and_a_compaction(spark, odd_dir, tmp_path):
+    folder = str(shutil.copytree(odd_dir, tmp_path / "my [lake] 100%"))
+    names = ("stream_global_players", "stream_hand_validation", "stream_player_aggression")
+
+    def follow(data_dir: str, into: str) -> list[list[dict]]:
+        return [rows_of(JOBS[name](spark, data_dir, str(tmp_path / into / name))) for name in names]
+
+    shred_pending(Warehouse(spark, folder), per_lake=3)
+    early = follow(folder, "live")
+    ingest_lake_text(spark, folder, folder)
+    warehouse = Warehouse(spark, folder)
+    with pytest.raises(ShredStopped):
+        shred_pending(warehouse, should_stop=lambda _, table: table is schemas.LEDGER)
+    shred_pending(warehouse)
+    tables = (schemas.LAKE, schemas.HANDS, schemas.ACTIONS, schemas.RESULTS)
+    warehouse.compact(tables)
+
+    final = write_tables(tmp_path / "final", **{t.name: rows_of(warehouse.read(t)) for t in tables})
+    expected = [identities(final), *(sql_result(JOBS[n], final).to_pylist() for n in names[1:])]
+    for before, after, wanted in zip(early, follow(folder, "live"), expected):
+        assert before and before != after
+        assert_same_rows(after, wanted)
