@@ -26,6 +26,8 @@ from feltlake.plans.ordered import (
     scan_groups,
     total,
 )
+from feltlake.plans.pairs import tiled_join
+from feltlake.plans.skew import lookup
 from feltlake.schemas import ACTIONS, HANDS, MONEY, MONEY_TOTAL, PLAYERS, RESULTS, SESSIONS, Table
 from feltlake.sources.lake import read_core
 from feltlake.sources.warehouse import Warehouse, read_tables, replace
@@ -142,12 +144,13 @@ def tournament_stack_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     hand_order = ["unnumbered", "hand_number", "hand_id"]
     tournaments = sessions.where(F.col("lake") == TOURNAMENT_LAKE).select("session_id")
-    seats_at_hands = (
-        hands_of(tournaments, hands)
-        .select("session_id", *hand_order)
-        .join(players.select("session_id", "player_id", "starting_chips"), "session_id")
+    played = hands_of(tournaments, hands).select("session_id", *hand_order)
+    seats = players.select("session_id", "player_id", "starting_chips")
+    n_hands, n_seats = (rows.groupBy("session_id").count() for rows in (played, seats))
+    sizes = n_hands.join(n_seats, "session_id").select(
+        "session_id", (n_hands["count"] * n_seats["count"]).alias("group_rows")
     )
-    moves = money_moves(actions, results)
+    moves = lookup(money_moves(actions, results), played.select("hand_id"), ["hand_id"], "inner")
     nets = moves.groupBy("hand_id", "player_id").agg(net_result().alias("net"))
 
     def standings(rows: DataFrame, scan: Scan) -> DataFrame:
@@ -157,8 +160,8 @@ def tournament_stack_history(spark: SparkSession, data_dir: str) -> DataFrame:
         table = ["session_id", "hand_id"]
         return rank_descending(stacks, scan, table, "stack_after", "player_id", "chip_rank")
 
-    rows = seats_at_hands.join(nets, ["hand_id", "player_id"], "left")
-    return scan_groups(rows, ["session_id"], standings, probe=seats_at_hands).selectExpr(
+    rows = tiled_join(played, seats, ["session_id"]).join(nets, ["hand_id", "player_id"], "left")
+    return scan_groups(rows, ["session_id"], standings, probe=sizes).selectExpr(
         "hand_id",
         "player_id",
         "session_id",

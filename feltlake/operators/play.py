@@ -10,6 +10,7 @@ from feltlake.functions.text import key
 from feltlake.functions.values import money_sum
 from feltlake.plans.parallel import stack
 from feltlake.plans.skew import lookup
+from feltlake.schemas import MONEY_TOTAL
 
 STREETS = ["preflop", "flop", "turn", "river"]
 FORCED_BETS = ["ante", "small_blind", "big_blind"]
@@ -97,14 +98,18 @@ def net_result() -> Column:
 def hand_nets(
     hands: DataFrame, actions: DataFrame, results: DataFrame, players: DataFrame
 ) -> DataFrame:
-    """Per given hand and ``name_key``: ``wagered``, ``won``, ``net`` and the hand's columns."""
-    nets = (
-        by_name(money_moves(actions, results), players)
-        .groupBy("hand_id", "name_key")
-        .agg(
-            money_sum("amount").alias("wagered"),
-            money_sum("winnings").alias("won"),
-            net_result().alias("net"),
-        )
+    """Per given hand and ``name_key``: ``wagered``, ``won``, ``net`` and the hand's columns.
+
+    Moves are added up per seat in the scan, and only those of the given hands meet the names.
+    """
+    per_seat = (
+        money_moves(actions, results)
+        .groupBy("hand_id", "player_id")
+        .agg(F.sum("amount").alias("amount"), F.sum("winnings").alias("winnings"))
+    )
+    return (
+        by_name(lookup(per_seat, hands, ["hand_id"], "inner"), players)
+        .groupBy(*hands.columns, "name_key")
+        .agg(money_sum("amount").alias("wagered"), money_sum("winnings").alias("won"))
+        .withColumn("net", (F.col("won") - F.col("wagered")).cast(MONEY_TOTAL))
     )
-    return lookup(nets, hands, ["hand_id"], "inner")

@@ -22,10 +22,10 @@ from feltlake.plans.skew import lookup
 
 _CELL_POINTS = 4096
 _FEWEST_CELL_POINTS = 64
-_MOST_LEVELS = 16
-_SAMPLE_PER_CELL = 32
+_MEDIAN_ACCURACY = 100
 _DISTANCES_AT_ONCE = 1 << 17
 _ROUNDING_ROOM = 1 + 1e-9
+_PLACED = "id string, vector array<double>, cell long"
 
 
 class Cells(NamedTuple):
@@ -36,21 +36,41 @@ class Cells(NamedTuple):
     cut_at: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, levels: int) -> Cells:
-        """Halve the sample again and again along its principal axes."""
-        centred = sample - sample.mean(axis=0)
-        axes = np.linalg.eigh(centred.T @ centred).eigenvectors
-        cells = cls(axes, np.zeros(1 << levels, int), np.zeros(1 << levels))
-        inside = {1: sample @ axes}
-        for node in range(1, 1 << levels):
-            points = inside.pop(node)
-            if len(points):
-                cells.axis_of[node] = points.var(axis=0).argmax()
-                cells.cut_at[node] = np.median(points[:, cells.axis_of[node]])
-            beyond = points[:, cells.axis_of[node]] > cells.cut_at[node]
-            inside[2 * node], inside[2 * node + 1] = points[~beyond], points[beyond]
+    def fit(cls, points: DataFrame, levels: int) -> Cells:
+        """Halve the points again and again along their principal axes.
+
+        Each level is one aggregate, of which only an axis and a median per node are collected.
+        """
+        cells = cls(_principal_axes(points), np.zeros(1, int), np.zeros(1))
+        along = [
+            " + ".join(f"vector[{i}] * {weight!r}D" for i, weight in enumerate(axis))
+            for axis in cells.axes.T.tolist()
+        ]
+        for _ in range(levels):
+            cuts = (
+                cells.place(points)
+                .selectExpr("cell", f"posexplode(array({', '.join(along)})) AS (axis, at)")
+                .groupBy("cell", "axis")
+                .agg(F.var_pop("at"), F.percentile_approx("at", 0.5, _MEDIAN_ACCURACY))
+                .toDF("cell", "axis", "spread", "median")
+                .groupBy("cell")
+                .agg(F.max(F.struct("spread", "axis", "median")))
+            )
+            axis_of, cut_at = (np.append(values, 0 * values) for values in cells[1:])
+            for node, (_, axis, median) in cuts.collect():
+                axis_of[node], cut_at[node] = axis, median
+            cells = cls(cells.axes, axis_of, cut_at)
         return cells
 
+    def place(self, points: DataFrame) -> DataFrame:
+        """Add each point's ``cell``."""
+
+        def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield batch.assign(cell=self.within(_matrix(batch), np.zeros(len(batch)))[1])
+
+        return points.mapInPandas(assign, _PLACED)
+
     def within(self, vectors: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of row number and cell: each vector's own cell and those nearer than its radius."""
         points = vectors @ self.axes
@@ -95,16 +115,8 @@ def _search(points: DataFrame, n_points: int, k: int) -> DataFrame:
     """Candidates for each point's ``k`` nearest, from every cell that may hold one."""
     cores = points.sparkSession.sparkContext.defaultParallelism
     n_cells = max(n_points / _CELL_POINTS, min(cores, n_points / _FEWEST_CELL_POINTS), 1)
-    levels = min(math.ceil(math.log2(n_cells)), _MOST_LEVELS)
-    # The sample only places the cuts. Its size is bounded by the number of cells.
-    fraction = min(1.0, (_SAMPLE_PER_CELL << levels) / n_points)
-    sample = points.select("vector").sample(fraction, seed=1)
-    cells = Cells.fit(np.array([row.vector for row in sample.collect() or points.take(1)]), levels)
-    placed_schema = "id string, vector array<double>, cell long"
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(cell=cells.within(_matrix(batch), np.zeros(len(batch)))[1])
+    levels = math.ceil(math.log2(n_cells))
+    cells = Cells.fit(points, levels)
 
     def send_out(residents: pd.DataFrame) -> pd.DataFrame:
         _, distances = _closest(_matrix(residents), _matrix(residents), k + 1)
@@ -127,8 +139,8 @@ def _search(points: DataFrame, n_points: int, k: int) -> DataFrame:
 
     # A fixed number of tasks: the rows are small for the work they stand for.
     tasks = max(cores, (1 << levels) // 4)
-    placed = checkpoint(points.mapInPandas(place, placed_schema)).repartition(tasks, "cell")
-    visits = placed.groupBy("cell").applyInPandas(send_out, f"{placed_schema}, radius double")
+    placed = checkpoint(cells.place(points)).repartition(tasks, "cell")
+    visits = placed.groupBy("cell").applyInPandas(send_out, f"{_PLACED}, radius double")
     return (
         visits.repartition(tasks, "cell")
         .groupBy("cell")
@@ -138,6 +150,18 @@ def _search(points: DataFrame, n_points: int, k: int) -> DataFrame:
     )
 
 
+def _principal_axes(points: DataFrame) -> np.ndarray:
+    """The eigenvectors, by column, of the covariance of all points."""
+    covariances = (
+        points.selectExpr("vector", "posexplode(vector) AS (i, x)")
+        .selectExpr("i", "x", "posexplode(vector) AS (j, y)")
+        .groupBy("i", "j")
+        .agg(F.covar_pop("x", "y"))
+    )
+    entries = np.array([value for _, _, value in sorted(covariances.collect())])
+    return np.linalg.eigh(entries.reshape(math.isqrt(len(entries)), -1)).eigenvectors
+
+
 def _matrix(rows: pd.DataFrame) -> np.ndarray:
     return np.stack(rows["vector"].to_numpy())
 

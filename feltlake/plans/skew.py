@@ -79,17 +79,15 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """The keys with more than about ``limit`` rows and their ``group_rows``; None without any.
 
-    Sizes are estimated from a sample of the key columns. They only decide which of two equivalent
-    plans a group takes, never what it returns. The list is stored, so all readers see the same.
+    Sizes are estimated from a sample of the key columns, unless ``rows`` states them as
+    ``group_rows``. They only decide which of two equivalent plans a group takes, never what it
+    returns. The list is stored, so all readers see the same.
     """
-    fraction = min(1.0, _SAMPLE_HITS / limit)
-    large = (
-        rows.select(*keys)
-        .sample(fraction, seed=1)
-        .groupBy(*keys)
-        .agg((F.count("*") / fraction).alias("group_rows"))
-        .where(F.col("group_rows") > limit)
-    )
+    if "group_rows" not in rows.columns:
+        fraction = min(1.0, _SAMPLE_HITS / limit)
+        sample = rows.select(*keys).sample(fraction, seed=1)
+        rows = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("group_rows"))
+    large = rows.select(*keys, "group_rows").where(F.col("group_rows") > limit)
     return None if large.isEmpty() else spill(large)
 
 
