@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from feltlake import defaults, schemas
 from feltlake.functions.times import as_utc
-from feltlake.operators.backlog import Load, next_batch, number_batches, split_into_loads
+from feltlake.operators.backlog import check_batch_size, next_batch, number_batches
 from feltlake.operators.documents import LAKE_ORDER
 from feltlake.operators.keys import first_unused_ids
 from feltlake.operators.shred import COUNTERS, ID_COLUMNS, Shredded, parse_for_loading, shred
 from feltlake.operators.totals import session_totals
 from feltlake.plans.parallel import in_parallel
-from feltlake.plans.scratch import scratch_scope
-from feltlake.plans.skew import attach
+from feltlake.plans.scratch import scratch_scope, spill
 from feltlake.schemas import LAKE, LEDGER, Table
 from feltlake.sources.lake import (
     SHRED,
@@ -31,12 +30,12 @@ from feltlake.sources.lake import (
     read_lake,
     read_pending,
 )
-from feltlake.sources.warehouse import Change, Part, Warehouse, append, replace, upsert
+from feltlake.sources.warehouse import Change, Warehouse, append, replace, upsert
 
 log = logging.getLogger(__name__)
 
-# Asked before each table is written, with the numbers of the batches that are being stored.
-StopRequest = Callable[[range, Table], bool]
+# Asked before each table is written, with the number of the batch that is being stored.
+StopRequest = Callable[[int, Table], bool]
 
 
 class ShredStopped(Exception):
@@ -48,31 +47,44 @@ def shred_pending(
     lakes: Sequence[str] | None = None,
     per_lake: int | None = None,
     batch_size: int | None = None,
-    max_loads: int = 8,
     now: datetime | None = None,
     order: Sequence[str] = LAKE_ORDER,
     should_stop: StopRequest | None = None,
 ) -> DataFrame:
     """Shred pending documents and return their ledger rows.
 
-    ``lakes`` and ``per_lake`` limit what is claimed; the rest stays pending. With a ``batch_size``,
-    progress is stored batch by batch, so that a run that dies redoes only what it had not stored.
-    A backlog of more than ``max_loads`` batches shreds neighbouring batches together, which keeps
-    a cluster busy and the files large. Rows and processed marks become visible in the same step.
+    ``lakes`` and ``per_lake`` limit what is claimed; the rest stays pending. The claim is parsed and
+    decided once. Every ``batch_size`` documents, by default all, are then stored in a commit of
+    their own with their processed marks, so a run that dies never repeats a batch that it stored.
     """
 
-    def check_stop(batches: range, table: Table) -> None:
-        if should_stop and should_stop(batches, table):
-            raise ShredStopped(f"stopped in batch {batches[0]} before writing {table.name}")
+    def check_stop(batch: int, table: Table) -> None:
+        if should_stop and should_stop(batch, table):
+            raise ShredStopped(f"stopped in batch {batch} before writing {table.name}")
 
-    now = as_utc(now)
-    parts = []
+    if batch_size is not None:
+        check_batch_size(batch_size)
+    now, parts = as_utc(now), []
     with scratch_scope():
-        loads = split_into_loads(claim(warehouse, lakes, per_lake), order, batch_size, max_loads)
-        for load in loads:
-            drains = load is loads[-1] and lakes is None and per_lake is None
-            parts += _store(warehouse, load, now, order, drains, partial(check_stop, load.batches))
-            log.info("stored batch %d", load.batches[-1])
+        documents = claim(warehouse, lakes, per_lake)
+        if documents.isEmpty():
+            return warehouse.read_parts(LEDGER, [])
+        parsed, (stored, first_ids) = in_parallel(
+            warehouse.spark,
+            [partial(parse_for_loading, documents), partial(_starting_point, warehouse)],
+        )
+        shredded = shred(documents, parsed, stored, first_ids, now, order)
+        batch_size = batch_size or shredded.n_documents
+        n_batches = math.ceil(shredded.n_documents / batch_size)
+        batches = _split(warehouse.spark, _changes(shredded, now, batch_size), n_batches)
+        for batch, changes in enumerate(batches, 1):
+            note = {
+                "version": warehouse.version + 1,
+                "next_ids": shredded.next_ids,
+                "drained": batch == n_batches and lakes is None and per_lake is None,
+            }
+            parts += warehouse.load(SHRED, changes, {SHRED: note}, partial(check_stop, batch))
+            log.info("stored batch %d of %d", batch, n_batches)
     return warehouse.read_parts(LEDGER, parts)
 
 
@@ -111,13 +123,12 @@ def shred_restart(
     data_dir: str,
     output_dir: str | None = None,
     batch_size: int = defaults.BATCH_SIZE,
-    max_loads: int = 4,
 ) -> DataFrame:
     """Recovery drill: stop a batched shred halfway, start it again, and count rows per session.
 
     The stop falls inside the middle batch, once its sessions, players and hands are written and
     before its actions are. The second run knows only what is in the folder. The counts must equal
-    those of a run that was left alone. The two runs share ``max_loads``; see :func:`shred_pending`.
+    those of a run that was left alone.
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     backlog = read_lake(warehouse).where("NOT processed").count()
@@ -126,13 +137,12 @@ def shred_restart(
         shred_pending(
             warehouse,
             batch_size=batch_size,
-            max_loads=max_loads,
-            should_stop=lambda batches, table: middle in batches and table is schemas.ACTIONS,
+            should_stop=lambda batch, table: batch == middle and table is schemas.ACTIONS,
         )
     except ShredStopped as stop:
         log.info("%s; starting again", stop)
         warehouse = Warehouse(spark, warehouse.location.uri)
-        shred_pending(warehouse, batch_size=batch_size, max_loads=math.ceil(max_loads / 2))
+        shred_pending(warehouse, batch_size=batch_size)
     return session_totals(read_core(warehouse)).select(
         "session_key", "n_sessions", "n_players", "n_hands", "n_actions", "n_results"
     )
@@ -147,11 +157,10 @@ def rebuild_warehouse(
     visible until all the new ones are complete. ``unarchived_sessions`` shows what would be lost.
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    now, everything = as_utc(), Load(warehouse.read(LAKE))
+    now, lake, no_rows = as_utc(), warehouse.read(LAKE), read_core_parts(warehouse, [])
     with scratch_scope():
-        parsed = parse_for_loading(everything.documents)
-        shredded = shred(parsed, read_core_parts(warehouse, []), dict.fromkeys(ID_COLUMNS, 1), now)
-        changes = _changes(everything, shredded, now)
+        shredded = shred(lake, parse_for_loading(lake), no_rows, dict.fromkeys(ID_COLUMNS, 1), now)
+        changes = _changes(shredded, now, shredded.n_documents or 1)
         warehouse.load("rebuild", [replace(change.table, change.rows) for change in changes])
     return session_totals(read_core(warehouse), warehouse.read(LEDGER)).drop("n_sessions")
 
@@ -187,24 +196,6 @@ def next_pending_batch(
     return next_batch(read_lake(Warehouse(spark, data_dir)), batch_size)
 
 
-def _store(
-    warehouse: Warehouse,
-    load: Load,
-    now: datetime,
-    order: Sequence[str],
-    drains: bool,
-    before_write: Callable[[Table], None],
-) -> list[Part]:
-    with scratch_scope():
-        parsed, (stored, first_ids) = in_parallel(
-            warehouse.spark,
-            [partial(parse_for_loading, load.documents), partial(_starting_point, warehouse)],
-        )
-        shredded = shred(parsed, stored, first_ids, now, order)
-        note = {"version": warehouse.version + 1, "next_ids": shredded.next_ids, "drained": drains}
-        return warehouse.load(SHRED, _changes(load, shredded, now), {SHRED: note}, before_write)
-
-
 def _starting_point(warehouse: Warehouse) -> tuple[Core, dict[str, int]]:
     """The core tables, and the first ids that none of their rows mentions.
 
@@ -221,18 +212,12 @@ def _starting_point(warehouse: Warehouse) -> tuple[Core, dict[str, int]]:
     return stored, first_ids
 
 
-def _changes(load: Load, shredded: Shredded, now: datetime) -> list[Change]:
+def _changes(shredded: Shredded, now: datetime, batch_size: int) -> list[Change]:
+    """What to write, each row with its ``batch_number`` from 1."""
     added = shredded.added
-    raw_xml = load.documents.select("doc_id", "xml_content")
-    ledger = shredded.report.withColumns(
-        {
-            "processed": F.lit(True),
-            "change_time": F.lit(now),
-            "batch_number": load.batch_number("doc_order"),
-        }
-    )
-    return [
-        append(schemas.SESSIONS, attach(raw_xml, added.sessions, "doc_id")),
+    ledger = shredded.report.withColumns({"processed": F.lit(True), "change_time": F.lit(now)})
+    changes = [
+        append(schemas.SESSIONS, added.sessions),
         append(schemas.PLAYERS, added.players),
         append(schemas.HANDS, added.hands),
         append(schemas.ACTIONS, added.actions),
@@ -241,3 +226,21 @@ def _changes(load: Load, shredded: Shredded, now: datetime) -> list[Change]:
         upsert(schemas.REJECTED_ELEMENTS, shredded.rejected),
         upsert(LEDGER, ledger),
     ]
+    number = F.expr(f"doc_order div {batch_size:d} + 1")
+    return [c._replace(rows=c.rows.withColumn("batch_number", number)) for c in changes]
+
+
+def _split(spark: SparkSession, changes: list[Change], n_batches: int) -> Iterator[list[Change]]:
+    """The changes of each batch. Several batches are first sorted apart, to be computed once."""
+    if n_batches == 1:
+        yield changes
+        return
+
+    def sort_apart(change: Change) -> DataFrame:
+        unused = set(change.rows.columns) - {*change.table.columns, "batch_number"}
+        return spill(change.rows.drop(*unused), by="batch_number")
+
+    staged = in_parallel(spark, (partial(sort_apart, change) for change in changes))
+    for batch in range(1, n_batches + 1):
+        own = (rows.where(F.col("batch_number") == batch) for rows in staged)
+        yield [change._replace(rows=rows) for change, rows in zip(changes, own)]

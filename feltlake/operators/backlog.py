@@ -2,36 +2,18 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from itertools import pairwise
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feltlake.plans.ordered import count, offsets, running
+from feltlake.plans.ordered import count, running
 
 # Up to this rank, Spark lets every task cut its own rows short before a window's shuffle.
 _TOP_K_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-class Load(NamedTuple):
-    """Documents that are shredded and stored together: one or more consecutive batches."""
-
-    documents: DataFrame
-    batches: range = range(1, 2)
-    batch_size: int | None = None
-
-    def batch_number(self, place: str) -> Column:
-        """The batch of the document whose place in this load, from 0, is in that column."""
-        offset = f"{place} div {self.batch_size:d}" if self.batch_size else "0"
-        return F.expr(f"{self.batches[0]} + {offset}")
-
-
 def number_batches(lake: DataFrame, batch_size: int) -> DataFrame:
     """The pending documents with the ``batch_number`` in which their lake will claim them."""
-    _check_size(batch_size)
+    check_batch_size(batch_size)
     queued = running(lake.where("NOT processed"), ["lake"], ["doc_id"], place=count())
     batch_number = F.expr(f"int((place - 1) div {batch_size:d} + 1)")
     return queued.withColumn("batch_number", batch_number).drop("place")
@@ -42,7 +24,7 @@ def next_batch(lake: DataFrame, batch_size: int | None) -> DataFrame:
     pending = lake.where("NOT processed").select("doc_id", "lake")
     if batch_size is None:
         return pending
-    _check_size(batch_size)
+    check_batch_size(batch_size)
     if batch_size <= int(lake.sparkSession.conf.get(_TOP_K_LIMIT)):
         oldest_first = Window.partitionBy("lake").orderBy("doc_id")
         queued = pending.withColumn("place", F.row_number().over(oldest_first))
@@ -51,42 +33,12 @@ def next_batch(lake: DataFrame, batch_size: int | None) -> DataFrame:
     return queued.where(F.col("place") <= batch_size).drop("place")
 
 
-def split_into_loads(
-    documents: DataFrame, order: Sequence[str], batch_size: int | None, max_loads: int
-) -> list[Load]:
-    """Cut documents into batches along ``order``, and those into at most ``max_loads`` loads.
-
-    Without a ``batch_size`` all are one batch. Only the first key of each load is collected, and a
-    load is a plain filter on those keys, so its scan skips the files of the other loads.
-    """
-    if batch_size is None:
-        return [] if documents.isEmpty() else [Load(documents)]
-    _check_size(batch_size)
-    placed, totals = offsets(documents.select(*order), order, place=F.lit(1))
-    batches = range(1, math.ceil(totals["place"] / batch_size) + 1)
-    per_load = max(math.ceil(len(batches) / max_loads), 1)
-    firsts = placed.where(F.col("place") % (per_load * batch_size) == 0).collect()
-    reached = [_from(first, order) for first in sorted(firsts, key=lambda row: row["place"])]
-    return [
-        Load(documents.where(this & ~following), batches[i * per_load :][:per_load], batch_size)
-        for i, (this, following) in enumerate(pairwise([*reached, F.lit(False)]))
-    ]
-
-
 def staging_backlog(lake: DataFrame) -> DataFrame:
     """One ``StagingPending`` row that counts the pending documents of all lakes."""
     return lake.where("NOT processed").selectExpr("'StagingPending' AS metric", "count(*) AS value")
 
 
-def _from(first: Row, order: Sequence[str]) -> Column:
-    """Whether a row is ``first`` or follows it, spelled out so that Parquet can apply it."""
-    name, *rest = order
-    column, value = F.col(name), first[name]
-    if not rest:
-        return column >= value
-    return (column > value) | ((column == value) & _from(first, rest))
-
-
-def _check_size(batch_size: int) -> None:
+def check_batch_size(batch_size: int) -> None:
+    """Refuse a size with which no backlog would ever shrink."""
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")

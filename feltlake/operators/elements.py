@@ -71,13 +71,15 @@ def shred_hands(documents: DataFrame, *keep: str) -> DataFrame:
     ).where("hand_number IS NOT NULL")
 
 
-def resolve_actions(documents: DataFrame, decisions: DataFrame) -> DataFrame:
+def resolve_actions(
+    documents: DataFrame, decisions: DataFrame, n_facts: int | None = None
+) -> DataFrame:
     """One row per action of a seated player in a new hand, with its ``action_order`` from 1.
 
     ``documents`` have the ``actions`` of each hand. The column ``hand`` is the hand's entry in the
-    ``decisions``.
+    ``decisions``, whose measured size may be given as ``n_facts``; see ``skew.attach``.
     """
-    hands = _new_hands(documents, decisions, "actions", sequence_actions)
+    hands = _new_hands(documents, decisions, n_facts, "actions", sequence_actions)
     return hands.selectExpr("*", "posexplode(entries) AS (place, action)").select(
         "session_key",
         "hand",
@@ -110,12 +112,14 @@ def sequence_actions(actions: Column) -> Column:
     return F.when(actions["order"] == counted, seated).otherwise(F.sort_array(sortable)["action"])
 
 
-def resolve_results(documents: DataFrame, decisions: DataFrame) -> DataFrame:
+def resolve_results(
+    documents: DataFrame, decisions: DataFrame, n_facts: int | None = None
+) -> DataFrame:
     """One row per result of a seated player in a new hand; see :func:`resolve_actions`.
 
     ``position`` counts all of the hand's results from 1, dropped ones included.
     """
-    hands = _new_hands(documents, decisions, "results", lambda results: results)
+    hands = _new_hands(documents, decisions, n_facts, "results", lambda results: results)
     return (
         hands.selectExpr("*", "posexplode(entries) AS (place, result)")
         .select(
@@ -153,7 +157,11 @@ def is_listed(name: Column) -> Column:
 
 
 def _new_hands(
-    documents: DataFrame, decisions: DataFrame, container: str, arrange: Callable[[Column], Column]
+    documents: DataFrame,
+    decisions: DataFrame,
+    n_facts: int | None,
+    container: str,
+    arrange: Callable[[Column], Column],
 ) -> DataFrame:
     """One row per new ``hand`` with its ``entries``, so that no row repeats a whole document."""
 
@@ -161,7 +169,8 @@ def _new_hands(
         entries = arrange(F.get(container, hand["position"]))
         return F.struct(hand.alias("hand"), entries.alias("entries"))
 
-    decided = attach(documents.select("doc_id", "session_key", container), decisions, "doc_id")
+    bulk = documents.select("doc_id", "session_key", container)
+    decided = attach(bulk, decisions, "doc_id", n_facts)
     return decided.select("session_key", "player_ids", F.inline(F.transform("added", with_entries)))
 
 

@@ -6,6 +6,8 @@
    task hands out the same ids. Repeats leave gaps.
 3. What is new is decided on the outline of the documents: headers, players and hand numbers.
 4. Actions and results, which are nine tenths of the data, meet those decisions in a single join.
+   The prefix sum also measures the outline. If it is small, the decisions go to the bulk, and
+   neither that nor the raw XML is shuffled.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from feltlake.operators.documents import LAKE_ORDER, parse_documents
 from feltlake.plans.ordered import offsets
 from feltlake.plans.parallel import in_parallel, spread, stack
 from feltlake.plans.scratch import checkpoint, spill
-from feltlake.plans.skew import lookup
+from feltlake.plans.skew import FACT_BYTES, attach, lookup
 from feltlake.sources.lake import Core
 
 COUNTERS = tuple(name for name in schemas.LEDGER.columns if name.startswith("new_"))
@@ -40,18 +42,23 @@ _RESERVED = {
 }
 ID_COLUMNS = tuple(_RESERVED)
 
+# A bound on the bytes of a document's header and decisions.
+_OUTLINE_BYTES = """octet_length(to_json(struct(session_code, session_key, lake, general, actors)))
+    + 200 + 24 * size(actors) + 56 * size(hands)"""
+
 
 class Shredded(NamedTuple):
-    """The outcome of shredding."""
+    """The outcome of shredding. Every row has the ``doc_order``, from 0, of its document."""
 
     added: Core
     """New rows; for the global players, also the known ones that were seen again."""
     rejected: DataFrame
     """Quarantine records."""
     report: DataFrame
-    """Per document, its ``doc_order`` from 0, whether it ``loaded``, and the ``COUNTERS``."""
+    """Per document, whether it ``loaded``, and the ``COUNTERS``."""
     next_ids: dict[str, int]
     """For each of the ``ID_COLUMNS``, the first id that was not reserved."""
+    n_documents: int
 
 
 def parse_for_loading(documents: DataFrame) -> DataFrame:
@@ -85,6 +92,7 @@ def split_hands(parsed: DataFrame, parts: Parts, *keep: str) -> DataFrame:
 
 
 def shred(
+    documents: DataFrame,
     parsed: DataFrame,
     stored: Core,
     first_ids: Mapping[str, int],
@@ -93,11 +101,11 @@ def shred(
 ) -> Shredded:
     """Work out what the ``parsed`` documents, taken in ``order``, add to the ``stored`` tables.
 
-    ``first_ids`` says where each of the ``ID_COLUMNS`` may start. New sessions come with the
-    ``doc_id`` of their document, for the caller to attach its raw XML.
+    ``first_ids`` says where each of the ``ID_COLUMNS`` may start. New sessions get their raw XML
+    from ``documents``.
     """
     spark = parsed.sparkSession
-    (outline, next_ids), known = in_parallel(
+    (outline, totals), known = in_parallel(
         spark, [lambda: _outline(parsed, order, first_ids), lambda: _concerned(stored, parsed)]
     )
     loadable = outline.where("loadable")
@@ -112,48 +120,53 @@ def shred(
         ],
     )
     seated = novelty.all_seats(players, known.sessions, known.players)
-    decisions = checkpoint(
-        novelty.decide(loadable, seated, hands, "hand_id", "first_action_id", "first_result_id")
-    )
+    carried = ("doc_order", "hand_id", "first_action_id", "first_result_id")
+    decisions = checkpoint(novelty.decide(loadable, seated, hands, *carried))
+    n_facts = totals["outline_bytes"] // FACT_BYTES
+    with_xml = attach(documents.select("doc_id", "xml_content"), sessions, "doc_id", n_facts)
 
     session_ids = stack(
         [novelty.stored_sessions(known.sessions), sessions.select("session_key", "session_id")]
     )
+    of_hand = ("hand.doc_order", "hand.hand_id")
     added = Core(
-        sessions=sessions.withColumn("upload_time", F.lit(now)),
+        sessions=with_xml.withColumn("upload_time", F.lit(now)),
         players=identity.link_global_players(
             lookup(players, session_ids, ["session_key"]), global_players
         ),
         hands=lookup(hands, session_ids, ["session_key"]),
-        actions=elements.resolve_actions(parsed, decisions).selectExpr(
-            "*", "hand.hand_id", "hand.first_action_id + action_order - 1 AS action_id"
+        actions=elements.resolve_actions(parsed, decisions, n_facts).selectExpr(
+            "*", *of_hand, "hand.first_action_id + action_order - 1 AS action_id"
         ),
-        results=elements.resolve_results(parsed, decisions).selectExpr(
-            "*", "hand.hand_id", "hand.first_result_id + position - 1 AS result_id"
+        results=elements.resolve_results(parsed, decisions, n_facts).selectExpr(
+            "*", *of_hand, "hand.first_result_id + position - 1 AS result_id"
         ),
         global_players=global_players,
     )
     rejected = rejects.rejects_of_load(parsed, decisions)
     report = _report(outline, added._replace(players=players, hands=hands), rejected)
-    return Shredded(added, rejected, report, next_ids)
+    rejected = rejected.join(outline.select("doc_id", "doc_order"), "doc_id")
+    next_ids = {name: first_ids[name] + totals[name] for name in ID_COLUMNS}
+    return Shredded(added, rejected, report, next_ids, n_documents=totals["session_id"])
 
 
 def _outline(
     parsed: DataFrame, order: Sequence[str], first_ids: Mapping[str, int]
 ) -> tuple[DataFrame, dict[str, int]]:
-    """The documents without their bulk, each with its first ids; and the ids that follow all."""
+    """The documents without their bulk, each with its first ids; and the totals of all."""
     slim = parsed.selectExpr(
         "* EXCEPT (actions, results, faults)",
         "bigint(array_max(hands.n_actions)) AS most_actions",
         "bigint(array_max(hands.n_results)) AS most_results",
     )
-    numbered, reserved = offsets(slim, order, **{k: F.expr(n) for k, n in _RESERVED.items()})
+    widths = {**_RESERVED, "outline_bytes": _OUTLINE_BYTES}
+    numbered, totals = offsets(slim, order, **{name: F.expr(n) for name, n in widths.items()})
     outline = numbered.selectExpr(
-        f"* EXCEPT ({', '.join(ID_COLUMNS)})",
+        f"* EXCEPT ({', '.join(widths)})",
         "session_id AS doc_order",
         *(f"{name} + {first_ids[name]:d} AS first_{name}" for name in ID_COLUMNS),
     )
-    return outline, {name: first_ids[name] + reserved[name] for name in ID_COLUMNS}
+    return outline, totals
 
 
 def _concerned(stored: Core, parsed: DataFrame) -> Core:

@@ -45,17 +45,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spill(rows: DataFrame) -> DataFrame:
+def spill(rows: DataFrame, by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet, until the :func:`scratch_scope` or application ends.
 
     Suits wide rows of which each reader needs a part. It also suits the side of a join that is
     usually small: Spark knows the true size of files, and broadcasts them only if they are.
+    With ``by``, the rows of each value of that column get their own files and can be read alone.
     """
     spark = rows.sparkSession
     folder = ScratchLocation(spark, f"{shared_folder(spark)}/feltlake")
     if (scope := _scope.get()) is not None:
         scope.append(folder)
-    rows.write.parquet(folder.uri)
+    writer = rows.hint("rebalance", by).write.partitionBy(by) if by else rows.write
+    writer.parquet(folder.uri)
     folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(literal_path(folder.uri))
 

@@ -11,7 +11,8 @@ from feltlake.plans.scratch import spill
 
 # How many sampled rows a group of the limiting size is expected to show.
 _SAMPLE_HITS = 50
-# About 20 MB for rows of a few numbers.
+# A fact is a row of a few numbers, and 20 MB of them may be broadcast.
+FACT_BYTES = 40
 _MOST_BROADCAST_ROWS = 500_000
 
 
@@ -42,8 +43,8 @@ def attach(
     """Inner join of rows that hold whole documents to a few ``facts``, on a unique column.
 
     Spark guesses sizes from the files, where XML takes a twentieth of its space, and would
-    broadcast gigabytes of it. So the join is a shuffle, unless the facts are plain numbers and
-    ``n_facts``, their counted rows, shows them to be few.
+    broadcast gigabytes of it. So the join is a shuffle, unless ``n_facts`` shows the facts to be
+    few. That is their counted rows, or for wider rows their measured bytes over ``FACT_BYTES``.
     """
     return documents.join(facts.hint("broadcast" if _are_few(n_facts) else "merge"), on)
 

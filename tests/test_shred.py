@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 
 import pytest
@@ -13,12 +12,18 @@ from feltlake.audit.integrity import anomaly_summary, log_validation
 from feltlake.functions.text import key
 from feltlake.jobs import shred
 from feltlake.jobs.ingest import ingest_lake_text
-from feltlake.operators.backlog import next_batch, split_into_loads
-from feltlake.operators.documents import LAKE_ORDER
+from feltlake.operators.backlog import next_batch
 from feltlake.sources.lake import CORE_FIELDS, Core, read_core, read_lake, read_pending
 from feltlake.sources.warehouse import append
 from tests import by_hand
-from tests.support import assert_same_rows, losing_executors, rows_of, settings, stored
+from tests.support import (
+    assert_same_rows,
+    losing_executors,
+    rows_of,
+    settings,
+    stored,
+    write_tables,
+)
 
 
 def assert_warehouse_holds(spark, data_dir: str, output_dir: str, loader: by_hand.Loader) -> None:
@@ -96,14 +101,12 @@ def test_stops_before_any_table_lose_and_double_nothing(spark, odd_dir, output_d
                 Warehouse(spark, output_dir),
                 batch_size=11,
                 now=repeatable.RUN_TIME,
-                should_stop=lambda batches, next_table: 2 in batches and next_table is table,
+                should_stop=lambda batch, next_table: batch == 2 and next_table is table,
             )
         backlog = read_lake(Warehouse(spark, output_dir)).where("NOT processed")
         assert backlog.count() == len(pending) - 11 * run
 
-    shred.shred_pending(
-        Warehouse(spark, output_dir), batch_size=5, max_loads=2, now=repeatable.RUN_TIME
-    )
+    shred.shred_pending(Warehouse(spark, output_dir), batch_size=25, now=repeatable.RUN_TIME)
     assert_warehouse_holds(spark, odd_dir, output_dir, by_hand.Loader(odd_dir).load_all(pending))
 
     seen_now = Warehouse(spark, output_dir).read(schemas.GLOBAL_PLAYERS)
@@ -125,15 +128,30 @@ def test_lost_executors_change_no_row_and_no_id(spark, sample_dir, tmp_path):
         assert_same_rows(rows, expected)
 
 
-def test_loads_are_consecutive_batches_that_cover_the_backlog(spark, odd_dir):
-    pending = [document["doc_id"] for document in by_hand.lake_documents(odd_dir, processed=False)]
-    loads = split_into_loads(shred.claim(Warehouse(spark, odd_dir)), LAKE_ORDER, 5, max_loads=3)
-    assert len(loads) == 3
-    batches = [batch for load in loads for batch in load.batches]
-    assert batches == list(range(1, math.ceil(len(pending) / 5) + 1))
-    for load in loads:
-        expected = pending[(load.batches[0] - 1) * 5 : load.batches[-1] * 5]
-        assert sorted(row["doc_id"] for row in rows_of(load.documents)) == sorted(expected)
+def test_sixteen_batches_are_sixteen_commits_and_a_stop_repeats_none(spark, odd_dir, tmp_path):
+    pending = by_hand.lake_documents(odd_dir, processed=False)[:32]
+    folder = write_tables(tmp_path, lake_documents=[document.row for document in pending])
+    with pytest.raises(shred.ShredStopped):
+        shred.shred_pending(Warehouse(spark, folder), batch_size=2, should_stop=lambda n, _: n == 9)
+    warehouse = Warehouse(spark, folder)
+    assert warehouse.version == 8
+
+    resumed = shred.shred_pending(warehouse, batch_size=2).select("doc_id", "batch_number")
+    assert warehouse.version == 16
+    assert dict(resumed.collect()) == {d["doc_id"]: n // 2 + 1 for n, d in enumerate(pending[16:])}
+
+
+def test_the_bulk_of_a_batch_is_written_without_a_shuffle(spark, sample_dir, monkeypatch):
+    plans = {}
+
+    def note_plans(warehouse, label, changes, *_):
+        plans.update({c.table: c.rows._jdf.queryExecution().executedPlan() for c in changes})
+        return []
+
+    monkeypatch.setattr(Warehouse, "load", note_plans)
+    shred.shred_lake(spark, sample_dir)
+    for table in (schemas.SESSIONS, schemas.ACTIONS, schemas.RESULTS):
+        assert "Exchange hashpartitioning" not in plans[table].toString()
 
 
 def test_a_large_batch_is_claimed_like_a_small_one(spark, odd_dir):
