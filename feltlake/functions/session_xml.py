@@ -9,6 +9,7 @@ capitals are changed into names that match nothing.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
@@ -40,6 +41,11 @@ _ENVELOPE_END = "<feltlake_seal>1</feltlake_seal></feltlake_envelope>"
 
 # The two characters that XML forbids and the parser lets through.
 _FORBIDDEN = ("\ufffe", "\uffff")
+# Ends the text of each child of <general> while parsing, or one of only white space would be lost.
+_END_OF_TEXT = _FORBIDDEN[1]
+
+# The parser's own limit, less the envelope.
+MAX_DEPTH = 999
 
 _COMMENT_OR_INSTRUCTION = r"<!--.*?-->|<\?.*?\?>"
 # The envelope would also let CDATA and character entities stand beside the root.
@@ -84,7 +90,9 @@ def parse_envelope(text: Column, parts: Parts) -> Column:
     """Parse a document. Pass the result to :func:`is_session` and :func:`session_fields`."""
     is_bare = text.startswith("<session")
     body = F.when(is_bare, text).otherwise(F.regexp_replace(text, _PROLOGUE, ""))
-    wrapped = F.concat(F.lit(_ENVELOPE_START), body, F.lit(_ENVELOPE_END))
+    closing_tags = rf"</(?=(?:{'|'.join(map(re.escape, parts.general))})\s*>)"
+    marked = F.regexp_replace(body, closing_tags, f"{_END_OF_TEXT}</")
+    wrapped = F.concat(F.lit(_ENVELOPE_START), marked, F.lit(_ENVELOPE_END))
     case_safe = F.when(
         text.rlike(_MAY_HAVE_CAPITALISED_NAME),
         F.regexp_replace(wrapped, _NAME_IN_A_TAG, _CAPITAL_DOUBLED_IN_FRONT),
@@ -102,18 +110,33 @@ def is_session(envelope: Column) -> Column:
     return whole & alone & F.array_size(envelope["session"]).eqNullSafe(1)
 
 
+def refusal(text: Column) -> Column:
+    """Why a text is no session document: ``too_deep`` for the parser, or else ``not_session``."""
+
+    def descend(so_far: Column, tag: Column) -> Column:
+        depth = so_far[0] + F.when(tag.contains("/"), -1).otherwise(1)
+        return F.array(depth, F.greatest(depth, so_far[1]))
+
+    tags = F.regexp_extract_all(text, F.lit("<[^!?]|/>"), 0)
+    deepest = F.aggregate(tags, F.lit([0, 0]), descend)[1]
+    return F.when(deepest > MAX_DEPTH, "too_deep").otherwise("not_session")
+
+
 def session_fields(envelope: Column, parts: Parts) -> dict[str, Column]:
     """The wanted parts as raw strings, with repeated containers merged.
 
-    ``sessioncode`` is the attribute, ``general`` a struct with the first of each child, and
-    ``players`` and ``hands`` are arrays that are empty rather than null.
+    ``sessioncode`` is the attribute, ``general`` a struct with the text of the first of each
+    child, without any elements inside it, and ``players`` and ``hands`` are arrays that are empty
+    rather than null.
     """
     session = F.get(envelope["session"], 0)
-    general = (
-        F.get(_children(session["general"], _as_parsed(name)), 0).alias(name)
-        for name in parts.general
-    )
-    fields = {"sessioncode": session["@sessioncode"], "general": F.struct(*general)}
+
+    def own_text(name: str) -> Column:
+        first = F.get(_children(session["general"], _as_parsed(name)), 0)
+        return F.replace(F.array_join(first["#text"], ""), F.lit(_END_OF_TEXT)).alias(name)
+
+    general = F.struct(*map(own_text, parts.general))
+    fields = {"sessioncode": session["@sessioncode"], "general": general}
     if parts.players:
         fields["players"] = _leaves(session["players"], "player", PLAYER)
     if parts.hands:
@@ -151,9 +174,10 @@ def _schema(parts: Parts) -> str:
     def attributes(names: Iterable[str]) -> list[str]:
         return [f"`@{name}`:string" for name in names]
 
+    values = (repeated(_as_parsed(name), "`#text`:array<string>") for name in parts.general)
     session = [
         *attributes(["sessioncode"]),
-        repeated("general", *(f"`{_as_parsed(name)}`:array<string>" for name in parts.general)),
+        repeated("general", *values),
     ]
     if parts.players:
         session.append(repeated("players", repeated("player", *attributes(PLAYER))))

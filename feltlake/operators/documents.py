@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feltlake.functions.encoding import file_text
-from feltlake.functions.session_xml import Parts, is_session, parse_envelope, session_fields
+from feltlake.functions.session_xml import (
+    Parts,
+    is_session,
+    parse_envelope,
+    refusal,
+    session_fields,
+)
 from feltlake.functions.text import file_stem, key, non_empty, strip, table_number
 from feltlake.plans.parallel import once, spread
 
@@ -62,7 +68,8 @@ def loadable_documents(documents: DataFrame, parts: Parts = Parts()) -> DataFram
 
 def split_malformed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Separate session documents from the rest, which get a ``reason``."""
-    reason = F.when(F.col("xml_content").isNull(), "undecodable").otherwise("not_session")
+    text = F.col("xml_content")
+    reason = F.when(text.isNull(), "undecodable").otherwise(refusal(text))
     return parsed.where("is_session"), parsed.where("NOT is_session").withColumn("reason", reason)
 
 

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feltlake.functions.session_xml import EVERYTHING, GENERAL, HAND, PLAYER
+from feltlake.functions.session_xml import EVERYTHING, GENERAL, HAND, PLAYER, refusal
 from feltlake.functions.text import key
 from feltlake.functions.values import is_bad_value
 from feltlake.operators.elements import hand_number, is_listed, listed_names
@@ -40,7 +40,7 @@ _SEAT = _Need("player", lambda name: ~is_listed(name), "unknown_player")
 def find_faults(documents: DataFrame) -> DataFrame:
     """Add ``faults`` to fully parsed documents: what is wrong with each, judged on its own.
 
-    A document that is not loadable has a single fault, ``not_session`` or ``incomplete``.
+    A document that is not loadable has one fault: ``not_session``, ``too_deep`` or ``incomplete``.
     """
     return documents.withColumn("listed", listed_names()).withColumn("faults", _all_faults())
 
@@ -78,8 +78,9 @@ def _all_faults() -> Column:
         _faults("hand", F.col("hands"), HAND, _NUMBER),
         *(_entry_faults(name, *child) for name, child in EVERYTHING.hand_children.items()),
     )
-    refusal = F.expr("IF(is_session, 'incomplete', 'not_session')")
-    whole = _fault("document", reason=refusal, detail=F.col("xml_content"))
+    text = F.col("xml_content")
+    reason = F.when(F.col("is_session"), "incomplete").otherwise(refusal(text))
+    whole = _fault("document", reason=reason, detail=text)
     return F.when(F.col("loadable"), in_elements).otherwise(F.array(whole))
 
 

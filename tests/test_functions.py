@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feltlake.functions.encoding import file_text
-from feltlake.functions.session_xml import EVERYTHING
+from feltlake.functions.session_xml import EVERYTHING, MAX_DEPTH, refusal
 from feltlake.functions.text import key
 from feltlake.functions.values import read_value
 from feltlake.operators.documents import parse_documents
@@ -166,3 +166,19 @@ def test_a_single_capital_anywhere_in_a_name_makes_it_another_name(spark):
     rows = parse(spark, [f"<session><players>{text}</players></session>" for text in elements])
     assert all(row.is_session for row in rows)
     assert [[player.name for player in row.players] for row in rows] == [[]] * 3 + [[None]] * 3
+
+
+def test_elements_inside_a_value_mean_nothing(spark):
+    children = [
+        "<gametype>a &lt;b&gt;</gametype><seats>6<note/></seats><stakes> </stakes>",
+        "<gametype><x/></gametype><seats unit='n'><note>1</note>2</seats><stakes/>",
+    ]
+    first, second = parse(spark, [f"<session><general>{c}</general></session>" for c in children])
+    assert (first.general.gametype, first.general.seats, first.general.stakes) == ("a <b>", "6", " ")
+    assert (first.loadable, second.loadable, second.general.seats) == (True, False, "2")
+
+
+def test_a_document_that_is_nested_too_deeply_is_refused_as_such(spark):
+    texts = [f"<session>{'<a>' * n}{'</a>' * n}</session>" for n in (MAX_DEPTH - 1, MAX_DEPTH)]
+    assert [row.is_session for row in parse(spark, texts)] == [True, False]
+    assert evaluate(spark, texts, "string", refusal) == ["not_session", "too_deep"]
