@@ -28,10 +28,11 @@ _SAFE_NAME = r"\A(?!\.\.?\z)[^/\\]+\z"
 def lake_hash_verify(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Find documents that no longer match their hash, and a landed file to repair each from.
 
-    ``source_path`` is a file of any lake whose text has the stored hash, if there is one. Only
-    documents that were uploaded by their text hash can be verified this way.
+    ``source_path`` is a file of any lake whose text has the stored hash, if there is one. The
+    stored hash is the one of the text, or in older rows without that the one they were uploaded by.
     """
     (lake,) = read_tables(spark, data_dir, LAKE)
+    lake = lake.withColumn("sha256_hash", F.coalesce("text_sha256", "sha256_hash"))
     damaged = fingerprint_text(lake, "actual_hash").where("actual_hash != sha256_hash")
     files = spread(scan_history(spark, root or history_root(spark, data_dir)))
     sources = (

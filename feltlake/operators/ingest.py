@@ -74,12 +74,14 @@ def plan_intake(
     accepted, totals = offsets(chosen, order, place=F.lit(1))
     doc_ids = accepted.selectExpr("file_id", f"place + {first_doc_id:d} AS doc_id")
 
+    by_text = hash_mode == "text"
     added = attach(sessions, doc_ids, "file_id", totals["place"]).withColumns(
         {
             "upload_time": F.lit(now),
             "original_creation_time": F.col("creation_time"),
             "original_last_write_time": F.col("last_write_time"),
             "processed": F.lit(False),
+            "text_sha256": F.col("sha256_hash") if by_text else F.sha2("xml_content", 256),
         }
     )
     rejected = fingerprint_bytes(malformed, "byte_hash").withColumn("upload_time", F.lit(now))

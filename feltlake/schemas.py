@@ -82,6 +82,8 @@ LAKE = Table(
         "processed": "boolean",
         "session_code": "string",
         "rel_path": "string",
+        # Always of the text, where sha256_hash may be of the file's bytes. Null in older rows.
+        "text_sha256": "string",
     },
     key=("doc_id",),
     required=("lake", "file_name", "xml_content", "upload_time", "file_size", "sha256_hash"),

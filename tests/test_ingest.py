@@ -6,6 +6,7 @@ import pytest
 
 from feltlake import Warehouse, schemas
 from feltlake.jobs.ingest import create_lake, ingest_lake, ingest_lake_bytes, ingest_lake_text
+from feltlake.maintenance.archive import lake_hash_verify
 from feltlake.sources.landing import history_root, scan_history
 from tests import by_hand
 from tests.support import assert_same_rows, rows_of, stored, write_tables
@@ -29,6 +30,7 @@ def assert_stored(spark, data_dir, output_dir, outcomes):
                 "doc_id": doc_id,
                 "file_size": len(file["content"]),
                 "sha256_hash": digest,
+                "text_sha256": by_hand.sha256(file["xml_content"]),
                 "original_creation_time": file["creation_time"],
                 "original_last_write_time": file["last_write_time"],
                 "processed": False,
@@ -87,6 +89,8 @@ def test_upload_by_bytes_and_a_rerun_adds_nothing(spark, data_dir, output_dir):
         ),
     )
     assert ingest_lake_bytes(spark, data_dir, output_dir).where("outcome = 'added'").isEmpty()
+    damaged = lake_hash_verify(spark, output_dir, root=history_root(spark, data_dir))
+    assert_same_rows(damaged, lake_hash_verify(spark, data_dir))
     assert_stored(spark, data_dir, output_dir, outcomes)
 
 
