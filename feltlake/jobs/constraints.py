@@ -15,11 +15,11 @@ from feltlake.operators.feeds import terms_of_kind
 from feltlake.plans.parallel import in_parallel, stack
 from feltlake.plans.scratch import checkpoint, scratch_scope
 from feltlake.schemas import Table
-from feltlake.sources.warehouse import Warehouse, replace, upsert
+from feltlake.sources.warehouse import Change, Tables, Warehouse, replace, upsert
 
 
 def judge_tables(
-    warehouse: Warehouse, candidates: Mapping[Table, DataFrame]
+    warehouse: Tables, candidates: Mapping[Table, DataFrame]
 ) -> dict[Table, DataFrame]:
     """Apply each table's constraints to its candidate rows, parents before their children.
 
@@ -50,22 +50,30 @@ def enforce_constraints(
     """Move the core rows that break a unique or foreign key into quarantine, and list them.
 
     Of rows with the same code or nickname, the oldest stays. The children of a refused row are
-    refused too, so what remains could be loaded into a database that enforces the keys.
+    refused too, tournament and cash rows included, and a hand loses its link to a refused winner.
+    So what remains could be loaded into a database that enforces the keys.
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     with scratch_scope():
-        judged = judge_tables(warehouse, {t: warehouse.read(t) for t in schemas.CORE_TABLES})
-        changes = [replace(table, kept(rows)) for table, rows in judged.items()]
-        changes += [upsert(table.quarantine, refused(rows)) for table, rows in judged.items()]
-        parts = warehouse.load("enforce constraints", changes)
+        parts = warehouse.load("enforce constraints", plan_enforcement(warehouse))
     return stack(
         warehouse.read_parts(table.quarantine, parts).selectExpr(
             f"'{table.name}' AS table_name", f"{table.key[0]} AS row_id", "reason"
         )
-        for table in judged
+        for table in schemas.CORE_TABLES
     )
 
 
+def plan_enforcement(tables: Tables) -> list[Change]:
+    """The changes that :func:`enforce_constraints` makes."""
+    checked = [*schemas.CORE_TABLES, *filter(tables.has, schemas.EXTENSION_TABLES)]
+    judged = judge_tables(tables, {table: tables.read(table) for table in checked})
+    return [
+        *(replace(table, kept(rows)) for table, rows in judged.items()),
+        *(upsert(table.quarantine, refused(rows)) for table, rows in judged.items()),
+    ]
+
+
 def load_tournament_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -74,8 +82,16 @@ def load_tournament_tables(
     A row that was delivered twice counts once. A header needs a known session that has none yet.
     Levels and finishes need a loaded header, and finishes a known player. The rest is quarantined.
     """
-    warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    headers, finishes = _read_feeds(warehouse, "tournament", schemas.FINISHES_FEED)
+    return load_tournaments(Warehouse.branch(spark, data_dir, output_dir))
+
+
+def load_tournaments(warehouse: Tables) -> DataFrame:
+    """The work of :func:`load_tournament_tables`."""
+    feeds = {
+        schemas.TOURNAMENT_SESSIONS: terms_of_kind(warehouse.read(schemas.TERMS_FEED), "tournament"),
+        schemas.TOURNAMENT_FINISHES: warehouse.read(schemas.FINISHES_FEED),
+    }
+    headers, finishes = _candidates(warehouse, feeds)
     levels = headers.select("terms_id", "session_id", F.posexplode("blind_levels")).selectExpr(
         "terms_id", "pos + 1 AS position", "session_id", "col.*"
     )
@@ -96,8 +112,16 @@ def load_cash_tables(
     A row that was delivered twice counts once. A header needs a known session that has none yet. A
     rebuy needs a loaded header and a known player. The rest is quarantined.
     """
-    warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    headers, rebuys = _read_feeds(warehouse, "cash", schemas.REBUYS_FEED)
+    return load_cash_games(Warehouse.branch(spark, data_dir, output_dir))
+
+
+def load_cash_games(warehouse: Tables) -> DataFrame:
+    """The work of :func:`load_cash_tables`."""
+    feeds = {
+        schemas.CASH_SESSIONS: terms_of_kind(warehouse.read(schemas.TERMS_FEED), "cash"),
+        schemas.SESSION_REBUYS: warehouse.read(schemas.REBUYS_FEED),
+    }
+    headers, rebuys = _candidates(warehouse, feeds)
     return _load_feed(
         warehouse,
         "load cash games",
@@ -106,13 +130,22 @@ def load_cash_tables(
     ).drop("position")
 
 
-def _read_feeds(warehouse: Warehouse, kind: str, details: Table) -> list[DataFrame]:
-    """The headers of one kind and the rows that go with them, each delivery once."""
-    feeds = [terms_of_kind(warehouse.read(schemas.TERMS_FEED), kind), warehouse.read(details)]
-    return in_parallel(warehouse.spark, (partial(checkpoint, feed.distinct()) for feed in feeds))
+def _candidates(warehouse: Tables, feeds: Mapping[Table, DataFrame]) -> list[DataFrame]:
+    """Each delivery once. A loaded row keeps its stored ids, which a repair may have changed."""
+
+    def of_table(table: Table) -> DataFrame:
+        rows = feeds[table].distinct()
+        if warehouse.has(table):
+            ids = [name for name in ("session_id", "player_id") if name in table.columns]
+            stored = warehouse.read(table).select(*table.key, F.struct(*ids).alias("stored"))
+            current = {name: F.coalesce(f"stored.{name}", name) for name in ids}
+            rows = rows.join(stored, list(table.key), "left").withColumns(current).drop("stored")
+        return checkpoint(rows)
+
+    return in_parallel(warehouse.spark, (partial(of_table, table) for table in feeds))
 
 
-def _load_feed(warehouse: Warehouse, label: str, **entities: tuple[Table, DataFrame]) -> DataFrame:
+def _load_feed(warehouse: Tables, label: str, **entities: tuple[Table, DataFrame]) -> DataFrame:
     """A feed is judged whole each time, so a row refused once loads when its parent arrives."""
     judged = judge_tables(warehouse, dict(entities.values()))
     changes = [replace(table, kept(rows)) for table, rows in judged.items()]

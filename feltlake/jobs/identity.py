@@ -20,7 +20,7 @@ from feltlake.plans.parallel import in_parallel
 from feltlake.plans.scratch import checkpoint
 from feltlake.schemas import GLOBAL_PLAYERS, PLAYERS
 from feltlake.sources.lake import read_pending
-from feltlake.sources.warehouse import Warehouse, replace
+from feltlake.sources.warehouse import Tables, Warehouse, replace
 
 
 def merge_global_players(
@@ -68,7 +68,11 @@ def link_global_players(
     A listed seat was ``linked`` for the first time, ``relinked``, or is ``unmatched`` and now has
     no link.
     """
-    warehouse = Warehouse.branch(spark, data_dir, output_dir)
+    return link_seats(Warehouse.branch(spark, data_dir, output_dir))
+
+
+def link_seats(warehouse: Tables) -> DataFrame:
+    """The work of :func:`link_global_players`."""
     seats = warehouse.read(PLAYERS).withColumns(
         {"name_key": key("player_name"), "old_global_id": F.col("global_player_id")}
     )

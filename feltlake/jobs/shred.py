@@ -15,6 +15,7 @@ from feltlake import defaults, schemas
 from feltlake.functions.times import as_utc
 from feltlake.operators.backlog import check_batch_size, next_batch, number_batches
 from feltlake.operators.documents import LAKE_ORDER
+from feltlake.operators.extensions import carry_over
 from feltlake.operators.keys import first_unused_ids
 from feltlake.operators.shred import COUNTERS, ID_COLUMNS, Shredded, parse_for_loading, shred
 from feltlake.operators.totals import session_totals
@@ -22,6 +23,7 @@ from feltlake.plans.parallel import in_parallel
 from feltlake.plans.scratch import scratch_scope, spill
 from feltlake.schemas import LAKE, LEDGER, Table
 from feltlake.sources.lake import (
+    CORE_FIELDS,
     SHRED,
     Core,
     read_core,
@@ -30,7 +32,15 @@ from feltlake.sources.lake import (
     read_lake,
     read_pending,
 )
-from feltlake.sources.warehouse import Change, Warehouse, append, replace, upsert
+from feltlake.sources.warehouse import (
+    Change,
+    Tables,
+    Warehouse,
+    append,
+    no_rows,
+    replace,
+    upsert,
+)
 
 log = logging.getLogger(__name__)
 
@@ -153,18 +163,33 @@ def rebuild_warehouse(
 ) -> DataFrame:
     """Disaster recovery: make all core tables anew from the lake, and total them per session.
 
-    Every document counts, processed or not. The old core tables are not read, and they stay
-    visible until all the new ones are complete. ``unarchived_sessions`` shows what would be lost.
+    Every document counts, processed or not. The old core tables stay visible until all the new ones
+    are complete. ``unarchived_sessions`` shows what would be lost, and ``archive_stored_sessions``
+    saves it. Loaded tournament and cash rows follow their session's code and their nickname.
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    now, lake, no_rows = as_utc(), warehouse.read(LAKE), read_core_parts(warehouse, [])
     with scratch_scope():
-        shredded = shred(lake, parse_for_loading(lake), no_rows, dict.fromkeys(ID_COLUMNS, 1), now)
-        changes = _changes(shredded, now, shredded.n_documents or 1)
-        warehouse.load("rebuild", [replace(change.table, change.rows) for change in changes])
+        rebuild(warehouse)
     return session_totals(read_core(warehouse), warehouse.read(LEDGER)).drop("n_sessions")
 
 
+def rebuild(tables: Tables) -> None:
+    """Replace the core tables by those of the lake, and move the tournament and cash rows along.
+
+    New ids start above all that those rows and their feeds mention, so none of theirs is reused.
+    """
+    now, lake = as_utc(), tables.read(LAKE)
+    feeds = (schemas.TERMS_FEED, schemas.FINISHES_FEED, schemas.REBUYS_FEED)
+    mentions = [tables.read(table) for table in (*feeds, *schemas.EXTENSION_TABLES)]
+    first_ids = dict.fromkeys(ID_COLUMNS, 1) | first_unused_ids(mentions, ["session_id", "player_id"])
+    nothing = Core(**{field: no_rows(tables.spark, t) for field, t in CORE_FIELDS.items()})
+    shredded = shred(lake, parse_for_loading(lake), nothing, first_ids, now)
+    changes = [replace(c.table, c.rows) for c in _changes(shredded, now, shredded.n_documents or 1)]
+    if any(map(tables.has, schemas.EXTENSION_TABLES)):
+        changes += carry_over(tables, shredded.added)
+    tables.load("rebuild", changes)
+
+
 def plan_pending_batches(
     spark: SparkSession, data_dir: str, batch_size: int = defaults.BATCH_SIZE
 ) -> DataFrame:

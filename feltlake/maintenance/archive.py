@@ -159,8 +159,21 @@ def unarchived_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per session code that either has no loadable document at all, or has stored hand numbers
     that none of its documents holds. Run it before ``rebuild_warehouse`` replaces the tables.
     """
-    lake, sessions, hands = read_tables(spark, data_dir, LAKE, SESSIONS, HANDS)
-    # A null hand number stands for the session itself.
+    return (
+        unarchived_hands(*read_tables(spark, data_dir, LAKE, SESSIONS, HANDS))
+        .groupBy("session_key")
+        .agg(
+            F.expr("any(hand_number IS NULL) AS session_lost"),
+            F.count("hand_number").alias("hands_lost"),
+        )
+    )
+
+
+def unarchived_hands(lake: DataFrame, sessions: DataFrame, hands: DataFrame) -> DataFrame:
+    """Each stored ``session_key`` and ``hand_number`` that no loadable document has.
+
+    A null hand number stands for the session itself.
+    """
     items = F.explode(F.array_append(hand_numbers(), F.lit(None).cast("bigint")))
     archived = loadable_documents(lake, Parts(hands=True)).select(
         "session_key", items.alias("hand_number"), F.lit(True).alias("archived")
@@ -171,11 +184,7 @@ def unarchived_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(novelty.HAND_KEY)
         .agg(F.count("archived").alias("n_documents"))
         .where("n_documents = 0")
-        .groupBy("session_key")
-        .agg(
-            F.expr("any(hand_number IS NULL) AS session_lost"),
-            F.count("hand_number").alias("hands_lost"),
-        )
+        .select(novelty.HAND_KEY)
     )
 
 

@@ -16,6 +16,7 @@ from feltlake.functions.text import key
 from feltlake.operators.constraints import dangling_ids, kept, refused
 from feltlake.operators.documents import loadable_documents
 from feltlake.operators.elements import shred_session_details
+from feltlake.operators.extensions import move_extensions
 from feltlake.operators.novelty import session_key
 from feltlake.operators.play import PLAY_ORDER, named_seats
 from feltlake.plans.ordered import Scan, count, scan_groups
@@ -24,7 +25,7 @@ from feltlake.plans.scratch import checkpoint, spill
 from feltlake.plans.skew import first_per_key, lookup
 from feltlake.schemas import ACTIONS, HANDS, LAKE, PLAYERS, RESULTS, SESSION_DETAILS, SESSIONS
 from feltlake.sources.lake import read_core
-from feltlake.sources.warehouse import Warehouse, replace, upsert
+from feltlake.sources.warehouse import Tables, Warehouse, replace, upsert
 
 
 def backfill_session_details(
@@ -65,7 +66,11 @@ def backfill_hand_winners(
 
     Returns every hand with its number of winners. A split pot keeps a null winner.
     """
-    warehouse = Warehouse.branch(spark, data_dir, output_dir)
+    return set_winners(Warehouse.branch(spark, data_dir, output_dir))
+
+
+def set_winners(warehouse: Tables) -> DataFrame:
+    """The work of :func:`backfill_hand_winners`."""
     wins = warehouse.read(RESULTS).where("is_winner")
     winners = (
         lookup(wins, warehouse.read(PLAYERS), ["player_id"], "inner")
@@ -88,7 +93,11 @@ def relink_orphan_actions(
 
     The others are quarantined as ``unknown_hand``, ``no_name`` or ``not_seated``.
     """
-    warehouse = Warehouse.branch(spark, data_dir, output_dir)
+    return relink(Warehouse.branch(spark, data_dir, output_dir))
+
+
+def relink(warehouse: Tables) -> DataFrame:
+    """The work of :func:`relink_orphan_actions`."""
     actions, players = warehouse.read(ACTIONS), warehouse.read(PLAYERS)
     seat_key = ["session_id", "name_key"]
     seats = named_seats(players).groupBy(seat_key).agg(F.min("player_id").alias("new_player_id"))
@@ -128,7 +137,11 @@ def resequence_actions(
     Actions are doubles if they agree in hand, order, player, street, type and amount; the oldest
     stays. Without an order, equal actions may well be two real ones, and both stay.
     """
-    warehouse = Warehouse.branch(spark, data_dir, output_dir)
+    return resequence(Warehouse.branch(spark, data_dir, output_dir))
+
+
+def resequence(warehouse: Tables) -> DataFrame:
+    """The work of :func:`resequence_actions`."""
     actions = warehouse.read(ACTIONS)
     content = ["hand_id", "action_order", "player_id", "street", "action_type", "amount"]
 
@@ -163,9 +176,14 @@ def merge_duplicate_sessions(
     """Merge the sessions that share a code, with their players and hands, into the oldest one.
 
     Returns every session, player and hand involved with the id that survives in its place. Actions
-    and results go with their hand, and follow their player.
+    and results go with their hand, and follow their player. Tournament and cash rows follow their
+    session and player; of several headers of one kind, the oldest session's stays.
     """
-    warehouse = Warehouse.branch(spark, data_dir, output_dir)
+    return merge_sessions(Warehouse.branch(spark, data_dir, output_dir))
+
+
+def merge_sessions(warehouse: Tables) -> DataFrame:
+    """The work of :func:`merge_duplicate_sessions`."""
     core = read_core(warehouse)
     codes = core.sessions.select("session_id", session_key())
     shared = (
@@ -186,6 +204,14 @@ def merge_duplicate_sessions(
         staying = rows.join(hands.where("hand_id != new_id"), "hand_id", "anti")
         return _repoint(staying, "player_id", players)
 
+    def new_session(rows: DataFrame) -> DataFrame:
+        new_id = F.coalesce("survivor", "session_id")
+        return lookup(rows, merged, ["session_id"]).withColumn("new_session_id", new_id)
+
+    def new_player(rows: DataFrame) -> DataFrame:
+        found = lookup(rows, players.drop("survivor"), ["player_id"])
+        return found.withColumn("new_player_id", F.coalesce("new_id", "player_id"))
+
     lost_sessions = merged.where("session_id != survivor")
     warehouse.load(
         "merge sessions",
@@ -195,6 +221,7 @@ def merge_duplicate_sessions(
             replace(HANDS, _repoint(_move(core.hands, "hand_id", hands), "winner_id", players)),
             replace(ACTIONS, entries(core.actions)),
             replace(RESULTS, entries(core.results)),
+            *move_extensions(warehouse, new_session, new_player),
         ],
     )
     listed = [

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feltlake.functions.text import key
-from feltlake.plans.parallel import in_parallel
+from feltlake.plans.parallel import in_parallel, stack
 from feltlake.plans.scratch import spill, stored_bytes
 from feltlake.plans.skew import lookup
 from feltlake.schemas import Table
@@ -31,12 +31,15 @@ def enforce_constraints(
     The first reason that applies counts: ``bad_type``, ``missing_key`` (a required column is null),
     the reasons of the foreign keys in their declared order, then ``duplicate_key`` (an otherwise
     valid row with a lower id has the same unique columns). ``parents`` holds the valid rows of the
-    tables that the foreign keys point to. Null foreign keys and null unique columns pass.
+    tables that the foreign keys point to. Null foreign keys and null unique columns pass. In the
+    rows that are kept, ``links`` without a parent become null.
     """
     judged = _conform(rows, table)
     missing = (F.col(name).isNull() for name in (*table.key, *table.required))
     judged = _refuse(judged, reduce(or_, missing), "missing_key")
     judged = _check_parents(judged, table, parents)
+    for column, parent in table.links.items():
+        judged = _cut_link(judged, column, parents[parent].select(*parent.key).toDF(column))
     return _check_unique(judged, table) if table.unique else judged
 
 
@@ -55,6 +58,32 @@ def dangling_ids(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     return spill(rows.select(column).dropna().distinct().join(parent, column, "anti"))
 
 
+def broken_keys(tables: Mapping[Table, DataFrame]) -> list[str]:
+    """The declared keys that do not hold in these rows, as ``table.columns``."""
+    offenders = {}
+    for table, rows in tables.items():
+        for columns in filter(None, (table.key, table.unique)):
+            values = rows.select(*(_compared(table, name).alias(name) for name in columns)).dropna()
+            offenders[table.name, *columns] = values.groupBy(*columns).count().where("count > 1")
+        targets = {k.column: tables[k.parent].select(k.column) for k in table.foreign_keys}
+        targets |= {c: tables[parent].select(*parent.key).toDF(c) for c, parent in table.links.items()}
+        for column, known in targets.items():
+            ids = rows.select(column).dropna().distinct()
+            offenders[table.name, column, "parent"] = ids.join(known, column, "anti")
+    found = stack(rows.select(F.lit(".".join(name)).alias("key")) for name, rows in offenders.items())
+    return sorted(row.key for row in found.distinct().collect())
+
+
+def _compared(table: Table, column: str) -> Column:
+    return key(column) if table.columns[column] == "string" else F.col(column)
+
+
+def _cut_link(judged: DataFrame, column: str, parent_ids: DataFrame) -> DataFrame:
+    flags = dangling_ids(judged, column, parent_ids).withColumn("_dangles", F.lit(True))
+    value = F.expr(f"IF(_dangles AND reason IS NULL, NULL, {column})")
+    return lookup(judged, flags, [column]).withColumn(column, value).drop("_dangles")
+
+
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
     given = dict(rows.dtypes)
     columns, unreadable = [], ["false"]
@@ -90,10 +119,7 @@ def _check_parents(
 
 
 def _check_unique(judged: DataFrame, table: Table) -> DataFrame:
-    compared = {
-        f"_unique_{name}": key(name) if table.columns[name] == "string" else F.col(name)
-        for name in table.unique
-    }
+    compared = {f"_unique_{name}": _compared(table, name) for name in table.unique}
     row_id = F.struct(*table.key)
     keyed = judged.withColumns(compared)
     clashes = spill(

@@ -23,8 +23,9 @@ class Table:
     """A stored table.
 
     Parquet enforces no constraint, so ``required``, ``unique``, ``foreign_keys`` and ``defaults``
-    (SQL expressions) are applied by :mod:`feltlake.operators.constraints`. ``folders`` maps each
-    partition folder to the SQL expression that fills it.
+    (SQL expressions) are applied by :mod:`feltlake.operators.constraints`. So are ``links``: foreign
+    keys to another table's id that are set to null, rather than refuse their row, when they dangle.
+    ``folders`` maps each partition folder to the SQL expression that fills it.
     """
 
     name: str
@@ -33,6 +34,7 @@ class Table:
     required: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
+    links: Mapping[str, Table] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
     folders: Mapping[str, str] = field(default_factory=dict)
 
@@ -228,6 +230,7 @@ HANDS = Table(
     key=("hand_id",),
     required=("session_id",),
     foreign_keys=(ForeignKey("session_id", SESSIONS, "no_session"),),
+    links={"winner_id": PLAYERS},
 )
 
 _HAND_AND_PLAYER = (
@@ -388,6 +391,14 @@ SESSION_REBUYS = Table(
     ),
 )
 
+EXTENSION_TABLES = (
+    TOURNAMENT_SESSIONS,
+    BLIND_LEVELS,
+    TOURNAMENT_FINISHES,
+    CASH_SESSIONS,
+    SESSION_REBUYS,
+)
+
 ALL_TABLES = (
     LAKE,
     LAKES,
@@ -399,9 +410,5 @@ ALL_TABLES = (
     TERMS_FEED,
     FINISHES_FEED,
     REBUYS_FEED,
-    TOURNAMENT_SESSIONS,
-    BLIND_LEVELS,
-    TOURNAMENT_FINISHES,
-    CASH_SESSIONS,
-    SESSION_REBUYS,
+    *EXTENSION_TABLES,
 )

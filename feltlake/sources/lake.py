@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feltlake import schemas
 from feltlake.plans.scratch import spill
-from feltlake.sources.warehouse import Part, Warehouse
+from feltlake.sources.warehouse import Part, Tables, Warehouse
 
 # The label of the shredder's loads, and the name of the note that it leaves with the latest one:
 # that load's ``version``, the ``next_ids``, and whether it ``drained`` the backlog.
@@ -39,7 +39,7 @@ CORE_FIELDS = {
 }
 
 
-def read_core(warehouse: Warehouse) -> Core:
+def read_core(warehouse: Tables) -> Core:
     """The current rows of the core tables."""
     return Core(**{field: warehouse.read(table) for field, table in CORE_FIELDS.items()})
 

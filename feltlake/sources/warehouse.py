@@ -221,8 +221,7 @@ class Warehouse:
     def _scan(self, table: Table, parts: list[Part], *more_columns: str) -> DataFrame:
         """The declared columns of the parts, with one scan per table folder."""
         if not parts:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+            return no_rows(self.spark, table)
         # A partition folder cannot tell an empty text from a null.
         never_null = set(table.folders) & set(table.required)
         columns = [f"coalesce({c}, '') AS {c}" if c in never_null else c for c in table.columns]
@@ -252,22 +251,67 @@ class Warehouse:
         self.version, self.notes, self._loaded = version, notes, parts
 
 
+class Draft:
+    """Stands in for a warehouse, so that several steps build on each other and end in one load.
+
+    A table is written once, however many steps replace it. Steps that upsert into the same table
+    must use different keys, and later steps do not see those rows.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self.spark = warehouse.spark
+        self._warehouse = warehouse
+        self._changes: dict[str, Change] = {}
+
+    def has(self, table: Table) -> bool:
+        return table.name in self._changes or self._warehouse.has(table)
+
+    def read(self, table: Table) -> DataFrame:
+        change = self._changes.get(table.name)
+        return change.rows if change and change.mode == "replace" else self._warehouse.read(table)
+
+    def load(self, label: str, changes: Sequence[Change]) -> None:
+        log.info("drafted: %s", label)
+        for table, rows, mode in changes:
+            change = Change(table, _declared(table, rows), mode)
+            if mode != "replace" and (earlier := self._changes.get(table.name)):
+                change = earlier._replace(rows=earlier.rows.union(change.rows))
+            self._changes[table.name] = change
+
+    def commit(self, label: str) -> list[Part]:
+        """Write all changes and make them visible together."""
+        return self._warehouse.load(label, list(self._changes.values()))
+
+
+# What a step that only reads tables and loads changes can work on.
+Tables = Warehouse | Draft
+
+
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """The current rows of several tables of one warehouse, all as of the same load."""
     warehouse = Warehouse(spark, data_dir)
     return [warehouse.read(table) for table in tables]
 
 
-def _write(table: Table, rows: DataFrame, path: str) -> None:
-    """Write the declared columns with their declared types; one that is not given is null."""
+def no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    """The declared columns of a table, without a row."""
+    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
+def _declared(table: Table, rows: DataFrame) -> DataFrame:
+    """The declared columns with their declared types; one that is not given is null."""
     given = set(rows.columns)
-    typed = rows.selectExpr(
+    return rows.selectExpr(
         *(
             f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}"
             for name, kind in table.columns.items()
         )
     )
-    writer = _with_folders(table, typed).write.partitionBy(*table.folders)
+
+
+def _write(table: Table, rows: DataFrame, path: str) -> None:
+    writer = _with_folders(table, _declared(table, rows)).write.partitionBy(*table.folders)
     writer.parquet(path, compression="zstd")
 
 

@@ -54,6 +54,11 @@ _ARROW_TYPES = {
 }
 
 
+def records(columns: str, *rows: tuple) -> list[dict]:
+    """Rows for :func:`write_tables` from tuples and the names of their columns."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def write_tables(folder: Path, **rows: list[dict]) -> str:
     """Write all input tables into a folder. Tables and columns that are not given stay empty."""
     for table in INPUT_TABLES:
