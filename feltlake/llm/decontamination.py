@@ -12,7 +12,6 @@ The windows are made and looked up inside the scan; only the passages of hits ar
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 

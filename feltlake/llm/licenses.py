@@ -143,11 +143,12 @@ class _Scanner:
     def _whole_templates(self, end: int, length: int, state: int) -> Iterator[Finding]:
         """The templates with which a match ends."""
         while state != ROOT:
-            shorter = self._automaton.link[state]
+            link = self._automaton.link[state]
+            shorter = self._automaton.length[link]
             for template, size in self._places[state]:
-                if size == self._sizes[template] and self._automaton.length[shorter] < size <= length:
+                if size == self._sizes[template] and shorter < size <= length:
                     yield self._finding(template, end, size, size)
-            state = shorter
+            state, length = link, shorter
 
     def _chains(self, anchors: list[Finding], size: int) -> Iterator[Finding]:
         """For each match with one template, the best chain that ends in it, if that is enough."""
