@@ -30,11 +30,12 @@ from feltlake.plans.skew import first_per_key
 _STEM_CHARS = range(3, 8)
 # The prior adds this many uses of each term, shared between the classes by their size.
 _PRIOR_USES = 4.0
-# A term scores by the lower end of its log-odds, and only if that still means twice as likely.
+# A term scores by the lower end of its log-odds, and only if that is still four to one. Below it
+# lie the short stems that toxic words share with harmless ones.
 _STANDARD_ERRORS = 2.0
-_MIN_LOG_ODDS = math.log(2)
-# What every word costs: fifty harmless ones cancel one unit of log-odds.
-_WORD_COST = 0.02
+_MIN_LOG_ODDS = math.log(4)
+# What every word costs: a hundred harmless ones cancel one unit of log-odds.
+_WORD_COST = 0.01
 _FOLDS = 4
 _SEGMENTS = "n_words bigint, segments array<struct<start bigint, end bigint, log_odds double>>"
 
@@ -192,7 +193,10 @@ def _scan(rows: DataFrame, lexicon: Mapping[str, float]) -> DataFrame:
         spelled = _spelled(words)
         forms = [spelled, *(pc.utf8_slice_codeunits(spelled, 0, size) for size in _STEM_CHARS)]
         scores = np.max([weights[pc.index_in(form, terms).fill_null(-1)] for form in forms], axis=0)
-        gains = scores[words.ids] - _WORD_COST
+        # A word that only repeats the one before it is no new evidence.
+        is_new = np.diff(words.ids, prepend=-1, append=-1) != 0
+        is_new[words.bounds] = True
+        gains = scores[words.ids] * is_new[:-1] - _WORD_COST
 
         data, offsets = value_bytes(texts)
         trailing_bytes = np.flatnonzero(data >> 6 == 0b10)
