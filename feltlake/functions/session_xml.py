@@ -132,8 +132,9 @@ def session_fields(envelope: Column, parts: Parts) -> dict[str, Column]:
     session = F.get(envelope["session"], 0)
 
     def own_text(name: str) -> Column:
-        first = F.get(_children(session["general"], _as_parsed(name)), 0)
-        return F.replace(F.array_join(first["#text"], ""), F.lit(_END_OF_TEXT)).alias(name)
+        children = _children(session["general"], _as_parsed(name))
+        texts = F.transform(children, lambda child: F.concat_ws("", child["#text"]))
+        return F.replace(F.get(texts, 0), F.lit(_END_OF_TEXT)).alias(name)
 
     general = F.struct(*map(own_text, parts.general))
     fields = {"sessioncode": session["@sessioncode"], "general": general}

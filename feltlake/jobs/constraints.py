@@ -29,7 +29,7 @@ def judge_tables(
     judged: dict[Table, DataFrame] = {}
 
     def parents(table: Table) -> list[Table]:
-        return [foreign_key.parent for foreign_key in table.foreign_keys]
+        return [*(key.parent for key in table.foreign_keys), *table.links.values()]
 
     def judge(table: Table) -> DataFrame:
         valid = {

@@ -193,7 +193,7 @@ def merge_sessions(warehouse: Tables) -> DataFrame:
     )
     merged = spill(lookup(codes, shared, ["session_key"], "inner").select("session_id", "survivor"))
     players, hands = in_parallel(
-        spark,
+        warehouse.spark,
         [
             partial(_survivors, core.players, "player_id", key("player_name"), merged),
             partial(_survivors, core.hands, "hand_id", F.col("hand_number"), merged),
