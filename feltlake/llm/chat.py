@@ -88,7 +88,8 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = CHATML) -> D
 
     def segment(part: str, *texts: Column | str) -> Column:
         trained = [name for name, parts in template.loss.items() if part in parts]
-        return F.struct(F.concat(*map(F.lit, texts)).alias("text"), role.isin(trained).alias("loss"))
+        text = F.concat(*map(F.lit, texts))
+        return F.struct(text.alias("text"), role.isin(trained).alias("loss"))
 
     role_end = template.role_end
     shown_role = F.replace(_escape(role, template), F.lit(role_end), F.lit(_ESCAPE + role_end))

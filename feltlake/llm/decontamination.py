@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feltlake.llm.bits import flip_masks
-from feltlake.llm.expressions import let, or_empty, shingle_hashes, word_hashes
+from feltlake.llm.expressions import array_sum, let, or_empty, shingle_hashes, word_hashes
 from feltlake.llm.rows import ROW_KEY, row_key, without
 from feltlake.plans.parallel import once, stack
 from feltlake.plans.scratch import spill
@@ -120,14 +120,15 @@ def _words() -> Column:
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int, min_similarity: float) -> DataFrame:
-    """Each ``item`` with its ``words``, its weighted ``shingles`` and the ``size`` of its windows."""
+    """Each ``item`` with its ``words``, its weighted ``shingles`` and its window ``size``."""
     items = (
         benchmark.select("item_id", once(_words()).alias("words"))
         .where(F.size("words") > 0)
         .distinct()
         .withColumn("item", F.xxhash64("item_id", "words"))
     )
-    held = items.select("item", F.explode(shingle_hashes(F.col("words"), shingle_words)).alias("hash"))
+    hashes = shingle_hashes(F.col("words"), shingle_words)
+    held = items.select("item", F.explode(hashes).alias("hash"))
     weights = held.groupBy("hash").agg((1 / (1 + F.log(F.count_distinct("item")))).alias("weight"))
     heaviest_first = F.sort_array(F.collect_list(F.struct("weight", "hash")), asc=False)
     shingles = lookup(held, weights, ["hash"]).groupBy("item").agg(heaviest_first.alias("shingles"))
@@ -151,7 +152,7 @@ def _shingles_needed(weights: Column, min_similarity: float) -> Column:
 
     return F.aggregate(
         weights,
-        state(F.lit(0), _total(weights) * (min_similarity - 1e-9)),
+        state(F.lit(0), array_sum(weights) * (min_similarity - 1e-9)),
         lambda s, weight: state(s.n + (s.missing > 0).cast("int"), s.missing - weight),
     ).n
 
@@ -221,7 +222,8 @@ def _keyed_windows(rows: DataFrame, shapes: Sequence[_Shape]) -> DataFrame:
     bits = f"shiftright(fingerprint, block * {_BLOCK_BITS}) & {2**_BLOCK_BITS - 1}"
     return (
         counted.selectExpr("*", f"inline(array({layouts})) AS (size, steps, head, tail, gap, bias)")
-        .selectExpr("*", "explode(IF(n_steps >= steps, sequence(0, n_steps - steps), NULL)) AS step")
+        .where("n_steps >= steps")
+        .selectExpr("*", "explode(sequence(0, n_steps - steps)) AS step")
         .withColumn("head", F.expr(f"(head * n_steps + step) * {_LANES}"))
         .withColumn("tail", F.expr(f"(tail * n_steps + step + gap) * {_LANES}"))
         # Never null, so that the join does not compute it a second time to filter out nulls.
@@ -275,12 +277,8 @@ def _similarity(shingle_words: int) -> Column:
 
     def share(held: Column) -> Column:
         found = F.filter("shingles", lambda shingle: F.array_contains(held, shingle.hash))
-        return F.round(_total(found.weight) / _total(F.col("shingles.weight")), 9)
+        return F.round(array_sum(found.weight) / array_sum(F.col("shingles.weight")), 9)
 
     whole = F.filter(passage, lambda _, i: F.slice(passage, i + 1, F.size(words)) == words)
     by_shingles = let(shingle_hashes(passage, shingle_words), share)
     return F.when(F.size(words) >= shingle_words, by_shingles).otherwise(F.signum(F.size(whole)))
-
-
-def _total(weights: Column) -> Column:
-    return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)

@@ -34,6 +34,11 @@ def shingle_hashes(words: Column, length: int) -> Column:
     return let(words, shingles)
 
 
+def array_sum(values: Column) -> Column:
+    """The sum of an array of doubles; 0 if it is empty."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def logistic(log_odds: Column) -> Column:
     """The probability with the given log-odds."""
     return 1 / (1 + F.exp(-log_odds))

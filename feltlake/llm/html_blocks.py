@@ -113,7 +113,8 @@ class _BlockParser(HTMLParser):
                 return
         elif not element.unseen:
             self._in_link &= self._current.tag not in PARAGRAPH_TAGS
-            while self._current.tag in PARAGRAPH_TAGS or self._current.tag in _ENDS_OPEN.get(tag, ()):
+            ended = PARAGRAPH_TAGS.union(_ENDS_OPEN.get(tag, ()))
+            while self._current.tag in ended:
                 self._close_current()
         if not element.unseen:
             self.end_block()
@@ -138,7 +139,8 @@ class _BlockParser(HTMLParser):
     def end_block(self) -> None:
         if self._texts and not self._current.unseen:
             if text := " ".join("".join(self._texts).split()):
-                self.page.blocks.append(Block(text, min(self._link_chars, len(text)), self._current))
+                link_chars = min(self._link_chars, len(text))
+                self.page.blocks.append(Block(text, link_chars, self._current))
             self._texts, self._link_chars = [], 0
 
     def _close_current(self) -> str:

@@ -51,8 +51,11 @@ def fit_block_labeller(
 
     with_html = pages.select("page_id", "html").where("html != ''")
     sample = sample_per_label(with_html, F.lit("page"), sample_pages, "html").select("html")
-    packed = map_texts(sample, "html", examples, "data binary").where("length(data) > 0").collect()
-    tables = [np.frombuffer(r.data, np.float16).reshape(-1, _N_FEATURES + 1) for r in sorted(packed)]
+    packed = map_texts(sample, "html", examples, "data binary").where("length(data) > 0")
+    tables = [
+        np.frombuffer(row.data, np.float16).reshape(-1, _N_FEATURES + 1)
+        for row in sorted(packed.collect())
+    ]
     rng = np.random.default_rng(0)
     return train(Network.random(_N_FEATURES, _WIDTH, rng), _batches(tables, rng), n_steps)
 
@@ -118,8 +121,9 @@ class _Layout:
         words = " ".join(block.text for block in blocks).encode().lower().split()
         buckets = np.fromiter(map(zlib.crc32, words), int, len(words)) % _WORD_BUCKETS
         cells = np.repeat(np.arange(len(blocks)) * _WORD_BUCKETS, n_words) + buckets
-        counts = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).reshape(-1, _WORD_BUCKETS)
-        return np.hstack([figures, path_bits, counts / (n_words[:, None] + 4)], dtype=np.float32)
+        counts = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS)
+        shares = counts.reshape(-1, _WORD_BUCKETS) / (n_words[:, None] + 4)
+        return np.hstack([figures, path_bits, shares], dtype=np.float32)
 
     def labels_of(self, blocks: list[Block]) -> list[float]:
         """By the markup: 1 for the article, 0 for the rest, and NaN for a headline beside it."""
@@ -148,7 +152,7 @@ class _Layout:
                 self._headlines[element.parent] += self._headlines[element]
 
     def _is_furniture(self, element: Element) -> bool:
-        """A name does not count on an article's own header, or on a wrapper of the whole article."""
+        """A name does not count on an article's own header, or on a wrapper around it."""
         names = element.furniture_names
         if names and self._headlines[element]:
             of_article = element.parent in self._article or element.content_names - {"main"}
@@ -206,21 +210,28 @@ def _batches(tables: list[np.ndarray], rng: np.random.Generator) -> Iterator[lis
 
 
 def _vary(table: np.ndarray, rng: np.random.Generator) -> Example:
-    """A page as another site might have it: without markup, or with other blocks and elements."""
-    kind = rng.random()
-    if kind < 0.2:
-        bare = table.astype(np.float32)
-        bare[:, _PATH] *= rng.random(_PATH_BUCKETS) < 0.3
-        bare[:, [_IN_FURNITURE, _IN_CONTENT, _IN_ARTICLE]] = 0
-        return bare[:, :-1], bare[:, -1]
-
-    repeats = rng.choice(3, len(table), p=[0.3, 0.5, 0.2]) if kind < 0.6 else np.ones(len(table), int)
+    """A labelled page as it is, or as another site might have it."""
+    table, draw = table.astype(np.float32), rng.random()
+    if draw < 0.2:
+        table = _without_markup(table, rng)
+    elif draw < 0.6:
+        table = _rearranged(table, rng)
+    return table[:, :-1], table[:, -1]
+
+
+def _without_markup(table: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    table[:, _PATH] *= rng.random(_PATH_BUCKETS) < 0.3
+    table[:, [_IN_FURNITURE, _IN_CONTENT, _IN_ARTICLE]] = 0
+    return table
+
+
+def _rearranged(table: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Leave out some blocks, follow others by a look-alike advert, and blur the paths."""
+    repeats = rng.choice(3, len(table), p=[0.3, 0.5, 0.2])
     repeats[rng.integers(len(table))] = 1
-    varied = np.repeat(table.astype(np.float32), repeats, axis=0)
-    # Of each doubled block, one turns into an advert or a comment that stands in the same place.
-    inserted = repeats.cumsum()[repeats == 2] - 1
-    varied[inserted, _IN_FURNITURE], varied[inserted, -1] = 1, 0
-    if kind < 0.6:
-        unfamiliar = rng.random(varied[:, _PATH].shape)
-        varied[:, _PATH] = np.where(varied[:, _PATH], unfamiliar > 0.2, unfamiliar < 0.02)
-    return varied[:, :-1], varied[:, -1]
+    table = np.repeat(table, repeats, axis=0)
+    adverts = repeats.cumsum()[repeats == 2] - 1
+    table[adverts, _IN_FURNITURE], table[adverts, -1] = 1, 0
+    noise = rng.random(table[:, _PATH].shape)
+    table[:, _PATH] = np.where(table[:, _PATH], noise > 0.2, noise < 0.02)
+    return table

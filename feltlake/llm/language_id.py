@@ -76,7 +76,8 @@ def identify_languages(documents: DataFrame, languages: Sequence[Language]) -> D
         phrases = count_phrases(texts.to_pylist(), languages) * costs / costs.mean()
         scores = 1 / np.exp(phrases.min(axis=1, keepdims=True) - phrases).sum(axis=1)
         has_letter = np.array(pc.match_substring_regex(texts, _LETTER))
-        return np.where(has_letter, names[phrases.argmin(axis=1)], UNDETERMINED), scores * has_letter
+        winners = np.where(has_letter, names[phrases.argmin(axis=1)], UNDETERMINED)
+        return winners, scores * has_letter
 
     texts = documents.select("doc_id", "text")
     return map_texts(texts, "text", identify, "lang_pred string, score double")
@@ -120,7 +121,7 @@ def _parse(steps: bytes, edges: np.ndarray) -> np.ndarray:
 
 
 def _parsing_table(edges: np.ndarray) -> tuple[np.ndarray, bytes, int]:
-    """The automaton with its missing edges filled in, each byte's column, and the entry to start at.
+    """The automaton with its missing edges filled in, each byte's column, and the first entry.
 
     An entry is twice the offset of the next state's row, plus one if the byte opens a phrase. Only
     one language is held in this form at a time.

@@ -69,7 +69,8 @@ class Network(NamedTuple):
         forward, backward = np.empty_like(inputs), np.empty_like(inputs)
         for rows in schedule:
             live = rows.shape[1]
-            read, old_cell = np.concatenate([inputs[rows], hidden[:, :live]], axis=2), cell[:, :live]
+            read = np.concatenate([inputs[rows], hidden[:, :live]], axis=2)
+            old_cell = cell[:, :live]
             gates = _sigmoid(read @ self.gates + self.gate_bias)
             admit, forget, show, new = np.split(gates, 4, axis=2)
             cell = forget * old_cell + admit * (2 * new - 1)

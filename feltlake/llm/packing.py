@@ -88,7 +88,8 @@ def place_pieces(
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
         .withColumn("offset", F.sum("length").over(so_far) - F.col("length"))
     )
-    return stored.join(places.hint("shuffle_hash"), "row").select("piece.*", "sequence_id", "offset")
+    placed = stored.join(places.hint("shuffle_hash"), "row")
+    return placed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(

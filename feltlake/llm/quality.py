@@ -226,4 +226,5 @@ def _words_in_repeats(windows: Column) -> Column:
 
     placed = F.transform(windows, lambda one, i: F.struct(one.alias("hash"), i.alias("start")))
     has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(has_repeats, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+    starts = let(F.sort_array(placed), repeated_starts)
+    return F.when(has_repeats, let(starts, covered)).otherwise(0)

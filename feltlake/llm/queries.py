@@ -46,7 +46,9 @@ def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens; one row per piece."""
     return packing_layout(read_documents(spark, data_dir), tokenizer_dir)
 

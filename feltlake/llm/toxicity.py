@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feltlake.llm.batches import LETTERS_AND_DIGITS, Words, map_texts, split_words, value_bytes
-from feltlake.llm.expressions import logistic, or_empty, shingle_hashes, word_hashes
+from feltlake.llm.expressions import array_sum, logistic, or_empty, shingle_hashes, word_hashes
 from feltlake.llm.rows import sample_per_label
 from feltlake.plans.parallel import stack
 from feltlake.plans.scratch import scratch_scope, spill
 from feltlake.plans.skew import first_per_key
 
-# A word counts as itself, which is written with a space at its end, and as its stems of these sizes.
+# A word counts as itself, written with a space at its end, and as its stems of these sizes.
 _STEM_CHARS = range(3, 8)
 # The prior adds this many uses of each term, shared between the classes by their size.
 _PRIOR_USES = 4.0
@@ -76,7 +76,8 @@ def fit_toxicity(
     chosen = sample_per_label(usable, F.col("toxic"), rows_per_class, "doc_id", "toxic")
     min_hash = F.array_min(shingle_hashes(word_hashes(or_empty("text"), r"\S+"), 5))
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    unlike = first_per_key(labelled.withColumn("kin", min_hash), ["kin", "toxic"], ["doc_id", "text"])
+    labelled = labelled.withColumn("kin", min_hash)
+    unlike = first_per_key(labelled, ["kin", "toxic"], ["doc_id", "text"])
 
     with scratch_scope():
         sample = spill(unlike.selectExpr("toxic", "weight", "text", f"pmod(kin, {_FOLDS}) AS fold"))
@@ -84,8 +85,8 @@ def fit_toxicity(
         folds = (_scan(sample.where(f"fold = {n}"), terms) for n, terms in enumerate(without_fold))
         scanned = spill(stack(folds))
 
-        sums = (F.sum(c) for c in ("n_words", F.size("segments"), _total(F.col("segments.log_odds"))))
-        clean = scanned.where("toxic = 0").agg(*sums).first()
+        measures = "n_words", F.size("segments"), array_sum(F.col("segments.log_odds"))
+        clean = scanned.where("toxic = 0").agg(*map(F.sum, measures)).first()
         # One imagined segment keeps the estimates finite. It has the decay of true log-odds, 1.
         n_words, n_segments, summed_scores = ((value or 0) + 1 for value in clean)
         rate, decay = n_segments / n_words, n_segments / summed_scores
@@ -171,7 +172,7 @@ def _learn_lexicons(sample: DataFrame, max_terms: int) -> list[dict[str, float]]
 
 
 def _spelled(words: Words) -> pa.Array:
-    """The vocabulary in lower case, without quotation marks and the like, each with its end mark."""
+    """The vocabulary in lower case, without quotation marks and the like, with end marks."""
     bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary), "«»‹›‘’‚“”„…–—¡¿\N{NO-BREAK SPACE}")
     return pc.binary_join_element_wise(bare.cast(pa.string()), "", " ")
 
@@ -208,8 +209,8 @@ def _scan(rows: DataFrame, lexicon: Mapping[str, float]) -> DataFrame:
         found = [[] for _ in range(len(texts))]
         for row in np.unique(words.bounds.searchsorted(np.flatnonzero(gains > 0), "right") - 1):
             own = slice(*words.bounds[row : row + 2])
-            starts, ids, totals = words.starts[own], words.ids[own], np.append(0, gains[own].cumsum())
-            rising = np.flatnonzero(gains[own] > 0)
+            starts, ids = words.starts[own], words.ids[own]
+            rising, totals = np.flatnonzero(gains[own] > 0), np.append(0, gains[own].cumsum())
             rises = zip(rising.tolist(), totals[rising].tolist(), totals[rising + 1].tolist())
             for first, last, low, high in maximal_segments(rises):
                 ends = starts[first], starts[last] + word_bytes[ids[last]]
@@ -227,11 +228,7 @@ def _surprise(segment: Column, rate: float, decay: float) -> Column:
 def _evidence(rate: float, decay: float) -> Column:
     """The sum statistic of the segments that are more than expected, on a logarithmic scale."""
     surprises = F.transform("segments", lambda s: F.greatest(_surprise(s, rate, decay), F.lit(0.0)))
-    return F.log1p(_total(surprises))
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+    return F.log1p(array_sum(surprises))
 
 
 def _fit_logistic(cases: list[tuple[float, int, float]]) -> tuple[float, float]:

@@ -46,7 +46,7 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 
 def ids_and_texts(rows: DataFrame) -> list[tuple]:
-    """The sorted rows of a result of :func:`with_clashes`, whose other columns must be unchanged."""
+    """The sorted rows of a result of :func:`with_clashes`, with those columns unchanged."""
     assert rows.columns == ["doc_id", "text", *CLASHING_COLUMNS]
     found = rows.collect()
     assert all(row[2:] == CLASHING_COLUMNS for row in found)

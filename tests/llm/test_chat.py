@@ -37,9 +37,8 @@ def test_segments_and_their_loss_flags_follow_the_template(spark):
 def test_no_role_or_text_can_forge_a_turn(spark):
     rng = random.Random(1)
     parts = [*CHATML.control_strings, "<", "|im_end|>", "<\\|im_start|>", "\\", "\n", "$0", "user"]
-    turns = [
-        tuple("".join(rng.choices(parts, k=rng.randint(0, 5))) for _ in range(2)) for _ in range(500)
-    ]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 5))) for _ in range(1000)]
+    turns = list(zip(texts[::2], texts[1::2]))
     rows = formatted(spark, [(1, n, *turn) for n, turn in enumerate(turns)])
     text = "".join(segment.text for row in rows for segment in row.segments)
     assert [text.count(control) for control in CHATML.control_strings] == [500, 500, 0]
@@ -50,8 +49,9 @@ def test_the_machine_flags_exactly_the_turns_that_are_out_of_order(spark):
     roles = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "x": None}
     # Capitals mark the turns that are not allowed where they stand.
     cases = ["suattau", "Aua", "uUa", "uaSu", "uXA"]
-    rows = [(n, i, roles[r], "") for n, case in enumerate(cases) for i, r in enumerate(case.lower())]
-    assert [turn.in_order for turn in formatted(spark, rows)] == [c.islower() for c in "".join(cases)]
+    rows = [(n, i, roles[r.lower()], "") for n, c in enumerate(cases) for i, r in enumerate(c)]
+    verdicts = [turn.in_order for turn in formatted(spark, rows)]
+    assert verdicts == [c.islower() for c in "".join(cases)]
 
 
 def test_summaries_of_odd_rows_and_of_a_conversation_that_spans_tasks(spark):

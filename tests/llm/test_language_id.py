@@ -51,7 +51,7 @@ def test_odd_rows_and_a_long_text_that_only_starts_in_another_language(spark):
     to_greek = str.maketrans("abdefghiklmnoprstuvw", "αβδεφγηικλμνοπρστυψω")
     examples = [(n, prose(n, 80).translate(to_greek if n % 2 else {})) for n in range(20)]
     labelled = documents(spark, [*examples, (None, "unlabelled"), (20, None), (21, "1 2 3")])
-    lang = F.expr("CASE WHEN doc_id > 19 THEN 'empty' ELSE get(array('latin', 'greek'), doc_id % 2) END")
+    lang = F.expr("IF(doc_id > 19, 'empty', get(array('latin', 'greek'), doc_id % 2))")
     languages = fit_languages(with_clashes(labelled.withColumn("lang", lang)))
     assert [language.name for language in languages] == ["greek", "latin"]
 

@@ -57,8 +57,10 @@ def test_held_out_documents_are_told_apart(spark, large_dir):
 
 def test_every_passage_of_a_very_long_text_is_found_with_its_place(spark, model):
     text = f"é {prose(1, 30_000)} {INSULT.upper()}! {prose(2, 30_000)} ({INSULT} is {INSULT})"
-    toxic, clean = score_toxicity(documents(spark, [(1, text), (2, prose(3, 60_000))]), model).collect()
-    assert [text[p.start : p.end] for p in toxic.passages] == [INSULT.upper(), f"{INSULT} is {INSULT}"]
+    rows = documents(spark, [(1, text), (2, prose(3, 60_000))])
+    toxic, clean = score_toxicity(rows, model).collect()
+    passages = [text[passage.start : passage.end] for passage in toxic.passages]
+    assert passages == [INSULT.upper(), f"{INSULT} is {INSULT}"]
     assert toxic.score > 0.9 and clean.score < 0.1 and clean.passages == []
 
 
