@@ -87,8 +87,9 @@ def load_tournament_tables(
 
 def load_tournaments(warehouse: Tables) -> DataFrame:
     """The work of :func:`load_tournament_tables`."""
+    terms = warehouse.read(schemas.TERMS_FEED)
     feeds = {
-        schemas.TOURNAMENT_SESSIONS: terms_of_kind(warehouse.read(schemas.TERMS_FEED), "tournament"),
+        schemas.TOURNAMENT_SESSIONS: terms_of_kind(terms, "tournament"),
         schemas.TOURNAMENT_FINISHES: warehouse.read(schemas.FINISHES_FEED),
     }
     headers, finishes = _candidates(warehouse, feeds)
@@ -117,8 +118,9 @@ def load_cash_tables(
 
 def load_cash_games(warehouse: Tables) -> DataFrame:
     """The work of :func:`load_cash_tables`."""
+    terms = warehouse.read(schemas.TERMS_FEED)
     feeds = {
-        schemas.CASH_SESSIONS: terms_of_kind(warehouse.read(schemas.TERMS_FEED), "cash"),
+        schemas.CASH_SESSIONS: terms_of_kind(terms, "cash"),
         schemas.SESSION_REBUYS: warehouse.read(schemas.REBUYS_FEED),
     }
     headers, rebuys = _candidates(warehouse, feeds)

@@ -63,8 +63,8 @@ def shred_pending(
 ) -> DataFrame:
     """Shred pending documents and return their ledger rows.
 
-    ``lakes`` and ``per_lake`` limit what is claimed; the rest stays pending. The claim is parsed and
-    decided once. Every ``batch_size`` documents, by default all, are then stored in a commit of
+    ``lakes`` and ``per_lake`` limit what is claimed; the rest stays pending. The claim is parsed
+    and decided once. Every ``batch_size`` documents, by default all, are then stored in a commit of
     their own with their processed marks, so a run that dies never repeats a batch that it stored.
     """
 
@@ -181,7 +181,8 @@ def rebuild(tables: Tables) -> None:
     now, lake = as_utc(), tables.read(LAKE)
     feeds = (schemas.TERMS_FEED, schemas.FINISHES_FEED, schemas.REBUYS_FEED)
     mentions = [tables.read(table) for table in (*feeds, *schemas.EXTENSION_TABLES)]
-    first_ids = dict.fromkeys(ID_COLUMNS, 1) | first_unused_ids(mentions, ["session_id", "player_id"])
+    first_ids = dict.fromkeys(ID_COLUMNS, 1)
+    first_ids |= first_unused_ids(mentions, ["session_id", "player_id"])
     nothing = Core(**{field: no_rows(tables.spark, t) for field, t in CORE_FIELDS.items()})
     shredded = shred(lake, parse_for_loading(lake), nothing, first_ids, now)
     changes = [replace(c.table, c.rows) for c in _changes(shredded, now, shredded.n_documents or 1)]

@@ -21,6 +21,7 @@ from feltlake.plans.skew import lookup
 from feltlake.sources.lake import read_core
 from feltlake.sources.warehouse import Draft, Warehouse
 
+_LOADERS = {schemas.TOURNAMENT_SESSIONS: load_tournaments, schemas.CASH_SESSIONS: load_cash_games}
 _CARRIED = {
     "tournament": schemas.TOURNAMENT_SESSIONS,
     "cash": schemas.CASH_SESSIONS,
@@ -36,7 +37,9 @@ _COUNTED_AS = {
 }
 
 
-def repair_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def repair_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run all repairs as one load that leaves every declared key true; count the rows per session.
 
     Feeds that were never loaded are loaded first. Then sessions are merged, orphan actions and
@@ -92,8 +95,7 @@ def carry_over_extension_tables(
 
 def _with_feeds(warehouse: Warehouse) -> Draft:
     draft = Draft(warehouse)
-    loaders = {schemas.TOURNAMENT_SESSIONS: load_tournaments, schemas.CASH_SESSIONS: load_cash_games}
-    missing = [partial(load, draft) for table, load in loaders.items() if not warehouse.has(table)]
+    missing = [partial(load, draft) for table, load in _LOADERS.items() if not warehouse.has(table)]
     in_parallel(warehouse.spark, missing)
     return draft
 
@@ -107,12 +109,13 @@ def _rows_per_session(warehouse: Warehouse) -> DataFrame:
     per_hand = stack(entries).groupBy("hand_id").agg(
         F.count("action").alias("n_actions"), F.count("result").alias("n_results")
     )
+    hands = core.hands.join(per_hand, "hand_id", "left")
     winners = core.hands.where("winner_id IS NOT NULL").groupBy("session_id", "winner_id").count()
     tallies = stack(
         rows.selectExpr("session_id", *counts)
         for rows, *counts in [
             (core.players, "1 AS n_players", "int(global_player_id IS NOT NULL) AS n_linked"),
-            (core.hands.join(per_hand, "hand_id", "left"), "1 AS n_hands", "n_actions", "n_results"),
+            (hands, "1 AS n_hands", "n_actions", "n_results"),
             (winners, "count AS n_hands_won", "1 AS n_winners"),
             *((warehouse.read(table), f"1 AS {name}") for table, name in _COUNTED_AS.items()),
             (core.sessions,),

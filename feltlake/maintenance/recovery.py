@@ -50,7 +50,8 @@ def archive_stored_sessions(
     held = fingerprint_text(lake).groupBy(text).agg(F.min("doc_id").alias("doc_id"))
     firsts = documents.groupBy(text).agg(F.min("session_id").alias("session_id"))
     texts = spill(firsts.join(held, text, "left"))
-    new = assign_keys(texts.where("doc_id IS NULL").drop("doc_id"), ["session_id"], "doc_id", first_id)
+    new = texts.where("doc_id IS NULL").drop("doc_id")
+    new = assign_keys(new, ["session_id"], "doc_id", first_id)
     added = attach(documents, new.select("session_id", "doc_id"), "session_id", new.count())
     added = added.withColumn("upload_time", F.lit(as_utc())).selectExpr(
         "*",
@@ -86,17 +87,19 @@ def reload_incomplete_hands(
         seated = entries.where(f"part = '{part}' AND player_id IS NOT NULL")
         if table is ACTIONS:
             seated = running(seated, ["hand_id"], order, action_order=count())
-        return append(table, assign_keys(seated, ["hand_id", *order], id_column, first_ids[id_column]))
+        rows = assign_keys(seated, ["hand_id", *order], id_column, first_ids[id_column])
+        return append(table, rows)
 
     refills = [partial(refill, "actions", ACTIONS), partial(refill, "results", RESULTS)]
     faults = entries.where("reason IS NOT NULL").select(*REJECTED_ELEMENTS.columns)
     quarantine = upsert(REJECTED_ELEMENTS, first_per_key(faults, REJECTED_ELEMENTS.key, ["reason"]))
     warehouse.load("reload hands", [*in_parallel(spark, refills), quarantine])
 
+    money = F.expr("IF(player_id IS NULL, 0, coalesce(amount, winnings))")
     filled = entries.groupBy(*_GAP, "doc_id").agg(
         F.count("player_id").alias("n_added"),
         F.count_if(F.isnull("player_id")).alias("n_dropped"),
-        money_sum(F.expr("IF(player_id IS NULL, 0, coalesce(amount, winnings))")).alias("total_money"),
+        money_sum(money).alias("total_money"),
     )
     counts = (f"coalesce({name}, 0) AS {name}" for name in filled.columns[3:])
     return gaps.join(filled, _GAP, "left").selectExpr(*_GAP, "doc_id", *counts)
@@ -129,10 +132,12 @@ def _contents(parsed: DataFrame) -> DataFrame:
 def _gaps(core: Core) -> DataFrame:
     """Each hand with each ``part`` that it has no row of, and with its ``HAND_KEY``."""
     hands = core.hands.select("hand_id", "session_id", "hand_number")
-    gaps = stack(
-        hands.join(rows.select("hand_id").distinct(), "hand_id", "anti").withColumn("part", F.lit(part))
-        for part, rows in {"actions": core.actions, "results": core.results}.items()
-    )
+
+    def lacking(part: str, rows: DataFrame) -> DataFrame:
+        without = hands.join(rows.select("hand_id").distinct(), "hand_id", "anti")
+        return without.withColumn("part", F.lit(part))
+
+    gaps = stack([lacking("actions", core.actions), lacking("results", core.results)])
     return lookup(gaps, core.sessions.select("session_id", session_key()), ["session_id"])
 
 
@@ -140,12 +145,13 @@ def _entries(gaps: DataFrame, lake: DataFrame, players: DataFrame) -> DataFrame:
     """The typed entries of each gap's source, with their seat and any ``reason`` for quarantine."""
 
     def widened(part: str, fields: dict[str, str]) -> str:
-        values = (f"{f'e.{name}' if name in fields else 'string(NULL)'} AS {name}" for name in _ENTRY)
+        values = (f"e.{n} AS {n}" if n in fields else f"string(NULL) AS {n}" for n in _ENTRY)
         return f"transform(hand.{part}, e -> struct({', '.join(values)}))"
 
     hands = (
         loadable_documents(lake, _PLAY)
-        .selectExpr("session_key", "doc_id", "doc_order", "posexplode(hands) AS (hand_position, hand)")
+        .selectExpr("*", "posexplode(hands) AS (hand_position, hand)")
+        .select("session_key", "doc_id", "doc_order", "hand_position", "hand")
         .withColumn("hand_number", hand_number(F.col("hand.id")))
         .selectExpr("*", "explode(array('actions', 'results')) AS part")
     )

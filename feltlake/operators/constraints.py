@@ -66,11 +66,12 @@ def broken_keys(tables: Mapping[Table, DataFrame]) -> list[str]:
             values = rows.select(*(_compared(table, name).alias(name) for name in columns)).dropna()
             offenders[table.name, *columns] = values.groupBy(*columns).count().where("count > 1")
         targets = {k.column: tables[k.parent].select(k.column) for k in table.foreign_keys}
-        targets |= {c: tables[parent].select(*parent.key).toDF(c) for c, parent in table.links.items()}
+        for column, parent in table.links.items():
+            targets[column] = tables[parent].select(*parent.key).toDF(column)
         for column, known in targets.items():
             ids = rows.select(column).dropna().distinct()
             offenders[table.name, column, "parent"] = ids.join(known, column, "anti")
-    found = stack(rows.select(F.lit(".".join(name)).alias("key")) for name, rows in offenders.items())
+    found = stack(rows.select(F.lit(".".join(n)).alias("key")) for n, rows in offenders.items())
     return sorted(row.key for row in found.distinct().collect())
 
 

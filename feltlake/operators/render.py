@@ -75,7 +75,7 @@ def _with_children(
 
 def _element(tag: str, /, *content: Column, **attributes: str) -> Column:
     """An element whose attributes are given as SQL expressions."""
-    pairs = (F.concat(F.lit(f' {name}="'), _text(sql), F.lit('"')) for name, sql in attributes.items())
+    pairs = (F.concat(F.lit(f' {n}="'), _text(sql), F.lit('"')) for n, sql in attributes.items())
     rest = [F.lit(">"), *content, F.lit(f"</{tag}>")] if content else [F.lit("/>")]
     return F.concat_ws("", F.lit(f"<{tag}"), *pairs, *rest)
 

@@ -48,7 +48,7 @@ def shared_groups(members: DataFrame, group: str, probe: DataFrame | None = None
 def tiled_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner many-to-many join in which a task pairs only one tile of a key's ``rows``.
 
-    Adaptive execution splits a join by the bytes that go in, which says little about what comes out.
+    Adaptive execution splits a join by the bytes that go in, which say little about its output.
     """
     spark = rows.sparkSession
     limit = max_tile_members(spark)
@@ -57,7 +57,8 @@ def tiled_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> Dat
         return rows.join(partners, list(keys))
 
     n_tiles = F.coalesce(F.ceil(F.col("group_rows") / limit), F.lit(1))
-    tiles = lookup(rows, large, keys).withColumn("_tile", F.pmod(F.xxhash64(*rows.columns), n_tiles))
+    tile = F.pmod(F.xxhash64(*rows.columns), n_tiles)
+    tiles = lookup(rows, large, keys).withColumn("_tile", tile)
     copies = lookup(partners, large, keys).withColumn(
         "_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1))
     )

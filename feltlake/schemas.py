@@ -23,8 +23,8 @@ class Table:
     """A stored table.
 
     Parquet enforces no constraint, so ``required``, ``unique``, ``foreign_keys`` and ``defaults``
-    (SQL expressions) are applied by :mod:`feltlake.operators.constraints`. So are ``links``: foreign
-    keys to another table's id that are set to null, rather than refuse their row, when they dangle.
+    (SQL expressions) are applied by :mod:`feltlake.operators.constraints`. So are ``links``:
+    foreign keys to another table's id that become null, rather than refuse a row, when they dangle.
     ``folders`` maps each partition folder to the SQL expression that fills it.
     """
 

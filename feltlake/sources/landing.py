@@ -30,7 +30,7 @@ _LISTED = [*HISTORY_FILES.columns, "file_size"]
 
 
 def history_root(spark: SparkSession, data_dir: str) -> str:
-    """The history root inside a data folder: the tree ``history_files`` or the table of that name."""
+    """The history root in a data folder: the tree ``history_files`` or the table of that name."""
     tree = Location(spark, data_dir) / HISTORY_FILES.name
     return tree.uri if tree.exists() else f"{tree.uri}.parquet"
 

@@ -69,7 +69,7 @@ def list_tree(spark: SparkSession, root: str, folders: list[str] | None = None)
 
 
 def with_content(files: DataFrame, root: str) -> DataFrame:
-    """Add each ``rel_path``'s ``content``. A file is opened only if its row and content are used."""
+    """Add each ``rel_path``'s ``content``. A file is opened only if its content is used."""
     uri = _arrow_uri(Location(files.sparkSession, root).uri)
 
     @F.arrow_udf("binary")

@@ -131,7 +131,7 @@ def follow_landing(
 
 
 def _batches(delivery: DataFrame, size: int, skip: int) -> Iterator[tuple[DataFrame, int]]:
-    """The files after the first ``skip`` in batches, each with the number of files up to its end."""
+    """The files after the first ``skip`` in batches, each with the count up to its end."""
     files = spill(delivery.withColumn("file_id", F.monotonically_increasing_id()))
     order = [*ARRIVAL_ORDER, "file_size"]
     placed, totals = offsets(files.select("file_id", *order), [*order, "file_id"], place=F.lit(1))

@@ -4,8 +4,8 @@ These are streaming aggregates without a watermark: no row is too late, and the
 does not matter. Each task aggregates its own rows first, so a frequent nickname sends one row per
 task. ``every`` is as in :func:`feltlake.streaming.sink.start_stream`.
 
-They follow what uploads and shreds add to the warehouse in ``data_dir``. After a repair or a rebuild
-has rewritten its tables, start them afresh in a new ``output_dir``.
+They follow what uploads and shreds add to the warehouse in ``data_dir``. After a repair or a
+rebuild has rewritten its tables, start them afresh in a new ``output_dir``.
 """
 
 from __future__ import annotations

@@ -174,7 +174,7 @@ def test_elements_inside_a_value_mean_nothing(spark):
         "<gametype><x/></gametype><seats unit='n'><note>1</note>2</seats><stakes/>",
     ]
     first, second = parse(spark, [f"<session><general>{c}</general></session>" for c in children])
-    assert (first.general.gametype, first.general.seats, first.general.stakes) == ("a <b>", "6", " ")
+    assert [first.general[name] for name in ("gametype", "seats", "stakes")] == ["a <b>", "6", " "]
     assert (first.loadable, second.loadable, second.general.seats) == (True, False, "2")
 
 

@@ -119,7 +119,7 @@ def test_shared_groups_equal_brute_force(spark, tile):
 def test_reciprocal_sums_equal_brute_force_over_eighteen_orders_of_magnitude(spark, tile):
     values = 10 ** np.random.default_rng(2).uniform(-9, 9, 300)
     groups = np.minimum(np.arange(300) // 3, 20)
-    rows = {"id": np.arange(300), "g": groups, "v": values, "n_members": np.bincount(groups)[groups]}
+    rows = {"id": range(300), "g": groups, "v": values, "n_members": np.bincount(groups)[groups]}
     with settings(spark, {MAX_TILE_MEMBERS: tile}):
         parts = reciprocal_sums(spark.createDataFrame(pa.table(rows)), ["g"], "id", "v").toPandas()
     found = parts.groupby("id").sum()
