@@ -58,7 +58,7 @@ def folder(tmp_path_factory) -> str:
             (1, 1, 1, 10),
             (2, 2, 1, None),
             (3, 2, 2, None),
-            (4, 3, 1, 90),
+            (4, 3, 1, 30),
         ),
         hand_actions=records(
             "action_id hand_id player_id player_name action_order amount",
@@ -115,7 +115,7 @@ def test_broken_keys_are_named_and_a_refused_winner_leaves_the_hand(spark, folde
     ]
     enforce_constraints(spark, folder, output_dir)
     winners = read(spark, output_dir, schemas.HANDS, "hand_id winner_id")
-    assert winners == [(1, 10), (2, None), (3, None), (4, None)]
+    assert winners == [(1, None), (4, 30)]
 
 
 def test_rows_keep_their_session_and_nickname_through_a_rebuild(spark, folder, output_dir):

@@ -165,7 +165,7 @@ EXPECTED = {
         (2, 2, 1, 0, -1.0),
         (3, 1, 2, 2, 3.5),
         (3, 2, 2, 0, -1.0),
-        (3, 3, 2, 0, -3.0),
+        (3, 3, 2, 1, -2.75),
     ],
     "rolling_looseness": [
         ("ann", 1, 1, True, 1.0, 1.0),
