@@ -25,7 +25,7 @@ def stream_feed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Follow ``<data_dir>/<table>.parquet`` in micro-batches of a bounded number of bytes."""
     max_bytes = spark.conf.get(MAX_BATCH_BYTES, _DEFAULT_MAX_BATCH_BYTES)
     path = f"{data_dir}/{table.name}.parquet"
-    return stream_parquet(spark, path, table, maxBytesPerTrigger=max_bytes)
+    return stream_parquet(spark, path, table, **_batch_bound(path, maxBytesPerTrigger=max_bytes))
 
 
 def stream_parquet(spark: SparkSession, path: str, table: Table, **options: str) -> DataFrame:
@@ -49,10 +49,10 @@ def stream_table(
         bookmark.publish_text(json.dumps([source.version, with_initial or not source.has(table)]))
     start, with_initial = json.loads(bookmark.read_text())
 
-    reader = spark.readStream.schema(MANIFEST_SCHEMA).options(**_ANY_AGE, multiLine=True)
-    manifests = reader.option("maxFilesPerTrigger", _LOADS_PER_BATCH).json(
-        f"{literal_path(source.location.uri)}/{MANIFESTS}/*.json"
-    )
+    folder = f"{source.location.uri}/{MANIFESTS}"
+    bound = _batch_bound(folder, maxFilesPerTrigger=str(_LOADS_PER_BATCH))
+    reader = spark.readStream.schema(MANIFEST_SCHEMA).options(**_ANY_AGE, **bound)
+    manifests = reader.json(f"{literal_path(folder)}/*.json", multiLine=True)
     added = f"version > {start:d} AND part.version = version AND part.mode != 'replace'"
     path = F.col("part.path")
     own_path = F.concat(F.lit(source.location.uri), F.substr(path, F.lit(2)))
@@ -68,6 +68,11 @@ def stream_table(
     return rows.union(stream_feed(spark, source.location.uri, table).select(*columns))
 
 
+def _batch_bound(path: str, **wanted: str) -> dict[str, str]:
+    """Where a path has glob characters, Spark reads each of a batch's n files n times."""
+    return wanted if literal_path(path) == path else {"maxFilesPerTrigger": "1"}
+
+
 def _pattern(path: str) -> str:
     """A pattern, unlike a plain path, may also match a file or something that is not there yet."""
     parent, _, name = literal_path(str(path).rstrip("/")).rpartition("/")
