@@ -1,6 +1,7 @@
 """Finding benchmark items inside documents, in built-in Spark functions.
 
-1. Every item gets a window size that follows its length, and the SimHash of each of its windows.
+1. Every item gets a window size that follows its length, up to 48 words, and the SimHash of the
+   words of each of its windows.
 2. Windows of the same sizes slide over every document.
 3. Fingerprints are cut into four blocks. Two that differ in at most ``r`` bits have a block that
    differs in at most ``r // 4`` (Norouzi et al., 2012), so an equality join on blocks finds all.
@@ -12,7 +13,7 @@ The windows are made and looked up inside the scan; only the passages of hits ar
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import groupby
+from itertools import groupby, product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -33,8 +34,10 @@ MAX_INDEX_ROWS = 2_000_000
 
 _WORD = r"[a-z\p{L}\p{M}\p{N}]+"
 _BLOCKS, _BLOCK_BITS = 4, 16
-# A long holds eight one-byte counters, so eight longs count the 64 bits of up to 127 hashes.
-_LANES, _LANE_ONES = 8, 0x0101010101010101
+# A long holds sixteen counters of four bits, so four longs count the 64 bits of up to 15 hashes.
+_LANES, _NIBBLE_ONES, _BYTE_ONES = 4, 0x1111111111111111, 0x0101010101010101
+# A window is the sum of this many spans at most, each of one stride or of _LONG_SPAN strides.
+_SPANS, _LONG_SPAN = 4, 3
 # Long documents are worked on in overlapping segments, which bounds the size of a row.
 _SEGMENT_WORDS = 4096
 # Hits that place an item within this many words of each other are verified together.
@@ -47,17 +50,19 @@ class _Shape(NamedTuple):
     size: int
     stride: int
 
-    @property
-    def levels(self) -> tuple[int, int]:
-        """The window is two spans of ``2 ** level`` strides. A single word is counted twice."""
-        steps = max(self.size // self.stride, 2)
-        head = (steps - 1).bit_length() - 1
-        return head, (steps - 2**head).bit_length() - 1
+    def layout(self) -> str:
+        """A SQL row of size, strides, and each span's table and place. Table 2 reads as 0."""
+        steps = self.size // self.stride
+        in_long_spans = steps - steps % _LONG_SPAN
+        spans = [f"1, {step}" for step in range(0, in_long_spans, _LONG_SPAN)]
+        spans += [f"0, {step}" for step in range(in_long_spans, steps)]
+        spans += ["2, 0"] * (_SPANS - len(spans))
+        return f"({self.size}, {steps}, {', '.join(spans)})"
 
 
 _SHAPES = [
     *(_Shape(size, 1) for size in (1, 2, 3, 4, 5, 6)),
-    *(_Shape(size, 4) for size in (8, 12, 16, 24, 32, 40, 48, 64, 80, 96)),
+    *(_Shape(size, 4) for size in (8, 12, 16, 24, 36, 48)),
 ]
 
 
@@ -198,64 +203,67 @@ def _probes(texts: DataFrame, shapes: Sequence[_Shape], longest_item: int) -> Da
 def _keyed_windows(rows: DataFrame, shapes: Sequence[_Shape]) -> DataFrame:
     """One row per block ``key`` of the ``fingerprint`` of each window of ``words``.
 
-    ``counters`` holds, for spans of 1, 2, 4 ... strides, how often each bit is set in the span's
-    words. So a window of any size costs two reads per lane.
+    ``counters`` holds two tables, for the short and the long span from each stride on, of how often
+    each bit is set in the span's words. They are made once per row and serve all window sizes.
     """
-    stride, n_levels = shapes[0].stride, shapes[-1].levels[0] + 1
+    stride, spans = shapes[0].stride, range(_SPANS)
     counted = rows.select(
         *rows.drop("words").columns,
         F.expr(f"int(size(words) DIV {stride}) AS n_steps"),
-        _doubled(_step_counters(stride), 1, n_levels).alias("counters"),
+        let(_short_spans(stride), _with_long_spans).alias("counters"),
+    )
+    layouts = ", ".join(shape.layout() for shape in shapes)
+    fields = ", ".join(f"table_{s}, place_{s}" for s in spans)
+    offsets = (f"(table_{s} * n_steps + step + place_{s}) * {_LANES} AS at_{s}" for s in spans)
+    counts = (
+        f"coalesce(get(counters, at_{s} | {lane}), 0) AS count_{s}_{lane}"
+        for s, lane in product(spans, range(_LANES))
     )
 
-    def layout(shape: _Shape) -> str:
-        (head, tail), steps = shape.levels, shape.size // stride
-        # The bias lifts a counter to 64 or more exactly if it has over half of the votes.
-        bias = _LANE_ONES * (63 - max(shape.size, 2) // 2)
-        return f"({shape.size}, {steps}, {head}, {tail}, {steps - 2**tail}, {bias})"
-
-    def majority(lane: int) -> str:
-        votes = f"get(counters, head + {lane}) + get(counters, tail + {lane}) + bias"
-        return f"shiftleft({_lane(votes, 6)}, {lane})"
+    def majority(bit: int) -> str:
+        """That bit of each byte. The counters are widened to bytes to be added up."""
+        half, lane = divmod(bit, _LANES)
+        votes = " + ".join(_field(f"count_{s}_{lane}", 4 * half, 15 * _BYTE_ONES) for s in spans)
+        return f"shiftleft({_field(f'{votes} + bias', 6, _BYTE_ONES)}, {bit})"
 
-    layouts, fingerprint = ", ".join(map(layout, shapes)), " | ".join(map(majority, range(_LANES)))
+    # The bias lifts a counter to 64 or more exactly if it has over half of the votes.
+    bias = f"{_BYTE_ONES} * (63 - shiftright(size, 1)) AS bias"
+    fingerprint = f"{' | '.join(map(majority, range(8)))} AS fingerprint"
     bits = f"shiftright(fingerprint, block * {_BLOCK_BITS}) & {2**_BLOCK_BITS - 1}"
     return (
-        counted.selectExpr("*", f"inline(array({layouts})) AS (size, steps, head, tail, gap, bias)")
+        counted.selectExpr("*", f"inline(array({layouts})) AS (size, steps, {fields})")
         .where("n_steps >= steps")
         .selectExpr("*", "explode(sequence(0, n_steps - steps)) AS step")
-        .withColumn("head", F.expr(f"(head * n_steps + step) * {_LANES}"))
-        .withColumn("tail", F.expr(f"(tail * n_steps + step + gap) * {_LANES}"))
-        # Never null, so that the join does not compute it a second time to filter out nulls.
-        .selectExpr("*", f"step * {stride} AS start", f"coalesce({fingerprint}, 0) AS fingerprint")
+        .selectExpr("*", *offsets)
+        .selectExpr("*", *counts, bias)
+        .selectExpr("*", f"step * {stride} AS start", fingerprint)
         .selectExpr("*", f"explode(sequence(0, {_BLOCKS - 1})) AS block")
         .selectExpr("*", f"shiftleft(size * {_BLOCKS} + block, {_BLOCK_BITS}) | ({bits}) AS key")
     )
 
 
-def _step_counters(stride: int) -> Column:
-    """The eight longs of counters for each run of ``stride`` ``words``, one run after the other."""
-    run = ["get(words, i)", *(f"get(words, i + {k})" for k in range(1, stride))]
-    lanes = ", ".join(" + ".join(_lane(word, lane) for word in run) for lane in range(_LANES))
-    runs = f"transform(sequence(0, size(words) - {stride}, {stride}), i -> array({lanes}))"
-    return F.expr(f"IF(size(words) >= {stride}, flatten({runs}), NULL)")
+def _short_spans(stride: int) -> Column:
+    """The four longs of counters for each run of ``stride`` ``words``, one run after the other."""
+    run = ["get(words, i)", *(f"get(words, i | {k})" for k in range(1, stride))]
+    lanes = (" + ".join(_field(word, lane, _NIBBLE_ONES) for word in run) for lane in range(_LANES))
+    firsts = f"sequence(0, size(words) - {stride}, {stride})"
+    counters = f"flatten(transform({firsts}, i -> array({', '.join(lanes)})))"
+    return F.expr(f"IF(size(words) >= {stride}, {counters}, NULL)")
 
 
-def _doubled(counters: Column, span: int, n_levels: int) -> Column:
-    """The counters of spans of ``span`` steps, then those of spans twice as long, and so on."""
-    if n_levels == 1:
-        return counters
+def _with_long_spans(short: Column) -> Column:
+    # Flipping the sign bit before and after adds the longs as unsigned numbers, without overflow.
+    sign = F.lit(-(2**63))
 
-    def with_longer(bound: Column) -> Column:
-        longer = F.transform(bound, lambda counter, i: counter + F.get(bound, i + span * _LANES))
-        return F.concat(bound, _doubled(longer, 2 * span, n_levels - 1))
+    def add_following(counter: Column, i: Column) -> Column:
+        following = (F.get(short, i + step * _LANES) for step in range(1, _LONG_SPAN))
+        return sum(following, counter.bitwiseXOR(sign)).bitwiseXOR(sign)
 
-    return let(counters, with_longer)
+    return F.concat(short, F.transform(short, add_following))
 
 
-def _lane(value: str, bit: int) -> str:
-    """That bit of each byte, moved to the byte's lowest place."""
-    return f"(shiftright({value}, {bit}) & {_LANE_ONES})"
+def _field(value: str, shift: int, mask: int) -> str:
+    return f"({f'shiftright({value}, {shift})' if shift else value} & {mask})"
 
 
 def _passages(probes: DataFrame, index: DataFrame, max_distance: int) -> DataFrame:

@@ -19,6 +19,7 @@ from tests.llm.corpus import (
     table,
     with_clashes,
 )
+from tests.support import settings
 
 
 def benchmark(spark, items):
@@ -114,3 +115,10 @@ def test_every_window_has_the_majority_bits_of_its_words(spark, stride):
         for shape in shapes
         for start in range(0, len(words) - shape.size + 1, stride)
     }
+
+
+def test_the_generated_code_is_small_enough_for_the_jvm_to_compile(spark, capsys):
+    rows = documents(spark, [(1, prose(1, 50))])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        find_contamination(rows, benchmark(spark, [(1, prose(1, 50))])).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 7500
