@@ -42,12 +42,15 @@ def cut_pieces(
     document of its own, also if its ``doc_id`` is null or repeated.
     """
     tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps a broadcast value from task to task, and with it the words it has encoded.
+    per_worker = documents.sparkSession.sparkContext.broadcast({"json": tokenizer_json})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        state = per_worker.value
+        if "encoder" not in state:
+            state["encoder"] = Encoder(state["json"])
         for batch in small_slices(batches, "text"):
-            encoder = encoder or Encoder(tokenizer_json)
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = state["encoder"].encode(batch["text"])
             ended = np.insert(ids, bounds[1:], end_id)
             yield _pieces(batch["doc_id"], ended, np.diff(bounds) + 1, sequence_length)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,14 @@ ID_TYPE = np.dtype("<u4")
 
 _UP_TO_WHITE_SPACE = ascii_spelling(lambda char: not char.isspace(), lower=False)
 _SPACING_PROBE = " It's  one,\ttwo\n\n3 4\r\n(five)\x0b\x0c- - é "
-_MAX_REMEMBERED_BYTES = 32 << 20
-_TEXTS_PER_CALL = 2048
+_MAX_REMEMBERED_BYTES = 48 << 20
+# New words are encoded this many at a time, as one text with this rare word after each.
+_WORDS_PER_CALL = 256
+_SEPARATOR = " \x7f "
 
 
 class Encoder:
-    """Applies a tokenizer, given as the JSON of the ``tokenizers`` library, inside one task.
+    """Applies a tokenizer, given as the JSON of the ``tokenizers`` library, inside one worker.
 
     A tokenizer that drops white space encodes a word the same wherever it stands. Each distinct
     word is then encoded once and remembered, which gives the same ids several times faster.
@@ -34,8 +37,9 @@ class Encoder:
         self._tokenizer.no_padding()
         self._words = pa.array([], pa.large_string())
         self._word_ids = pa.array([], pa.large_binary())
-        whole, *parts = self._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()]).to_pylist()
-        self._drops_white_space = whole == b"".join(parts)
+        self._separator = self._ids(_SEPARATOR)
+        by_word = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
+        self._drops_white_space = self._ids(_SPACING_PROBE) == by_word
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and the offsets between the texts."""
@@ -44,28 +48,40 @@ class Encoder:
             data, offsets = value_bytes(self._encode_words(words.vocabulary).take(words.ids))
             offsets = offsets[words.bounds]
         else:
-            data, offsets = value_bytes(self._encode_each(texts.to_pylist()))
+            data, offsets = value_bytes(self._encode_apart(texts.to_pylist()))
         return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
     def _encode_words(self, vocabulary: pa.Array) -> pa.Array:
-        places = np.array(pc.index_in(vocabulary, self._words).fill_null(-1))
-        is_new = places < 0
-        new_words = vocabulary.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new_words))
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_each(new_words.to_pylist())])
+        # Looked up this way round, because the vocabulary makes the smaller hash table.
+        found = np.array(pc.index_in(self._words, vocabulary).fill_null(-1))
+        places = np.full(len(vocabulary), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new_words = vocabulary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+
+        groups = np.array_split(np.array(new_words), len(new_words) // _WORDS_PER_CALL + 1)
+        word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_together, groups)])
         if self._words.nbytes + new_words.nbytes + word_ids.nbytes <= _MAX_REMEMBERED_BYTES:
             self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
         return word_ids.take(places)
 
-    def _encode_each(self, texts: list[str]) -> pa.Array:
-        """The ids of each text as one binary value."""
-        ids, ends = [], [0]
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[first : first + _TEXTS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoding.ids
-                ends.append(len(ids))
-        buffers = np.array(ends, np.int64) * ID_TYPE.itemsize, np.array(ids, ID_TYPE)
-        return pa.Array.from_buffers(
-            pa.large_binary(), len(texts), [None, *map(pa.py_buffer, buffers)]
-        )
+    def _encode_together(self, words: Sequence[str]) -> pa.Array:
+        """One call for all words, unless the separator's id does not show where each one ends."""
+        ids = np.array(self._ids(_SEPARATOR.join([*words, ""])), ID_TYPE)
+        ends = np.flatnonzero(np.isin(ids, self._separator))
+        if len(ends) != len(words):
+            return self._encode_apart(words)
+        return _binary_values(np.delete(ids, ends), ends - np.arange(len(ends)))
+
+    def _encode_apart(self, texts: Sequence[str]) -> pa.Array:
+        ids = [np.array(self._ids(text), ID_TYPE) for text in texts]
+        return _binary_values(b"".join(ids), np.cumsum(list(map(len, ids)), dtype=np.int64))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _binary_values(ids: np.ndarray | bytes, ends: np.ndarray) -> pa.Array:
+    """The ids up to each end as one value."""
+    buffers = map(pa.py_buffer, (np.append(0, ends) * ID_TYPE.itemsize, ids))
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, *buffers])

@@ -19,7 +19,7 @@ CLASHING_COLUMNS = (
     "count", "fingerprint", "keep", "kept", "n_lines", "n_words", "score", "label", "offset",
 )
 
-ODD_TEXTS = (None, "", " \t\r\n", "\n\n", "x", "12 + 34 = 46", "É ß \U0001f600 日本語\x00")
+ODD_TEXTS = (None, "", " \t\r\n", "\n\n", "x", "12 + 34 = 46", "É\xa0ß \U0001f600 日本語\x00")
 
 
 def prose(seed: int, n_words: int) -> str:

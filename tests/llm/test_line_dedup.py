@@ -59,7 +59,7 @@ def test_odd_and_very_long_documents(spark):
     rows = [
         *enumerate(ODD_TEXTS),
         (10, "Ten chars!\nnine char\nÉgal en majuscule\nTen chars!"),
-        (11, " \tTEN CHARS!\r\nnine char\négal en majuscule\n Ten chars!\n"),
+        (11, " \tTEN CHARS!\r\nnine char\négal en majuscule\n\xa0Ten chars!\n"),
         *[(12, "ten chars!\nin a repeated row")] * 2,
         (12, "in a repeated row\nand more of the same id"),
         (None, "in a repeated row\nonly without an id"),

@@ -94,7 +94,8 @@ def test_a_piece_that_cannot_fit_is_refused(spark):
 def test_the_encoder_gives_the_ids_of_its_tokenizer(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = Encoder(tokenizer.to_str())
-    parts = st.sampled_from([" ", "\n", " ", "'s", "́", "Σ", "<|endoftext|>"]) | st.text()
+    parts = st.sampled_from(["\x7f", " ", "\n", "\xa0", "'s", "\u0301", "Σ", "<|endoftext|>"])
+    parts |= st.text()
 
     @settings(max_examples=60, deadline=None, database=None)
     @given(st.lists(st.lists(parts, max_size=8).map("".join), max_size=4))
