@@ -9,8 +9,9 @@ import json
 import logging
 import pkgutil
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,15 +29,25 @@ _JOB_MODULES = [
     for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
 ]
 
-# A job is any public function of those modules that takes (spark, data_dir).
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _JOB_MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+Command = Callable[..., DataFrame]
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Command]:
+    """A job is any public function that takes (spark, data_dir) and needs nothing more."""
+
+    def is_job(function: Command) -> bool:
+        parameters = inspect.signature(function).parameters.values()
+        return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
+
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and is_job(function)
+    }
+
+
+JOBS = jobs_in(*_JOB_MODULES)
 
 # How the text of an option becomes a value, by the parameter's annotation.
 _CONVERTERS = {
@@ -50,11 +61,12 @@ _CONVERTERS = {
 }
 # The arguments that many jobs share.
 _HELP = {
-    "data_dir": "the warehouse to read",
+    "data_dir": "the folder of tables to read",
     "output_dir": "where to write; data_dir itself to change it, by default a scratch folder",
     "root": "the landing folder, as a tree or a pack; by default history_files in data_dir",
     "lakes": "the lakes to take, separated by commas; by default all",
     "since": "take only files written after this time, which is UTC unless it has an offset",
+    "until": "leave the files written after this time for a later run",
     "now": "the time to record; by default the present",
     "run_id": "the id to log the run under; by default a new one",
     "every": "keep looking for new input at an interval such as '1 minute'",
@@ -75,8 +87,11 @@ def sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
     return spark.sql(query)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, offered: Mapping[str, Command] | None = None
+) -> None:
+    """Run one of the ``offered`` commands, by default those for hand histories."""
+    options = vars(_parser(offered or {"run": run, "sql": sql, **JOBS}).parse_args(arguments))
     command, save, show = options.pop("command"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("feltlake").setLevel(logging.INFO)
@@ -87,11 +102,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(show, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Command]) -> argparse.ArgumentParser:
     """One command per job, whose arguments and help come from the job's signature and docstring."""
-    parser = argparse.ArgumentParser(prog="feltlake", description="Poker hand histories on Spark.")
+    parser = argparse.ArgumentParser(prog="feltlake", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, function in {"run": run, "sql": sql, **JOBS}.items():
+    for name, function in offered.items():
         about = re.sub(r":\w+:(?=`)|`", "", inspect.getdoc(function))
         command = commands.add_parser(
             name,
