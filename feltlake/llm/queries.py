@@ -33,11 +33,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``documents`` table, with a share for every core."""
-    return spread(read_table(spark, data_dir, "documents"))
-
-
 def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of these documents lies in the packed sequences, with its ids' CRC-32."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -50,7 +45,7 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens; one row per piece."""
-    return packing_layout(read_documents(spark, data_dir), tokenizer_dir)
+    return packing_layout(_documents(spark, data_dir), tokenizer_dir)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +57,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash and the smallest ``doc_id`` among its near copies."""
-    return simhash_components(read_documents(spark, data_dir)).selectExpr(
+    return simhash_components(_documents(spark, data_dir)).selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
     )
 
@@ -71,20 +66,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language. A quarter of them is ``held_out`` from learning."""
     held_out = _fold(4) == 2
     languages = fit_languages(read_table(spark, data_dir, "documents").where(~held_out))
-    identified = identify_languages(read_documents(spark, data_dir), languages)
+    identified = identify_languages(_documents(spark, data_dir), languages)
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by the weighted votes of the quality rules."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    scored = score_quality(read_documents(spark, data_dir))
+    scored = score_quality(_documents(spark, data_dir))
     return scored.select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document for toxicity. A fifth of them is ``held_out`` from learning."""
-    held_out, documents = _fold(5) == 0, read_documents(spark, data_dir)
+    held_out, documents = _fold(5) == 0, _documents(spark, data_dir)
     model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(documents, model).select(
         "doc_id",
@@ -97,7 +92,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the lines that each document loses to earlier ones, and digest what it keeps."""
-    documents = read_documents(spark, data_dir).select("doc_id", "text")
+    documents = _documents(spark, data_dir).select("doc_id", "text")
     return apply_bitmaps(documents, keep_bitmaps(documents)).select(
         "document.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256")
     )
@@ -111,7 +106,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(found: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(found.label)), ",")
 
-    return scan_licenses(read_documents(spark, data_dir)).select(
+    return scan_licenses(_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         F.size(base).cast("bigint").alias("n_base"),
@@ -126,7 +121,12 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents that hold a benchmark item, once for each such item."""
     benchmark = read_table(spark, data_dir, "benchmark")
-    return find_contamination(read_documents(spark, data_dir), benchmark).drop("text_hash")
+    return find_contamination(_documents(spark, data_dir), benchmark).drop("text_hash")
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents`` table, with a share for every core."""
+    return spread(read_table(spark, data_dir, "documents"))
 
 
 def _fold(n_folds: int) -> Column:

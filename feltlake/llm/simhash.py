@@ -90,12 +90,9 @@ def near_links(prints: DataFrame, max_distance: int) -> DataFrame:
     them meet there half way, that one is within reach of both, so no connection is lost.
     """
     masks = F.lit(flip_masks(64, (max_distance + 1) // 2)).cast("array<bigint>")
-    # A fixed number of tasks: these rows are small, but each one expands into a whole ball.
-    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     variants = (
         prints.select("fingerprint")
         .distinct()
-        .repartition(tasks, "fingerprint")
         .select("fingerprint", F.explode(masks).alias("flips"))
         .selectExpr("fingerprint ^ flips AS variant", "flips")
     )
