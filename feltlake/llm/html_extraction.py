@@ -24,8 +24,9 @@ from feltlake.llm.lstm import Example, Network, train
 from feltlake.llm.rows import sample_per_label
 
 # A block's vector: flags of its path, then figures of its size, the hashed path and hashed words.
-_IN_FURNITURE, _IN_CONTENT, _IN_ARTICLE = range(3)
-_N_FIGURES, _PATH_BUCKETS, _WORD_BUCKETS = 10, 128, 32
+_IN_FURNITURE, _IN_CONTENT, _IN_ARTICLE, _BESIDE_ARTICLE = _FLAGS = range(4)
+_OF_SECTION, _LINK_SHARE = slice(4, 7), 8
+_N_FIGURES, _PATH_BUCKETS, _WORD_BUCKETS = 11, 128, 32
 _PATH = slice(_N_FIGURES, _N_FIGURES + _PATH_BUCKETS)
 _N_FEATURES = _PATH.stop + _WORD_BUCKETS
 
@@ -104,6 +105,12 @@ class _Layout:
             if parent in self._article or element.tag == "article":
                 self._article.add(element)
         self._measure([block for block in page.blocks if block.element not in self._furniture])
+        articles = [e for e in page.elements if e.tag == "article" and self._prose[e]]
+        self._lead_article = max(
+            (e for e in articles if self._headlines[e] or self._share(e) > 0.3),
+            key=lambda e: (self._headlines[e] > 0, self._prose[e]),
+            default=None,
+        )
 
     def vectors(self) -> Iterator[np.ndarray]:
         """The vectors of all blocks, some thousand rows at a time."""
@@ -127,7 +134,7 @@ class _Layout:
 
     def labels_of(self, blocks: list[Block]) -> list[float]:
         """By the markup: 1 for the article, 0 for the rest, and NaN for a headline beside it."""
-        inside = {self._main_element()}
+        inside = {self._lead_article or self._prose_holder()}
         for element in self._page.elements:
             if element.parent in inside:
                 inside.add(element)
@@ -162,13 +169,9 @@ class _Layout:
     def _wraps_article(self, element: Element) -> bool:
         return element.tag in ("div", "form", "main", "article") and self._share(element) > 0.5
 
-    def _main_element(self) -> Element:
-        """The best ``article``, or else what holds most of the prose together with its headline."""
+    def _prose_holder(self) -> Element:
+        """The element that holds most of the prose, together with its headline."""
         elements = self._page.elements
-        if articles := [e for e in elements if e.tag == "article" and self._prose[e]]:
-            best = max(articles, key=lambda e: (self._headlines[e] > 0, self._prose[e]))
-            if self._headlines[best] or self._share(best) > 0.3:
-                return best
         parents = {element.parent for element in elements}
         holders = [e for e in elements if e in parents and self._share(e) > 0.6] or [self._root]
         around = [e for e in holders[-1].lineage() if e.tag not in ("", "html", "body")]
@@ -184,6 +187,7 @@ class _Layout:
             element in self._furniture,
             element in self._content,
             element in self._article,
+            self._lead_article is not None and element not in self._article,
             self._headlines[section] > 0,
             self._share(section),
             self._share(section.parent or section),
@@ -214,24 +218,35 @@ def _vary(table: np.ndarray, rng: np.random.Generator) -> Example:
     table, draw = table.astype(np.float32), rng.random()
     if draw < 0.2:
         table = _without_markup(table, rng)
-    elif draw < 0.6:
-        table = _rearranged(table, rng)
+    elif draw < 0.7:
+        table = _restyled(_rearranged(table, rng), rng)
     return table[:, :-1], table[:, -1]
 
 
 def _without_markup(table: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     table[:, _PATH] *= rng.random(_PATH_BUCKETS) < 0.3
-    table[:, [_IN_FURNITURE, _IN_CONTENT, _IN_ARTICLE]] = 0
+    table[:, _FLAGS] = 0
     return table
 
 
 def _rearranged(table: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Leave out some blocks, follow others by a look-alike advert, and blur the paths."""
+    """Leave out some blocks, and give others a look-alike: an advert or unmarked side text."""
     repeats = rng.choice(3, len(table), p=[0.3, 0.5, 0.2])
     repeats[rng.integers(len(table))] = 1
     table = np.repeat(table, repeats, axis=0)
-    adverts = repeats.cumsum()[repeats == 2] - 1
-    table[adverts, _IN_FURNITURE], table[adverts, -1] = 1, 0
+    for twin in (table[row] for row in repeats.cumsum()[repeats == 2] - 1):
+        if twin[_IN_ARTICLE] and rng.random() < 0.5:
+            twin[[_IN_ARTICLE, _BESIDE_ARTICLE, -1]] = 0, 1, 0
+        else:
+            twin[_IN_FURNITURE], twin[-1] = 1, 0
+    return table
+
+
+def _restyled(table: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Blur the paths, put links into some blocks, and move parts of an article into subsections."""
     noise = rng.random(table[:, _PATH].shape)
     table[:, _PATH] = np.where(table[:, _PATH], noise > 0.2, noise < 0.02)
+    table[:, _LINK_SHARE] = np.maximum(table[:, _LINK_SHARE], rng.uniform(-1, 0.6, len(table)))
+    nested = rng.random(len(table)) < 0.4 * table[:, _IN_ARTICLE]
+    table[nested, _OF_SECTION] *= rng.uniform(-0.5, 1, (nested.sum(), 3)).clip(0)
     return table

@@ -48,6 +48,15 @@ def invented_page(seed: int, style: str) -> tuple[str, str]:
     return page, " ".join(text for _, text in blocks)
 
 
+def unfamiliar_page(seed: int) -> tuple[str, str]:
+    """A made-up article with sections, links and a table, between texts that nothing marks."""
+    texts = [prose(100 * seed + size, size) for size in (5, 20, 9, 3, 60, 2, 4, 12, 90)]
+    page = """<div>{7}</div><main><article><header><h1>{0}</h1></header>
+        <section><p>{1} <a href=/x>{2}</a></p></section><section><h2>{3}</h2><div>{4}</div>
+        <table><tr><td>{5}<td>{6}</table></section></article></main><div><p>{8}</div>"""
+    return page.format(*texts), " ".join(texts[:7])
+
+
 def pages(spark, htmls: list[str | None]):
     rows = [(n // 2 or None, None, page) for n, page in enumerate(htmls)]
     return with_clashes(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
@@ -77,6 +86,12 @@ def test_held_out_pages_also_without_any_telling_markup(spark, labeller, style):
     assert sum(row.text == article for row, article in zip(found, articles)) >= 58
 
 
+def test_a_layout_unlike_any_that_was_trained_on(spark, labeller):
+    htmls, articles = zip(*map(unfamiliar_page, range(20)))
+    found = extract_main_text(pages(spark, htmls), labeller).collect()
+    assert tuple(row.text for row in found) == articles
+
+
 def test_odd_pages(spark, labeller):
     paragraphs = [prose(n, 30) for n in range(5000)]
     long = "<article><h1>Title</h1><p>" + "<p>".join(paragraphs)
