@@ -42,7 +42,7 @@ def list_tree(spark: SparkSession, root: str, folders: list[str] | None = None)
     """
     uri, schema = _arrow_uri(Location(spark, root).uri), to_arrow_schema(StructType.fromDDL(_ENTRY))
     if not Location(spark, root).exists():
-        raise FileNotFoundError(root)
+        raise FileNotFoundError(f"[PATH_NOT_FOUND] Path does not exist: {root}")
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, top = fs.FileSystem.from_uri(uri)
