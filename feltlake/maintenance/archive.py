@@ -245,15 +245,22 @@ def xml_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the elements and attributes that really occur in each lake, to show format drift.
 
     Paths look like ``/session/hands/hand/@pot``. Every well-formed document counts, whatever its
-    root, so the profile also shows what the shredder ignores.
+    root, so the profile also shows what the shredder ignores. A lake's copies of a text are parsed
+    once.
     """
     (lake,) = read_tables(spark, data_dir, LAKE)
+    firsts = checkpoint(
+        fingerprint_text(lake)
+        .groupBy("lake", "sha256_hash")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"))
+        .select("doc_id", "n_copies")
+    )
     return (
-        path_counts(spread(lake))
+        path_counts(attach(spread(lake), firsts, "doc_id", firsts.count()))
         .groupBy("lake", "path")
         .agg(
-            F.count("*").alias("n_documents"),
-            F.sum("n").alias("n_nodes"),
+            F.sum("n_copies").alias("n_documents"),
+            F.expr("sum(n * n_copies) AS n_nodes"),
             F.max("n").alias("max_per_document"),
         )
     )

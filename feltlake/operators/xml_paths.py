@@ -14,20 +14,23 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-_PATH_COUNTS = pa.schema({"lake": pa.string(), "path": pa.string(), "n": pa.int64()})
+_PATH_COUNTS = pa.schema(
+    {"lake": pa.string(), "n_copies": pa.int64(), "path": pa.string(), "n": pa.int64()}
+)
 
 
 def path_counts(documents: DataFrame) -> DataFrame:
-    """One row per well-formed document and path in it: ``lake``, ``path`` and its count ``n``."""
-    texts = documents.select("lake", "xml_content")
-    return texts.mapInArrow(_count_batches, "lake string, path string, n bigint")
+    """Per well-formed document and ``path`` in it: ``lake``, ``n_copies`` and the count ``n``."""
+    texts = documents.select("lake", "n_copies", "xml_content")
+    return texts.mapInArrow(_count_batches, "lake string, n_copies bigint, path string, n bigint")
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        origins = batch.select(["lake", "n_copies"]).to_pylist()
         rows = [
-            {"lake": lake, "path": path, "n": n}
-            for lake, text in zip(batch["lake"].to_pylist(), batch["xml_content"])
+            {**origin, "path": path, "n": n}
+            for origin, text in zip(origins, batch["xml_content"])
             for path, n in _paths(text.as_py()).items()
         ]
         yield pa.RecordBatch.from_pylist(rows, _PATH_COUNTS)
