@@ -249,14 +249,9 @@ def xml_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     once.
     """
     (lake,) = read_tables(spark, data_dir, LAKE)
-    firsts = checkpoint(
-        fingerprint_text(lake)
-        .groupBy("lake", "sha256_hash")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"))
-        .select("doc_id", "n_copies")
-    )
+    texts = lake.groupBy("lake", "xml_content").agg(F.count("*").alias("n_copies"))
     return (
-        path_counts(attach(spread(lake), firsts, "doc_id", firsts.count()))
+        path_counts(texts)
         .groupBy("lake", "path")
         .agg(
             F.sum("n_copies").alias("n_documents"),
