@@ -73,7 +73,8 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = CHATML) -> D
 
     No turn is dropped: one that is out of order is flagged, and so is a repeated row. A null role
     or text is empty. Turns are ordered by ``turn``, nulls first, then by role and text. The rows
-    without a ``conv_id`` form one conversation.
+    without a ``conv_id`` form one conversation. Long texts stay whole. Other columns are not read,
+    and no rows give no rows.
     """
     turns = conversations.select(
         "conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text")

@@ -82,7 +82,9 @@ def find_contamination(
     of its windows is within ``max_distance`` bits of a window of the item.
 
     An item that is shorter than a shingle has to occur whole, and one without words matches
-    nothing. Repeated rows of either table give one result row, and null ids are carried along.
+    nothing. Repeated rows of either table give one result row, and null ids are carried along. A
+    null or empty text holds no item, and a long one is searched whole. Other columns are not read,
+    and if either table is empty so is the result.
 
     The index is broadcast. If it has over ``max_index_rows``, it is dealt into parts of that size
     and the documents are scanned once for each.

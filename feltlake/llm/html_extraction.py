@@ -65,7 +65,9 @@ def extract_main_text(pages: DataFrame, labeller: Network) -> DataFrame:
     """For every row its ``page_id``, ``url``, main ``text``, ``n_blocks`` and ``n_kept`` blocks.
 
     Character references are decoded, white space becomes one space, and the kept blocks are joined
-    by one space. A page that is null or shows no text gives the empty text.
+    by one space. A page that is null or shows no text gives the empty text. Long pages are read
+    whole, and a repeated row is extracted again. Other columns are not read, and no rows give no
+    rows.
     """
 
     def extract(htmls: pa.Array) -> tuple[list, list, list]:

@@ -65,7 +65,8 @@ def identify_languages(documents: DataFrame, languages: Sequence[Language]) -> D
 
     The score rises with the number of phrases by which the winner leads. A text that is null or has
     no letter is ``und`` with the score 0, as is every text if no language was learned. Of tied
-    languages the first one wins.
+    languages the first one wins. Long texts are parsed whole, and a repeated row is judged again.
+    Other columns are not read, and no rows give no rows.
     """
     names = np.array([language.name for language in languages], object)
     costs = np.array([language.bits_per_phrase for language in languages])

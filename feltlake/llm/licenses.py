@@ -78,7 +78,9 @@ def scan_licenses(
 
     Words end at any ASCII character but letters and digits, A to Z count as lower case, and places
     are counted in words from 0. Where findings overlap, the one with more matched words stays, as
-    do all base phrases. A null or empty text has no words and no findings.
+    do all base phrases. A null or empty text has no words and no findings. Long texts are scanned
+    whole, tied findings go by label, and a repeated row is scanned again. Other columns are not
+    read, and no rows give no rows.
     """
     scanner = _Scanner(standard_templates() if templates is None else templates, chaining)
     return map_texts(documents.select("doc_id", "text"), "text", scanner.scan, _SCHEMA)

@@ -37,7 +37,8 @@ def keep_bitmaps(documents: DataFrame, min_key_chars: int = MIN_KEY_CHARS) -> Da
     it stands there. ``keep`` lists the runs of kept lines by ``start``, from 0, and ``length``.
 
     A null or empty text is one empty line. Repeated rows share one result row. Rows with the same
-    ``doc_id`` take nothing from each other, and a null ``doc_id`` comes after all others.
+    ``doc_id`` take nothing from each other, and a null ``doc_id`` comes after all others. A text
+    may have any number of lines. Other columns are not read, and no rows give no rows.
     """
     lines = spill(_hash_lines(documents, min_key_chars))
     dropped = (

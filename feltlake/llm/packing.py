@@ -39,7 +39,8 @@ def cut_pieces(
 
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, which are little-endian
     unsigned 32-bit numbers. A null or empty text is one piece that holds ``end_id``. Every row is a
-    document of its own, also if its ``doc_id`` is null or repeated.
+    document of its own, also if its ``doc_id`` is null or repeated. Other columns are not read, and
+    no rows give no rows.
     """
     tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
     # A worker keeps a broadcast value from task to task, and with it the words it has encoded.

@@ -105,7 +105,9 @@ def score_quality(
 
     ``quality`` is the probability of being good, and ``kept`` asks for ``min_quality``. Whatever
     the rules say, a text fails with under 10 words or with over a fifth of them in repeated
-    phrases; so null and empty texts fail. Every row gets a result, whatever its ``doc_id``.
+    phrases; so null and empty texts fail. Every row gets a result, whatever its ``doc_id``. Long
+    texts are counted whole, and repeated rows share one verdict. Other columns are not read, and no
+    rows give no rows.
 
     The model is fitted to how many distinct texts show each pattern of votes, so a large group of
     copies cannot sway it, and no more than ``3 ** len(rules)`` counts leave the executors.

@@ -39,7 +39,9 @@ def simhash_components(
     smallest ``doc_id`` of its group, and whether it ``is_first`` there. Words end at ASCII white
     space, and A to Z count as lower case. A text with too few words is one shingle; one without
     words has the fingerprint 0. Repeated rows get equal results. A row without ``doc_id`` links
-    like any other and ranks last; a group of only such rows has a null ``component_id``.
+    like any other and ranks last; a group of only such rows has a null ``component_id``. A bit with
+    tied votes is 0, and long texts vote whole. Other columns are not read, and no rows give no
+    rows.
     """
 
     def compute(texts: pa.Array) -> list:

@@ -101,7 +101,8 @@ def score_toxicity(
 
     A passage is ``text[start:end]``, in code points, with its ``log_odds`` and the ``p_value`` of
     finding so high a segment in a clean text of that length. A null or empty text has no passage
-    and the lowest score.
+    and the lowest score. Long texts are scanned whole, of tied segments the shortest counts, and a
+    repeated row is scored again. Other columns are not read, and no rows give no rows.
     """
 
     def with_p_value(segment: Column) -> Column:
