@@ -1,8 +1,8 @@
 """From raw documents to the layout of packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return documents with the columns that they were given. Null and empty texts go in the
-first stage, repeated rows in the third, and a table without rows passes through all of them.
+the last return documents with the columns that they were given. Other columns may have any name,
+texts of any length are taken whole, and a table without rows passes through all stages.
 """
 
 from __future__ import annotations
@@ -19,27 +19,27 @@ from feltlake.plans.scratch import spill
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, which null and empty texts are among."""
     return drop_low_quality(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that an earlier document has. Every document stays."""
+    """Take out the lines that an earlier document has. Every row stays, even if emptied."""
     return drop_repeated_lines(docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies, and one of repeated rows."""
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark`` table."""
+    """Drop the documents that hold an item of the folder's ``benchmark``; empty ones hold none."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a training sequence."""
+    """Give each piece of each document its place in a sequence; an empty text is one token."""
     return packing_layout(docs)
 
 
