@@ -24,7 +24,7 @@ from feltlake.llm.lstm import Example, Network, train
 from feltlake.llm.rows import sample_per_label
 
 # A block's vector: flags of its path, then figures of its size, the hashed path and hashed words.
-_IN_FURNITURE, _IN_CONTENT, _IN_ARTICLE, _BESIDE_ARTICLE = _FLAGS = range(4)
+_FLAGS, _IN_FURNITURE, _IN_ARTICLE, _BESIDE_ARTICLE = slice(4), 0, 2, 3
 _OF_SECTION, _LINK_SHARE = slice(4, 7), 8
 _N_FIGURES, _PATH_BUCKETS, _WORD_BUCKETS = 11, 128, 32
 _PATH = slice(_N_FIGURES, _N_FIGURES + _PATH_BUCKETS)
