@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from feltlake import schemas
+from feltlake import repeatable, schemas
 from feltlake.cli import JOBS
 
 INPUT_TABLES = (
@@ -96,20 +96,30 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def sql_file(job) -> Path:
+    return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+
+
 def sql_result(job, data_dir: str) -> pa.Table:
     """Run the SQL file that lies beside a job on DuckDB."""
     with duckdb.connect() as db:
         db.execute("SET TimeZone = 'UTC'")
         for table in INPUT_TABLES:
             db.register(table.name, pq.read_table(f"{data_dir}/{table.name}.parquet"))
-        sql = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql").read_text()
-        return db.sql(sql).to_arrow_table()
+        return db.sql(sql_file(job).read_text()).to_arrow_table()
 
 
 def run_together(spark, data_dir: str, names: Iterable[str]) -> dict[str, Future[pa.Table]]:
-    """Run jobs side by side, since on small tables each keeps only one core busy."""
+    """Run jobs side by side, since on small tables each keeps only one core busy.
+
+    A job that depends on the clock is run in its repeatable form.
+    """
+
+    def run(name: str) -> pa.Table:
+        return getattr(repeatable, name, JOBS[name])(spark, data_dir).toArrow()
+
     with ThreadPoolExecutor(6) as pool:
-        return {n: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[n]) for n in names}
+        return {name: pool.submit(run, name) for name in names}
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | Iterable[dict]) -> None:

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from functools import cache
-from pathlib import Path
 
 import pytest
 
-import feltlake
 from feltlake.cli import JOBS
-from tests.support import assert_same_rows, run_together, sql_result
+from tests.support import assert_same_rows, run_together, sql_file, sql_result
 
-STATED_IN_SQL = sorted(path.stem for path in Path(feltlake.__file__).parent.rglob("*.sql"))
+STATED_IN_SQL = sorted(name for name, job in JOBS.items() if sql_file(job).exists())
 
 
 @pytest.fixture(scope="module")
