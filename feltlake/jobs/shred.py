@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -19,8 +19,8 @@ from feltlake.operators.extensions import carry_over
 from feltlake.operators.keys import first_unused_ids
 from feltlake.operators.shred import COUNTERS, ID_COLUMNS, Shredded, parse_for_loading, shred
 from feltlake.operators.totals import session_totals
-from feltlake.plans.parallel import in_parallel
-from feltlake.plans.scratch import scratch_scope, spill
+from feltlake.plans.parallel import deal_out, in_parallel
+from feltlake.plans.scratch import scratch_scope
 from feltlake.schemas import LAKE, LEDGER, Table
 from feltlake.sources.lake import (
     CORE_FIELDS,
@@ -74,27 +74,31 @@ def shred_pending(
 
     if batch_size is not None:
         check_batch_size(batch_size)
-    now, parts = as_utc(now), []
+    now = as_utc(now)
     with scratch_scope():
         documents = claim(warehouse, lakes, per_lake)
         if documents.isEmpty():
             return warehouse.read_parts(LEDGER, [])
+        # Batches are ranges of ids, so those still to do lie in only some splits of the lake.
+        to_parse = deal_out(documents, "doc_id") if batch_size else documents
         parsed, (stored, first_ids) = in_parallel(
             warehouse.spark,
-            [partial(parse_for_loading, documents), partial(_starting_point, warehouse)],
+            [partial(parse_for_loading, to_parse), partial(_starting_point, warehouse)],
         )
         shredded = shred(documents, parsed, stored, first_ids, now, order)
         batch_size = batch_size or shredded.n_documents
         n_batches = math.ceil(shredded.n_documents / batch_size)
-        batches = _split(warehouse.spark, _changes(shredded, now, batch_size), n_batches)
-        for batch, changes in enumerate(batches, 1):
+
+        def progress(batch: int) -> dict[str, dict]:
             note = {
                 "version": warehouse.version + 1,
                 "next_ids": shredded.next_ids,
                 "drained": batch == n_batches and lakes is None and per_lake is None,
             }
-            parts += warehouse.load(SHRED, changes, {SHRED: note}, partial(check_stop, batch))
-            log.info("stored batch %d of %d", batch, n_batches)
+            return {SHRED: note}
+
+        changes = _changes(shredded, now, batch_size)
+        parts = warehouse.load_batches(SHRED, changes, n_batches, progress, check_stop)
     return warehouse.read_parts(LEDGER, parts)
 
 
@@ -254,19 +258,3 @@ def _changes(shredded: Shredded, now: datetime, batch_size: int) -> list[Change]
     ]
     number = F.expr(f"doc_order div {batch_size:d} + 1")
     return [c._replace(rows=c.rows.withColumn("batch_number", number)) for c in changes]
-
-
-def _split(spark: SparkSession, changes: list[Change], n_batches: int) -> Iterator[list[Change]]:
-    """The changes of each batch. Several batches are first sorted apart, to be computed once."""
-    if n_batches == 1:
-        yield changes
-        return
-
-    def sort_apart(change: Change) -> DataFrame:
-        unused = set(change.rows.columns) - {*change.table.columns, "batch_number"}
-        return spill(change.rows.drop(*unused), by="batch_number")
-
-    staged = in_parallel(spark, (partial(sort_apart, change) for change in changes))
-    for batch in range(1, n_batches + 1):
-        own = (rows.where(F.col("batch_number") == batch) for rows in staged)
-        yield [change._replace(rows=rows) for change, rows in zip(changes, own)]

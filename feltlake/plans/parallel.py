@@ -16,6 +16,7 @@ from feltlake.sources.folders import Location
 
 _CONCURRENT_JOBS = 12
 _SMALLEST_SPLIT = 4 << 20
+_TASKS_PER_CORE = 3
 
 
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list:
@@ -47,6 +48,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if n_splits < cores else rows
 
 
+def deal_out(rows: DataFrame, by: str) -> DataFrame:
+    """Give every core an equal share of the rows, by a unique column, whichever files hold them."""
+    return rows.repartition(_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, by)
+
+
 def once(expression: Column) -> Column:
     """Evaluate a costly expression once per row.
 

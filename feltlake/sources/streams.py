@@ -46,7 +46,8 @@ def stream_table(
     initial = source.location / f"{table.name}.parquet"
     if not bookmark.exists():
         with_initial = initial.uri in [part.path for part in source.parts(table)]
-        bookmark.publish_text(json.dumps([source.version, with_initial or not source.has(table)]))
+        with_initial = with_initial or not source.has(table)
+        bookmark.publish_text(json.dumps([source.base_version, with_initial]))
     start, with_initial = json.loads(bookmark.read_text())
 
     folder = f"{source.location.uri}/{MANIFESTS}"

@@ -10,6 +10,9 @@ Every load writes to new folders and readers follow only the newest manifest, so
 between two tables leaves nothing visible and nothing to clean up before it is run again. Stored
 files are never changed or removed. There may be many readers but only one writer at a time.
 
+Inside a series of batches, a manifest lists only the folders of its own load. It names the last
+complete manifest as its ``base``, and readers add up the manifests from there on.
+
 The feeds may keep growing in their ``<table>.parquet``. All other tables must be added to by loads,
 because jobs go by the manifest to tell what is new since they last ran.
 """
@@ -31,7 +34,7 @@ from feltlake.plans.parallel import in_parallel, stack
 from feltlake.plans.scratch import new_folder
 from feltlake.plans.skew import lookup
 from feltlake.schemas import Table
-from feltlake.sources.folders import Location, literal_path
+from feltlake.sources.folders import Location, ScratchLocation, literal_path
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +47,9 @@ MANIFESTS = "_loads"
 MANIFEST_SCHEMA = """version bigint,
     parts array<struct<table string, mode string, path string, version bigint>>"""
 _INITIAL_SUFFIX = ".parquet"
+# Batches wait in folders of this name, beside a file that says that all of them were written.
+_BATCH = "staged_batch"
+_STAGED = "_STAGED"
 
 
 class Change(NamedTuple):
@@ -83,7 +89,8 @@ class Warehouse:
     """The tables in a folder, as of the moment it was opened plus the loads made through it.
 
     ``version`` counts the loads. ``notes`` holds the small values that jobs store together with
-    their rows, such as the last micro-batch that a stream has finished.
+    their rows, such as the last micro-batch that a stream has finished. ``base_version`` is the
+    last version whose manifest lists all parts; the loads since then have only added some.
     """
 
     def __init__(self, spark: SparkSession, folder: str, create: bool = False):
@@ -94,7 +101,7 @@ class Warehouse:
         elif not self.location.exists():
             raise FileNotFoundError(f"no warehouse at {self.location.uri}")
 
-        self.version = 0
+        self.version = self.base_version = 0
         self.notes: dict[str, Any] = {}
         self._loaded: list[Part] = []
         names = self.location.names()
@@ -170,12 +177,7 @@ class Warehouse:
 
         ``before_write`` is called before each table; if it raises, the load is abandoned.
         """
-        version = self.version + 1
-        folder = f"load={version:010d}-{uuid.uuid4().hex[:12]}"
-        parts = [
-            Part(table.name, mode, f"{self.location.uri}/{table.name}/{folder}", version, label)
-            for table, _, mode in changes
-        ]
+        parts = self._next_parts(label, changes)
 
         def writes() -> Iterator[Callable[[], None]]:
             for change, part in zip(changes, parts):
@@ -184,11 +186,56 @@ class Warehouse:
                 yield partial(_write, change.table, change.rows, part.path)
 
         in_parallel(self.spark, writes())
-        self._commit(version, self._loaded + parts, {**self.notes, **(notes or {})})
-        if crowded := [c.table for c in changes if self._count_upserts(c.table) > MAX_UPSERTS]:
-            self.compact(crowded)
+        self._commit(self.version + 1, self._loaded + parts, {**self.notes, **(notes or {})})
+        self._compact_crowded(changes)
         return parts
 
+    def load_batches(
+        self,
+        label: str,
+        changes: Sequence[Change],
+        n_batches: int,
+        notes: Callable[[int], Mapping[str, Any]],
+        before_write: Callable[[int, Table], None],
+    ) -> list[Part]:
+        """Append or upsert rows with a ``batch_number`` from 1 to ``n_batches``, one load a batch.
+
+        One Spark job per table writes a folder for each batch. A batch is then stored by moving its
+        folders into place, table by table, and committing them with ``notes(batch)``. That takes no
+        job and costs the same however many batches came before. Upserts are merged after the last.
+
+        ``before_write`` is called before each table of each batch; if it raises, the batches before
+        stay stored and the others are abandoned.
+        """
+        if any(change.mode == "replace" for change in changes):
+            raise ValueError("a table cannot be replaced in batches")
+        if n_batches == 1:
+            return self.load(label, changes, notes(1), partial(before_write, 1))
+
+        stages = [
+            ScratchLocation(self.spark, f"{self.location.uri}/{c.table.name}") for c in changes
+        ]
+        stored = []
+        try:
+            in_parallel(self.spark, (partial(_stage, *pair) for pair in zip(changes, stages)))
+            for batch in range(1, n_batches + 1):
+                parts = self._next_parts(label, changes)
+                for change, stage, part in zip(changes, stages, parts):
+                    before_write(batch, change.table)
+                    _unstage(stage, batch, Location(self.spark, part.path))
+                all_notes = {**self.notes, **notes(batch)}
+                if batch < n_batches:
+                    self._commit_addition(parts, all_notes)
+                else:
+                    self._commit(self.version + 1, self._loaded + parts, all_notes)
+                stored += parts
+                log.info("stored batch %d of %d", batch, n_batches)
+        finally:
+            for stage in stages:
+                stage.remove()
+        self._compact_crowded(changes)
+        return stored
+
     def compact(self, tables: Iterable[Table]) -> list[Part]:
         """Rewrite each table as one part of large files. Its rows stay the same."""
         rewritten = [
@@ -206,6 +253,18 @@ class Warehouse:
         in_use = {part.path for part in self.parts(table)}
         return [path for name in top.names() if (path := f"{top.uri}/{name}") not in in_use]
 
+    def _next_parts(self, label: str, changes: Sequence[Change]) -> list[Part]:
+        version = self.version + 1
+        folder = f"load={version:010d}-{uuid.uuid4().hex[:12]}"
+        return [
+            Part(table.name, mode, f"{self.location.uri}/{table.name}/{folder}", version, label)
+            for table, _, mode in changes
+        ]
+
+    def _compact_crowded(self, changes: Sequence[Change]) -> None:
+        if crowded := [c.table for c in changes if self._count_upserts(c.table) > MAX_UPSERTS]:
+            self.compact(crowded)
+
     def _count_upserts(self, table: Table) -> int:
         return sum(part.mode == "upsert" for part in self.parts(table))
 
@@ -239,16 +298,30 @@ class Warehouse:
         if names := [name for name in folder.names() if name.endswith(".json")]:
             manifest = json.loads((folder / names[-1]).read_text())
             self.version, self.notes = manifest["version"], manifest["notes"]
-            parts = [Part(**entry) for entry in manifest["parts"]]
+            self.base_version = manifest.get("base", self.version)
+            earlier = range(max(self.base_version, 1), self.version)
+            manifests = [*(json.loads(self._manifest(v).read_text()) for v in earlier), manifest]
+            parts = [Part(**entry) for listed in manifests for entry in listed["parts"]]
             self._loaded = _rebase(parts, ".", self.location.uri)
 
     def _commit(self, version: int, parts: list[Part], notes: dict[str, Any]) -> None:
-        """Own paths are stored relative to the folder, so that a warehouse can be moved."""
         parts = _current(parts)
+        self._publish(version, version, parts, notes)
+        self._loaded = parts
+
+    def _commit_addition(self, parts: list[Part], notes: dict[str, Any]) -> None:
+        self._publish(self.version + 1, self.base_version, parts, notes)
+        self._loaded += parts
+
+    def _publish(self, version: int, base: int, parts: list[Part], notes: dict[str, Any]) -> None:
+        """Own paths are stored relative to the folder, so that a warehouse can be moved."""
         entries = [part._asdict() for part in _rebase(parts, self.location.uri, ".")]
-        manifest = json.dumps({"version": version, "notes": notes, "parts": entries}, indent=1)
-        (self.location / f"{MANIFESTS}/{version:010d}.json").publish_text(manifest)
-        self.version, self.notes, self._loaded = version, notes, parts
+        manifest = {"version": version, "base": base, "notes": notes, "parts": entries}
+        self._manifest(version).publish_text(json.dumps(manifest, indent=1))
+        self.version, self.base_version, self.notes = version, base, notes
+
+    def _manifest(self, version: int) -> Location:
+        return self.location / f"{MANIFESTS}/{version:010d}.json"
 
 
 class Draft:
@@ -299,14 +372,15 @@ def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
-def _declared(table: Table, rows: DataFrame) -> DataFrame:
+def _declared(table: Table, rows: DataFrame, *more_columns: str) -> DataFrame:
     """The declared columns with their declared types; one that is not given is null."""
     given = set(rows.columns)
     return rows.selectExpr(
         *(
             f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}"
             for name, kind in table.columns.items()
-        )
+        ),
+        *more_columns,
     )
 
 
@@ -315,6 +389,26 @@ def _write(table: Table, rows: DataFrame, path: str) -> None:
     writer.parquet(path, compression="zstd")
 
 
+def _stage(change: Change, stage: Location) -> None:
+    """Write the rows as :func:`_write` does, but into one folder per ``batch_number``."""
+    table = change.table
+    rows = _with_folders(table, _declared(table, change.rows, f"batch_number AS {_BATCH}"))
+    writer = rows.hint("rebalance", _BATCH).write.partitionBy(_BATCH, *table.folders)
+    writer.parquet(stage.uri, compression="zstd")
+    (stage / _STAGED).publish_text("")
+
+
+def _unstage(stage: Location, batch: int, target: Location) -> None:
+    """Move a batch into place. One without rows gets what Spark leaves of an empty write."""
+    folder = stage / f"{_BATCH}={batch}"
+    if folder.exists():
+        folder.move_to(target)
+    elif (stage / _STAGED).exists():
+        (target / "_SUCCESS").publish_text("")
+    else:
+        raise FileNotFoundError(f"the batches in {stage.uri} were removed before they were stored")
+
+
 def _with_folders(table: Table, rows: DataFrame) -> DataFrame:
     derived = [f"{sql} AS {name}" for name, sql in table.folders.items() if name != sql]
     return rows.selectExpr("*", *derived) if derived else rows

@@ -5,7 +5,8 @@ from __future__ import annotations
 import inspect
 import math
 import os
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -150,6 +151,17 @@ def settings(spark, values: Mapping[str, str]):
                 spark.conf.set(name, value)
 
 
+def count_jobs(spark, work: Callable[[], object]) -> int:
+    """How many Spark jobs ``work`` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 @contextmanager
 def losing_executors(spark, times: int = 15):
     """Make Spark lose all shuffle output twice a second, as if its executors kept dying."""

@@ -18,6 +18,7 @@ from feltlake.sources.warehouse import append
 from tests import by_hand
 from tests.support import (
     assert_same_rows,
+    count_jobs,
     losing_executors,
     rows_of,
     settings,
@@ -141,6 +142,19 @@ def test_sixteen_batches_are_sixteen_commits_and_a_stop_repeats_none(spark, odd_
     assert dict(resumed.collect()) == {d["doc_id"]: n // 2 + 1 for n, d in enumerate(pending[16:])}
 
 
+def test_more_batches_take_no_more_spark_jobs(spark, odd_dir, tmp_path):
+    rows = [document.row for document in by_hand.lake_documents(odd_dir, processed=False)[:32]]
+
+    def jobs(batch_size: int) -> int:
+        warehouse = Warehouse(spark, write_tables(tmp_path / str(batch_size), lake_documents=rows))
+        n_jobs = count_jobs(spark, lambda: shred.shred_pending(warehouse, batch_size=batch_size))
+        assert warehouse.version == len(rows) // batch_size
+        return n_jobs
+
+    # Adaptive execution varies by a few jobs; one job for each of the 14 extra batches is too many.
+    assert 0 < jobs(batch_size=2) < jobs(batch_size=16) + 14
+
+
 def test_the_bulk_of_a_batch_is_written_without_a_shuffle(spark, sample_dir, monkeypatch):
     plans = {}
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,7 +16,8 @@ from feltlake.plans.parallel import in_parallel
 from feltlake.plans.scratch import CHECKPOINT_DIR, scratch_scope, shared_folder, spill
 from feltlake.schemas import Table
 from feltlake.sources.folders import Location
-from feltlake.sources.warehouse import MAX_UPSERTS, append, replace, upsert
+from feltlake.sources.streams import stream_table
+from feltlake.sources.warehouse import MANIFESTS, MAX_UPSERTS, append, replace, upsert
 from tests.support import assert_same_rows
 
 NOTES = Table("notes", {"id": "bigint", "text": "string"}, key=("id",))
@@ -53,6 +55,70 @@ def test_many_upserts_are_merged_and_their_folders_left_for_removal(spark, outpu
     assert len(warehouse.unused_folders(NOTES)) == MAX_UPSERTS + 1
 
 
+def load_batches(warehouse, n_batches, before_write=lambda batch, table: None):
+    """Every batch upserts one of three notes, and every even one appends a tag."""
+    rows = warehouse.spark.range(1, n_batches + 1).selectExpr(
+        "id", "string(id) AS text", "id AS batch_number"
+    )
+    changes = [
+        upsert(NOTES, rows.withColumn("id", rows.id % 3)),
+        append(TAGS, rows.where("id % 2 = 0")),
+    ]
+    warehouse.load_batches("a", changes, n_batches, lambda batch: {"done": batch}, before_write)
+
+
+def stop_in_batch_6(batch, table):
+    if batch == 6 and table is TAGS:
+        raise InterruptedError
+
+
+def test_a_batch_neither_lists_nor_rewrites_those_before_it(spark, output_dir):
+    n_batches = 2 * MAX_UPSERTS + 4
+    load_batches(Warehouse.at(spark, output_dir), n_batches)
+    files = sorted(Path(output_dir, MANIFESTS).glob("[0-9]*.json"))
+    sizes = [len(json.loads(file.read_text())["parts"]) for file in files]
+    assert sizes == [2] * (n_batches - 1) + [2 * n_batches, n_batches + 1]
+    assert contents(spark, output_dir) == {n % 3: str(n) for n in range(1, n_batches + 1)}
+    assert contents(spark, output_dir, TAGS) == {n: str(n) for n in range(2, n_batches + 1, 2)}
+
+
+@pytest.mark.parametrize("earlier", [{}, {0: "old"}])
+def test_all_readers_see_just_the_finished_batches(spark, notes, tmp_path, earlier):
+    folder = str(tmp_path / "stopped")
+    warehouse = Warehouse.at(spark, folder)
+    if earlier:
+        warehouse.load("a", [append(TAGS, notes(*earlier.items()))])
+    with pytest.raises(InterruptedError):
+        load_batches(warehouse, 8, stop_in_batch_6)
+
+    stopped, finished = Warehouse(spark, folder), {**earlier, 2: "2", 4: "4"}
+    assert stopped.notes == {"done": 5}
+    assert [len(stopped.unused_folders(table)) for table in (NOTES, TAGS)] == [1, 0]
+    assert contents(spark, folder) == {0: "3", 1: "4", 2: "5"}
+    assert contents(spark, folder, TAGS) == finished
+    Warehouse.branch(spark, folder, str(tmp_path / "branch"))
+    assert contents(spark, tmp_path / "branch", TAGS) == finished
+
+    followed = stream_table(stopped, TAGS, ["id"], Location(spark, str(tmp_path / "bookmarks")))
+    writer = followed.writeStream.option("checkpointLocation", str(tmp_path / "progress"))
+    writer.trigger(availableNow=True).start(str(tmp_path / "seen")).awaitTermination()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "seen")), [{"id": n} for n in finished])
+
+    stopped.load("b", [append(TAGS, notes((9, "new")))])
+    assert contents(spark, folder, TAGS) == {**finished, 9: "new"}
+
+
+def test_batches_that_went_missing_are_not_stored_as_empty(spark, tmp_path):
+    def lose_tags(batch, table):
+        if batch == 3 and table is TAGS:
+            (stage,) = (tmp_path / TAGS.name).glob("scratch-*")
+            stage.rename(tmp_path / "elsewhere")
+
+    with pytest.raises(FileNotFoundError):
+        load_batches(Warehouse(spark, str(tmp_path)), 4, lose_tags)
+    assert Warehouse(spark, str(tmp_path)).notes == {"done": 2}
+
+
 def test_notes_are_stored_with_their_load_and_outlast_later_ones(spark, notes, output_dir):
     warehouse = Warehouse.at(spark, output_dir)
     warehouse.load("a", [append(NOTES, notes((1, "a")))], {"first": 1, "second": 1})
