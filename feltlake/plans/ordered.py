@@ -4,24 +4,31 @@ A window function sends each group to one task. Here only groups that fit a task
 way. Larger ones are cut into slices by a range shuffle; each slice is scanned on its own and then
 corrected by the totals of the slices before it.
 
+A task holds all its rows once for each order that it sorts them in. So the number of tasks follows
+the number of rows: Spark would merge too many shuffle partitions, but never split too few.
+
 Orders are ascending with nulls first, and must be unique within a group.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feltlake.plans.scratch import checkpoint, spill
-from feltlake.plans.skew import large_groups, lookup
+from feltlake.plans.skew import group_sizes, large_groups, lookup
 
 MAX_GROUP_ROWS = "spark.feltlake.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = "250000"
+ROWS_PER_TASK = "spark.feltlake.rowsPerTask"
+_DEFAULT_ROWS_PER_TASK = "250000"
 
 # Which rows of its group a measure covers.
 BEFORE = (Window.unboundedPreceding, -1)
@@ -79,12 +86,16 @@ def scan_groups(
     costly, checkpoint them, or give a cheaper ``probe`` with at least as many rows per key.
     """
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, _DEFAULT_MAX_GROUP_ROWS))
-    large = large_groups(rows if probe is None else probe, keys, limit)
+    sizes = group_sizes(rows if probe is None else probe, keys, limit)
+    size = F.col("group_rows")
+    n_rows, n_in_large = sizes.agg(F.sum(size), F.sum(F.when(size > limit, size))).fillna(0).first()
+    large = large_groups(sizes, keys, limit) if n_in_large else None
     if large is None:
-        return compute(rows.repartition(*keys), _scan_whole)
-    small_groups = lookup(rows, large, keys, "anti", match_nulls=True).repartition(*keys)
-    large_part = compute(lookup(rows, large, keys, "semi", match_nulls=True), _scan_sliced)
-    return compute(small_groups, _scan_whole).unionByName(large_part)
+        return compute(_gather(rows, keys, n_rows), _scan_whole)
+    in_small = lookup(rows, large, keys, "anti", match_nulls=True)
+    in_large = lookup(rows, large, keys, "semi", match_nulls=True)
+    small_part = compute(_gather(in_small, keys, n_rows - n_in_large), _scan_whole)
+    return small_part.unionByName(compute(in_large, partial(_scan_sliced, n_in_large)))
 
 
 def rank_descending(
@@ -134,7 +145,7 @@ def _scan_whole(
 
 
 def _scan_sliced(
-    rows: DataFrame, keys: Sequence[str], order: Order, **measures: Measure
+    n_rows: float, /, rows: DataFrame, keys: Sequence[str], order: Order, **measures: Measure
 ) -> DataFrame:
     piece = [*keys, "_slice"]
     in_slice = Window.partitionBy(*piece).orderBy(*order)
@@ -143,7 +154,7 @@ def _scan_sliced(
         for name, m in measures.items()
         if m.frame != WHOLE
     }
-    sliced = checkpoint(_slice(rows, [*keys, *order]).withColumns(local))
+    sliced = checkpoint(_slice(rows, [*keys, *order], n_rows).withColumns(local))
 
     def carry(m: Measure) -> Column:
         """What the other slices of its group add to a slice."""
@@ -163,9 +174,24 @@ def _scan_sliced(
     )
 
 
-def _slice(rows: DataFrame, order: Order) -> DataFrame:
+def _gather(rows: DataFrame, keys: Sequence[str], n_rows: float) -> DataFrame:
+    tasks = _count_tasks(rows.sparkSession, n_rows)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
+def _slice(rows: DataFrame, order: Order, n_rows: float = 0) -> DataFrame:
     """Every job samples its own range bounds, so checkpoint the slices before using them twice."""
-    return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    tasks = _count_tasks(rows.sparkSession, n_rows)
+    sliced = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    sliced = sliced.withColumn("_slice", F.spark_partition_id())
+    # A window over the slices shuffles them again, and would put many of them into one task.
+    return sliced.repartitionById(tasks, "_slice") if tasks else sliced
+
+
+def _count_tasks(spark: SparkSession, n_rows: float) -> int | None:
+    """Enough tasks for about that many rows and for all cores; None if any number will do."""
+    tasks = math.ceil(n_rows / int(spark.conf.get(ROWS_PER_TASK, _DEFAULT_ROWS_PER_TASK)))
+    return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else None
 
 
 def _add(*parts: Column) -> Column:

@@ -77,18 +77,26 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return _pick(rows, keys, order, F.max_by)
 
 
-def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
-    """The keys with more than about ``limit`` rows and their ``group_rows``; None without any.
+def group_sizes(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """Keys with their ``group_rows``, close enough to tell which have over ``limit``.
 
     Sizes are estimated from a sample of the key columns, unless ``rows`` states them as
-    ``group_rows``. They only decide which of two equivalent plans a group takes, never what it
-    returns. The list is stored, so all readers see the same.
+    ``group_rows``. A sample misses most small groups, but its sizes still add up to about all rows.
     """
     if "group_rows" not in rows.columns:
         fraction = min(1.0, _SAMPLE_HITS / limit)
         sample = rows.select(*keys).sample(fraction, seed=1)
         rows = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("group_rows"))
-    large = rows.select(*keys, "group_rows").where(F.col("group_rows") > limit)
+    return rows.select(*keys, "group_rows")
+
+
+def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys with more than about ``limit`` rows and their ``group_rows``; None without any.
+
+    The :func:`group_sizes` only decide which of two equivalent plans a group takes, never what it
+    returns. The list is stored, so all readers see the same.
+    """
+    large = group_sizes(rows, keys, limit).where(F.col("group_rows") > limit)
     return None if large.isEmpty() else spill(large)
 
 

@@ -27,6 +27,11 @@ NO_SHORTCUTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
+SMALL_TASKS = {
+    "spark.sql.shuffle.partitions": "2",
+    ordered.MAX_GROUP_ROWS: "2000",
+    ordered.ROWS_PER_TASK: "2000",
+}
 
 
 def largest_share(rows) -> float:
@@ -70,6 +75,31 @@ def test_running_measures_equal_window_functions_and_split_a_hot_key(spark):
         assert largest_share(actual) < 0.35
 
 
+def write_folds(spark, folder, n_actions: int, per_hand: int) -> str:
+    """Made-up hands in which two players do nothing but fold, on no street."""
+    spark.range(n_actions).selectExpr(
+        "id AS action_id",
+        f"id div {per_hand} AS hand_id",
+        "id % 2 AS player_id",
+        "'fold' AS action_type",
+    ).write.parquet(f"{folder}/hand_actions.parquet")
+    return str(folder)
+
+
+def with_tasks(rows):
+    return rows.withColumn("task", F.spark_partition_id()).toPandas()
+
+
+@pytest.mark.parametrize("n_actions, per_hand", [(10_000, 10), (40_000, 10), (20_000, 20_000)])
+def test_a_replay_task_gets_no_more_actions_as_they_grow(spark, tmp_path, n_actions, per_hand):
+    folder = write_folds(spark, tmp_path, n_actions, per_hand)
+    with settings(spark, SMALL_TASKS):
+        replayed = with_tasks(JOBS["hand_replay"](spark, folder)).sort_values("action_id")
+    assert list(replayed["step"]) == [n % per_hand + 1 for n in range(n_actions)]
+    assert list(replayed["players_left"]) == [int(n % per_hand == 0) for n in range(n_actions)]
+    assert replayed["task"].value_counts().max() < 4000
+
+
 def test_keys_are_gapless_and_independent_of_partitioning(spark):
     rows = spark.range(5000).selectExpr("string(id * 7919 % 5000) AS name")
     expected = dict(zip(sorted(map(str, range(5000))), range(2**40, 2**41)))
