@@ -100,6 +100,18 @@ def test_a_replay_task_gets_no_more_actions_as_they_grow(spark, tmp_path, n_acti
     assert replayed["task"].value_counts().max() < 4000
 
 
+@pytest.mark.parametrize("n_actions", [10_000, 40_000])
+def test_an_audit_task_gets_no_more_actions_as_they_grow(spark, tmp_path, n_actions):
+    folder = write_folds(spark, tmp_path, n_actions, per_hand=10)
+    with settings(spark, SMALL_TASKS):
+        broken = with_tasks(JOBS["illegal_action_audit"](spark, folder))
+    assert broken.groupby("rule")["action_id"].apply(sorted).to_dict() == {
+        "after_fold": [n for n in range(n_actions) if n % 10 > 1],
+        "unknown_street": list(range(n_actions)),
+    }
+    assert broken.groupby("task")["action_id"].nunique().max() < 4000
+
+
 def test_keys_are_gapless_and_independent_of_partitioning(spark):
     rows = spark.range(5000).selectExpr("string(id * 7919 % 5000) AS name")
     expected = dict(zip(sorted(map(str, range(5000))), range(2**40, 2**41)))
