@@ -26,6 +26,7 @@ class Table:
     (SQL expressions) are applied by :mod:`feltlake.operators.constraints`. So are ``links``:
     foreign keys to another table's id that become null, rather than refuse a row, when they dangle.
     ``folders`` maps each partition folder to the SQL expression that fills it.
+    ``split_bytes`` limits what one task reads of a table whose rows take very little space.
     """
 
     name: str
@@ -37,6 +38,7 @@ class Table:
     links: Mapping[str, Table] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
     folders: Mapping[str, str] = field(default_factory=dict)
+    split_bytes: int | None = None
 
     @property
     def ddl(self) -> str:
@@ -253,6 +255,7 @@ ACTIONS = Table(
     key=("action_id",),
     required=("hand_id", "player_id"),
     foreign_keys=_HAND_AND_PLAYER,
+    split_bytes=16 << 20,
 )
 
 RESULTS = Table(

@@ -35,6 +35,7 @@ from feltlake.plans.scratch import new_folder
 from feltlake.plans.skew import lookup
 from feltlake.schemas import Table
 from feltlake.sources.folders import Location, ScratchLocation, literal_path
+from feltlake.sources.splits import reading_session, row_group_options
 
 log = logging.getLogger(__name__)
 
@@ -284,9 +285,11 @@ class Warehouse:
         # A partition folder cannot tell an empty text from a null.
         never_null = set(table.folders) & set(table.required)
         columns = [f"coalesce({c}, '') AS {c}" if c in never_null else c for c in table.columns]
-        scans = []
+        session = reading_session(self.spark, table)
+        # A union belongs to the session of its first part, which has to be the caller's.
+        scans = [] if session is self.spark else [no_rows(self.spark, table)]
         for folder, group in groupby(parts, lambda part: part.path.rpartition("/load=")[0]):
-            reader = self.spark.read.schema(f"{table.ddl}, load string")
+            reader = session.read.schema(f"{table.ddl}, load string")
             if folder:
                 reader = reader.option("basePath", folder)
             scan = reader.parquet(*(literal_path(part.path) for part in group))
@@ -386,7 +389,7 @@ def _declared(table: Table, rows: DataFrame, *more_columns: str) -> DataFrame:
 
 def _write(table: Table, rows: DataFrame, path: str) -> None:
     writer = _with_folders(table, _declared(table, rows)).write.partitionBy(*table.folders)
-    writer.parquet(path, compression="zstd")
+    writer.options(**row_group_options(table)).parquet(path, compression="zstd")
 
 
 def _stage(change: Change, stage: Location) -> None:
@@ -394,7 +397,7 @@ def _stage(change: Change, stage: Location) -> None:
     table = change.table
     rows = _with_folders(table, _declared(table, change.rows, f"batch_number AS {_BATCH}"))
     writer = rows.hint("rebalance", _BATCH).write.partitionBy(_BATCH, *table.folders)
-    writer.parquet(stage.uri, compression="zstd")
+    writer.options(**row_group_options(table)).parquet(stage.uri, compression="zstd")
     (stage / _STAGED).publish_text("")
 
 
